@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.bronze.layouts import Layout, position, with_clean_header
-from rollbook.functions.text import MAX_DOCUMENT, cut
+from rollbook.bronze.layouts import Layout
+from rollbook.functions.sharing import Step
+from rollbook.functions.text import MAX_DOCUMENT, cut, sql_literals
 from rollbook.operators.joins import lookup_join
 
 # The row_idx of whatever concerns a whole file: its header, or the error that it cannot be read.
@@ -37,21 +37,25 @@ MISSING_MARKERS = (
     "nan",
     "null",
 )
-_MARKER_ARRAY = "array('" + "', '".join(MISSING_MARKERS) + "')"
 
 
-def unless_missing(cell: Column) -> Column:
-    """The cell as written, or null if it is empty or exactly a missing-value marker."""
-    return F.when(~F.array_contains(F.expr(_MARKER_ARRAY), cell), cell)
+def cell_at(position: str) -> Column:
+    """The row's cell as written at a position, which is given in SQL; null if the cell is missing."""
+    return F.expr(_cell_sql(position))
 
 
-def cell_at(at: Column) -> Column:
-    """The row's cell at a position; null if the position is, or if the row ends before it."""
-    return unless_missing(F.get("cells", at))
+def cells_at(positions: str) -> Column:
+    """Like ``cell_at`` for an array of positions."""
+    return F.expr(f"transform({positions}, place -> {_cell_sql('place')})")
+
+
+def _cell_sql(position: str) -> str:
+    cell = f"get(cells, {position})"
+    return f"IF({cell} IN ({sql_literals(*MISSING_MARKERS)}), NULL, {cell})"
 
 
 def header_columns() -> Column:
-    """A bound file's header as an array of ``(position, name)``."""
+    """A file's header as an array of ``(position, name)``."""
     return F.expr("transform(header, (name, position) -> struct(position, name))")
 
 
@@ -70,20 +74,8 @@ class Exports:
 
     def of(self, layout: Layout) -> Sheets:
         """The exports that are of a kind and pass its header check."""
-        files = layout.bind(self.files).where("accepted")
-        rows = self.rows.where(layout.at_path(F.col("source_file")))
-        return Sheets(layout, files, rows, listing=self.files)
-
-    def with_raw_row(self, rows: DataFrame) -> DataFrame:
-        """Replace the rows' ``cells`` by ``raw_row``, a JSON object from header name to cell."""
-        names = with_clean_header(self.files).select(
-            "source_file", F.transform("header", _numbered_repeats).alias("names")
-        )
-        # Joined as text, since a map would fail on a header that already has both "a.1" and two "a".
-        members = F.transform("names", lambda name, at: _json_member(name, cell_at(at)))
-        raw_row = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-        named = lookup_join(rows, names, ["source_file"], sized_like=self.files)
-        return named.withColumn("raw_row", cut(raw_row, MAX_DOCUMENT)).drop("names", "cells")
+        files = layout.readable(self.files).where(layout.accepts_header())
+        return Sheets(layout, files, self.rows.where(layout.has_path()), listing=self.files)
 
 
 @dataclass(frozen=True)
@@ -98,22 +90,33 @@ class Sheets:
     def with_files(self, files: DataFrame) -> Sheets:
         return replace(self, files=files)
 
-    def read(
-        self, *file_columns: Column | str, clean: Callable[[Column], Column] | None = None
-    ) -> DataFrame:
-        """The rows with a column per role, passed through ``clean``, and columns of their file."""
-        per_file = self.files.select("source_file", "positions", *file_columns)
+    def read(self, *file_columns: Column | str, clean: Step | None = None) -> DataFrame:
+        """The rows with a column per role, put through ``clean``, and with columns of their file."""
+        positions = self.layout.positions().alias("positions")
+        per_file = self.files.select("source_file", positions, *file_columns)
         rows = lookup_join(self.rows, per_file, ["source_file"], sized_like=self.listing)
-        cells = {role: cell_at(position(role)) for role in self.layout.roles}
-        if clean:
-            cells = {role: clean(cell) for role, cell in cells.items()}
-        return rows.withColumns(cells).drop("positions")
+        return with_roles(rows, self.layout, clean)
 
 
-def _numbered_repeats(name: Column, at: Column) -> Column:
-    earlier = at - F.size(F.array_remove(F.slice("header", F.lit(1), at), name))
-    return F.concat_ws(".", name, F.nullifzero(earlier))
+def with_roles(rows: DataFrame, layout: Layout, clean: Step | None = None) -> DataFrame:
+    """Add a column per role to rows that have ``cells`` and the layout's ``positions``."""
+    cells = (_cell_sql(f"positions[{at}]") + f" AS {role}" for at, role in enumerate(layout.roles))
+    rows = rows.selectExpr("*", *cells)
+    return rows.withColumns({role: clean(F.expr(role)) for role in layout.roles}) if clean else rows
+
 
+def raw_row() -> Column:
+    """A row's ``cells`` as a JSON object, by the names in its ``header``."""
 
-def _json_member(name: Column, value: Column) -> Column:
-    return F.regexp_extract(F.to_json(F.create_map(name, value)), r"(?s)\{(.*)\}", 1)
+    def member(name: Column, cell: Column) -> Column:
+        return F.regexp_extract(F.to_json(F.create_map(name, cell)), r"(?s)\{(.*)\}", 1)
+
+    names = F.transform("header", _numbered_repeat)
+    # Joined as text, since one map would fail on a header that has "a.1" as well as two "a".
+    members = F.array_join(F.zip_with(names, cells_at("sequence(0, size(header) - 1)"), member), ",")
+    return cut(F.concat(F.lit("{"), members, F.lit("}")), MAX_DOCUMENT)
+
+
+def _numbered_repeat(name: Column, at: Column) -> Column:
+    earlier = at - F.size(F.array_remove(F.slice("header", F.lit(1), at), name))
+    return F.concat_ws(".", name, F.nullifzero(earlier))

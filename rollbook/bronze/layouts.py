@@ -2,101 +2,108 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import contains_any, strip
+from rollbook.functions.text import sql_literals, strip, swap
 
-# Gives the position of a column, from 0, or null. It reads the columns of ``with_clean_header``.
-Finder = Callable[[], Column]
+_SNAKE_HEADER = "transform(lower_header, name -> replace(name, ' ', '_'))"
 
 
-def with_clean_header(files: DataFrame) -> DataFrame:
-    """Strip the names in ``header``, and add them as ``lower_header`` and ``snake_header``."""
-
-    def cleaned(name: Column) -> Column:
-        return F.translate(strip(F.coalesce(name, F.lit(""))), "\N{NO-BREAK SPACE}", " ")
+class Finder(NamedTuple):
+    """SQL over a cleaned header: where a column is, from 0 or else null, and whether it is there."""
 
-    return (
-        files.withColumn("header", F.transform("header", cleaned))
-        .withColumn("lower_header", F.expr("transform(header, name -> lower(name))"))
-        .withColumn("snake_header", F.expr("transform(lower_header, name -> replace(name, ' ', '_'))"))
-    )
+    position: str
+    present: str
 
 
 def exactly(*names: str) -> Finder:
     """The first of these names that the header has; of equal names the leftmost."""
-    return lambda: _first_present("header", names)
+    return _by_name("header", names)
 
 
 def any_case(*names: str) -> Finder:
     """Like ``exactly``, ignoring case."""
-    return lambda: _first_present("lower_header", tuple(name.lower() for name in names))
+    return _by_name("lower_header", [name.lower() for name in names])
 
 
 def snake_case(*names: str) -> Finder:
     """Like ``any_case`` for names in snake case, with a space equal to an underscore."""
-    return lambda: _first_present("snake_header", names)
+    return _by_name(_SNAKE_HEADER, names) if "_" in "".join(names) else any_case(*names)
 
 
 def containing(*words: str, but_not: str | None = None) -> Finder:
     """The leftmost name that, lower-cased, contains one of the words."""
+    fits = " OR ".join(f"contains(name, {sql_literals(word)})" for word in words)
+    if but_not:
+        fits = f"({fits}) AND NOT contains(name, {sql_literals(but_not)})"
+    return Finder(
+        _first_position(f"transform(lower_header, name -> {fits})", ["true"]),
+        f"exists(lower_header, name -> {fits})",
+    )
 
-    def fits(name: Column) -> Column:
-        found = contains_any(name, words)
-        return found & ~name.contains(but_not) if but_not else found
 
-    return lambda: _first_present(F.transform("lower_header", fits), (True,))
+def _by_name(header: str, names: Sequence[str]) -> Finder:
+    return Finder(
+        _first_position(header, map(sql_literals, names)),
+        f"arrays_overlap({header}, array({sql_literals(*names)}))",
+    )
 
 
-def _first_present(items: Column | str, wanted: tuple) -> Column:
-    places = (F.nullifzero(F.array_position(items, value)) for value in wanted)
-    return (F.coalesce(*places) - 1).cast("int")
+def _first_position(items: str, wanted: Iterable[str]) -> str:
+    places = ", ".join(f"nullif(array_position({items}, {value}), 0)" for value in wanted)
+    return f"int(coalesce({places}) - 1)"
 
 
-def position(role: str) -> Column:
-    """Where a bound file has the column of a role."""
-    return F.col(f"positions.{role}")
+def with_clean_header(files: DataFrame) -> DataFrame:
+    """Strip the names in ``header``, and add them in lower case as ``lower_header``."""
 
+    def cleaned(name: Column) -> Column:
+        return F.coalesce(swap(strip(name), "\N{NO-BREAK SPACE}", " "), F.lit(""))
 
-def has(*roles: str) -> Column:
-    """Whether a bound file has a column for each of the roles."""
-    return reduce(and_, (position(role).isNotNull() for role in roles))
+    return files.withColumn("header", F.transform("header", cleaned)).selectExpr(
+        "*", "transform(header, name -> lower(name)) AS lower_header"
+    )
 
 
 @dataclass(frozen=True, eq=False)
 class Layout:
-    """A kind of export.
+    """A kind of export: the paths that it lands at, and the columns that it may have, by role.
 
-    ``at_path`` says which paths are of this kind and ``roles`` which columns it may have.
-    ``accepts`` says whether a header is good enough; by default it must have every role.
+    A header is accepted if it has all of ``needs``, by default every role, but not if it also has
+    all of ``unless``.
     """
 
     at_path: Callable[[Column], Column]
     roles: Mapping[str, Finder]
-    accepts: Callable[[], Column] | None = None
+    needs: Sequence[Finder] | None = None
+    unless: Sequence[Finder] = ()
+
+    def has_path(self) -> Column:
+        return self.at_path(F.col("source_file"))
+
+    def accepts_header(self) -> Column:
+        needs = self.roles.values() if self.needs is None else self.needs
+        refused = f" AND NOT ({_all_present(self.unless)})" if self.unless else ""
+        return F.expr(_all_present(needs) + refused)
 
-    def resolve(self, files: DataFrame) -> DataFrame:
-        """Add the ``positions`` of the roles in each header, and whether it is ``accepted``."""
-        positions = F.struct(*(find().alias(role) for role, find in self.roles.items()))
-        accepted = self.accepts() if self.accepts else has(*self.roles)
-        resolved = with_clean_header(files).withColumn("positions", positions)
-        return resolved.withColumn("accepted", accepted)
+    def positions(self) -> Column:
+        """Where a cleaned header has each of the roles, in their order."""
+        places = ", ".join(finder.position for finder in self.roles.values())
+        return F.expr(f"CAST(array({places}) AS ARRAY<INT>)")
 
-    def bind(self, files: DataFrame) -> DataFrame:
-        """The readable files of this kind, resolved."""
-        readable = self.at_path(F.col("source_file")) & F.col("header").isNotNull()
-        return self.resolve(files.where(readable))
+    def readable(self, files: DataFrame) -> DataFrame:
+        """The files of this kind that have a header, with it cleaned."""
+        return with_clean_header(files.where(self.has_path()).where("header IS NOT NULL"))
 
     def any_header(self, *roles: str) -> Layout:
         """The same paths read for just these roles, whatever else their header has or lacks."""
-        return Layout(self.at_path, {role: self.roles[role] for role in roles}, accept_all)
+        return Layout(self.at_path, {role: self.roles[role] for role in roles}, needs=())
 
 
-def accept_all() -> Column:
-    return F.lit(True)
+def _all_present(finders: Iterable[Finder]) -> str:
+    return " AND ".join(finder.present for finder in finders) or "true"

@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import round_exactly
-from rollbook.functions.text import contains_any, fold, translate_value
+from rollbook.functions.sharing import once
+from rollbook.functions.text import contains_any, fold, swap, translate_value, without
 
 # Words that tell where an applicant heard of the programme. The first category that fits wins.
 WHERE_HEARD_WORDS = {
@@ -54,9 +55,11 @@ _PERCENT_SCALE_ABOVE = 10
 def where_heard_category(
     answer: Column | str, words: Mapping[str, Sequence[str]] = WHERE_HEARD_WORDS
 ) -> Column:
-    lowered = F.lower(answer)
-    fitting = (F.when(contains_any(lowered, needles), name) for name, needles in words.items())
-    return F.coalesce(*fitting, F.lit("other"))
+    def category(lowered: Column) -> Column:
+        fitting = (F.when(contains_any(lowered, needles), name) for name, needles in words.items())
+        return F.coalesce(*fitting, F.lit("other"))
+
+    return once(F.lower(answer), category)
 
 
 def answer_code(answer: Column | str, codes: Mapping[str, int] = ANSWER_CODES) -> Column:
@@ -69,10 +72,16 @@ def gpa_on_four_points(stripped: Column | str) -> Column:
 
     A comma is a decimal mark here, and a value above 10 is taken to be out of 100.
     """
-    digits = F.regexp_substr(F.translate(stripped, ",%", "."), F.lit(r"\A\d+\.?\d*"))
-    value = digits.cast("double")
-    scaled = F.when(value > _PERCENT_SCALE_ABOVE, value / 100 * TOP_GPA).otherwise(value)
-    return round_exactly(scaled, 2)
+
+    def scaled(value: Column) -> Column:
+        return F.when(value > _PERCENT_SCALE_ABOVE, value / 100 * TOP_GPA).otherwise(value)
+
+    leading = F.regexp_extract(without(swap(stripped, ",", "."), "%"), r"\A\d+\.?\d*", 0)
+    return once(
+        leading,
+        lambda digits: F.nullif(digits, F.lit("")).cast("double"),
+        lambda value: round_exactly(scaled(value), 2),
+    )
 
 
 def plausible_gpa(gpa: Column) -> Column:

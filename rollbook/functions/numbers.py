@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.sharing import once
+from rollbook.functions.text import without
+
 # Narrower than Spark's cast, which also takes "6d", "0x1p3" and "inf".
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -18,14 +21,14 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(text: Column) -> Column:
     """Read text that is exactly a decimal, such as ``5``, ``-.5`` or ``1e2``."""
-    return finite(F.regexp_substr(text, F.lit(rf"\A{DECIMAL}\z")).cast("double"))
+    return once(F.when(F.rlike(text, F.lit(rf"\A{DECIMAL}\z")), text).cast("double"), finite)
 
 
 def parse_number(stripped: Column | str) -> Column:
     """Read a decimal that may hold commas, spaces or a percent sign, as in ``2,561.00``."""
-    return parse_decimal(F.translate(stripped, ",% ", ""))
+    return once(without(stripped, ",% "), parse_decimal)
 
 
 def whole(value: Column) -> Column:
@@ -38,7 +41,7 @@ def round_exactly(value: Column, places: int) -> Column:
 
     ``round`` and ``bround`` round the shortest decimal text of the double instead.
     """
-    return F.translate(F.format_number(finite(value), places), ",", "").cast("double")
+    return without(F.format_number(finite(value), places), ",").cast("double")
 
 
 def positive_ratio(numerator: Column, denominator: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.sharing import once
 from rollbook.functions.text import contains_any
 from rollbook.functions.times import MONTH
 
@@ -59,10 +60,12 @@ def feedback_type_of(path: Column | str, rules: NameRules = FEEDBACK_TYPE_RULES)
 
 
 def _first_label(path: Column | str, rules: NameRules, default: str) -> Column:
-    name = F.lower(file_name(path))
+    def label_of(name: Column) -> Column:
+        labels = (F.when(name.rlike(_all_of(patterns)), label) for label, patterns in rules)
+        return F.coalesce(*labels, F.lit(default))
 
-    def has_all(patterns: Sequence[str]) -> Column:
-        return name.rlike(r"(?s)\A" + "".join(f"(?=.*(?:{pattern}))" for pattern in patterns))
+    return once(F.lower(file_name(path)), label_of)
 
-    labels = (F.when(has_all(patterns), label) for label, patterns in rules)
-    return F.coalesce(*labels, F.lit(default))
+
+def _all_of(patterns: Sequence[str]) -> str:
+    return r"(?s)\A" + "".join(f"(?=.*(?:{pattern}))" for pattern in patterns)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,7 +49,22 @@ def cut(text: Column | str, length: int) -> Column:
 
 
 def contains_any(text: Column, needles: Iterable[str]) -> Column:
-    return text.rlike("|".join(map(re.escape, needles)))
+    return reduce(or_, (F.contains(text, F.lit(needle)) for needle in needles))
+
+
+def without(text: Column | str, characters: str) -> Column:
+    """The text rid of some characters. For a few of them this is much faster than ``translate``."""
+    return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, text)
+
+
+def swap(text: Column | str, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def sql_literals(*texts: str) -> str:
+    """The texts as a comma-separated list of Spark SQL string literals."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)
 
 
 def translate_value(value: Column, table: Mapping) -> Column:

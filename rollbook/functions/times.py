@@ -19,12 +19,13 @@ _SLASHED = (
     rf"\A\d\d?/\d\d?/(?:{_YEAR}|\d\d)"
     rf"(?: (?:\d|{_HOUR})(?:{_SIXTIETHS}){{1,2}}| (?:0?[1-9]|1[0-2])(?:{_SIXTIETHS}){{1,2}} [AP]M)?\z"
 )
-# 2025-06-30, 2025-06-30T19:24:05.120+03:00
-_OFFSET = rf"[+-]{_HOUR}{_SIXTIETHS}"
-_ISO = rf"\A{DAY}(?:[ T]{_HOUR}{_SIXTIETHS}{_SIXTIETHS}(?:\.\d+)?(?:Z|{_OFFSET})?)?\z"
+# 2025-06-30, 2025-06-30 19:24:05.120
+_ISO_CLOCK = rf"[ T]{_HOUR}{_SIXTIETHS}{_SIXTIETHS}(?:\.\d+)?"
+_ISO_LOCAL = rf"\A{DAY}(?:{_ISO_CLOCK})?\z"
+# 2025-06-30T19:24:05Z, 2025-06-30T19:24:05+03:00
+_ISO_ZONED = rf"\A{DAY}{_ISO_CLOCK}(?:Z|[+-]\d\d{_SIXTIETHS})\z"
 
-_HOUR_SECONDS = 3600
-_DAY_SECONDS = 24 * _HOUR_SECONDS
+_DAY_SECONDS = 86_400
 
 
 def parse_time(stripped: Column, source_zone: str = "UTC") -> Column:
@@ -32,31 +33,34 @@ def parse_time(stripped: Column, source_zone: str = "UTC") -> Column:
 
     Text without a zone is in ``source_zone``. Impossible dates and all other text give null.
     """
-    clock = _clock_seconds(stripped)
-    unzoned = F.timestamp_seconds(clock - _offset_seconds(stripped))
-    if source_zone == "UTC":
-        return unzoned
-    zone = F.when(stripped.rlike(rf"(?:Z|{_OFFSET})\z"), "UTC").otherwise(source_zone)
-    return F.to_utc_timestamp(unzoned, zone)
+    whole_seconds = F.regexp_replace(stripped, r"\.\d+", "")
 
+    def in_source_zone(clock_seconds: Column) -> Column:
+        clock = F.timestamp_seconds(clock_seconds)
+        return clock if source_zone == "UTC" else F.to_utc_timestamp(clock, source_zone)
 
-def _clock_seconds(text: Column) -> Column:
-    """Seconds since 1970 of the date and time as written, whatever their zone."""
-    with_century = F.regexp_replace(text, r"/(?=\d\d(?: |\z))", "/20")
-    year_first = F.regexp_replace(with_century, r"(\d+)/(\d+)/(\d+)( [\d:]+)?.*", "$3-$1-$2$4")
-    local = F.when(text.rlike(_SLASHED), year_first).when(
-        text.rlike(_ISO), F.substring(text, 1, len("2025-06-30 19:24:05"))
+    return (
+        F.when(stripped.rlike(_SLASHED), in_source_zone(_slashed_seconds(stripped)))
+        .when(stripped.rlike(_ISO_LOCAL), in_source_zone(_clock_seconds(whole_seconds)))
+        .when(stripped.rlike(_ISO_ZONED), whole_seconds.try_cast("timestamp_ltz"))
     )
-    half_days = text.endswith("PM").cast("int") - (
-        text.endswith("M") & text.contains(" 12:")
-    ).cast("int")
-    return F.unix_timestamp(local.try_cast("timestamp_ntz")) + half_days * (12 * _HOUR_SECONDS)
 
 
-def _offset_seconds(text: Column) -> Column:
-    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
-    minutes = F.substring(text, -5, 2).cast("int") * 60 + F.substring(text, -2, 2).cast("int")
-    return F.when(text.rlike(rf"{_OFFSET}\z"), sign * minutes * 60).otherwise(0)
+def _clock_seconds(year_first: Column) -> Column:
+    """Seconds since 1970 of a date and time as written, whatever their zone."""
+    return F.unix_timestamp(year_first.try_cast("timestamp_ntz"))
+
+
+def _slashed_seconds(text: Column) -> Column:
+    with_century = F.regexp_replace(text, r"/(?=\d\d(?: |\z))", "/20")
+    year_first = F.regexp_replace(with_century, r"(\d+)/(\d+)/(\d+)( [\d:]+)?.*", "$3-$1-$2$4")
+    at_twelve, half_day = text.contains(" 12:"), _DAY_SECONDS // 2
+    shift = (
+        F.when(text.endswith("AM") & at_twelve, -half_day)
+        .when(text.endswith("PM") & ~at_twelve, half_day)
+        .otherwise(0)
+    )
+    return _clock_seconds(year_first) + shift
 
 
 def utc_date(instant: Column | str) -> Column:

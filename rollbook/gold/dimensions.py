@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import filled, fold, translate_value
+from rollbook.functions.text import filled, fold, swap, translate_value
 from rollbook.functions.times import month_start, utc_date
 from rollbook.operators.frames import literal_rows
 from rollbook.operators.joins import lookup_join
@@ -111,7 +111,7 @@ def enrollments(registrations: DataFrame, dim_field: DataFrame | None = None) ->
     """
     dim_field = fields(registrations.sparkSession) if dim_field is None else dim_field
     chosen = in_known_cohorts(registrations).select(
-        "learner_id", "cohort_id", fold(F.translate("program_selection", "_", " ")).alias("program")
+        "learner_id", "cohort_id", fold(swap("program_selection", "_", " ")).alias("program")
     )
     offered = dim_field.select("field_id", fold("field_name").alias("program"))
     return (

@@ -10,15 +10,29 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import total
 from rollbook.functions.paths import folder_cohort, program_of
-from rollbook.functions.text import strip, translate_value
+from rollbook.functions.text import strip, swap, translate_value
 from rollbook.gold.dimensions import FIELDS, OTHER_FIELD, PROVIDERS
 from rollbook.matching.learners import with_learner_id
 from rollbook.models.sentiment import known_label
 from rollbook.operators.dedup import keep_greatest
+from rollbook.session import map_together
 from rollbook.silver.duplicates import LATEST_SCORE_ORDER, distinct_content, has_measure
 from rollbook.silver.registrations import UNKNOWN_COHORT
 from rollbook.silver.scores import BOTH_FIELDS
-from rollbook.sources.tables import BRIDGE, COUNTERS, COUNTERS_DDL, GOLD, MEASURES, MEASURES_DDL, Table
+from rollbook.sources.tables import (
+    ACTIVITY,
+    BRIDGE,
+    COUNTERS,
+    COUNTERS_DDL,
+    FEEDBACK,
+    GOLD,
+    IDENTITY_MAP,
+    MEASURES,
+    MEASURES_DDL,
+    SCORES,
+    Table,
+)
+from rollbook.sources.warehouse import Warehouse
 
 # The fields as score sheets name them. The sheet that says "Both" covers engineering and medicine.
 SCORE_FIELD_IDS = {"Engineering": [1], "SE": [2], "Medicine": [3], "Law": [4], BOTH_FIELDS: [1, 3]}
@@ -68,7 +82,7 @@ def engagement_facts(activity: DataFrame, identity_map: DataFrame) -> DataFrame:
         .groupBy(
             "learner_id",
             F.coalesce(folder_cohort("source_file"), F.lit(UNKNOWN_COHORT)).alias("cohort_id"),
-            F.translate(F.lower(strip("provider_id")), " ", "_").alias("provider_id"),
+            swap(F.lower(strip("provider_id")), " ", "_").alias("provider_id"),
         )
         .agg(
             *(total(name).alias(name) for name in COUNTERS),
@@ -96,6 +110,22 @@ def feedback_facts(feedback: DataFrame, identity_map: DataFrame) -> DataFrame:
     return with_learner_id(responses(feedback), identity_map, "left").select(*FACT_FEEDBACK.columns)
 
 
+def rebuild_facts(warehouse: Warehouse) -> None:
+    """Rebuild the three facts from stored Silver, and add to the bridge what score sheets reveal.
+
+    Facts are rebuilt whole because a new learner can resolve, or make ambiguous, any earlier row.
+    """
+    identity_map = warehouse.read(IDENTITY_MAP)
+    scores = warehouse.read(SCORES)
+    facts = {
+        FACT_SCORES: score_facts(scores, identity_map),
+        FACT_ENGAGEMENT: engagement_facts(warehouse.read(ACTIVITY), identity_map),
+        FACT_FEEDBACK: feedback_facts(warehouse.read(FEEDBACK), identity_map),
+    }
+    map_together(warehouse.spark, lambda table: warehouse.replace(table, facts[table]), facts)
+    warehouse.insert_new(BRIDGE, score_enrollments(scores, identity_map))
+
+
 def _placed_scores(scores: DataFrame, identity_map: DataFrame) -> DataFrame:
     """The score rows that have a learner and a cohort, once for each of their fields."""
     field_ids = F.coalesce(translate_value(F.col("field"), SCORE_FIELD_IDS), F.lit([OTHER_FIELD]))

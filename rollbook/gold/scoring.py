@@ -46,6 +46,10 @@ class ScoringVersion:
         """The points with each learner's rank in their cohort and field."""
         return with_rank(self.points(score_facts), PEER_GROUP, "total_points", "score_rank")
 
+    def taken_from(self, side_by_side: DataFrame) -> DataFrame:
+        """This version's part of a result of ``ranked_side_by_side``."""
+        return side_by_side.where(F.col("version") == self.view).drop("version")
+
 
 SCORES_V1 = ScoringVersion("v_scores_v1")
 SCORES_V2 = ScoringVersion("v_scores_v2", minutes_weight=0.5)

@@ -6,7 +6,7 @@ so a feed's table is rebuilt from all of its files rather than appended to.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +17,8 @@ from rollbook.bronze.exports import Exports, Sheets
 from rollbook.bronze.layouts import Finder, Layout
 from rollbook.functions.times import DAY
 from rollbook.operators.dedup import keep_greatest
+from rollbook.operators.frames import union_all, union_labelled
+from rollbook.session import map_together
 from rollbook.silver.run_log import SKIPPED, SUCCESS, log_rows
 from rollbook.sources.tables import RUN_LOG, Table
 from rollbook.sources.warehouse import Warehouse
@@ -29,13 +31,11 @@ REPORT_DDL = "account_id BIGINT NOT NULL, report_date DATE NOT NULL"
 SUPERSEDED = "superseded_by_later_file"
 
 
-def channel_layout(
-    folder: str, roles: Mapping[str, Finder], accepts: Callable[[], Column] | None = None
-) -> Layout:
+def channel_layout(folder: str, roles: Mapping[str, Finder], unless: Sequence[Finder] = ()) -> Layout:
     def at_path(path: Column) -> Column:
         return path.startswith(f"{folder}/") & _report_date(path).isNotNull()
 
-    return Layout(at_path, roles, accepts)
+    return Layout(at_path, roles, unless=unless)
 
 
 @dataclass(frozen=True)
@@ -57,17 +57,17 @@ class Feed:
     def outcomes(self, exports: Exports, rows: DataFrame) -> DataFrame:
         """For each file of the feed, how many of the table's ``rows`` are from it."""
         sheets = self._sheets(exports)
-        counted = self._counted(sheets).files.select("source_file", F.lit(SUCCESS).alias("status"))
+        mentions = {"listed": sheets.files, "counted": self._counted(sheets).files, "row": rows}
+        counted = F.bool_or(F.col("mention") == "counted")
         return (
-            sheets.files.join(counted, "source_file", "left")
-            .join(rows.groupBy("source_file").count(), "source_file", "left")
-            .select(
-                "source_file",
+            union_labelled(mentions, "mention", ["source_file"])
+            .groupBy("source_file")
+            .agg(
                 F.lit(self.table.name).alias("loader"),
-                F.coalesce("status", F.lit(SKIPPED)).alias("status"),
-                F.zeroifnull("count").alias("row_count"),
+                F.when(counted, SUCCESS).otherwise(SKIPPED).alias("status"),
+                F.count_if(F.col("mention") == "row").alias("row_count"),
                 F.lit(0).cast("long").alias("error_count"),
-                F.when(F.col("status").isNull(), SUPERSEDED).alias("message"),
+                F.when(~counted, SUPERSEDED).alias("message"),
             )
         )
 
@@ -82,27 +82,37 @@ class Feed:
             return sheets
         order = ["arrived_at", "source_file"]
         files = sheets.files.select(
-            *REPORT, self.report_kind().alias("report_kind"), *order, "positions"
+            *REPORT, self.report_kind().alias("report_kind"), *order, "header", "lower_header"
         )
         return sheets.with_files(keep_greatest(files, [*REPORT, "report_kind"], order))
 
 
 @dataclass(frozen=True)
 class FeedResult:
-    rows: DataFrame
+    """``rows`` has each feed's table, ``files`` one outcome per file and feed."""
+
+    rows: Mapping[Feed, DataFrame]
     files: DataFrame
 
 
-def load_feed(
-    feed: Feed, exports: Exports, warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False
+def load_feeds(
+    feeds: Sequence[Feed],
+    exports: Exports,
+    warehouse: Warehouse,
+    run_time: datetime,
+    *,
+    dry_run: bool = False,
 ) -> FeedResult:
-    """Rebuild a feed's table, then log each of its files. With ``dry_run`` nothing is written."""
-    rows = feed.rows(exports)
-    if dry_run:
-        return FeedResult(rows, feed.outcomes(exports, rows))
-    rows = warehouse.replace(feed.table, rows)
-    entries = log_rows(feed.outcomes(exports, rows), run_time)
-    return FeedResult(rows, warehouse.append(RUN_LOG, entries))
+    """Rebuild the feeds' tables, then log each of their files. With ``dry_run`` nothing is written."""
+
+    def rebuild(feed: Feed) -> DataFrame:
+        return feed.rows(exports) if dry_run else warehouse.replace(feed.table, feed.rows(exports))
+
+    rows = map_together(warehouse.spark, rebuild, feeds)
+    outcomes = union_all(feed.outcomes(exports, rows[feed]) for feed in feeds)
+    if not dry_run:
+        outcomes = warehouse.append(RUN_LOG, log_rows(outcomes, run_time))
+    return FeedResult(rows, outcomes)
 
 
 def single_kind() -> Column:

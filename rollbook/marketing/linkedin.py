@@ -55,7 +55,7 @@ def _competitor_metrics(sheets: Sheets) -> DataFrame:
 
 def _latest_cells(rows: DataFrame, meaning: str, keys: Sequence[str]) -> DataFrame:
     """One value per key. ``meanings`` says what each column stands for, or null to leave it out."""
-    value = parse_number(strip(cell_at(F.col("position"))))
+    value = parse_number(strip(cell_at("position")))
     cells = (
         rows.select("*", F.posexplode("meanings").alias("position", meaning))
         .withColumn("metric_value", value)

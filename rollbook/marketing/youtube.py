@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Sheets
-from rollbook.bronze.layouts import any_case, has
+from rollbook.bronze.layouts import any_case
 from rollbook.functions.numbers import DECIMAL, parse_decimal, parse_number, whole
 from rollbook.functions.paths import file_name
-from rollbook.functions.text import filled
+from rollbook.functions.text import filled, without
 from rollbook.marketing.feeds import (
     REPORT,
     REPORT_DDL,
@@ -66,7 +66,7 @@ def _breakdown(sheets: Sheets) -> DataFrame:
     text = F.col("views_text")
     return (
         sheets.read(*REPORT, clean=filled)
-        .withColumn("views_text", F.translate("views", ", ", ""))
+        .withColumn("views_text", without("views", ", "))
         .withColumns(
             {
                 "views": F.regexp_extract(text, _VIEWS_CELL, 1).try_cast("long"),
@@ -85,10 +85,6 @@ def _device_breakdown(sheets: Sheets) -> DataFrame:
     )
 
 
-def _is_device_export() -> Column:
-    return has("label", "views") & ~has("search_term", "search_views")
-
-
 SUMMARY = Feed(
     channel_layout("youtube", {"metric": any_case("Metric"), "value": any_case("Value")}),
     Table(
@@ -122,13 +118,8 @@ SEARCH_TERMS = Feed(
 DEVICES = Feed(
     channel_layout(
         "youtube",
-        {
-            "label": any_case("Platform & Device"),
-            "views": any_case("Views (%)"),
-            "search_term": SEARCH_TERMS.layout.roles["label"],
-            "search_views": SEARCH_TERMS.layout.roles["views"],
-        },
-        _is_device_export,
+        {"label": any_case("Platform & Device"), "views": any_case("Views (%)")},
+        unless=list(SEARCH_TERMS.layout.roles.values()),
     ),
     Table(SILVER_MARKETING, "youtube_devices", _BREAKDOWN_DDL),
     _device_breakdown,

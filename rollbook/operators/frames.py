@@ -14,9 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All rows of the frames, with each frame's name in a leading ``label`` column."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+def union_labelled(
+    frames: Mapping[str, DataFrame], label: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Some columns of all the frames' rows, with each frame's name in a leading ``label`` column."""
+    return union_all(rows.select(F.lit(name).alias(label), *columns) for name, rows in frames.items())
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

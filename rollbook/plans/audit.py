@@ -70,7 +70,7 @@ def recent_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFram
 
 
 def failed_runs(
-    spark: SparkSession, data_dir: str, status: str = FAILED, pattern: str | None = None
+    spark: SparkSession, data_dir: str, status: str | None = FAILED, pattern: str | None = None
 ) -> DataFrame:
     """Failed runs, newest first, with their cause and when the file was loaded after all."""
     return operations.runs_with_recovery(Dataset(spark, data_dir).run_log, status, pattern)

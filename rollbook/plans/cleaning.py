@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.escapes import count_repairs, repair_escapes
-from rollbook.plans import RUN_TIME, open_warehouse
+from rollbook.plans import RUN_TIME, open_warehouse, with_history
 from rollbook.silver import duplicates, feedback, recovery, registrations, strict_checks
 from rollbook.sources.dataset import Dataset
-from rollbook.sources.tables import LINEAGE_COLUMNS, SILVER_TABLES
+from rollbook.sources.tables import IDENTITY_MAP, LINEAGE_COLUMNS, REGISTRATIONS, SILVER_TABLES
 
 
 def registration_file_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,23 @@ def strict_registration_checks(
 
 def replay_rejects(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Retry the registrations that were quarantined for their email, and return each outcome."""
-    loader = registrations.REGISTRATIONS_LOADER.name
-    rejects = Dataset(spark, data_dir).rejects.where(F.col("loader") == loader)
-    retried = recovery.retry_rejects(rejects)
+    retried = _retried_rejects(Dataset(spark, data_dir))
     return recovery.store_retried(retried, open_warehouse(spark, output_root))
 
 
+def load_recovered_registrations(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Load what ``replay_rejects`` recovers into Silver and the identity map; returns the new rows."""
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    with_history(warehouse, data, REGISTRATIONS, IDENTITY_MAP)
+    recovery.store_retried(_retried_rejects(data), warehouse)
+    return recovery.load_recovered(warehouse, run_time).drop(*LINEAGE_COLUMNS)
+
+
 def dedup_registrations(
     spark: SparkSession, data_dir: str, policy: Literal["flag", "first", "latest"] = "flag"
 ) -> DataFrame:
@@ -107,3 +118,8 @@ def remove_repeated_loads(
     data = Dataset(spark, data_dir)
     silver = {table.without(*LINEAGE_COLUMNS): data.read(table) for table in SILVER_TABLES}
     return duplicates.rewrite_without_copies(silver, open_warehouse(spark, output_root))
+
+
+def _retried_rejects(data: Dataset) -> DataFrame:
+    is_registration = F.col("loader") == registrations.REGISTRATIONS_LOADER.name
+    return recovery.retry_rejects(data.rejects.where(is_registration))

@@ -25,7 +25,7 @@ from rollbook.silver.run_log import pending
 from rollbook.silver.scores import SCORES_LOADER
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.tables import CORE_TABLES, IDENTITY_MAP, REJECTS, RUN_LOG, SILVER_TABLES
-from rollbook.sources.uploads import decode_csv, decode_workbooks
+from rollbook.sources.uploads import decode_csv, decode_workbooks, distinct_uploads
 from rollbook.sources.warehouse import Warehouse
 
 STOPPED_LOAD = datetime(2026, 6, 15, tzinfo=timezone.utc)
@@ -56,12 +56,12 @@ def create_tables(spark: SparkSession, data_dir: str, output_root: str | None =
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded CSV file as rows of text cells, or as one row that says why it is broken."""
-    return decode_csv(Dataset(spark, data_dir).uploads).drop("arrived_at")
+    return decode_csv(distinct_uploads(Dataset(spark, data_dir).uploads)).drop("arrived_at")
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sheet of every uploaded workbook, in the same shape as ``scan_csv``."""
-    return decode_workbooks(Dataset(spark, data_dir).uploads).drop("arrived_at")
+    return decode_workbooks(distinct_uploads(Dataset(spark, data_dir).uploads)).drop("arrived_at")
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.bronze.exports import Exports
 from rollbook.marketing import impact, linkedin, reach, web, youtube
-from rollbook.marketing.feeds import REPORT, load_feed
+from rollbook.marketing.feeds import REPORT, Feed, load_feeds
+from rollbook.marketing.load import load_marketing
 from rollbook.operators.frames import union_labelled
 from rollbook.plans import FIRST_GOLD_RUN, RUN_TIME, in_two_runs, open_warehouse
 from rollbook.session import materialize
 from rollbook.sources.dataset import Dataset
+from rollbook.sources.warehouse import Warehouse
 
 
 def youtube_summary(
@@ -22,7 +25,7 @@ def youtube_summary(
 ) -> DataFrame:
     """Load the video channel's views, watch time and subscribers per account and report."""
     exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    return load_feed(youtube.SUMMARY, exports, warehouse, run_time).rows
+    return _load(youtube.SUMMARY, exports, warehouse, run_time)
 
 
 def youtube_top_content(
@@ -33,7 +36,7 @@ def youtube_top_content(
 ) -> DataFrame:
     """Load each video's views and rank per report."""
     exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    return load_feed(youtube.TOP_CONTENT, exports, warehouse, run_time).rows.drop("source_file")
+    return _load(youtube.TOP_CONTENT, exports, warehouse, run_time).drop("source_file")
 
 
 def youtube_breakdowns(
@@ -45,7 +48,8 @@ def youtube_breakdowns(
     """Load the views per search term and per device."""
     exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
     feeds = {"search": youtube.SEARCH_TERMS, "device": youtube.DEVICES}
-    loaded = {name: load_feed(feed, exports, warehouse, run_time).rows for name, feed in feeds.items()}
+    rows = load_feeds(list(feeds.values()), exports, warehouse, run_time).rows
+    loaded = {name: rows[feed] for name, feed in feeds.items()}
     figures = ("label", "device", "views", "is_upper_bound", "share_pct")
     return union_labelled(loaded, "breakdown").select(
         "source_file", "row_idx", *REPORT, "breakdown", *figures
@@ -60,7 +64,7 @@ def linkedin_daily(
 ) -> DataFrame:
     """Load followers, visitors and engagement as one value per account, day and metric."""
     exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    return load_feed(linkedin.DAILY, exports, warehouse, run_time).rows
+    return _load(linkedin.DAILY, exports, warehouse, run_time)
 
 
 def competitor_metrics(
@@ -71,7 +75,7 @@ def competitor_metrics(
 ) -> DataFrame:
     """Load the competitor matrices as one value per competitor, metric and day."""
     exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    loaded = load_feed(linkedin.COMPETITORS, exports, warehouse, run_time).rows
+    loaded = _load(linkedin.COMPETITORS, exports, warehouse, run_time)
     return linkedin.merge_competitors(loaded, warehouse).select(
         "account_id", "competitor_name", "metric", "metric_date", "competitor_id", "metric_value"
     )
@@ -85,7 +89,19 @@ def web_traffic(
 ) -> DataFrame:
     """Rebuild the fact with each country's requests and their share per report."""
     exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    return load_feed(web.TRAFFIC, exports, warehouse, run_time).rows.drop("source_file")
+    return _load(web.TRAFFIC, exports, warehouse, run_time).drop("source_file")
+
+
+def exports_to_reach(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Carry all channel exports through Silver and Gold, and return the stored reach fact."""
+    warehouse = open_warehouse(spark, output_root)
+    load_marketing(Dataset(spark, data_dir).exports, warehouse, run_time)
+    return warehouse.read(reach.FACT_REACH)
 
 
 def marketing_dims(
@@ -127,3 +143,7 @@ def marketing_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     spikes = impact.spikes(reach.daily_reach(data.marketing_metrics))
     return impact.spike_response(spikes, data.registrations)
+
+
+def _load(feed: Feed, exports: Exports, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    return load_feeds([feed], exports, warehouse, run_time).rows[feed]

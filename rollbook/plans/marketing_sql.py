@@ -173,3 +173,16 @@ SELECT *,
         WHERE start_date BETWEEN spike_date AND spike_date + 2) AS learners_after
 FROM spikes
 """
+
+EXPORTS_TO_REACH = f"""
+WITH figures AS (
+    SELECT account_id, 'YouTube' AS channel, report_date AS day, views AS reached
+    FROM ({YOUTUBE_TOP_CONTENT}) WHERE report_kind = 'standard'
+    UNION ALL SELECT account_id, 'LinkedIn', metric_date, TRY_CAST(trunc(metric_value) AS BIGINT)
+    FROM ({LINKEDIN_DAILY}) WHERE metric = 'impressions_total'
+    UNION ALL SELECT account_id, 'Web', report_date, requests FROM ({WEB_TRAFFIC}))
+SELECT grain, date_trunc(grain, day)::DATE AS period_start, channel, {total("reached")} AS reach,
+    count(DISTINCT account_id) AS accounts
+FROM (SELECT *, unnest(['day', 'week']) AS grain FROM figures)
+GROUP BY ALL
+"""

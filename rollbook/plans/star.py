@@ -193,7 +193,7 @@ def compare_score_versions(
     old, new = scoring.SCORES_V1, replace(scoring.SCORES_V2, minutes_weight=minutes_weight)
     both = scoring.ranked_side_by_side(facts.score_facts(data.scores, data.identity_map), old, new)
     for version in (old, new):
-        published(both.where(F.col("version") == version.view).drop("version"), version.view)
+        published(version.taken_from(both), version.view)
     return scoring.version_shifts(both, old, new)
 
 

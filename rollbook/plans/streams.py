@@ -26,11 +26,11 @@ def stream_ingest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     warehouse = with_history(sink.warehouse, data, RUN_LOG, IDENTITY_MAP)
     replay(data.uploads, lambda uploads: jobs.ingest_arrivals(uploads, sink, run_time))
 
-    silver = {each.name: warehouse.read(each.table).select("source_file") for each in LOADERS}
-    rejects = {each.name: warehouse.read(each.rejects_table).select("source_file") for each in LOADERS}
+    silver = {each.name: warehouse.read(each.table) for each in LOADERS}
+    rejects = {each.name: warehouse.read(each.rejects_table) for each in LOADERS}
     stored = {
-        "silver_rows": union_labelled(silver, "loader"),
-        "reject_rows": union_labelled(rejects, "loader"),
+        "silver_rows": union_labelled(silver, "loader", ["source_file"]),
+        "reject_rows": union_labelled(rejects, "loader", ["source_file"]),
         "log_rows": warehouse.read(RUN_LOG).dropna(subset="loader"),
     }
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.answers import plausible_gpa
 from rollbook.functions.numbers import total
-from rollbook.functions.text import filled, fold
+from rollbook.functions.text import filled, fold, swap
 from rollbook.gold.dimensions import in_known_cohorts
 from rollbook.marketing.reach import current_figures, is_reach
 from rollbook.models.sentiment import POSITIVE
@@ -112,7 +112,7 @@ def public_counts(registrations: DataFrame, min_group: int = MIN_PUBLIC_GROUP) -
         in_known_cohorts(registrations)
         .withColumns(
             {
-                "program": F.translate("program_selection", "_", " "),
+                "program": swap("program_selection", "_", " "),
                 "citizenship": F.coalesce(fold("citizenship"), F.lit("not given")),
             }
         )

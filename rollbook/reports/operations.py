@@ -36,9 +36,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def rows_per_file(tables: Mapping[str, DataFrame], pattern: str | None = None) -> DataFrame:
     """How many rows each file has in each of the tables."""
-    paths = {name: matching(rows, pattern).select("source_file") for name, rows in tables.items()}
     return (
-        union_labelled(paths, "table_name")
+        matching(union_labelled(tables, "table_name", ["source_file"]), pattern)
         .groupBy("table_name", "source_file")
         .agg(F.count("*").alias("row_count"))
     )
@@ -108,11 +107,12 @@ def newest_rows(tables: Mapping[str, DataFrame], count: int = 10) -> DataFrame:
 
 
 def runs_with_recovery(
-    run_log: DataFrame, status: str = FAILED, pattern: str | None = None
+    run_log: DataFrame, status: str | None = FAILED, pattern: str | None = None
 ) -> DataFrame:
-    """The distinct runs with a status, newest first, and when their file was next loaded."""
+    """The distinct runs with a status, or any, newest first, and when their file was next loaded."""
     log = matching(run_log, pattern)
-    runs = log.where(F.col("status") == status).distinct().withColumn("is_load", F.lit(False))
+    listed = log if status is None else log.where(F.col("status") == status)
+    runs = listed.distinct().withColumn("is_load", F.lit(False))
     loads = log.where(was_loaded()).select("source_file", "logged_at", F.lit(True).alias("is_load"))
     # Going back in time, the next load is the earliest one passed. One at the same instant is not
     # later, so it is passed after the run.
@@ -162,18 +162,14 @@ def area_health(run_log: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def daily_health(run_log: DataFrame) -> DataFrame:
-    """Runs and rows per landing area and day, with an alert on any failure. Also takes a stream."""
-    return (
-        run_log.distinct()
-        .groupBy(landing_area("source_file").alias("area"), utc_date("logged_at").alias("log_date"))
-        .agg(
-            F.count("*").alias("runs"),
-            _failed_runs().alias("failed_runs"),
-            total(F.when(was_loaded(), F.col("row_count"))).alias("loaded_rows"),
-            total(F.when(was_loaded(), F.col("error_count"))).alias("rejected_rows"),
-        )
-        .withColumn("alert", F.col("failed_runs") > 0)
+def daily_counts(runs: DataFrame) -> DataFrame:
+    """Runs, failures and rows per landing area and day."""
+    day = (landing_area("source_file").alias("area"), utc_date("logged_at").alias("log_date"))
+    return runs.groupBy(*day).agg(
+        F.count("*").alias("runs"),
+        _failed_runs().alias("failed_runs"),
+        total(F.when(was_loaded(), F.col("row_count"))).alias("loaded_rows"),
+        total(F.when(was_loaded(), F.col("error_count"))).alias("rejected_rows"),
     )
 
 

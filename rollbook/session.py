@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.folders import Folder
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,7 +51,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path that every executor can reach, below ``spark.checkpoint.dir``."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         shared = _single_machine_scratch()
     return f"{shared.rstrip('/')}/rollbook-{purpose}-{uuid.uuid4().hex}"
@@ -80,3 +81,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def map_together(spark: SparkSession, action: Callable[[K], T], items: Iterable[K]) -> dict[K, T]:
+    """Run an action on all items at once, as ``run_together`` does, and return each item's result."""
+    items = list(items)
+    return dict(zip(items, run_together(spark, (partial(action, item) for item in items))))

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Exports, cell_at
-from rollbook.bronze.layouts import Layout, snake_case
+from rollbook.bronze.layouts import Layout, any_case, snake_case
 from rollbook.functions.numbers import parse_decimal, whole
 from rollbook.functions.paths import has_activity_hint
-from rollbook.functions.text import MAX_IDENTIFIER, cut, filled, strip
-from rollbook.silver.loader import INCOMPLETE, Loader
+from rollbook.functions.sharing import with_each
+from rollbook.functions.text import MAX_IDENTIFIER, cut, filled, strip, without
+from rollbook.silver.loader import INCOMPLETE, SOURCE_COLUMNS, Loader
 from rollbook.sources import tables
 from rollbook.sources.tables import COUNTERS
 
 PROVIDER = "khan_academy"
 
-# A header with any of these names, lower-cased, is an activity export.
+# A header with any of these names is an activity export.
 _TELLTALE_NAMES = [
     "student",
     "total learning minutes",
@@ -33,31 +34,26 @@ ACTIVITY_EXPORT = Layout(
         "learner": snake_case("student", "learner", "email", "name"),
         **{counter: snake_case(counter) for counter in COUNTERS},
     },
-    accepts=lambda: F.arrays_overlap("lower_header", F.lit(_TELLTALE_NAMES)),
+    needs=[any_case(*_TELLTALE_NAMES)],
 )
 
 
 def activity_rows(exports: Exports) -> DataFrame:
     """Clean every activity row. One that names no learner is rejected; an unreadable count is 0."""
-    learner = filled(F.coalesce("learner", cell_at(F.lit(0))))
-    parsed = (
-        exports.of(ACTIVITY_EXPORT)
-        .read()
-        .select(
-            "source_file",
-            "row_idx",
-            "cells",
-            cut(learner, MAX_IDENTIFIER).alias("learner_identifier"),
-            F.lit(PROVIDER).alias("provider_id"),
-            *(parse_decimal(F.translate(strip(name), ",", "")).alias(name) for name in COUNTERS),
-        )
-    )
-    return parsed.withColumns(
-        {
-            "reject_reason": F.when(F.col("learner_identifier").isNull(), INCOMPLETE),
-            **{name: F.zeroifnull(whole(F.col(name))) for name in COUNTERS},
-        }
+    counted = with_each(
+        exports.of(ACTIVITY_EXPORT).read("header"),
+        COUNTERS,
+        lambda cell: without(strip(cell), ","),
+        parse_decimal,
+        lambda value: F.zeroifnull(whole(value)),
     )
+    learner = filled(F.coalesce("learner", cell_at("0")))
+    return counted.select(
+        *SOURCE_COLUMNS,
+        cut(learner, MAX_IDENTIFIER).alias("learner_identifier"),
+        F.lit(PROVIDER).alias("provider_id"),
+        *COUNTERS,
+    ).withColumn("reject_reason", F.when(F.isnull("learner_identifier"), INCOMPLETE))
 
 
 ACTIVITY_LOADER = Loader(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.dedup import distinct_loads, keep_greatest
 from rollbook.operators.frames import union_labelled
 from rollbook.operators.ranking import with_row_number
-from rollbook.session import run_together
+from rollbook.session import map_together
 from rollbook.sources.tables import LINEAGE_COLUMNS, MEASURES, Table
 from rollbook.sources.warehouse import Warehouse
 
@@ -75,9 +74,9 @@ def rewrite_without_copies(silver: Mapping[Table, DataFrame], warehouse: Warehou
         kept = after.select("source_file", F.col("ingestion_time").alias("kept_at"))
         return before.select("source_file").unionByName(kept, allowMissingColumns=True)
 
-    rewritten = run_together(warehouse.spark, (partial(rewrite, table) for table in silver))
+    rewritten = map_together(warehouse.spark, rewrite, silver)
     return (
-        union_labelled({table.name: rows for table, rows in zip(silver, rewritten)}, "table_name")
+        union_labelled({table.name: rows for table, rows in rewritten.items()}, "table_name")
         .groupBy("table_name", "source_file")
         .agg(
             F.count_if(F.col("kept_at").isNull()).alias("rows_before"),

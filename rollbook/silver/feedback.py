@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.bronze.exports import Exports, cell_at, header_columns
-from rollbook.bronze.layouts import Layout, accept_all, containing, exactly, has, position
+from rollbook.bronze.exports import Exports, cell_at, cells_at, header_columns
+from rollbook.bronze.layouts import Layout, containing, exactly
 from rollbook.functions.answers import ANSWER_CODES, answer_code
 from rollbook.functions.numbers import parse_decimal
 from rollbook.functions.paths import feedback_type_of
+from rollbook.functions.sharing import each
 from rollbook.functions.text import (
     MAX_ANSWER,
     MAX_DOCUMENT,
@@ -21,7 +22,7 @@ from rollbook.functions.text import (
     filled,
     strip,
 )
-from rollbook.silver.loader import Loader
+from rollbook.silver.loader import SOURCE_COLUMNS, Loader
 from rollbook.sources import tables
 
 ANONYMOUS = "anonymous"
@@ -45,7 +46,7 @@ FEEDBACK_EXPORT = Layout(
         "rating": containing("rating", but_not="rating2"),
         "rating2": containing("rating2", "recommendation"),
     },
-    accepts=accept_all,
+    needs=(),
 )
 
 # Hand-cleaned files repeat each submission once per sentiment attribute. These are the words that
@@ -71,35 +72,29 @@ CLEANED_EXPORT = Layout(
         "value": exactly("Value"),
         **{role: containing(words) for role, words in _CLEANED_ANSWERS.items()},
     },
-    accepts=lambda: has("attribute", "value"),
+    needs=[exactly("Attribute"), exactly("Value")],
 )
 
 
 def feedback_rows(exports: Exports) -> DataFrame:
     """Clean every response. Answers besides the two ratings become one text, a line each."""
+    answers = F.filter(header_columns(), lambda column: ~column["name"].isin(*FORM_TOOL_COLUMNS))
+    ratings = FEEDBACK_EXPORT.any_header("rating", "rating2").positions()
+    free_answers = F.array_except(answers["position"], ratings).alias("free_answers")
+    rows = exports.of(FEEDBACK_EXPORT).read("header", free_answers, clean=strip)
 
-    def is_free_answer(column: Column) -> Column:
-        at = column["position"]
-        is_rating = at.eqNullSafe(position("rating")) | at.eqNullSafe(position("rating2"))
-        return ~is_rating & ~column["name"].isin(*FORM_TOOL_COLUMNS)
-
-    free_answers = F.filter(header_columns(), is_free_answer)["position"]
-    rows = exports.of(FEEDBACK_EXPORT).read(free_answers.alias("free_answers"), clean=strip)
-
-    text = F.array_join(F.transform("free_answers", lambda at: filled(cell_at(at))), "\n")
+    text = F.array_join(F.array_remove(each(cells_at("free_answers"), strip), ""), "\n")
     feedback_id = F.coalesce(filled("form_id"), F.concat_ws("_", "source_file", "row_idx"))
     respondent = F.coalesce(filled("respondent"), F.lit(ANONYMOUS))
     return rows.select(
-        "source_file",
-        "row_idx",
-        "cells",
+        *SOURCE_COLUMNS,
         F.lit(None).cast("string").alias("reject_reason"),
         cut(feedback_id, MAX_IDENTIFIER).alias("feedback_id"),
         cut(respondent, MAX_IDENTIFIER).alias("learner_identifier"),
         feedback_type_of("source_file").alias("feedback_type"),
         *(cut(role, MAX_ANSWER).alias(role) for role in _COPIED),
         F.nullif(cut(text, MAX_DOCUMENT), F.lit("")).alias("feedback_text"),
-        parse_decimal("sentiment_score").alias("sentiment_score"),
+        parse_decimal(F.col("sentiment_score")).alias("sentiment_score"),
     )
 
 
@@ -117,7 +112,7 @@ def coded_answers(exports: Exports, codes: Mapping[str, int] = ANSWER_CODES) ->
             "row_idx",
             F.col("position").alias("header_position"),
             F.col("name").alias("question"),
-            filled(cell_at(F.col("position"))).alias("answer"),
+            filled(cell_at("position")).alias("answer"),
         )
         .where(F.col("answer").isNotNull())
         .withColumn("answer_code", answer_code("answer", codes))

@@ -41,14 +41,18 @@ def winning_claims(claims: DataFrame) -> DataFrame:
     return keep_greatest(claims.select(*CLAIM_COLUMNS), ["learner_id"], order)
 
 
+def as_map_rows(winners: DataFrame, run_time: datetime) -> DataFrame:
+    stamps = {"created_at": instant(run_time), "updated_at": instant(run_time)}
+    return winners.withColumns(stamps).select(*IDENTITY_MAP.columns)
+
+
 def merge_identities(
     winners: DataFrame, warehouse: Warehouse, run_time: datetime, label: str | None = None
 ) -> None:
     """Upsert one claim per learner. A known learner keeps their email and creation time."""
-    stamped = winners.withColumns({"created_at": instant(run_time), "updated_at": instant(run_time)})
     changes = changed_rows(
         warehouse.read(IDENTITY_MAP),
-        stamped.select(*IDENTITY_MAP.columns),
+        as_map_rows(winners, run_time),
         IDENTITY_MAP.key,
         on_match={"email_canonical": keep_stored, "created_at": keep_stored},
     )

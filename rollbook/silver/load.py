@@ -10,18 +10,19 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.bronze.exports import WHOLE_FILE, Exports
+from rollbook.bronze.exports import WHOLE_FILE, Exports, raw_row
+from rollbook.bronze.layouts import with_clean_header
+from rollbook.functions.numbers import total
 from rollbook.functions.times import instant
 from rollbook.operators.frames import union_all
-from rollbook.session import run_together
+from rollbook.session import map_together, run_together
 from rollbook.silver.identity import merge_identities, winning_claims
 from rollbook.silver.loader import Loader
-from rollbook.silver.routing import LOADERS, is_routed
+from rollbook.silver.routing import LOADERS, is_routed, per_receiver
 from rollbook.silver.run_log import FAILED, PARTIAL, SKIPPED, SUCCESS, log_rows, pending
 from rollbook.sources.tables import REGISTRATIONS, RUN_LOG, Table
 from rollbook.sources.uploads import (
@@ -30,6 +31,7 @@ from rollbook.sources.uploads import (
     RECORDS,
     as_exports,
     decode_uploads,
+    distinct_uploads,
 )
 from rollbook.sources.warehouse import Warehouse
 
@@ -55,7 +57,7 @@ def load_uploads(
     batch_id: str | None = None,
 ) -> LoadResult:
     """Decode the pending uploads once into Bronze, then load them as ``load_exports`` does."""
-    waiting = pending(uploads.where(is_routed(loaders)), warehouse.read(RUN_LOG))
+    waiting = pending(distinct_uploads(uploads.where(is_routed(loaders))), warehouse.read(RUN_LOG))
     records = decode_uploads(waiting)
     if not dry_run:
         records = warehouse.append(RECORDS, records, batch_id)
@@ -112,17 +114,18 @@ class Load:
         self._warehouse = warehouse
         self._run_time = run_time
         self._rejected = F.col("reject_reason").isNotNull()
-        only_if_rejected = F.when(self._rejected, F.col("cells"))
-        self._rows = {
-            loader: loader.transform(exports).withColumn("cells", only_if_rejected)
-            for loader in loaders
-        }
+        content = F.when(self._rejected, raw_row())
+
+        def judged(loader: Loader) -> DataFrame:
+            return loader.transform(exports).withColumn("raw_row", content).drop("header", "cells")
+
+        self._rows = map_together(warehouse.spark, judged, loaders)
 
     def run(self, dry_run: bool = False) -> LoadResult:
         if dry_run:
             return LoadResult(self.outcomes(), self.label)
         # Cached, not staged in scratch space, because these rows still hold emails and names.
-        cached = [rows.persist() for rows in self._rows.values()]
+        cached = [rows.persist() for rows in (self._exports.files, *self._rows.values())]
         try:
             self.store_silver()
             run_together(self._warehouse.spark, [self.store_rejects, self.store_identities])
@@ -133,7 +136,40 @@ class Load:
 
     def outcomes(self) -> DataFrame:
         """One row per file and loader: status, rows kept, rows rejected and message."""
-        return union_all(map(self._outcomes, self._rows))
+        loaders, rejected = list(self._rows), self._rejected
+        files = with_clean_header(self._exports.files).select(
+            "source_file", F.inline(per_receiver(loaders, _refusal))
+        )
+        judged = (
+            rows.select(*_ROW_KEY, F.lit(loader.name).alias("loader"), "reject_reason")
+            for loader, rows in self._rows.items()
+        )
+        # A file that fails for its header has no judged rows; all its rows count as errors.
+        at_stake = (
+            self._exports.rows.where(loader.receives()).select(
+                "source_file", F.lit(loader.name).alias("loader")
+            )
+            for loader in loaders
+            if loader.refusal_status == FAILED
+        )
+        all_rows = F.count_if(F.isnull("fails_rows"))
+        errors = F.when(F.bool_or("fails_rows"), all_rows).otherwise(F.count_if(rejected))
+        kept_row = F.when(~rejected, F.col("row_idx"))
+        status = F.when(F.count_if(rejected) > 0, PARTIAL).otherwise(SUCCESS)
+        return (
+            union_all([files, *judged, *at_stake])
+            .groupBy("source_file", "loader")
+            .agg(
+                F.coalesce(F.max("status"), status).alias("status"),
+                F.count(kept_row).alias("row_count"),
+                errors.alias("error_count"),
+                F.max("message").alias("message"),
+                F.min(kept_row).alias("first_row_idx"),
+                F.count("fails_rows").alias("listed"),
+            )
+            .where("listed > 0")
+            .drop("listed")
+        )
 
     def store_silver(self) -> dict[str, DataFrame]:
         """Append the kept rows, and return them as stored, by loader."""
@@ -154,21 +190,21 @@ class Load:
         return self._warehouse.append(RUN_LOG, entries, self.label)
 
     def _for_each_loader(self, step: Callable[[Loader], DataFrame]) -> dict[str, DataFrame]:
-        stored = run_together(self._warehouse.spark, (partial(step, each) for each in self._rows))
-        return {loader.name: rows for loader, rows in zip(self._rows, stored)}
+        stored = map_together(self._warehouse.spark, step, self._rows)
+        return {loader.name: rows for loader, rows in stored.items()}
 
     def _store_silver(self, loader: Loader) -> DataFrame:
         return self._append_missing(loader.table, self._rows[loader].where(~self._rejected))
 
     def _store_rejects(self, loader: Loader) -> DataFrame:
-        refused = self._rows[loader].where(self._rejected).select(*_ROW_KEY, "reject_reason", "cells")
+        refused = self._rows[loader].where(self._rejected).select(*_ROW_KEY, "reject_reason", "raw_row")
         # An unreadable file stays pending, so each load meets it again.
         quarantined = self._warehouse.read(loader.rejects_table).where(
             F.col("reject_reason") == PARSE_ERROR
         )
         unreadable = (
-            self._unreadable_files(loader)
-            .where(_failure() == PARSE_ERROR)
+            self._exports.files.where(loader.layout.has_path())
+            .where(F.isnull("header") & (_failure() == PARSE_ERROR))
             .join(quarantined.select("source_file").distinct(), "source_file", "left_anti")
             .select(
                 "source_file",
@@ -177,8 +213,7 @@ class Load:
                 F.to_json(F.create_map(F.lit("error"), "read_error")).alias("raw_row"),
             )
         )
-        rejects = self._exports.with_raw_row(refused).unionByName(unreadable)
-        return self._append_missing(loader.rejects_table, rejects)
+        return self._append_missing(loader.rejects_table, refused.unionByName(unreadable))
 
     def _append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append the rows, less those that loads which never reached the log have stored."""
@@ -189,47 +224,24 @@ class Load:
         stamped = rows.withColumn("ingestion_time", instant(self._run_time))
         return warehouse.append(table, stamped, self.label)
 
-    def _unreadable_files(self, loader: Loader) -> DataFrame:
-        at_path = loader.layout.at_path(F.col("source_file"))
-        return self._exports.files.where(at_path & F.col("header").isNull())
-
-    def _outcomes(self, loader: Loader) -> DataFrame:
-        path = F.col("source_file")
-        files = loader.layout.resolve(self._exports.files.where(loader.receives(path)))
-        counts = self._rows[loader].groupBy("source_file").agg(
-            F.count_if(~self._rejected).alias("kept"),
-            F.count_if(self._rejected).alias("rejected"),
-            F.min(F.when(~self._rejected, F.col("row_idx"))).alias("first_row_idx"),
-        )
-        files = files.join(counts, "source_file", "left")
-        errors = F.col("rejected")
-        if loader.refusal_status == FAILED:
-            # Every row of a file that fails for its header counts as an error.
-            sizes = self._exports.rows.where(loader.receives(path)).groupBy("source_file").count()
-            files = files.join(sizes, "source_file", "left")
-            errors = F.when(F.col("header").isNotNull(), F.coalesce(errors, "count"))
-        verdict = (
-            F.when(loader.hands_over(path), _verdict(SKIPPED, loader.hand_over_message))
-            .when(F.col("header").isNull(), _verdict(FAILED, _failure()))
-            .when(~F.col("accepted"), _verdict(loader.refusal_status, loader.refusal_message))
-            .when(F.col("rejected") > 0, _verdict(PARTIAL))
-            .otherwise(_verdict(SUCCESS))
-        )
-        return files.withColumn("verdict", verdict).select(
-            "source_file",
-            F.lit(loader.name).alias("loader"),
-            "verdict.status",
-            F.zeroifnull("kept").alias("row_count"),
-            F.zeroifnull(errors).alias("error_count"),
-            "verdict.message",
-            "first_row_idx",
-        )
-
 
 def _failure() -> Column:
     never_received = F.col("read_error") == DOWNLOAD_ERROR
     return F.when(never_received, DOWNLOAD_ERROR).otherwise(PARSE_ERROR)
 
 
-def _verdict(status: str, message: Column | str | None = None) -> Column:
-    return F.struct(F.lit(status).alias("status"), F.lit(message).cast("string").alias("message"))
+def _refusal(loader: Loader) -> list[Column]:
+    """The ``status`` and ``message`` of a file that a loader turns away; both null if it is read."""
+    foreign, unreadable = ~loader.layout.has_path(), F.isnull("header")
+    refused = ~unreadable & ~loader.layout.accepts_header()
+
+    def first_that_applies(*values: Column | str | None) -> Column:
+        return F.when(foreign, values[0]).when(unreadable, values[1]).when(refused, values[2])
+
+    return [
+        first_that_applies(SKIPPED, FAILED, loader.refusal_status).alias("status"),
+        first_that_applies(loader.hand_over_message, _failure(), loader.refusal_message).alias(
+            "message"
+        ),
+        (refused & (loader.refusal_status == FAILED)).alias("fails_rows"),
+    ]

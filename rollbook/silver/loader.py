@@ -17,17 +17,20 @@ INVALID_EMAIL = "invalid_email"
 INCOMPLETE = "incomplete"
 DUPLICATE = "duplicate"
 
+# Where a row is from and what it said, which the quarantine needs if it is rejected.
+SOURCE_COLUMNS = ("source_file", "row_idx", "header", "cells")
+
 
 @dataclass(frozen=True, eq=False)
 class Loader:
     """How one kind of export becomes rows of one Silver table.
 
-    ``transform`` gives one row for every row of the accepted files: ``source_file``, ``row_idx``,
-    the original ``cells``, the table's columns, and a ``reject_reason`` that is null if it is kept.
+    ``transform`` gives one row for every row of the accepted files: the ``SOURCE_COLUMNS``, the
+    table's columns, and a ``reject_reason`` that is null if it is kept.
 
     A file whose header is not accepted is logged with ``refusal_status`` and ``refusal_message``.
-    ``hands_over`` marks further paths that reach this loader but belong to another one; they are
-    logged as skipped with ``hand_over_message``.
+    A loader that ``watches`` more paths than those of its layout logs the others as skipped, with
+    ``hand_over_message``.
     """
 
     name: str
@@ -36,12 +39,12 @@ class Loader:
     transform: Callable[[Exports], DataFrame]
     refusal_status: str = SKIPPED
     refusal_message: str | None = None
-    hands_over: Callable[[Column], Column] = lambda path: F.lit(False)
+    watches: Callable[[Column], Column] | None = None
     hand_over_message: str | None = None
 
     @property
     def rejects_table(self) -> Table:
         return REJECTS[self.name]
 
-    def receives(self, path: Column) -> Column:
-        return self.layout.at_path(path) | self.hands_over(path)
+    def receives(self) -> Column:
+        return (self.watches or self.layout.at_path)(F.col("source_file"))

@@ -6,16 +6,23 @@ address in another, and the quarantine holds the whole row.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import pseudonym
+from rollbook.bronze.exports import with_roles
+from rollbook.bronze.layouts import with_clean_header
+from rollbook.functions.paths import program_of
+from rollbook.functions.text import filled, pseudonym
+from rollbook.functions.times import instant
+from rollbook.operators.joins import lookup_join
 from rollbook.session import run_together
+from rollbook.silver.identity import as_map_rows, winning_claims
 from rollbook.silver.loader import INVALID_EMAIL
-from rollbook.silver.registrations import EMAIL_NAMES
-from rollbook.sources.tables import SILVER, Table
+from rollbook.silver.registrations import EMAIL_NAMES, FORM, UNKNOWN_COHORT, cleaned_submissions
+from rollbook.sources.tables import IDENTITY_MAP, REGISTRATIONS, SILVER, Table
 from rollbook.sources.warehouse import Warehouse
 
 RECOVERED = "recovered"
@@ -80,6 +87,35 @@ def store_retried(retried: DataFrame, warehouse: Warehouse) -> DataFrame:
     return ready.drop("header", "cells").unionByName(kept.drop("raw_row"))
 
 
+def load_recovered(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Append the stored recovered rows that Silver lacks, and return them as stored.
+
+    A row takes the cohort of the other rows of its file. A learner who is new to the identity map is
+    added; a known one is left alone, since what they submitted later is more current.
+    """
+    silver = warehouse.read(REGISTRATIONS)
+    recovered = warehouse.read(RECOVERED_ROWS).dropna(subset="source_file").drop("form_id")
+    siblings = lookup_join(silver, recovered.select("source_file").distinct(), ["source_file"])
+    cohorts = siblings.groupBy("source_file").agg(F.min("cohort_name").alias("cohort_name"))
+    placed = lookup_join(
+        with_clean_header(recovered), cohorts, ["source_file"], "left", sized_like=recovered
+    ).withColumns(
+        {
+            "positions": FORM.positions(),
+            "program_selection": program_of("source_file"),
+            "cohort_name": F.coalesce("cohort_name", F.lit(UNKNOWN_COHORT)),
+            "arrived_at": F.col("first_rejected_at"),
+            "row_idx": F.lit(None).cast("long"),
+        }
+    )
+    rows = cleaned_submissions(with_roles(placed, FORM, clean=filled))
+
+    warehouse.insert_new(IDENTITY_MAP, as_map_rows(winning_claims(rows), run_time))
+    submission = ["source_file", "registration_id", "learner_id"]
+    missing = rows.join(siblings.select(*submission).distinct(), submission, "left_anti")
+    return warehouse.append(REGISTRATIONS, missing.withColumn("ingestion_time", instant(run_time)))
+
+
 def _json_object(text: Column) -> Column:
     """The members of text that is one complete JSON object, else null."""
     # Spark stops reading at the end of the first value. Inside an array, it must read all the text.

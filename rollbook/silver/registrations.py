@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Exports
-from rollbook.bronze.layouts import Layout, any_case, containing, exactly, has
+from rollbook.bronze.layouts import Layout, any_case, containing, exactly
 from rollbook.functions.answers import gpa_on_four_points, where_heard_category
 from rollbook.functions.paths import program_of
-from rollbook.functions.text import MAX_ANSWER, cut, filled, pseudonym
+from rollbook.functions.sharing import with_each
+from rollbook.functions.text import MAX_ANSWER, cut, filled, pseudonym, strip
 from rollbook.functions.times import parse_time, utc_date
-from rollbook.silver.loader import INVALID_EMAIL, Loader
+from rollbook.operators.frames import union_all
+from rollbook.silver.loader import INVALID_EMAIL, SOURCE_COLUMNS, Loader
 from rollbook.silver.run_log import FAILED
 from rollbook.sources import tables
 
@@ -43,14 +48,13 @@ FORM = Layout(
         "telegram_username": exactly("Telegram user name (@your user name)?"),
         "where_heard": exactly("Where did you hear about this program?"),
     },
-    accepts=lambda: has("email"),
+    needs=[any_case(*EMAIL_NAMES)],
 )
 
 
 def form_times(exports: Exports, source_zone: str = "UTC") -> DataFrame:
     """The three times of every submission as instants."""
-    rows = exports.of(FORM.any_header(*TIMES)).read(clean=filled)
-    return rows.select("source_file", "row_idx", *_parsed_times(source_zone))
+    return _read_times(exports, TIMES, source_zone).select("source_file", "row_idx", *TIMES)
 
 
 def form_gpas(exports: Exports) -> DataFrame:
@@ -80,19 +84,12 @@ def file_facts(exports: Exports, source_zone: str = "UTC") -> DataFrame:
 
     Rows that will be rejected count too, so fixing one of them cannot move the file's cohort.
     """
-    sheets = exports.of(FORM.any_header("start_time"))
-    submitted = sheets.read(clean=filled).select(
-        "source_file", "row_idx", parse_time(F.col("start_time"), source_zone).alias("start_time")
-    )
-    first_month = cut(utc_date(F.min("start_time")).cast("string"), len("YYYY-MM"))
+    started = _read_times(exports, ["start_time"], source_zone)
     return (
-        submitted.unionByName(sheets.files.select("source_file"), allowMissingColumns=True)
+        union_all([started, FORM.readable(exports.files).select("source_file")])
         .groupBy("source_file")
-        .agg(
-            program_of("source_file").alias("program_selection"),
-            F.coalesce(first_month, F.lit(UNKNOWN_COHORT)).alias("cohort_name"),
-            F.count("row_idx").alias("submissions"),
-        )
+        .agg(F.min("start_time").alias("opened_at"), F.count("row_idx").alias("submissions"))
+        .select("source_file", *_program_and_cohort(), "submissions")
     )
 
 
@@ -105,28 +102,30 @@ def identity_columns() -> list[Column]:
     ]
 
 
-def registration_rows(
-    exports: Exports, source_zone: str = "UTC", facts: DataFrame | None = None
-) -> DataFrame:
-    """Clean every submission. One without an email is rejected; repeat submissions all stay.
-
-    ``facts`` may give each file's programme and cohort where they are known already.
-    """
+def registration_rows(exports: Exports, source_zone: str = "UTC") -> DataFrame:
+    """Clean every submission. One without an email is rejected; repeat submissions all stay."""
+    opened = (
+        _read_times(exports, ["start_time"], source_zone)
+        .groupBy("source_file")
+        .agg(F.min("start_time").alias("opened_at"))
+    )
     sheets = exports.of(FORM)
-    facts = file_facts(exports, source_zone) if facts is None else facts
-    rows = sheets.with_files(sheets.files.join(facts, "source_file")).read(
-        "arrived_at", "program_selection", "cohort_name", clean=filled
+    rows = sheets.with_files(sheets.files.join(opened, "source_file", "left")).read(
+        "header", "arrived_at", *_program_and_cohort(), clean=filled
     )
+    return cleaned_submissions(rows, source_zone)
+
+
+def cleaned_submissions(rows: DataFrame, source_zone: str = "UTC") -> DataFrame:
+    """Silver columns from rows that have their stripped roles, programme and cohort."""
     form_id = F.coalesce("form_id", F.col("row_idx").cast("string"))
-    return rows.select(
-        "source_file",
-        "row_idx",
-        "cells",
+    return with_each(rows, TIMES, partial(parse_time, source_zone=source_zone)).select(
+        *SOURCE_COLUMNS,
         "arrived_at",
         F.when(F.col("email").isNull(), INVALID_EMAIL).alias("reject_reason"),
         F.concat_ws("_", "program_selection", "cohort_name", form_id).alias("registration_id"),
         *identity_columns(),
-        *_parsed_times(source_zone),
+        *TIMES,
         *(cut(role, MAX_ANSWER).alias(role) for role in _FREE_TEXTS),
         gpa_on_four_points("gpa").alias("gpa_4_scale"),
         where_heard_category(cut("where_heard", MAX_ANSWER)).alias("where_heard_category"),
@@ -137,8 +136,17 @@ def registration_rows(
     )
 
 
-def _parsed_times(source_zone: str) -> list[Column]:
-    return [parse_time(F.col(role), source_zone).alias(role) for role in TIMES]
+def _read_times(exports: Exports, roles: Sequence[str], source_zone: str) -> DataFrame:
+    rows = exports.of(FORM.any_header(*roles)).read(clean=strip)
+    return with_each(rows, roles, partial(parse_time, source_zone=source_zone))
+
+
+def _program_and_cohort() -> list[Column]:
+    month = cut(utc_date("opened_at").cast("string"), len("YYYY-MM"))
+    return [
+        program_of("source_file").alias("program_selection"),
+        F.coalesce(month, F.lit(UNKNOWN_COHORT)).alias("cohort_name"),
+    ]
 
 
 REGISTRATIONS_LOADER = Loader(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.bronze.layouts import position
 from rollbook.operators.frames import union_all
 from rollbook.silver.activity import ACTIVITY_LOADER
 from rollbook.silver.feedback import FEEDBACK_LOADER
@@ -21,7 +22,16 @@ LOADERS = (REGISTRATIONS_LOADER, SCORES_LOADER, ACTIVITY_LOADER, FEEDBACK_LOADER
 
 def is_routed(loaders: Sequence[Loader] = LOADERS) -> Column:
     """Whether any of the loaders receives a file."""
-    return F.size(_receivers(loaders)) > 0
+    return reduce(or_, (loader.receives() for loader in loaders))
+
+
+def per_receiver(loaders: Sequence[Loader], details: Callable[[Loader], Sequence[Column]]) -> Column:
+    """An array with a struct for each ``loader`` that receives a file, holding its details."""
+    entries = (
+        F.when(loader.receives(), F.struct(F.lit(loader.name).alias("loader"), *details(loader)))
+        for loader in loaders
+    )
+    return F.array_compact(F.array(*entries))
 
 
 def routes(files: DataFrame, run_log: DataFrame, loaders: Sequence[Loader] = LOADERS) -> DataFrame:
@@ -33,12 +43,13 @@ def routes(files: DataFrame, run_log: DataFrame, loaders: Sequence[Loader] = LOA
     action = (
         F.when(F.col("loader").isNull(), "ignore")
         .when(F.col("loaded"), "already_loaded")
-        .when(F.col("handed_over"), "skip")
-        .otherwise("load")
+        .when(F.col("is_own"), "load")
+        .otherwise("skip")
     )
+    receivers = per_receiver(loaders, lambda loader: [loader.layout.has_path().alias("is_own")])
     return (
         files.join(loaded, "source_file", "left")
-        .select("source_file", "loaded", F.inline_outer(_receivers(loaders)))
+        .select("source_file", "loaded", F.inline_outer(receivers))
         .select(
             "source_file",
             F.coalesce("loader", F.lit("none")).alias("loader"),
@@ -51,9 +62,10 @@ def resolved_columns(files: DataFrame, loaders: Sequence[Loader] = LOADERS) -> D
     """For every readable file, where each column that its loader needs was found."""
 
     def resolve(loader: Loader) -> DataFrame:
-        roles = list(loader.layout.roles)
-        found = F.map_from_arrays(F.lit(roles), F.array(*map(position, roles)))
-        return loader.layout.bind(files).select(
+        layout = loader.layout
+        found = F.map_from_arrays(F.lit(list(layout.roles)), layout.positions())
+        judged = layout.readable(files).withColumn("accepted", layout.accepts_header())
+        return judged.select(
             "source_file",
             F.lit(loader.name).alias("loader"),
             F.explode(found).alias("column_role", "header_position"),
@@ -69,14 +81,3 @@ def resolved_columns(files: DataFrame, loaders: Sequence[Loader] = LOADERS) -> D
         F.get("header", "header_position").alias("header_name"),
         "accepted",
     )
-
-
-def _receivers(loaders: Sequence[Loader]) -> Column:
-    path = F.col("source_file")
-
-    def route(loader: Loader) -> Column:
-        name, handed_over = F.lit(loader.name), loader.hands_over(path)
-        details = F.struct(name.alias("loader"), handed_over.alias("handed_over"))
-        return F.when(loader.receives(path), details)
-
-    return F.array_compact(F.array(*map(route, loaders)))

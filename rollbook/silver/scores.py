@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Exports
-from rollbook.bronze.layouts import Layout, any_case, has
+from rollbook.bronze.layouts import Layout, any_case
 from rollbook.functions.numbers import parse_number, shortest_text
 from rollbook.functions.paths import has_activity_hint
+from rollbook.functions.sharing import each, with_each
 from rollbook.functions.text import MAX_IDENTIFIER, MAX_LABEL, cut, filled, strip
 from rollbook.operators.dedup import flag_first
-from rollbook.silver.loader import DUPLICATE, INCOMPLETE, Loader
+from rollbook.silver.loader import DUPLICATE, INCOMPLETE, SOURCE_COLUMNS, Loader
 from rollbook.sources import tables
 from rollbook.sources.tables import MEASURES
 
@@ -44,7 +45,7 @@ SCORE_SHEET = Layout(
         "ka_score": any_case(*PLATFORM_SCORE_NAMES, BLENDED_SCORE_NAME),
         "learning_minutes": any_case("Learning Minutes"),
     },
-    accepts=lambda: has("quiz_score") & (has("cohort") | has("quiz_pct")),
+    needs=[any_case("Quiz score"), any_case("Cohort", "Quiz percentage")],
 )
 
 
@@ -56,24 +57,22 @@ def field_of(cohort: Column) -> Column:
 
 def row_hash() -> Column:
     """The digest of a score row, in the notation that the stored history uses."""
-    values = (F.coalesce(shortest_text(F.col(name)), F.lit("None")) for name in SCORE_VALUES)
-    return F.sha2(F.concat_ws("|", *SCORE_LABELS, *values), 256)
+    values = F.array_join(each(F.array(*SCORE_VALUES), shortest_text), "|", "None")
+    return F.sha2(F.concat_ws("|", *SCORE_LABELS, values), 256)
 
 
 def score_rows(exports: Exports) -> DataFrame:
     """Clean every score row. Rejects those that name no learner, then repeats within a file."""
     cohort = F.coalesce("cohort", F.lit(""))
+    rows = exports.of(SCORE_SHEET).read("header", clean=filled)
     parsed = (
-        exports.of(SCORE_SHEET)
-        .read(clean=filled)
+        with_each(rows, MEASURES, parse_number)
         .select(
-            "source_file",
-            "row_idx",
-            "cells",
+            *SOURCE_COLUMNS,
             F.coalesce(*IDENTIFIERS).alias("learner_identifier"),
             cohort.alias("cohort"),
             field_of(cohort).alias("field"),
-            *(parse_number(name).alias(name) for name in MEASURES),
+            *MEASURES,
         )
         .withColumn("row_hash", row_hash())
     )
@@ -96,6 +95,6 @@ SCORES_LOADER = Loader(
     tables.SCORES,
     score_rows,
     refusal_message="unsupported_scores_schema",
-    hands_over=lambda path: _in_score_folder(path) & has_activity_hint(path),
+    watches=_in_score_folder,
     hand_over_message="skipped_non_scores_file_routed_to_ka_activity",
 )

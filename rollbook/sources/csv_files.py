@@ -23,10 +23,10 @@ _ALL_QUOTES_CLOSED = rf"\A(?:{_NEXT_FIELD})++\z"
 
 
 def csv_records(uploads: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per record, with its ``line`` from 0 and its ``fields``.
+    """Replace ``content`` by one row per record, with its ``line`` from 0 and its ``cells``.
 
     ``width`` is the number of fields of the first record. A file with no record, an unclosed quote
-    or a record wider than that gives a single row with null fields.
+    or a record wider than that gives a single row with null cells.
     """
     kept = [name for name in uploads.columns if name != "content"]
     text = F.make_valid_utf8(F.col("content").cast("string"))
@@ -41,7 +41,7 @@ def csv_records(uploads: DataFrame) -> DataFrame:
         uploads.select(*kept, lines.alias("lines"))
         .select(*kept, F.when(closed, F.transform("lines", _fields)).alias("records"))
         .select(*kept, width.alias("width"), F.when(fitting, F.col("records")).alias("records"))
-        .select(*kept, "width", F.posexplode_outer("records").alias("line", "fields"))
+        .select(*kept, "width", F.posexplode_outer("records").alias("line", "cells"))
     )
 
 

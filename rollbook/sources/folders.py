@@ -36,6 +36,13 @@ class Folder:
         finally:
             stream.close()
 
+    def take_in(self, source: str) -> None:
+        """Move a file or folder into this one, which is made if it is missing."""
+        self._file_system.mkdirs(self._path)
+        moved = self._new_path(source)
+        if not self._file_system.rename(moved, self._new_path(self._path, moved.getName())):
+            raise OSError(f"Could not move {source} into {self.uri}.")
+
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends. Only for folders made in this run."""
         self._file_system.deleteOnExit(self._path)

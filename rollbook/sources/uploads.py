@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.bronze.exports import WHOLE_FILE, Exports, unless_missing
+from rollbook.bronze.exports import WHOLE_FILE, Exports, cells_at
 from rollbook.sources.csv_files import csv_records
 from rollbook.sources.folders import Folder
 from rollbook.sources.tables import BRONZE, Table
@@ -46,6 +46,11 @@ def read_landing_folder(spark: SparkSession, root: str, *, stream: bool = False)
     )
 
 
+def distinct_uploads(uploads: DataFrame) -> DataFrame:
+    """One delivery of each file, which is what the decoders expect. Also takes a stream."""
+    return uploads.dropDuplicates(["source_file"])
+
+
 def decode_csv(uploads: DataFrame) -> DataFrame:
     """The records of the uploads named ``*.csv``."""
     return _decode(uploads, r"(?i)\.csv\z", csv_records)
@@ -74,18 +79,15 @@ def as_exports(records: DataFrame) -> Exports:
 def _decode(
     uploads: DataFrame, extension: str, split: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    files = uploads.where(F.col("source_file").rlike(extension)).dropDuplicates(["source_file"])
+    files = uploads.where(F.col("source_file").rlike(extension))
     failure = F.when(F.col("content").isNull(), DOWNLOAD_ERROR).otherwise(PARSE_ERROR)
     records = split(files.select("source_file", "arrived_at", failure.alias("failure"), "content"))
 
-    fields = F.col("fields")
-    padded = F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1), lambda at: unless_missing(F.get(fields, at))
-    )
+    written, padded = F.col("cells"), cells_at("sequence(0, width - 1)")
     return records.select(
         "source_file",
         "arrived_at",
         (F.zeroifnull("line") - 1).cast("long").alias("row_idx"),
-        F.when(F.col("line") > 0, padded).otherwise(fields).alias("cells"),
-        F.when(fields.isNull(), F.col("failure")).alias("file_error"),
+        F.when(F.col("line") > 0, padded).otherwise(written).alias("cells"),
+        F.when(written.isNull(), F.col("failure")).alias("file_error"),
     )

@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.operators.dedup import keep_greatest
 from rollbook.operators.merge import apply_changes, new_rows
-from rollbook.session import run_together, scratch_path
+from rollbook.session import map_together, scratch_path
 from rollbook.sources.folders import Folder
 from rollbook.sources.tables import SECURE, Table
 
@@ -115,8 +114,7 @@ class Warehouse:
 
     def take_over(self, history: Mapping[Table, DataFrame]) -> None:
         """Copy existing rows into tables. Doing so again adds nothing."""
-        copies = (partial(self.append, table, rows, "history") for table, rows in history.items())
-        run_together(self.spark, copies)
+        map_together(self.spark, lambda table: self.append(table, history[table], "history"), history)
 
     def superseded(self, table: Table) -> list[str]:
         """Folders from before the last rewrite, which may be expired once no job reads them."""

@@ -41,17 +41,17 @@ _DAMAGE = (
 
 
 def workbook_records(uploads: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per filled line, with its ``line`` from 0 and its ``fields``.
+    """Replace ``content`` by one row per filled line, with its ``line`` from 0 and its ``cells``.
 
     ``width`` is the number of fields of the first line. An empty sheet or an unreadable workbook
-    gives a single row with null fields.
+    gives a single row with null cells.
     """
     kept = uploads.drop("content").schema
     schema = StructType([*kept, StructField("records", ArrayType(ArrayType(StringType())))])
     return (
         uploads.mapInArrow(_read_batches, schema)
         .withColumn("width", F.array_size(F.get("records", 0)))
-        .select(*kept.names, "width", F.posexplode_outer("records").alias("line", "fields"))
+        .select(*kept.names, "width", F.posexplode_outer("records").alias("line", "cells"))
     )
 
 

@@ -7,24 +7,27 @@ dropped for being late. State therefore keeps one entry per key, spread over the
 from __future__ import annotations
 
 from datetime import datetime
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.bronze.exports import Exports
-from rollbook.functions.numbers import finite, total
+from rollbook.functions.numbers import total
 from rollbook.functions.times import week_start
 from rollbook.gold.dimensions import learners
 from rollbook.marketing.feeds import SILVER_MARKETING
 from rollbook.marketing.reach import FIGURE_KEY, GOLD_MARKETING, reach_figures
 from rollbook.operators.joins import lookup_join
-from rollbook.reports.operations import daily_health
+from rollbook.operators.merge import changed_rows
+from rollbook.reports.operations import daily_counts
 from rollbook.silver.identity import identity_claims, merge_identities, winning_claims
 from rollbook.silver.load import load_uploads
 from rollbook.silver.routing import is_routed
-from rollbook.silver.scores import SCORE_LABELS, SCORE_VALUES
 from rollbook.sources.tables import BRONZE, DIM_LEARNER, GOLD, SECURE, SILVER, Table
+from rollbook.sources.uploads import distinct_uploads
+from rollbook.streaming.dedup import first_sightings
 from rollbook.streaming.sinks import Sink
 
 RECEIVED_FILES = Table(
@@ -84,8 +87,7 @@ def ingest_arrivals(
         stamp = run_time or datetime.now().astimezone()
         load_uploads(new_files, sink.warehouse, stamp, batch_id=label)
 
-    first_deliveries = uploads.where(is_routed()).dropDuplicates(["source_file"])
-    return sink.store(first_deliveries, RECEIVED_FILES, then=load)
+    return sink.store(distinct_uploads(uploads.where(is_routed())), RECEIVED_FILES, then=load)
 
 
 def maintain_identity_map(
@@ -110,14 +112,19 @@ def maintain_learners(registrations: DataFrame, sink: Sink) -> StreamingQuery:
 
 def pass_new_scores(scores: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each score of a file when it is first seen, and drop its repeats."""
-    # State compares bytes, so -0.0 is turned into 0.0 by adding zero.
-    values = ((finite(F.col(name)) + 0.0).alias(name) for name in SCORE_VALUES)
-    return sink.store(scores.select("source_file", *SCORE_LABELS, *values).distinct(), DISTINCT_SCORES)
+    return sink.store(first_sightings(DISTINCT_SCORES.conform(scores)), DISTINCT_SCORES)
 
 
 def monitor_loads(run_log: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the daily counts and the alert flag of each landing area current."""
-    return sink.store(daily_health(run_log), DAILY_HEALTH)
+
+    def add_to_days(new_runs: DataFrame) -> DataFrame:
+        added = daily_counts(new_runs)
+        sums = {name: add for name in added.columns if name not in DAILY_HEALTH.key}
+        days = changed_rows(sink.warehouse.read(DAILY_HEALTH), added, DAILY_HEALTH.key, sums)
+        return days.withColumn("alert", F.col("failed_runs") > 0)
+
+    return sink.store(first_sightings(run_log), DAILY_HEALTH, prepare=add_to_days)
 
 
 def maintain_weekly_reach(metrics: DataFrame, sink: Sink) -> StreamingQuery:

@@ -31,17 +31,18 @@ def replay(rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], ba
     second, so it has to carry on from its checkpoint, as it does on a schedule.
     """
     spark = rows.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    folder = Folder(spark, inbox)
-    numbered = rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
-    midway = math.ceil(batches / 2)
-
-    delivered = 0
-    for instalment in filter(None, (range(midway), range(midway, batches))):
-        landing = numbered.where(F.col("batch").isin(*instalment))
-        landing.write.mode("append").partitionBy("batch").parquet(inbox)
-        new_files = len(folder.find("batch=*/*.parquet")) - delivered
-        delivered += new_files
-        stream = read_inbox(spark, inbox, numbered.schema, math.ceil(new_files / len(instalment)))
+    root = scratch_path(spark, "replay")
+    waiting, inbox = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/inbox")
+    # Dealt out by position, so that copies of a row end up in different batches.
+    dealt = rows.withColumn("batch", F.monotonically_increasing_id() % batches)
+    dealt.write.partitionBy("batch").parquet(waiting.uri)
+    Folder(spark, root).remove_on_exit()
+
+    folders = waiting.find("batch=*")
+    files_per_batch = math.ceil(len(waiting.find("batch=*/*.parquet")) / batches)
+    midway = math.ceil(len(folders) / 2)
+    for instalment in filter(None, (folders[:midway], folders[midway:])):
+        for folder in instalment:
+            inbox.take_in(f"{waiting.uri}/{folder}")
+        stream = read_inbox(spark, inbox.uri, dealt.schema, files_per_batch)
         start_job(stream.drop("batch")).awaitTermination()
-    folder.remove_on_exit()

@@ -49,10 +49,16 @@ class Sink:
         query_id.set_result(query.id)
         return query
 
-    def store(self, stream: DataFrame, table: Table, then: BatchStep | None = None) -> StreamingQuery:
+    def store(
+        self,
+        stream: DataFrame,
+        table: Table,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        then: BatchStep | None = None,
+    ) -> StreamingQuery:
         """Upsert each batch into a table with a key, or append it to one without.
 
-        ``then`` goes on with the batch's rows as stored.
+        ``prepare`` turns the batch into the table's rows; ``then`` goes on with them as stored.
         """
         write = self.warehouse.upsert if table.key else self.warehouse.append
 
@@ -60,7 +66,7 @@ class Sink:
             if label in self.warehouse.labels(table):
                 # The rows are stored already, but the state only moves on if the batch is computed.
                 batch.write.format("noop").mode("append").save()
-            stored = write(table, batch, label)
+            stored = write(table, prepare(batch) if prepare else batch, label)
             if then:
                 then(stored, label)
 

@@ -86,6 +86,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     actual, expected = result.toArrow(), run_sql(statement, folder)
+    assert expected.num_rows, "An empty result would prove nothing."
     assert actual.column_names == expected.column_names, expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(tuples(actual), tuples(expected))
