@@ -1,3 +1 @@
 """Spark jobs that turn a training programme's form and spreadsheet exports into a warehouse."""
-
-__version__ = "0.1.0"

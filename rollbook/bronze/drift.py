@@ -23,24 +23,24 @@ MAX_LAYOUTS = 10_000
 def compare_headers(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """For each readable file, the closest layout expected at its path and how the two differ."""
 
-    def difference(known: Column) -> Column:
-        missing = F.array_sort(F.array_except(known["expected"], "header"))
-        extra = F.array_sort(F.array_except("header", known["expected"]))
-        return F.struct(
-            (F.size(missing) + F.size(extra)).alias("distance"),
-            known["layout"].alias("layout"),
-            missing.alias("missing_columns"),
-            extra.alias("extra_columns"),
-        )
+    def with_distance(known: Column) -> Column:
+        shared = F.size(F.array_intersect(known["expected"], "header"))
+        distance = F.size(known["expected"]) + F.size("header") - 2 * shared
+        return F.struct(distance.alias("distance"), known.alias("known"))
 
-    expected_here = F.filter("known", lambda known: F.startswith("source_file", known["prefix"]))
-    closest = F.slice(F.sort_array(F.transform(expected_here, difference)), 1, 1)
+    expected_here = F.filter("layouts", lambda known: F.startswith("source_file", known["prefix"]))
+    closest = F.slice(F.sort_array(F.transform(expected_here, with_distance)), 1, 1)
     return (
         with_clean_header(files.where(F.col("header").isNotNull()))
-        .withColumn("known", _all_layouts(manifest))
-        .select("source_file", F.inline(closest))
-        .withColumn("verdict", F.when(F.col("distance") == 0, "ok").otherwise(SCHEMA_MISMATCH))
-        .drop("distance")
+        .withColumns({"header": F.array_distinct("header"), "layouts": _all_layouts(manifest)})
+        .select("source_file", "header", F.inline(closest))
+        .select(
+            "source_file",
+            "known.layout",
+            F.sort_array(F.array_except("known.expected", "header")).alias("missing_columns"),
+            F.sort_array(F.array_except("header", "known.expected")).alias("extra_columns"),
+            F.when(F.col("distance") == 0, "ok").otherwise(SCHEMA_MISMATCH).alias("verdict"),
+        )
     )
 
 
@@ -60,7 +60,7 @@ def _all_layouts(manifest: DataFrame) -> Column:
     layout = F.struct(
         "layout",
         F.col("path_prefix").alias("prefix"),
-        F.array_compact("expected_columns").alias("expected"),
+        F.array_distinct(F.array_compact("expected_columns")).alias("expected"),
     )
     too_many = F.raise_error(f"The manifest has more than {MAX_LAYOUTS} layouts.")
     layouts = F.when(F.count("*") > MAX_LAYOUTS, too_many).otherwise(F.collect_list(layout))

@@ -27,7 +27,6 @@ from rollbook.sources.tables import (
     FEEDBACK,
     GOLD,
     IDENTITY_MAP,
-    MEASURES,
     MEASURES_DDL,
     SCORES,
     Table,

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.bronze.exports import Sheets, cell_at
+from rollbook.bronze.exports import Sheets, cells_at
 from rollbook.bronze.layouts import any_case
 from rollbook.functions.numbers import parse_number
+from rollbook.functions.sharing import each
 from rollbook.functions.text import filled, fold, strip
 from rollbook.functions.times import parse_time, utc_date
 from rollbook.marketing.feeds import REPORT, SILVER_MARKETING, Feed, channel_layout
@@ -33,12 +34,11 @@ DIM_COMPETITOR = Table(
 
 def _daily_metrics(sheets: Sheets) -> DataFrame:
     """Follower, visitor and engagement exports have a row per day and a column per metric."""
-
-    def metric_name(header_name: Column) -> Column:
-        name = F.btrim(F.regexp_replace(header_name, "[^a-z0-9]+", "_"), F.lit("_"))
-        return F.when(~name.isin("", "date"), name)
-
-    metrics = F.transform("lower_header", metric_name).alias("meanings")
+    metrics = each(
+        F.col("lower_header"),
+        lambda name: F.btrim(F.regexp_replace(name, "[^a-z0-9]+", "_"), F.lit("_")),
+        lambda name: F.when(~name.isin("", "date"), name),
+    ).alias("meanings")
     days = sheets.read(*REPORT, "arrived_at", metrics, clean=filled).withColumn(
         "metric_date", utc_date(parse_time(F.col("date")))
     )
@@ -55,10 +55,11 @@ def _competitor_metrics(sheets: Sheets) -> DataFrame:
 
 def _latest_cells(rows: DataFrame, meaning: str, keys: Sequence[str]) -> DataFrame:
     """One value per key. ``meanings`` says what each column stands for, or null to leave it out."""
-    value = parse_number(strip(cell_at("position")))
+    values = each(cells_at("sequence(0, size(meanings) - 1)"), strip, parse_number)
+    # Parsed before the cells are unfolded, so that dropping the nulls does not parse them again.
     cells = (
-        rows.select("*", F.posexplode("meanings").alias("position", meaning))
-        .withColumn("metric_value", value)
+        rows.select("*", F.posexplode(values).alias("position", "metric_value"))
+        .withColumn(meaning, F.get("meanings", "position"))
         .dropna(subset=[*keys, "metric_value"])
     )
     order = ["report_date", "arrived_at", "source_file", "row_idx"]

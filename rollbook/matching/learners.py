@@ -69,32 +69,37 @@ def resolved_identifiers(tables: Iterable[DataFrame], identity_map: DataFrame) -
 
 def misspelt_name_candidates(tables: Iterable[DataFrame], identity_map: DataFrame) -> DataFrame:
     """For each typed name that the map lacks, all learners whose name is one edit away."""
-    typed_name, full_name = F.col("typed_name"), F.col("full_name")
-    known = known_identities(identity_map).select(F.col("folded").alias("typed_name"))
-    typed = (
-        _identifiers(tables)
-        .select(fold("learner_identifier").alias("typed_name"))
-        .distinct()
-        .where((typed_name != ANONYMOUS) & ~typed_name.contains("@"))
-        .join(known, "typed_name", "left_anti")
-        .select(short_key(typed_name).alias("typed_key"), "typed_name")
+    folded, seen_as = F.col("folded"), F.col("seen_as")
+    learners = identity_map.select("learner_id", fold("full_name_raw").alias("folded"))
+    seen = {
+        "typed": _identifiers(tables).select(fold("learner_identifier").alias("folded")),
+        "email": identity_map.select(fold("email_canonical").alias("folded")),
+        "name": learners,
+    }
+    spellings = materialize(
+        union_labelled(seen, "seen_as", ["folded"])
+        .groupBy("folded")
+        .agg(
+            F.bool_and(seen_as == "typed").alias("is_unknown"),
+            F.count_if(seen_as == "name").alias("namesakes"),
+        )
+        .where((F.col("namesakes") > 0) | (F.col("is_unknown") & ~folded.contains("@")))
+        .withColumn("key", short_key(folded))
     )
-    learners = (
-        identity_map.select("learner_id", fold("full_name_raw").alias("full_name"))
-        .where(full_name.isNotNull())
-        .withColumn("name_key", short_key(full_name))
+    typed = spellings.where(F.col("is_unknown") & (folded != ANONYMOUS)).selectExpr(
+        "key AS typed_key", "folded AS typed_name"
     )
-    names = learners.groupBy("name_key", "full_name").agg(F.count("*").alias("namesakes"))
+    names = spellings.where("namesakes > 0")
 
     # Names are paired before learners are attached, so namesakes multiply nothing but the result.
     candidates = F.sum("namesakes").over(Window.partitionBy("typed_key"))
     pairs = materialize(
-        near_pairs(typed, names.drop("namesakes"))
-        .join(names, "name_key")
+        near_pairs(typed, names.select("key", "folded"))
+        .join(names, "key")
         .join(typed, "typed_key")
-        .select("typed_name", "name_key", candidates.alias("candidates"))
+        .select("typed_name", "folded", candidates.alias("candidates"))
     )
-    return lookup_join(learners, pairs, ["name_key"]).select("typed_name", "learner_id", "candidates")
+    return lookup_join(learners, pairs, ["folded"]).select("typed_name", "learner_id", "candidates")
 
 
 def _identifiers(tables: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PATTERN = ["context", "hole", "around"]
+from rollbook.session import shuffle_tasks
+
+_PATTERN = ["around", "hole", "context"]
 
 # A pattern spells out only the stretch around its hole and holds a digest of the rest, so that
 # the patterns of a long text take space in proportion to its length rather than its square.
@@ -48,8 +50,10 @@ def _patterns(texts: DataFrame) -> DataFrame:
     outside = F.concat_ws(
         ":", start, F.substr(text, F.lit(1), start), F.substr(text, start + STRETCH + hidden)
     )
+    # Few bytes of text make many patterns, so tasks are not sized by the input.
     stretches = (
-        texts.withColumn("hidden", F.explode(F.lit([0, 1])))
+        texts.repartition(shuffle_tasks(texts), text_id)
+        .withColumn("hidden", F.explode(F.lit([0, 1])))
         .where(length > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(STRETCH))))
         .select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_null_safe
-from rollbook.session import materialize
+from rollbook.session import materialize, shuffle_tasks
 
 _SLICE = "_slice"
 
@@ -26,7 +26,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.lit(list(starts)).cast("array<long>")[F.col(_SLICE)]
-    return sliced.select(
+    return _slice_per_task(sliced).select(
         *rows.columns, (start + F.row_number().over(_within_slice([], order))).alias(name)
     )
 
@@ -39,7 +39,7 @@ def with_row_number(
     window = _within_slice(group, order)
     whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = F.zeroifnull("_rows.before"), F.zeroifnull("_rows.after")
-    return _with_other_slices(sliced, sliced, group, F.sum, F.lit(1), "_rows").select(
+    return _with_other_slices(_slice_per_task(sliced), sliced, group, F.sum, F.lit(1), "_rows").select(
         *rows.columns,
         (before + F.row_number().over(window)).alias(name),
         (before + F.count("*").over(whole_slice) + after).alias(size_name),
@@ -50,7 +50,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> D
     """Rank each group's rows by descending ``value``. Ties share a rank and nulls come last."""
     order = [F.col(value).desc_nulls_last()]
     sliced = _sorted_slices(rows, group, order)
-    counted = _with_other_slices(sliced, sliced, group, F.sum, F.lit(1), "_rows")
+    counted = _with_other_slices(_slice_per_task(sliced), sliced, group, F.sum, F.lit(1), "_rows")
     counted = _with_other_slices(counted, sliced, [*group, value], F.sum, F.lit(1), "_ties")
     greater_before = F.zeroifnull("_rows.before") - F.zeroifnull("_ties.before")
     return counted.select(
@@ -64,7 +64,7 @@ def with_running_min(
     """Add the least ``value`` among the group's rows up to and including each row."""
     sliced = _sorted_slices(rows, group, order)
     so_far = _within_slice(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _with_other_slices(sliced, sliced, group, F.min, value, "_least").select(
+    return _with_other_slices(_slice_per_task(sliced), sliced, group, F.min, value, "_least").select(
         *rows.columns, F.least("_least.before", F.min(value).over(so_far)).alias(name)
     )
 
@@ -78,6 +78,11 @@ def _sorted_slices(
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _slice_per_task(sliced: DataFrame) -> DataFrame:
+    # Hashing, which the window would ask for, puts several slices into one task by chance.
+    return sliced.repartitionById(shuffle_tasks(sliced), F.col(_SLICE))
+
+
 def _within_slice(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(_SLICE, *group).orderBy(*order)
 

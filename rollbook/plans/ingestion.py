@@ -14,6 +14,7 @@ from rollbook.functions.times import instant
 from rollbook.operators.frames import union_labelled
 from rollbook.plans import RUN_TIME, open_warehouse, with_history
 from rollbook.reports.operations import row_counts, rows_per_file
+from rollbook.session import materialize
 from rollbook.silver.activity import ACTIVITY_LOADER
 from rollbook.silver.feedback import FEEDBACK_LOADER
 from rollbook.silver.identity import identity_claims, merge_identities, winning_claims
@@ -83,7 +84,7 @@ def schema_drift(
 ) -> DataFrame:
     """Each file's missing and extra columns. Files that have any are recorded as rejects."""
     data = Dataset(spark, data_dir)
-    comparison = compare_headers(data.exports.files, data.manifest)
+    comparison = materialize(compare_headers(data.exports.files, data.manifest))
     record_mismatches(comparison, open_warehouse(spark, output_root), run_time)
     return comparison
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Exports
@@ -37,8 +37,15 @@ def identity_claims(exports: Exports) -> DataFrame:
 
 def winning_claims(claims: DataFrame) -> DataFrame:
     """Per learner the first row of their last file, as if the files were merged one by one."""
-    order = ["arrived_at", "source_file", -F.col("row_idx")]
-    return keep_greatest(claims.select(*CLAIM_COLUMNS), ["learner_id"], order)
+    return keep_greatest(claims.select(*CLAIM_COLUMNS), ["learner_id"], _precedence())
+
+
+def claims_that_beat(earlier: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners of one batch that also win over their learner's earlier winner, if any."""
+    precedence = F.struct(*_precedence())
+    to_beat = earlier.select("learner_id", precedence.alias("to_beat"))
+    compared = winners.join(to_beat, "learner_id", "left")
+    return compared.where(F.isnull("to_beat") | (precedence > F.col("to_beat"))).drop("to_beat")
 
 
 def as_map_rows(winners: DataFrame, run_time: datetime) -> DataFrame:
@@ -57,3 +64,7 @@ def merge_identities(
         on_match={"email_canonical": keep_stored, "created_at": keep_stored},
     )
     warehouse.upsert(IDENTITY_MAP, changes, label)
+
+
+def _precedence() -> list[Column | str]:
+    return ["arrived_at", "source_file", -F.col("row_idx")]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import WHOLE_FILE, Exports, raw_row
 from rollbook.bronze.layouts import with_clean_header
-from rollbook.functions.numbers import total
 from rollbook.functions.times import instant
 from rollbook.operators.frames import union_all
 from rollbook.session import map_together, run_together

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,6 @@ from rollbook.functions.answers import TOP_GPA, gpa_on_four_points
 from rollbook.functions.numbers import parse_number
 from rollbook.functions.text import filled, is_blank, pseudonym, strip
 from rollbook.functions.times import instant, parse_time
-from rollbook.session import run_together
 from rollbook.silver.loader import INCOMPLETE, INVALID_EMAIL
 from rollbook.silver.registrations import FORM
 from rollbook.silver.scores import IDENTIFIERS, SCORE_SHEET
@@ -125,13 +123,8 @@ def store_checked(
     failing = F.size("failures") > 0
     rows = checked.withColumn("ingestion_time", instant(run_time)).persist()
     try:
-        _, quarantined = run_together(
-            warehouse.spark,
-            [
-                partial(warehouse.replace, tables.passing, rows.where(~failing)),
-                partial(warehouse.replace, tables.quarantine, rows.where(failing)),
-            ],
-        )
+        warehouse.replace(tables.passing, rows.where(~failing))
+        quarantined = warehouse.replace(tables.quarantine, rows.where(failing))
     finally:
         rows.unpersist()
     return quarantined.select("source_file", "row_idx", F.inline("failures"))

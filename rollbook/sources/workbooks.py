@@ -106,8 +106,8 @@ class _Workbook:
     def _text(self, cell: Element) -> str:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(_joined_runs, cell.iterfind("{*}is")))
-        value = cell.findtext("{*}v", "")
+            return "".join(map(_joined_runs, _children(cell, "is")))
+        value = "".join(stored.text or "" for stored in _children(cell, "v"))
         if value and kind == "s":
             return self._strings[int(value)]
         if value and kind == "n" and int(cell.get("s", 0)) in self._date_styles:
@@ -125,14 +125,18 @@ def _member(target: str) -> str:
     return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
 
 
+def _children(element: Element, name: str) -> list[Element]:
+    return element.findall(element.tag[: element.tag.find("}") + 1] + name)
+
+
 def _joined_runs(item: Element) -> str:
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return "".join(run.text or "" for run in runs)
+    runs = (item, *_children(item, "r"))
+    return "".join(piece.text or "" for run in runs for piece in _children(run, "t"))
 
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in re.match("[A-Z]{0,3}", address)[0]:
+    for letter in address.rstrip("0123456789")[:3]:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

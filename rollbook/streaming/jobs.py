@@ -22,7 +22,12 @@ from rollbook.marketing.reach import FIGURE_KEY, GOLD_MARKETING, reach_figures
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.merge import changed_rows
 from rollbook.reports.operations import daily_counts
-from rollbook.silver.identity import identity_claims, merge_identities, winning_claims
+from rollbook.silver.identity import (
+    claims_that_beat,
+    identity_claims,
+    merge_identities,
+    winning_claims,
+)
 from rollbook.silver.load import load_uploads
 from rollbook.silver.routing import is_routed
 from rollbook.sources.tables import BRONZE, DIM_LEARNER, GOLD, SECURE, SILVER, Table
@@ -98,9 +103,8 @@ def maintain_identity_map(
 
     def merge(batch: DataFrame, label: str) -> None:
         claims = winning_claims(identity_claims(Exports(files, batch)))
-        earlier = warehouse.read(IDENTITY_CLAIMS).join(claims, "learner_id", "left_semi")
-        winners = warehouse.upsert(IDENTITY_CLAIMS, winning_claims(earlier.unionByName(claims)), label)
-        merge_identities(winners, warehouse, run_time, label)
+        winners = claims_that_beat(warehouse.read(IDENTITY_CLAIMS), claims)
+        merge_identities(warehouse.upsert(IDENTITY_CLAIMS, winners, label), warehouse, run_time, label)
 
     return sink.for_each_batch(rows, merge)
 

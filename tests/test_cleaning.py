@@ -14,8 +14,8 @@ from tests.support import exports_of, tuples, utc
 def test_a_row_that_fails_several_checks_is_quarantined_once(spark, warehouse):
     header = ["Name", "Cohort", "Quiz score", "Learning Minutes"]
     exports = exports_of(spark, {"scores/a.csv": [header, ["Ana", "Both", "5"], ["", "Both", "6d", "1,200"]]})
-    stored = strict_checks.CHECKED_SCORES
-    failed = strict_checks.store_checked(strict_checks.check_scores(exports), stored, warehouse, utc("2026-07-01"))
+    checked, stored = strict_checks.check_scores(exports), strict_checks.CHECKED_SCORES
+    failed = strict_checks.store_checked(checked, stored, warehouse, utc("2026-07-01"))
 
     assert tuples(failed, "check_name", "raw_value") == [("identifier", None), ("quiz_score", "6d")]
     assert tuples(warehouse.read(stored.passing), "row_idx", "quiz_score") == [(0, 5.0)]

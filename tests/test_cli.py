@@ -7,7 +7,9 @@ from rollbook.cli import main
 # Made-up exports.
 FIRST_FILES = {
     "forms/2025-05/Law Basics.csv": "Id,Start time,Email,Full Name\n1,5/2/2025,ana@school.example,Ana Ro\n",
-    "scores/2025-05/law.csv": "Name,Cohort,Quiz score,Quiz percentage,KA Score\nana ro,Law Basics,8,80%,120\n",
+    "scores/2025-05/law.csv": (
+        "Name,Cohort,Quiz score,Quiz percentage,KA Score\nana ro,Law Basics,8,80%,120\n"
+    ),
     "analytics/7/2025-04-28/countries.csv": 'name,requests\nNorland,"1,200"\n',
 }
 LATER_FILES = {"scores/2025-05/learner_activity.csv": "student,Total Learning minutes\nAna Ro,95\n"}

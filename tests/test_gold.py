@@ -68,7 +68,8 @@ def test_the_calendar_is_empty_without_a_load_since_its_first_day(spark):
 def test_facts_are_split_by_cohort_and_ordered_by_learner(spark, warehouse, awkward_dir):
     stored = plans.fact_scores(spark, awkward_dir, warehouse.root)
     files = list(Path(warehouse.location(facts.FACT_SCORES)).rglob("*.parquet"))
-    assert {file.parent.name for file in files} == {f"cohort_id={row[0]}" for row in tuples(stored, "cohort_id")}
+    folders = {f"cohort_id={cohort_id}" for (cohort_id,) in tuples(stored, "cohort_id")}
+    assert {file.parent.name for file in files} == folders
     for file in files:
         learners = parquet.ParquetFile(file).read(["learner_id"]).column(0).to_pylist()
         assert learners == sorted(learners)

@@ -113,7 +113,9 @@ def test_a_blend_that_is_not_unique_has_no_weights(spark, rows):
 
 def assert_close_to_exact_counts(estimates, registrations):
     cohort_id = F.coalesce("cohort_name", F.lit("Unknown")).alias("cohort_id")
-    exact = registrations.cube(cohort_id, "program_selection").agg(F.count("*"), F.count_distinct("learner_id"))
+    exact = registrations.cube(cohort_id, "program_selection").agg(
+        F.count("*"), F.count_distinct("learner_id")
+    )
     for estimated, counted in zip(tuples(estimates), tuples(exact), strict=True):
         assert estimated[:3] == counted[:3]
         assert abs(estimated[3] - counted[3]) <= max(2, 0.03 * counted[3])
@@ -126,7 +128,9 @@ def test_distinct_learners_are_estimated_on_awkward_rows(spark, awkward_dir):
 
 def test_sketches_of_many_learners_stay_small_and_accurate(spark):
     registrations = spark.range(600_000).selectExpr(
-        "string(id % 250007) AS learner_id", "string(id % 2) AS cohort_name", "string(id % 3) AS program_selection"
+        "string(id % 250007) AS learner_id",
+        "string(id % 2) AS cohort_name",
+        "string(id % 3) AS program_selection",
     )
     summaries = sketches.learner_sketches(registrations)
     assert summaries.agg(F.max(F.length("learners"))).first()[0] < 2**sketches.SKETCH_PRECISION + 100

@@ -106,12 +106,13 @@ def workbook(rows_xml: str, shared: str = "", properties: str = "") -> bytes:
         f'<Relationship Id="r{number}" Type="{kinds}/{kind}" Target="{target}.xml"/>'
         for number, (target, kind) in enumerate(links.items())
     )
+    sheet = f"<worksheet {main}><sheetData>{{}}</sheetData></worksheet>"
     parts = {
         "workbook.xml": f"""<workbook {main} xmlns:r="{kinds}">{properties}
             <sheets><sheet name="Data" r:id="r1"/><sheet name="Decoy" r:id="r0"/></sheets></workbook>""",
         "_rels/workbook.xml.rels": f"<Relationships>{listed}</Relationships>",
-        "worksheets/sheet1.xml": f"<worksheet {main}><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>",
-        "worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "worksheets/sheet1.xml": sheet.format("<row><c><v>0</v></c></row>"),
+        "worksheets/sheet2.xml": sheet.format(rows_xml),
         "sharedStrings.xml": f"<sst {main}>{shared}</sst>",
         "styles.xml": f"""<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="m/d/yy h:mm"/>
             <numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs>
@@ -128,7 +129,8 @@ def test_written_workbooks_read_back(spark):
     random = Random(2)
     words = ["", "", "N/A", " padded ", "a<b&c", "two\nlines", "🙂", "_x0092_"]
     sheets = {
-        f"{number}.xlsx": [[*random.choices(words, k=number), "end"] for _ in range(5)] for number in range(30)
+        f"{number}.xlsx": [[*random.choices(words, k=number), "end"] for _ in range(5)]
+        for number in range(30)
     }
 
     def cell(column: int, text: str) -> str:
