@@ -11,10 +11,17 @@ from rollbook.bronze.layouts import Layout
 from rollbook.functions.sharing import Step
 from rollbook.functions.text import MAX_DOCUMENT, cut, sql_literals
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.sizes import leaves_cores_idle, spread
 
 # The row_idx of whatever concerns a whole file: its header, or the error that it cannot be read.
 WHOLE_FILE = -1
 
+PARSE_ERROR = "parse_error"
+DOWNLOAD_ERROR = "download_error"
+
+# Cleaning this many stored bytes of cells takes a good part of a second.
+_ROW_BYTES_PER_TASK = 256 * 1024
+
 # Cell texts that stand for "no value" in spreadsheets and statistics packages.
 MISSING_MARKERS = (
     "",
@@ -63,7 +70,8 @@ def header_columns() -> Column:
 class Exports:
     """``files(source_file, arrived_at, header, read_error)``, ``rows(source_file, row_idx, cells)``.
 
-    A null header marks a file that could not be read. Rows count only if their file is listed.
+    A null header marks a file that could not be read; an optional flag ``never_came`` says that this is
+    for lack of its bytes. Rows count only if their file is listed.
     """
 
     files: DataFrame
@@ -75,7 +83,15 @@ class Exports:
     def of(self, layout: Layout) -> Sheets:
         """The exports that are of a kind and pass its header check."""
         files = layout.readable(self.files).where(layout.accepts_header())
-        return Sheets(layout, files, self.rows.where(layout.has_path()), listing=self.files)
+        rows = self.rows
+        if leaves_cores_idle(rows):
+            rows = spread(rows, ["source_file", "row_idx"], _ROW_BYTES_PER_TASK)
+        return Sheets(layout, files, rows.where(layout.has_path()), listing=self.files)
+
+    def failure(self) -> Column:
+        """Why a file has no header: its bytes could not be parsed, or never came."""
+        never_came = F.col("never_came") if "never_came" in self.files.columns else F.lit(False)
+        return F.when(never_came, DOWNLOAD_ERROR).otherwise(PARSE_ERROR)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.gold import facts, star
 from rollbook.marketing.load import is_channel_export, load_marketing
@@ -30,7 +31,7 @@ def create(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
 
 def ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load the pending registration, score, activity and feedback files of a landing folder."""
-    uploads = read_landing_folder(warehouse.spark, options.landing)
+    uploads = read_landing_folder(warehouse.spark, options.landing, since=options.since)
     loaded = load_uploads(uploads, warehouse, options.run_time, dry_run=options.dry_run)
     return _by_status(loaded.files)
 
@@ -59,7 +60,10 @@ def gold(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
-    """Rewrite each Silver table into one folder, without the copies of repeated loads."""
+    """Rewrite each core table into one folder, and Silver without the copies of repeated loads."""
+    for table in tables.CORE_TABLES:
+        if table not in tables.SILVER_TABLES:
+            warehouse.replace(table, warehouse.read(table))
     silver = {table: warehouse.read(table) for table in tables.SILVER_TABLES}
     rewritten = rewrite_without_copies(silver, warehouse)
     return rewritten.groupBy("table_name").sum("rows_before", "rows_after")
@@ -102,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].add_argument("landing", help="the folder that exports are uploaded to")
     for command in (ingest, marketing):
         commands[command].add_argument("--dry-run", action="store_true", help="store nothing")
+    commands[ingest].add_argument("--since", type=datetime.fromisoformat, help="leave older files unread")
     commands[watch].add_argument("--checkpoint", required=True, help="folder for saved progress")
     commands[watch].add_argument("--every", help="keep running and look this often, e.g. '1 minute'")
     commands[gold].add_argument("--full", action="store_true", help="merge all registrations")
@@ -115,5 +120,12 @@ def _census(warehouse: Warehouse, stored: Sequence[tables.Table]) -> DataFrame:
 
 
 def _by_status(outcomes: DataFrame) -> DataFrame:
-    figures = {"source_file": "count", "row_count": "sum", "error_count": "sum"}
-    return outcomes.groupBy("loader", "status").agg(figures).orderBy("loader", "status")
+    return (
+        outcomes.groupBy("loader", "status")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("row_count").alias("rows"),
+            F.sum("error_count").alias("errors"),
+        )
+        .orderBy("loader", "status")
+    )

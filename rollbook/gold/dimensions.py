@@ -13,6 +13,17 @@ from rollbook.operators.frames import literal_rows
 from rollbook.operators.joins import lookup_join
 from rollbook.silver.duplicates import submitted_at
 from rollbook.silver.registrations import UNKNOWN_COHORT
+from rollbook.sources.tables import DIM_FIELD
+
+# All that the dimensions need to know of a registration.
+SOURCE_COLUMNS = (
+    "learner_id",
+    "start_time",
+    "highschool_name",
+    "program_selection",
+    "cohort_name",
+    "ingestion_time",
+)
 
 FIRST_DAY = date(2020, 1, 1)
 COHORT_MONTHS = 2
@@ -38,11 +49,7 @@ COHORT_NAMES = {
 
 
 def fields(spark: SparkSession) -> DataFrame:
-    return literal_rows(spark, FIELDS.items(), "field_id BIGINT, field_name STRING")
-
-
-def providers(spark: SparkSession) -> DataFrame:
-    return literal_rows(spark, PROVIDERS.items(), "provider_id BIGINT, provider_name STRING")
+    return literal_rows(spark, FIELDS.items(), DIM_FIELD.ddl)
 
 
 def calendar_parts(day: Column | str) -> dict[str, Column]:

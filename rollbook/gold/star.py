@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import instant
 from rollbook.gold import dimensions
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.merge import changed_rows, new_members
+from rollbook.operators.merge import changed_rows, new_members, rows_concerned
+from rollbook.session import materialize
 from rollbook.sources.tables import (
     BRIDGE,
     DIM_COHORT,
@@ -38,12 +39,12 @@ def merge_dates(registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.insert_new(DIM_DATE, dimensions.calendar(registrations))
 
 
-def merge_fields(warehouse: Warehouse) -> DataFrame:
-    return warehouse.insert_new(DIM_FIELD, dimensions.fields(warehouse.spark))
+def merge_fields(warehouse: Warehouse) -> None:
+    warehouse.seed(DIM_FIELD, dimensions.FIELDS.items())
 
 
-def merge_providers(warehouse: Warehouse) -> DataFrame:
-    return warehouse.insert_new(DIM_PROVIDER, dimensions.providers(warehouse.spark))
+def merge_providers(warehouse: Warehouse) -> None:
+    warehouse.seed(DIM_PROVIDER, dimensions.PROVIDERS.items())
 
 
 def merge_cohorts(registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -68,7 +69,7 @@ def add_to_learners(new_registrations: DataFrame, warehouse: Warehouse) -> DataF
 
     Rows that a learner's stored figures already count are passed over, so a retry is harmless.
     """
-    stored = warehouse.read(DIM_LEARNER)
+    stored = rows_concerned(warehouse.read(DIM_LEARNER), new_registrations, DIM_LEARNER.key)
     uncounted = lookup_join(
         new_registrations, stored.select("learner_id", "counted_until"), ["learner_id"], "left"
     ).where(F.col("counted_until").isNull() | (F.col("ingestion_time") > F.col("counted_until")))
@@ -90,7 +91,7 @@ def merge_enrollments(registrations: DataFrame, warehouse: Warehouse) -> DataFra
 def backfill(registrations: DataFrame, warehouse: Warehouse) -> None:
     """Merge all registrations: six dimensions, then the bridge. Stops at the first failure."""
     warehouse.create(*STAR_TABLES)
-    _merge_growing_dimensions(registrations, warehouse)
+    _merge_insert_only_dimensions(registrations, warehouse)
     merge_learners(registrations, warehouse)
     merge_enrollments(registrations, warehouse)
 
@@ -132,8 +133,10 @@ def refresh(registrations: DataFrame, warehouse: Warehouse, until: datetime | No
         new = new.where(loaded_at > F.timestamp_micros(F.lit(last_refresh)))
     if until is not None:
         new = new.where(loaded_at <= instant(until))
+    # Silver is searched once, and the merges see how few rows they are dealing with.
+    new = materialize(new.select(*dimensions.SOURCE_COLUMNS))
 
-    _merge_growing_dimensions(new, warehouse)
+    _merge_insert_only_dimensions(new, warehouse)
     done = Refresh(
         earlier_learners=warehouse.read(DIM_LEARNER),
         changed_learners=add_to_learners(new, warehouse),
@@ -143,7 +146,7 @@ def refresh(registrations: DataFrame, warehouse: Warehouse, until: datetime | No
     return done
 
 
-def _merge_growing_dimensions(registrations: DataFrame, warehouse: Warehouse) -> None:
+def _merge_insert_only_dimensions(registrations: DataFrame, warehouse: Warehouse) -> None:
     merge_dates(registrations, warehouse)
     merge_fields(warehouse)
     merge_providers(warehouse)

@@ -9,7 +9,6 @@ from rollbook.functions.numbers import total
 from rollbook.functions.text import filled
 from rollbook.functions.times import week_start
 from rollbook.operators.dedup import keep_greatest
-from rollbook.operators.frames import literal_rows
 from rollbook.operators.merge import new_members
 from rollbook.sources.tables import Table
 from rollbook.sources.warehouse import Warehouse
@@ -79,9 +78,7 @@ def reach_facts(metrics: DataFrame) -> DataFrame:
 
 def merge_dimensions(metrics: DataFrame, warehouse: Warehouse) -> None:
     """Add the channels and any new video titles to their dimensions. Ids never change."""
-    channels = literal_rows(warehouse.spark, CHANNELS.items(), "channel_id BIGINT, channel_name STRING")
-    warehouse.insert_new(DIM_CHANNEL, channels)
-
+    warehouse.seed(DIM_CHANNEL, CHANNELS.items())
     videos = metrics.where(F.col("channel") == "YouTube")
     titles = videos.select(filled("item").alias("content_name")).dropna()
     added = new_members(warehouse.read(DIM_CONTENT), titles, "content_name", "content_id")

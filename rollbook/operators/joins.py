@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.sizes import fits_broadcast
+
 ROWS_PER_TASK = 100_000
 
 # Only the heaviest keys are split; any other key then holds under 0.01% of the rows.
@@ -18,13 +20,6 @@ _MAX_HOT_KEYS = 10_000
 _MAX_WAYS = 65_536
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -36,8 +31,7 @@ def lookup_join(
     """Join ``rows``, however skewed, to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast if it is small, and otherwise joined with the hot keys salted.
-    Spark's estimates of joined frames are far too high, so for such a lookup pass as
-    ``sized_like`` a plain table that it cannot outgrow.
+    If the lookup's own size cannot be estimated, pass as ``sized_like`` a table that it cannot outgrow.
     """
     if fits_broadcast(lookup if sized_like is None else sized_like):
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -56,14 +50,14 @@ def salted_join(
     Only the lookup rows of those keys are copied, once for each of their tasks.
     """
     key_hash = F.xxhash64(*keys)
-    ways = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_WAYS)).cast("int")
+    needed = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_WAYS)).cast("int")
     hot_keys = F.broadcast(
         rows.groupBy(key_hash.alias("_key_hash"))
         .count()
         .where(F.col("count") > rows_per_task)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_MAX_HOT_KEYS)
-        .select("_key_hash", ways.alias("_ways"))
+        .select("_key_hash", needed.alias("_ways"))
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_null_safe
 from rollbook.operators.ranking import with_position
+from rollbook.operators.sizes import fits_broadcast
 
 # Gives a matched row's new value from its stored value and the incoming one.
 UpdateRule = Callable[[Column, Column], Column]
@@ -18,9 +19,19 @@ def keep_stored(stored: Column, _incoming: Column) -> Column:
     return stored
 
 
+def rows_concerned(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the target's rows that have a key of the source.
+
+    Cutting a large target down with a small source spares the merge from shuffling all of it.
+    """
+    if fits_broadcast(target) or not fits_broadcast(source):
+        return target
+    return join_null_safe(target, F.broadcast(source.select(*keys).distinct()), keys, "left_semi")
+
+
 def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that an insert-only merge adds: those whose key the target lacks."""
-    return join_null_safe(source, target.select(*keys), keys, "left_anti")
+    return join_null_safe(source, rows_concerned(target, source, keys).select(*keys), keys, "left_anti")
 
 
 def changed_rows(
@@ -30,7 +41,7 @@ def changed_rows(
 
     A matched row takes the source's values, nulls included, except where ``on_match`` has a rule.
     """
-    stored = target.select(*keys, F.struct(*on_match).alias("_stored"))
+    stored = rows_concerned(target, source, keys).select(*keys, F.struct(*on_match).alias("_stored"))
     matched = F.col("_stored").isNotNull()
     merged = {
         name: F.when(matched, rule(F.col(f"_stored.{name}"), F.col(name))).otherwise(F.col(name))
@@ -41,7 +52,7 @@ def changed_rows(
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with each changed row put in place of the row that has its key, if any."""
-    return new_rows(changes, target, keys).unionByName(changes)
+    return join_null_safe(target, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 
 def new_members(dimension: DataFrame, names: DataFrame, name: str, member_id: str) -> DataFrame:

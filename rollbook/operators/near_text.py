@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.session import shuffle_tasks
+from rollbook.operators.sizes import spread
 
 _PATTERN = ["around", "hole", "context"]
 
@@ -19,6 +19,9 @@ _PATTERN = ["around", "hole", "context"]
 # the patterns of a long text take space in proportion to its length rather than its square.
 STRETCH = 48
 
+# The patterns of a text are some hundred times its stored size.
+_TEXT_BYTES_PER_TASK = 64 * 1024
+
 
 def near_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs of ids whose texts are at most one edit apart.
@@ -50,9 +53,8 @@ def _patterns(texts: DataFrame) -> DataFrame:
     outside = F.concat_ws(
         ":", start, F.substr(text, F.lit(1), start), F.substr(text, start + STRETCH + hidden)
     )
-    # Few bytes of text make many patterns, so tasks are not sized by the input.
     stretches = (
-        texts.repartition(shuffle_tasks(texts), text_id)
+        spread(texts, [text_id], _TEXT_BYTES_PER_TASK)
         .withColumn("hidden", F.explode(F.lit([0, 1])))
         .where(length > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(STRETCH))))

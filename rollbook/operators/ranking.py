@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_null_safe
-from rollbook.session import materialize, shuffle_tasks
+from rollbook.operators.sizes import shuffle_tasks
+from rollbook.session import materialize
 
 _SLICE = "_slice"
 

@@ -18,8 +18,9 @@ from rollbook.session import materialize
 from rollbook.silver.activity import ACTIVITY_LOADER
 from rollbook.silver.feedback import FEEDBACK_LOADER
 from rollbook.silver.identity import identity_claims, merge_identities, winning_claims
-from rollbook.silver.load import Load, load_exports, load_uploads, summarize
+from rollbook.silver.load import Load, load_exports, load_uploads
 from rollbook.silver.loader import Loader
+from rollbook.silver.outcomes import summarize
 from rollbook.silver.registrations import REGISTRATIONS_LOADER
 from rollbook.silver.routing import resolved_columns, routes
 from rollbook.silver.run_log import pending

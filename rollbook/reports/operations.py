@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.bronze.exports import PARSE_ERROR
 from rollbook.functions.numbers import total
 from rollbook.functions.paths import landing_area
 from rollbook.functions.text import filled
@@ -19,7 +20,6 @@ from rollbook.operators.dedup import keep_greatest
 from rollbook.operators.frames import union_all, union_labelled
 from rollbook.operators.ranking import with_running_min
 from rollbook.silver.run_log import FAILED, was_loaded
-from rollbook.sources.uploads import PARSE_ERROR
 
 _HOUR_MICROSECONDS = 3_600_000_000
 
@@ -91,9 +91,9 @@ def reject_counts(rejects: DataFrame, pattern: str | None = None) -> DataFrame:
 
 def latest_runs(run_log: DataFrame) -> DataFrame:
     """The newest log row of every file."""
-    details = ["run_id", "status", "row_count", "error_count", "message", "logged_at"]
-    runs = run_log.select("source_file", *details)
-    return keep_greatest(runs, ["source_file"], ["logged_at", "status"])
+    outcome = ["row_count", "error_count", "message"]
+    runs = run_log.select("source_file", "run_id", "status", *outcome, "logged_at")
+    return keep_greatest(runs, ["source_file"], ["logged_at", "status", "run_id", *outcome])
 
 
 def newest_rows(tables: Mapping[str, DataFrame], count: int = 10) -> DataFrame:

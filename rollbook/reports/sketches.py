@@ -37,9 +37,12 @@ def learner_sketches(registrations: DataFrame) -> DataFrame:
 
 def learner_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct learners per cohort and programme, per either alone, and overall."""
+    merged = F.hll_union_agg("learners")
+    # A sketch's estimate depends on the order of its updates until it has been through a union of
+    # two full sketches. Uniting it with itself leaves a function of the set of learners alone.
     figures = (
         total("submissions").alias("submissions"),
-        F.hll_sketch_estimate(F.hll_union_agg("learners")).alias("approx_learners"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("approx_learners"),
     )
     pair = ["cohort_id", "program_selection"]
     grouped = sketches.groupingSets([pair, pair[:1], pair[1:]], *pair).agg(*figures)

@@ -62,11 +62,6 @@ def _single_machine_scratch() -> str:
     return Path(tempfile.mkdtemp(prefix="rollbook-")).as_uri()
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for a step that Spark must not merge into fewer."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return a frame that reads them back.
 

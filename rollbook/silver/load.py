@@ -11,27 +11,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.bronze.exports import WHOLE_FILE, Exports, raw_row
-from rollbook.bronze.layouts import with_clean_header
+from rollbook.bronze.exports import PARSE_ERROR, WHOLE_FILE, Exports, raw_row
 from rollbook.functions.times import instant
-from rollbook.operators.frames import union_all
 from rollbook.session import map_together, run_together
 from rollbook.silver.identity import merge_identities, winning_claims
 from rollbook.silver.loader import Loader
-from rollbook.silver.routing import LOADERS, is_routed, per_receiver
-from rollbook.silver.run_log import FAILED, PARTIAL, SKIPPED, SUCCESS, log_rows, pending
+from rollbook.silver.outcomes import file_outcomes
+from rollbook.silver.routing import LOADERS, is_routed
+from rollbook.silver.run_log import log_rows, pending
 from rollbook.sources.tables import REGISTRATIONS, RUN_LOG, Table
-from rollbook.sources.uploads import (
-    DOWNLOAD_ERROR,
-    PARSE_ERROR,
-    RECORDS,
-    as_exports,
-    decode_uploads,
-    distinct_uploads,
-)
+from rollbook.sources.uploads import RECORDS, as_exports, decode_uploads, distinct_uploads
 from rollbook.sources.warehouse import Warehouse
 
 _LABEL_PREFIX = "load-"
@@ -79,21 +71,6 @@ def load_exports(
     return Load(waiting, warehouse, run_time, loaders).run(dry_run)
 
 
-def summarize(outcomes: DataFrame) -> DataFrame:
-    """Sum up a dry run per loader and status, with the first row that would be inserted."""
-    first_row = F.struct(F.col("source_file").alias("first_file"), "first_row_idx")
-    return (
-        outcomes.groupBy("loader", "status")
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("row_count").alias("rows_to_insert"),
-            F.sum("error_count").alias("errors"),
-            F.min(F.when(F.col("row_count") > 0, first_row)).alias("first_row"),
-        )
-        .select("loader", "status", "files", "rows_to_insert", "errors", "first_row.*")
-    )
-
-
 class Load:
     """The steps of loading all the given exports. ``run`` takes them in the safe order.
 
@@ -135,40 +112,7 @@ class Load:
 
     def outcomes(self) -> DataFrame:
         """One row per file and loader: status, rows kept, rows rejected and message."""
-        loaders, rejected = list(self._rows), self._rejected
-        files = with_clean_header(self._exports.files).select(
-            "source_file", F.inline(per_receiver(loaders, _refusal))
-        )
-        judged = (
-            rows.select(*_ROW_KEY, F.lit(loader.name).alias("loader"), "reject_reason")
-            for loader, rows in self._rows.items()
-        )
-        # A file that fails for its header has no judged rows; all its rows count as errors.
-        at_stake = (
-            self._exports.rows.where(loader.receives()).select(
-                "source_file", F.lit(loader.name).alias("loader")
-            )
-            for loader in loaders
-            if loader.refusal_status == FAILED
-        )
-        all_rows = F.count_if(F.isnull("fails_rows"))
-        errors = F.when(F.bool_or("fails_rows"), all_rows).otherwise(F.count_if(rejected))
-        kept_row = F.when(~rejected, F.col("row_idx"))
-        status = F.when(F.count_if(rejected) > 0, PARTIAL).otherwise(SUCCESS)
-        return (
-            union_all([files, *judged, *at_stake])
-            .groupBy("source_file", "loader")
-            .agg(
-                F.coalesce(F.max("status"), status).alias("status"),
-                F.count(kept_row).alias("row_count"),
-                errors.alias("error_count"),
-                F.max("message").alias("message"),
-                F.min(kept_row).alias("first_row_idx"),
-                F.count("fails_rows").alias("listed"),
-            )
-            .where("listed > 0")
-            .drop("listed")
-        )
+        return file_outcomes(self._exports, self._rows)
 
     def store_silver(self) -> dict[str, DataFrame]:
         """Append the kept rows, and return them as stored, by loader."""
@@ -203,7 +147,7 @@ class Load:
         )
         unreadable = (
             self._exports.files.where(loader.layout.has_path())
-            .where(F.isnull("header") & (_failure() == PARSE_ERROR))
+            .where(F.isnull("header") & (self._exports.failure() == PARSE_ERROR))
             .join(quarantined.select("source_file").distinct(), "source_file", "left_anti")
             .select(
                 "source_file",
@@ -222,25 +166,3 @@ class Load:
             rows = rows.join(warehouse.read_labelled(table, stopped), _ROW_KEY, "left_anti")
         stamped = rows.withColumn("ingestion_time", instant(self._run_time))
         return warehouse.append(table, stamped, self.label)
-
-
-def _failure() -> Column:
-    never_received = F.col("read_error") == DOWNLOAD_ERROR
-    return F.when(never_received, DOWNLOAD_ERROR).otherwise(PARSE_ERROR)
-
-
-def _refusal(loader: Loader) -> list[Column]:
-    """The ``status`` and ``message`` of a file that a loader turns away; both null if it is read."""
-    foreign, unreadable = ~loader.layout.has_path(), F.isnull("header")
-    refused = ~unreadable & ~loader.layout.accepts_header()
-
-    def first_that_applies(*values: Column | str | None) -> Column:
-        return F.when(foreign, values[0]).when(unreadable, values[1]).when(refused, values[2])
-
-    return [
-        first_that_applies(SKIPPED, FAILED, loader.refusal_status).alias("status"),
-        first_that_applies(loader.hand_over_message, _failure(), loader.refusal_message).alias(
-            "message"
-        ),
-        (refused & (loader.refusal_status == FAILED)).alias("fails_rows"),
-    ]

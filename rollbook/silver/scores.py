@@ -74,7 +74,7 @@ def score_rows(exports: Exports) -> DataFrame:
             field_of(cohort).alias("field"),
             *MEASURES,
         )
-        .withColumn("row_hash", row_hash())
+        .withColumn("row_hash", F.when(F.isnotnull("learner_identifier"), row_hash()))
     )
     reason = F.when(F.col("learner_identifier").isNull(), INCOMPLETE).when(
         ~F.col("is_first"), DUPLICATE

@@ -8,19 +8,18 @@ from 0, or a single row with a ``file_error`` for a file that cannot be read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.bronze.exports import WHOLE_FILE, Exports, cells_at
+from rollbook.bronze.exports import DOWNLOAD_ERROR, PARSE_ERROR, WHOLE_FILE, Exports, cells_at
+from rollbook.functions.times import instant
 from rollbook.sources.csv_files import csv_records
 from rollbook.sources.folders import Folder
 from rollbook.sources.tables import BRONZE, Table
 from rollbook.sources.workbooks import workbook_records
 
-PARSE_ERROR = "parse_error"
-DOWNLOAD_ERROR = "download_error"
-
 RECORDS = Table(
     BRONZE,
     "records",
@@ -31,13 +30,18 @@ RECORDS = Table(
 _BINARY_FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def read_landing_folder(spark: SparkSession, root: str, *, stream: bool = False) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, root: str, *, since: datetime | None = None, stream: bool = False
+) -> DataFrame:
     """The files below ``root`` as uploads, named by their path relative to it.
 
-    Spark does not list empty files, nor those whose name starts with ``_`` or ``.``.
+    Files from before ``since`` are not opened. Spark does not list empty files, nor those whose name
+    starts with ``_`` or ``.``.
     """
     reader = spark.readStream if stream else spark.read
     files = reader.load(root, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup=True)
+    if since:
+        files = files.where(F.col("modificationTime") >= instant(since))
     prefix = Folder(spark, root).uri.rstrip("/") + "/"
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("source_file"),
@@ -72,6 +76,7 @@ def as_exports(records: DataFrame) -> Exports:
         "arrived_at",
         F.col("cells").alias("header"),
         F.col("file_error").alias("read_error"),
+        (F.col("file_error") == DOWNLOAD_ERROR).alias("never_came"),
     )
     return Exports(files, records.where(~is_header).select("source_file", "row_idx", "cells"))
 

@@ -12,6 +12,7 @@ makes retries harmless. Each table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.operators.dedup import keep_greatest
+from rollbook.operators.frames import literal_rows
 from rollbook.operators.merge import apply_changes, new_rows
 from rollbook.session import map_together, scratch_path
 from rollbook.sources.folders import Folder
@@ -99,6 +101,12 @@ class Warehouse:
         """Add the rows whose key the table lacks, and return those as stored."""
         return self.append(table, new_rows(self.read(table), rows, table.key))
 
+    def seed(self, table: Table, members: Collection[tuple]) -> None:
+        """Insert the fixed rows that the table lacks. No job runs until the members change."""
+        label = "seed-" + hashlib.sha256(repr(sorted(members)).encode()).hexdigest()
+        rows = literal_rows(self.spark, members, table.ddl)
+        self.append(table, new_rows(self.read(table), rows, table.key), label)
+
     def upsert(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows that take the place of any with the same key, and return them as stored."""
         if not table.key:

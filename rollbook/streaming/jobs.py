@@ -144,8 +144,11 @@ def maintain_weekly_reach(metrics: DataFrame, sink: Sink) -> StreamingQuery:
 
     def sum_weeks(restated: DataFrame, label: str) -> None:
         touched = with_week(restated).select(*week).distinct()
+        # Reports mostly restate recent days, and a literal bound lets the scan skip older files.
+        (earliest,) = touched.agg(F.min("week_start")).first()
+        figures = warehouse.read(REACH_FIGURES).where(F.col("metric_date") >= F.lit(earliest))
         sums = (
-            lookup_join(with_week(warehouse.read(REACH_FIGURES)), touched, week, "left_semi")
+            lookup_join(with_week(figures), touched, week, "left_semi")
             .groupBy(*week)
             .agg(
                 total("metric_value").alias("reach"),

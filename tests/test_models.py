@@ -137,6 +137,16 @@ def test_sketches_of_many_learners_stay_small_and_accurate(spark):
     assert_close_to_exact_counts(sketches.learner_estimates(summaries), registrations)
 
 
+def test_estimates_do_not_depend_on_repeats_order_or_partitioning(spark):
+    rows = Dataset(spark, data_dir("sf0.1")).registrations
+    variants = (rows, rows.orderBy("learner_id").coalesce(1), rows.union(rows).repartition(7))
+    given, ordered, doubled = (
+        tuples(sketches.learner_estimates(sketches.learner_sketches(each))) for each in variants
+    )
+    assert ordered == given
+    assert doubled == [(*group, 2 * submissions, estimate) for *group, submissions, estimate in given]
+
+
 def test_percentiles_are_values_near_their_rank(spark, awkward_dir):
     exact = sql.union(
         f"""SELECT coalesce({sql.FOLDER_COHORT}, 'Unknown'), '{measure}', list({measure} ORDER BY {measure})

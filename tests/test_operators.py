@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollbook.operators import dedup, joins, merge, ranking
+from rollbook.operators import dedup, joins, merge, ranking, sizes
 from rollbook.operators.components import with_component
 from rollbook.operators.near_text import STRETCH, near_links, near_pairs
 from tests.support import frame, tuples
@@ -41,8 +41,8 @@ def test_salted_join_spreads_exactly_the_keys_that_are_too_large_for_a_task(skew
 
 
 def test_only_a_small_frame_fits_a_broadcast(spark):
-    assert joins.fits_broadcast(spark.range(10))
-    assert not joins.fits_broadcast(spark.range(10**9))
+    assert sizes.fits_broadcast(spark.range(10))
+    assert not sizes.fits_broadcast(spark.range(10**9))
 
 
 def test_rank_equals_a_plain_window_when_ties_span_slices(skewed):
@@ -89,6 +89,14 @@ def test_upsert_overwrites_with_null_and_deletes_nothing(spark):
     assert tuples(merged) == [(None, "new", None), ("a", None, 1), ("b", "kept", 1), ("c", "new", 2)]
 
 
+def test_a_small_source_cuts_down_a_large_target_before_the_merge(spark):
+    target = spark.range(5_000_000).withColumn("since", F.lit(1))
+    source = frame(spark, "id BIGINT, since INT", [(7, 2), (-1, 2)])
+    assert tuples(merge.rows_concerned(target, source, ["id"])) == [(7, 1)]
+    assert tuples(merge.new_rows(target, source, ["id"])) == [(-1, 2)]
+    assert tuples(merge.changed_rows(target, source, ["id"], {"since": F.least})) == [(-1, 2), (7, 1)]
+
+
 def test_new_members_continue_after_the_greatest_id(spark):
     dimension = frame(spark, "id BIGINT, name STRING", [(7, "M")])
     names = frame(spark, "name STRING", [("b",), ("🙂",), ("A",), ("M",), ("b",), ("ｚ",)])
