@@ -16,6 +16,7 @@ from rollbook.reports.views import publish_views
 from rollbook.session import build_session, materialize
 from rollbook.silver.duplicates import rewrite_without_copies
 from rollbook.silver.load import load_uploads
+from rollbook.silver.routing import loaders_in_zone
 from rollbook.sources import tables
 from rollbook.sources.uploads import as_exports, decode_uploads, read_landing_folder
 from rollbook.sources.warehouse import Warehouse
@@ -32,14 +33,16 @@ def create(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
 def ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load the pending registration, score, activity and feedback files of a landing folder."""
     uploads = read_landing_folder(warehouse.spark, options.landing, since=options.since)
-    loaded = load_uploads(uploads, warehouse, options.run_time, dry_run=options.dry_run)
+    loaders = loaders_in_zone(options.source_zone)
+    loaded = load_uploads(uploads, warehouse, options.run_time, loaders=loaders, dry_run=options.dry_run)
     return _by_status(loaded.files)
 
 
 def watch(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load each file once as it lands, keeping progress in a checkpoint."""
     uploads = read_landing_folder(warehouse.spark, options.landing, stream=True)
-    ingest_arrivals(uploads, Sink(warehouse, options.checkpoint, options.every)).awaitTermination()
+    sink = Sink(warehouse, options.checkpoint, options.every)
+    ingest_arrivals(uploads, sink, loaders=loaders_in_zone(options.source_zone)).awaitTermination()
     return _census(warehouse, tables.SILVER_TABLES)
 
 
@@ -104,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].set_defaults(command=command)
     for command in (ingest, watch, marketing):
         commands[command].add_argument("landing", help="the folder that exports are uploaded to")
+    for command in (ingest, watch):
+        commands[command].add_argument("--source-zone", default="UTC", help="the time zone of the forms")
     for command in (ingest, marketing):
         commands[command].add_argument("--dry-run", action="store_true", help="store nothing")
     commands[ingest].add_argument("--since", type=datetime.fromisoformat, help="leave older files unread")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import instant
 from rollbook.gold import dimensions
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.merge import changed_rows, new_members, rows_concerned
+from rollbook.operators.merge import changed_rows, new_members, rows_concerned, take_incoming
 from rollbook.session import materialize
 from rollbook.sources.tables import (
     BRIDGE,
@@ -60,8 +60,13 @@ def merge_institutions(registrations: DataFrame, warehouse: Warehouse) -> DataFr
 def merge_learners(registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert learners from all their registrations. A first day can only move back."""
     stored, recounted = warehouse.read(DIM_LEARNER), dimensions.learners(registrations)
-    changes = changed_rows(stored, recounted, DIM_LEARNER.key, {"first_seen_date": F.least})
-    return warehouse.upsert(DIM_LEARNER, changes)
+    on_match = {
+        "first_seen_date": F.least,
+        "latest_cohort_id": take_incoming,
+        "registration_count": take_incoming,
+        "counted_until": take_incoming,
+    }
+    return warehouse.upsert(DIM_LEARNER, changed_rows(stored, recounted, DIM_LEARNER.key, on_match))
 
 
 def add_to_learners(new_registrations: DataFrame, warehouse: Warehouse) -> DataFrame:

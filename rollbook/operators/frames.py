@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,7 +15,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def union_labelled(
-    frames: Mapping[str, DataFrame], label: str, columns: Sequence[str] = ("*",)
+    frames: Mapping[str, DataFrame], label: str, columns: Sequence[Column | str] = ("*",)
 ) -> DataFrame:
     """Some columns of all the frames' rows, with each frame's name in a leading ``label`` column."""
     return union_all(rows.select(F.lit(name).alias(label), *columns) for name, rows in frames.items())

@@ -19,6 +19,10 @@ def keep_stored(stored: Column, _incoming: Column) -> Column:
     return stored
 
 
+def take_incoming(_stored: Column, incoming: Column) -> Column:
+    return incoming
+
+
 def rows_concerned(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the target's rows that have a key of the source.
 
@@ -37,9 +41,10 @@ def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataF
 def changed_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], on_match: Mapping[str, UpdateRule]
 ) -> DataFrame:
-    """The rows that an upsert writes, one per source row.
+    """The rows that an upsert has to write.
 
-    A matched row takes the source's values, nulls included, except where ``on_match`` has a rule.
+    A matched row takes the source's values, nulls included, except where ``on_match`` has a rule. Only
+    the stored columns that have a rule are read. If all have one, rows that stay the same are left out.
     """
     stored = rows_concerned(target, source, keys).select(*keys, F.struct(*on_match).alias("_stored"))
     matched = F.col("_stored").isNotNull()
@@ -47,7 +52,10 @@ def changed_rows(
         name: F.when(matched, rule(F.col(f"_stored.{name}"), F.col(name))).otherwise(F.col(name))
         for name, rule in on_match.items()
     }
-    return join_null_safe(source, stored, keys, "left").withColumns(merged).drop("_stored")
+    rows = join_null_safe(source, stored, keys, "left").withColumns(merged)
+    if set(source.columns) == {*keys, *on_match}:
+        rows = rows.where(~F.struct(*on_match).eqNullSafe(F.col("_stored")))
+    return rows.drop("_stored")
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of Parquet tables (see ``rollbook.sources.dataset``).
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. The folder is only read. Jobs that store
-tables do so below ``output_root``, or without it in a new warehouse in shared scratch space.
+tables do so below ``output_root``, or without it in shared scratch space until the application ends.
 
 Beside each module, ``*_sql`` states the same results in DuckDB SQL for the tests to compare with.
 """

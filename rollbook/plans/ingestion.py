@@ -95,11 +95,11 @@ def ingest_registrations(
     data_dir: str,
     output_root: str | None = None,
     run_time: datetime = RUN_TIME,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Load the pending registration forms, and return the new Silver rows."""
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
-    with_history(warehouse, data, RUN_LOG, IDENTITY_MAP)
-    return _ingest(REGISTRATIONS_LOADER, data, warehouse, run_time)
+    return _ingest(REGISTRATIONS_LOADER, data, warehouse, run_time, dry_run)
 
 
 def ingest_scores(
@@ -107,10 +107,11 @@ def ingest_scores(
     data_dir: str,
     output_root: str | None = None,
     run_time: datetime = RUN_TIME,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Load the pending score sheets, and return the new Silver rows."""
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
-    return _ingest(SCORES_LOADER, data, with_history(warehouse, data, RUN_LOG), run_time)
+    return _ingest(SCORES_LOADER, data, warehouse, run_time, dry_run)
 
 
 def ingest_activity(
@@ -118,10 +119,11 @@ def ingest_activity(
     data_dir: str,
     output_root: str | None = None,
     run_time: datetime = RUN_TIME,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Load the pending activity exports, and return the new Silver rows."""
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
-    return _ingest(ACTIVITY_LOADER, data, with_history(warehouse, data, RUN_LOG), run_time)
+    return _ingest(ACTIVITY_LOADER, data, warehouse, run_time, dry_run)
 
 
 def ingest_feedback(
@@ -129,10 +131,11 @@ def ingest_feedback(
     data_dir: str,
     output_root: str | None = None,
     run_time: datetime = RUN_TIME,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Load the pending feedback forms, and return the new Silver rows."""
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
-    return _ingest(FEEDBACK_LOADER, data, with_history(warehouse, data, RUN_LOG), run_time)
+    return _ingest(FEEDBACK_LOADER, data, warehouse, run_time, dry_run)
 
 
 def ingest_uploads(
@@ -140,12 +143,15 @@ def ingest_uploads(
     data_dir: str,
     output_root: str | None = None,
     run_time: datetime = RUN_TIME,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Load all pending uploads from their raw bytes, and return the log rows written."""
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
-    with_history(warehouse, data, RUN_LOG, IDENTITY_MAP)
-    logged = load_uploads(data.uploads, warehouse, run_time).files
-    return logged.select("source_file", "loader", *_OUTCOME)
+    if dry_run:
+        load = load_uploads(pending(data.uploads, data.run_log), warehouse, run_time, dry_run=True)
+    else:
+        load = load_uploads(data.uploads, with_history(warehouse, data, RUN_LOG, IDENTITY_MAP), run_time)
+    return load.files.select("source_file", "loader", *_OUTCOME)
 
 
 def upsert_identity_map(
@@ -169,7 +175,7 @@ def quarantine_rows(
 ) -> DataFrame:
     """Store and return what the pending files hold that cannot be loaded, with its content."""
     load = Load(pending_exports(Dataset(spark, data_dir)), open_warehouse(spark, output_root), run_time)
-    rejects = union_labelled(load.store_rejects(), "loader")
+    rejects = union_labelled({loader.name: rows for loader, rows in load.store_rejects().items()}, "loader")
     return rejects.select("source_file", "loader", "row_idx", "reject_reason", "raw_row")
 
 
@@ -180,14 +186,14 @@ def log_file_runs(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     """
     data = Dataset(spark, data_dir)
     warehouse = with_history(Warehouse.in_scratch(spark), data, RUN_LOG)
-    logged = Load(pending_exports(data), warehouse, run_time).store_log()
-    return logged.select("source_file", "loader", "run_id", *_OUTCOME)
+    load = Load(pending_exports(data), warehouse, run_time)
+    return load.store_log(load.outcomes()).select("source_file", "loader", "run_id", *_OUTCOME)
 
 
 def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of all pending files would do, per loader and status. Nothing is written."""
-    load = Load(pending_exports(Dataset(spark, data_dir)), Warehouse.in_scratch(spark), RUN_TIME)
-    return summarize(load.run(dry_run=True).files)
+    exports = pending_exports(Dataset(spark, data_dir))
+    return summarize(load_exports(exports, Warehouse.in_scratch(spark), RUN_TIME, dry_run=True).files)
 
 
 def resume_stopped_load(
@@ -218,8 +224,14 @@ def pending_exports(data: Dataset) -> Exports:
     return data.exports.with_files(pending(data.exports.files, data.run_log))
 
 
-def _ingest(loader: Loader, data: Dataset, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    load = load_exports(data.exports, warehouse, run_time, loaders=[loader])
-    stored = warehouse.read_labelled(loader.table, [load.label])
-    content = stored.drop("source_file", "row_idx", "ingestion_time", "schema_version").columns
-    return stored.select("source_file", "row_idx", *content)
+def _ingest(
+    loader: Loader, data: Dataset, warehouse: Warehouse, run_time: datetime, dry_run: bool
+) -> DataFrame:
+    if dry_run:
+        load = load_exports(pending_exports(data), warehouse, run_time, loaders=[loader], dry_run=True)
+    else:
+        history = [RUN_LOG, IDENTITY_MAP] if loader is REGISTRATIONS_LOADER else [RUN_LOG]
+        load = load_exports(data.exports, with_history(warehouse, data, *history), run_time, loaders=[loader])
+    rows = load.rows[loader]
+    content = rows.drop("source_file", "row_idx", "ingestion_time", "schema_version").columns
+    return rows.select("source_file", "row_idx", *content)

@@ -11,21 +11,17 @@ from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import total
 from rollbook.gold import dimensions, facts, scoring, star
-from rollbook.operators.frames import literal_rows, union_all, union_labelled
 from rollbook.plans import FIRST_GOLD_RUN, RUN_TIME, in_two_runs, open_warehouse, with_history
 from rollbook.reports.dashboards import published
 from rollbook.reports.enrollment import enrollment_growth, with_names
+from rollbook.reports.operations import row_counts, table_changes
 from rollbook.session import materialize
 from rollbook.silver.load import load_exports
 from rollbook.silver.registrations import REGISTRATIONS_LOADER
 from rollbook.sources import tables
 from rollbook.sources.dataset import Dataset
-from rollbook.sources.tables import Table
-from rollbook.sources.warehouse import Warehouse
 
 LAST_GOLD_RUN = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -99,23 +95,14 @@ def backfill_gold(
     """
     warehouse = open_warehouse(spark, output_root)
     early, everything = in_two_runs(Dataset(spark, data_dir).registrations, first_run)
-    states = {}
-    for run, registrations in {"first": early, "final": everything, "repeat": everything}.items():
+
+    def state_after(registrations: DataFrame) -> dict[str, DataFrame]:
         star.backfill(registrations, warehouse)
-        states[run] = _row_digests(warehouse, tables.STAR_TABLES)
-
-    names = literal_rows(spark, ([table.name] for table in tables.STAR_TABLES), "table_name STRING")
-    return (
-        union_all([union_labelled(states, "run"), names])
-        .groupBy("table_name", "digest")
-        .agg(*(F.count_if(F.col("run") == run).alias(run) for run in states))
-        .groupBy("table_name")
-        .agg(
-            total("first").alias("first_rows"),
-            total("final").alias("final_rows"),
-            total(F.abs(F.col("repeat") - F.col("final"))).alias("repeat_changes"),
-        )
-    )
+        return {table.name: warehouse.read(table) for table in tables.STAR_TABLES}
+
+    first, final, repeated = state_after(early), state_after(everything), state_after(everything)
+    changes = table_changes(final, repeated).toDF("table_name", "final_rows", "repeat_changes")
+    return row_counts(first).toDF("table_name", "first_rows").join(changes, "table_name")
 
 
 def incremental_gold(
@@ -145,15 +132,14 @@ def exports_to_enrollment(
     with_history(warehouse, data, tables.REGISTRATIONS, tables.RUN_LOG)
     star.merge_fields(warehouse)
 
-    def refreshed_bridge() -> DataFrame:
-        registrations = warehouse.read(tables.REGISTRATIONS)
+    def bridge_with(registrations: DataFrame) -> DataFrame:
         star.merge_cohorts(registrations, warehouse)
         star.merge_enrollments(registrations, warehouse)
         return warehouse.read(tables.BRIDGE)
 
-    before = refreshed_bridge()
-    load_exports(data.exports, warehouse, run_time, loaders=[REGISTRATIONS_LOADER])
-    growth = enrollment_growth(before, refreshed_bridge())
+    before = bridge_with(warehouse.read(tables.REGISTRATIONS))
+    load = load_exports(data.exports, warehouse, run_time, loaders=[REGISTRATIONS_LOADER])
+    growth = enrollment_growth(before, bridge_with(load.rows[REGISTRATIONS_LOADER]))
     named = with_names(growth, warehouse.read(tables.DIM_FIELD), warehouse.read(tables.DIM_COHORT))
     return named.select("cohort_id", "field_name", "cohort_name", "learners_before", "learners_after")
 
@@ -204,9 +190,3 @@ def engagement_v1(
     data = Dataset(spark, data_dir)
     engagement = materialize(facts.engagement_facts(data.activity, data.identity_map).drop("exports"))
     return published(scoring.engagement_scores(engagement, weights), scoring.ENGAGEMENT_VIEW)
-
-
-def _row_digests(warehouse: Warehouse, stored: tuple[Table, ...]) -> DataFrame:
-    digest = "sha2(to_json(struct(*)), 256) AS digest"
-    digests = {table.name: warehouse.read(table).selectExpr(digest) for table in stored}
-    return union_labelled(digests, "table_name")

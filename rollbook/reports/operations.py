@@ -17,7 +17,7 @@ from rollbook.functions.paths import landing_area
 from rollbook.functions.text import filled
 from rollbook.functions.times import instant, utc_date
 from rollbook.operators.dedup import keep_greatest
-from rollbook.operators.frames import union_all, union_labelled
+from rollbook.operators.frames import literal_rows, union_all, union_labelled
 from rollbook.operators.ranking import with_running_min
 from rollbook.silver.run_log import FAILED, was_loaded
 
@@ -34,6 +34,24 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(counts, "table_name")
 
 
+def table_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, its rows ``before``, and the rows that only one of the two states has."""
+    digest = F.expr("unhex(sha2(to_json(struct(*)), 256)) AS digest")
+    rows = union_all(
+        union_labelled(state, "table_name", [digest, F.lit(sign).alias("sign")])
+        for sign, state in ((1, before), (-1, after))
+    )
+    # With a row for each name, empty tables form a group too.
+    names = literal_rows(rows.sparkSession, zip(before), "table_name STRING")
+    return (
+        union_all([rows, names])
+        .groupBy("table_name", "digest")
+        .agg(F.count_if(F.col("sign") > 0).alias("rows"), F.abs(F.sum("sign")).alias("surplus"))
+        .groupBy("table_name")
+        .agg(total("rows").alias("rows_before"), total("surplus").alias("differing_rows"))
+    )
+
+
 def rows_per_file(tables: Mapping[str, DataFrame], pattern: str | None = None) -> DataFrame:
     """How many rows each file has in each of the tables."""
     return (

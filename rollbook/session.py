@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, partial
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -20,11 +21,16 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# This application's own folder within each shared folder that it has used.
+_scratch_folders: dict[str, str] = {}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, a small load is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams never drop late rows, so their state grows with the data and belongs on disk.
@@ -32,7 +38,9 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every expression triples the time it takes to build a plan.
+    # One load generates more classes than the default cache holds, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -48,33 +56,45 @@ def build_session(
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path that every executor can reach, below ``spark.checkpoint.dir``."""
+    """Return an unused path that every executor can reach, below ``spark.checkpoint.dir``.
+
+    All such paths lie in one folder of this application's own making, which is removed when it ends.
+    """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        shared = _single_machine_scratch()
-    return f"{shared.rstrip('/')}/rollbook-{purpose}-{uuid.uuid4().hex}"
-
-
-@cache
-def _single_machine_scratch() -> str:
-    return Path(tempfile.mkdtemp(prefix="rollbook-")).as_uri()
+        shared = Path(tempfile.gettempdir()).as_uri()
+    if shared not in _scratch_folders:
+        own_folder = f"{shared.rstrip('/')}/rollbook-{uuid.uuid4().hex}"
+        Folder(spark, own_folder).make_temporary()
+        _scratch_folders[shared] = own_folder
+    return f"{_scratch_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return a frame that reads them back.
 
-    This cuts the lineage in a way that survives the loss of executors, and gives the optimizer a
-    true size. The folder written here is removed when the application ends.
+    This cuts the lineage in a way that survives the loss of executors, and gives the optimizer a true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep frames in the executors' cache for a while. A lost block is computed again."""
+    try:
+        for rows in frames:
+            rows.persist()
+        yield
+    finally:
+        for rows in reversed(frames):
+            rows.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     actions = list(actions)

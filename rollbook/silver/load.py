@@ -7,7 +7,7 @@ its files pending, and the next one stores only what is still missing.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import PARSE_ERROR, WHOLE_FILE, Exports, raw_row
 from rollbook.functions.times import instant
-from rollbook.session import map_together, run_together
+from rollbook.session import cached, map_together, run_together
 from rollbook.silver.identity import merge_identities, winning_claims
 from rollbook.silver.loader import Loader
 from rollbook.silver.outcomes import file_outcomes
@@ -32,10 +32,10 @@ _ROW_KEY = ["source_file", "row_idx"]
 
 @dataclass(frozen=True)
 class LoadResult:
-    """``files`` has one outcome per file and loader; ``label`` marks all writes of the load."""
+    """``rows`` has each loader's new Silver rows, ``files`` one outcome per file and loader."""
 
+    rows: Mapping[Loader, DataFrame]
     files: DataFrame
-    label: str
 
 
 def load_uploads(
@@ -65,7 +65,7 @@ def load_exports(
 ) -> LoadResult:
     """Load the exports that the warehouse's log does not show as loaded.
 
-    With ``dry_run`` nothing is written, and the result tells what a real run would log.
+    With ``dry_run`` nothing is written, and the result tells what a real run would store and log.
     """
     waiting = exports.with_files(pending(exports.files, warehouse.read(RUN_LOG)))
     return Load(waiting, warehouse, run_time, loaders).run(dry_run)
@@ -85,7 +85,7 @@ class Load:
         loaders: Sequence[Loader] = LOADERS,
         batch_id: str | None = None,
     ):
-        self.label = _LABEL_PREFIX + (batch_id or uuid.uuid4().hex)
+        self._label = _LABEL_PREFIX + (batch_id or uuid.uuid4().hex)
         self._exports = exports
         self._warehouse = warehouse
         self._run_time = run_time
@@ -99,45 +99,45 @@ class Load:
 
     def run(self, dry_run: bool = False) -> LoadResult:
         if dry_run:
-            return LoadResult(self.outcomes(), self.label)
+            rows = {loader: loader.table.conform(self._kept(loader)) for loader in self._rows}
+            return LoadResult(rows, self.outcomes())
+        spark = self._warehouse.spark
         # Cached, not staged in scratch space, because these rows still hold emails and names.
-        cached = [rows.persist() for rows in (self._exports.files, *self._rows.values())]
-        try:
-            self.store_silver()
-            run_together(self._warehouse.spark, [self.store_rejects, self.store_identities])
-            return LoadResult(self.store_log(), self.label)
-        finally:
-            for rows in cached:
-                rows.unpersist()
+        with cached(self._exports.files, *self._rows.values()):
+            # Storing Silver fills the caches, which the other steps then share.
+            rows, outcomes = run_together(spark, [self.store_silver, self.outcomes])
+            run_together(spark, [self.store_rejects, self.store_identities])
+            return LoadResult(rows, self.store_log(outcomes))
 
     def outcomes(self) -> DataFrame:
         """One row per file and loader: status, rows kept, rows rejected and message."""
         return file_outcomes(self._exports, self._rows)
 
-    def store_silver(self) -> dict[str, DataFrame]:
+    def store_silver(self) -> dict[Loader, DataFrame]:
         """Append the kept rows, and return them as stored, by loader."""
-        return self._for_each_loader(self._store_silver)
+        return map_together(self._warehouse.spark, self._store_silver, self._rows)
 
-    def store_rejects(self) -> dict[str, DataFrame]:
+    def store_rejects(self) -> dict[Loader, DataFrame]:
         """Quarantine refused rows and unreadable files, and return them as stored, by loader."""
-        return self._for_each_loader(self._store_rejects)
+        return map_together(self._warehouse.spark, self._store_rejects, self._rows)
 
     def store_identities(self) -> None:
-        for loader, rows in self._rows.items():
+        for loader in self._rows:
             if loader.table == REGISTRATIONS:
-                winners = winning_claims(rows.where(~self._rejected))
-                merge_identities(winners, self._warehouse, self._run_time, self.label)
+                winners = winning_claims(self._kept(loader))
+                merge_identities(winners, self._warehouse, self._run_time, self._label)
 
-    def store_log(self) -> DataFrame:
-        entries = log_rows(self.outcomes(), self._run_time)
-        return self._warehouse.append(RUN_LOG, entries, self.label)
+    def store_log(self, outcomes: DataFrame) -> DataFrame:
+        return self._warehouse.append(RUN_LOG, log_rows(outcomes, self._run_time), self._label)
 
-    def _for_each_loader(self, step: Callable[[Loader], DataFrame]) -> dict[str, DataFrame]:
-        stored = map_together(self._warehouse.spark, step, self._rows)
-        return {loader.name: rows for loader, rows in stored.items()}
+    def _kept(self, loader: Loader) -> DataFrame:
+        return self._stamped(self._rows[loader].where(~self._rejected))
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ingestion_time", instant(self._run_time))
 
     def _store_silver(self, loader: Loader) -> DataFrame:
-        return self._append_missing(loader.table, self._rows[loader].where(~self._rejected))
+        return self._append_missing(loader.table, self._kept(loader))
 
     def _store_rejects(self, loader: Loader) -> DataFrame:
         refused = self._rows[loader].where(self._rejected).select(*_ROW_KEY, "reject_reason", "raw_row")
@@ -156,7 +156,7 @@ class Load:
                 F.to_json(F.create_map(F.lit("error"), "read_error")).alias("raw_row"),
             )
         )
-        return self._append_missing(loader.rejects_table, refused.unionByName(unreadable))
+        return self._append_missing(loader.rejects_table, self._stamped(refused.unionByName(unreadable)))
 
     def _append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append the rows, less those that loads which never reached the log have stored."""
@@ -164,5 +164,4 @@ class Load:
         loads = {label for label in warehouse.labels(table) if label.startswith(_LABEL_PREFIX)}
         if stopped := loads - warehouse.labels(RUN_LOG):
             rows = rows.join(warehouse.read_labelled(table, stopped), _ROW_KEY, "left_anti")
-        stamped = rows.withColumn("ingestion_time", instant(self._run_time))
-        return warehouse.append(table, stamped, self.label)
+        return warehouse.append(table, rows, self._label)

@@ -14,6 +14,7 @@ from rollbook.functions.answers import TOP_GPA, gpa_on_four_points
 from rollbook.functions.numbers import parse_number
 from rollbook.functions.text import filled, is_blank, pseudonym, strip
 from rollbook.functions.times import instant, parse_time
+from rollbook.session import cached
 from rollbook.silver.loader import INCOMPLETE, INVALID_EMAIL
 from rollbook.silver.registrations import FORM
 from rollbook.silver.scores import IDENTIFIERS, SCORE_SHEET
@@ -121,12 +122,10 @@ def store_checked(
 ) -> DataFrame:
     """Write the passing rows and quarantine each failing row once. Returns every failed check."""
     failing = F.size("failures") > 0
-    rows = checked.withColumn("ingestion_time", instant(run_time)).persist()
-    try:
+    rows = checked.withColumn("ingestion_time", instant(run_time))
+    with cached(rows):
         warehouse.replace(tables.passing, rows.where(~failing))
         quarantined = warehouse.replace(tables.quarantine, rows.where(failing))
-    finally:
-        rows.unpersist()
     return quarantined.select("source_file", "row_idx", F.inline("failures"))
 
 

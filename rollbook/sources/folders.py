@@ -9,7 +9,7 @@ class Folder:
     """A folder on whichever file system the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,6 +43,9 @@ class Folder:
         if not self._file_system.rename(moved, self._new_path(self._path, moved.getName())):
             raise OSError(f"Could not move {source} into {self.uri}.")
 
-    def remove_on_exit(self) -> None:
-        """Remove the folder when the application ends. Only for folders made in this run."""
+    def make_temporary(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        if self._file_system.exists(self._path):
+            raise FileExistsError(self.uri)
+        self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)

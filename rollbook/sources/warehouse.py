@@ -16,6 +16,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.secure_root = (secure_root or f"{self.root}-secure").rstrip("/")
+        self._folder = cache(lambda table: Folder(spark, self.location(table)))
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -104,15 +106,18 @@ class Warehouse:
     def seed(self, table: Table, members: Collection[tuple]) -> None:
         """Insert the fixed rows that the table lacks. No job runs until the members change."""
         label = "seed-" + hashlib.sha256(repr(sorted(members)).encode()).hexdigest()
-        rows = literal_rows(self.spark, members, table.ddl)
-        self.append(table, new_rows(self.read(table), rows, table.key), label)
+        if label not in self.labels(table):
+            rows = literal_rows(self.spark, members, table.ddl)
+            self.append(table, new_rows(self.read(table), rows, table.key), label)
 
     def upsert(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows that take the place of any with the same key, and return them as stored."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to merge on.")
-        stored = self._write(table, rows, "upsert", label)
-        if sum(write.mode == "upsert" for write in self._current(table)) >= UPSERTS_PER_REWRITE:
+        current = self._current(table)
+        # The first rows have nothing to take the place of, so readers need not merge them.
+        stored = self._write(table, rows, "upsert" if current else "append", label)
+        if sum(write.mode == "upsert" for write in current) + 1 >= UPSERTS_PER_REWRITE:
             self.replace(table, self.read(table))
         return stored
 
@@ -147,9 +152,6 @@ class Warehouse:
         )
         return self._rows(table, [write])
 
-    def _folder(self, table: Table) -> Folder:
-        return Folder(self.spark, self.location(table))
-
     def _list(self, table: Table, pattern: str) -> list[_Write]:
         found = filter(None, map(_WRITE_FOLDER.match, self._folder(table).find(pattern)))
         return [_Write(int(match[1]), match[2], match[3]) for match in found]

@@ -6,6 +6,7 @@ dropped for being late. State therefore keeps one entry per key, spread over the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from operator import add
 
@@ -29,7 +30,8 @@ from rollbook.silver.identity import (
     winning_claims,
 )
 from rollbook.silver.load import load_uploads
-from rollbook.silver.routing import is_routed
+from rollbook.silver.loader import Loader
+from rollbook.silver.routing import LOADERS, is_routed
 from rollbook.sources.tables import BRONZE, DIM_LEARNER, GOLD, SECURE, SILVER, Table
 from rollbook.sources.uploads import distinct_uploads
 from rollbook.streaming.dedup import first_sightings
@@ -81,7 +83,7 @@ WEEKLY_REACH = Table(
 
 
 def ingest_arrivals(
-    uploads: DataFrame, sink: Sink, run_time: datetime | None = None
+    uploads: DataFrame, sink: Sink, run_time: datetime | None = None, loaders: Sequence[Loader] = LOADERS
 ) -> StreamingQuery:
     """Load each uploaded file once, even if it fails and its notification comes again.
 
@@ -90,9 +92,9 @@ def ingest_arrivals(
 
     def load(new_files: DataFrame, label: str) -> None:
         stamp = run_time or datetime.now().astimezone()
-        load_uploads(new_files, sink.warehouse, stamp, batch_id=label)
+        load_uploads(new_files, sink.warehouse, stamp, loaders=loaders, batch_id=label)
 
-    return sink.store(distinct_uploads(uploads.where(is_routed())), RECEIVED_FILES, then=load)
+    return sink.store(distinct_uploads(uploads.where(is_routed(loaders))), RECEIVED_FILES, then=load)
 
 
 def maintain_identity_map(

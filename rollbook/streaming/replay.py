@@ -36,7 +36,6 @@ def replay(rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], ba
     # Dealt out by position, so that copies of a row end up in different batches.
     dealt = rows.withColumn("batch", F.monotonically_increasing_id() % batches)
     dealt.write.partitionBy("batch").parquet(waiting.uri)
-    Folder(spark, root).remove_on_exit()
 
     folders = waiting.find("batch=*")
     files_per_batch = math.ceil(len(waiting.find("batch=*/*.parquet")) / batches)

@@ -9,6 +9,7 @@ import pytest
 
 from rollbook.gold import dimensions, facts, scoring, star
 from rollbook.plans import star as plans
+from rollbook.reports.operations import table_changes
 from rollbook.sources import tables
 from rollbook.sources.dataset import Dataset
 from tests.support import frame, tuples, utc
@@ -60,6 +61,15 @@ def test_refreshes_equal_a_full_build_even_if_one_fails_halfway(warehouse, regis
     assert_reflects(warehouse, registrations)
 
 
+def test_a_changed_a_lost_and_a_doubled_row_all_count_as_differences(spark):
+    def tables_with(*rows):
+        return {"some": frame(spark, "a STRING, b STRING", rows), "empty": frame(spark, "a INT", [])}
+
+    before = tables_with(("same", "x"), ("x", None), ("lost", "x"), ("doubled", "x"))
+    after = tables_with(("same", "x"), (None, "x"), ("doubled", "x"), ("doubled", "x"))
+    assert tuples(table_changes(before, after)) == [("empty", 0, 0), ("some", 4, 4)]
+
+
 def test_the_calendar_is_empty_without_a_load_since_its_first_day(spark):
     for rows in ([], [(utc("2019-12-31 23:59"),)]):
         assert dimensions.calendar(frame(spark, "ingestion_time TIMESTAMP", rows)).isEmpty()

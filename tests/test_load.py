@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.plans import cleaning, ingestion, ingestion_sql, streams
 from rollbook.silver import recovery
 from rollbook.silver.load import Load, load_exports
-from rollbook.silver.routing import LOADERS
+from rollbook.silver.routing import LOADERS, loaders_in_zone
 from rollbook.silver.scores import SCORES_LOADER
 from rollbook.sources import tables
 from rollbook.sources.dataset import Dataset
@@ -110,12 +110,27 @@ def test_rejects_keep_their_reason_and_content(loaded):
     assert list(json.loads(raw_row).items()) == list(zip(names, SHEETS["forms/SE Basics.csv"][3]))
 
 
-def test_a_dry_run_tells_the_same_and_writes_nothing(spark, warehouse, tmp_path):
+def test_a_dry_run_tells_the_same_and_writes_nothing(spark, warehouse, loaded, tmp_path):
     preview = load_exports(exports_of(spark, SHEETS), warehouse, RUN, dry_run=True)
     assert tuples(preview.files, *OUTCOME_COLUMNS) == OUTCOMES
+    for loader, rows in preview.rows.items():
+        assert tuples(rows) == tuples(loaded.read(loader.table))
     assert not list(tmp_path.iterdir())
 
 
+def test_a_dry_run_of_a_job_respects_the_history_without_copying_it(spark, warehouse, awkward_dir, tmp_path):
+    preview = ingestion.ingest_activity(spark, awkward_dir, warehouse.root, dry_run=True)
+    assert_matches_sql(preview, ingestion_sql.INGEST_ACTIVITY, awkward_dir)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_zone_of_the_forms_can_move_their_cohort(spark, warehouse):
+    exports = exports_of(spark, {"forms/a.csv": [["Email", "Start time"], ["a@b.example", "7/1/2025 2:00"]]})
+    forms = loaders_in_zone("Africa/Nairobi")[0]
+    rows = load_exports(exports, warehouse, RUN, loaders=[forms], dry_run=True).rows[forms]
+    assert tuples(rows, "start_time", "cohort_name") == [(utc("2025-06-30 23:00"), "2025-06")]
+
+
 def test_loads_that_stop_at_any_step_neither_lose_nor_double_rows(spark, warehouse, loaded):
     exports = exports_of(spark, SHEETS)
     Load(exports.with_files(exports.files.limit(3)), warehouse, RUN).store_silver()
