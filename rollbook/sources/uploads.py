@@ -51,7 +51,7 @@ def read_landing_folder(
 
 
 def distinct_uploads(uploads: DataFrame) -> DataFrame:
-    """One delivery of each file, which is what the decoders expect. Also takes a stream."""
+    """One delivery of each file, which is what the decoders expect."""
     return uploads.dropDuplicates(["source_file"])
 
 

@@ -1,7 +1,7 @@
 """The streaming jobs. Each ends up with the same tables as its batch form, however rows are batched.
 
 None sets a watermark: files are re-sent and reports restated months later, and no row may be
-dropped for being late. State therefore keeps one entry per key, spread over the executors.
+dropped for being late. Each job therefore remembers one entry per key, in Spark's state or in a table.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from rollbook.gold.dimensions import learners
 from rollbook.marketing.feeds import SILVER_MARKETING
 from rollbook.marketing.reach import FIGURE_KEY, GOLD_MARKETING, reach_figures
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.merge import changed_rows
+from rollbook.operators.merge import changed_rows, new_rows
 from rollbook.reports.operations import daily_counts
 from rollbook.silver.identity import (
     claims_that_beat,
@@ -90,11 +90,15 @@ def ingest_arrivals(
     Batches are stamped with ``run_time`` if given, else with the time at which they run.
     """
 
+    def first_deliveries(batch: DataFrame) -> DataFrame:
+        received = sink.warehouse.read(RECEIVED_FILES).select("source_file")
+        return new_rows(received, distinct_uploads(batch), ["source_file"])
+
     def load(new_files: DataFrame, label: str) -> None:
         stamp = run_time or datetime.now().astimezone()
         load_uploads(new_files, sink.warehouse, stamp, loaders=loaders, batch_id=label)
 
-    return sink.store(distinct_uploads(uploads.where(is_routed(loaders))), RECEIVED_FILES, then=load)
+    return sink.store(uploads.where(is_routed(loaders)), RECEIVED_FILES, prepare=first_deliveries, then=load)
 
 
 def maintain_identity_map(
