@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -74,17 +74,17 @@ def with_clean_header(files: DataFrame) -> DataFrame:
 class Layout:
     """A kind of export: the paths that it lands at, and the columns that it may have, by role.
 
-    A header is accepted if it has all of ``needs``, by default every role, but not if it also has
-    all of ``unless``.
+    ``at_path`` is an SQL condition on ``source_file``. A header is accepted if it has all of ``needs``, by
+    default every role, but not if it also has all of ``unless``.
     """
 
-    at_path: Callable[[Column], Column]
+    at_path: str
     roles: Mapping[str, Finder]
     needs: Sequence[Finder] | None = None
     unless: Sequence[Finder] = ()
 
     def has_path(self) -> Column:
-        return self.at_path(F.col("source_file"))
+        return F.expr(self.at_path)
 
     def accepts_header(self) -> Column:
         needs = self.roles.values() if self.needs is None else self.needs

@@ -8,15 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.sharing import once
-from rollbook.functions.text import contains_any
 from rollbook.functions.times import MONTH
 
 # A label, and the patterns that a lower-cased file name must all contain to get it.
 NameRules = Sequence[tuple[str, Sequence[str]]]
 
-# Words in a path that mark a learning-platform activity export.
-ACTIVITY_HINTS = ("learner_activity", "khan", "ka_activity", "all_assignments")
-
 # Software comes first because its files also say "engineering". One form is named "Enginerring".
 PROGRAM_RULES: NameRules = (
     ("SE_Basics", ("software", "engineering|basics")),
@@ -45,10 +41,6 @@ def folder_cohort(path: Column | str) -> Column:
     return F.nullif(F.regexp_extract(path, rf"\A[^/]*/({MONTH})(?:/|\z)", 1), F.lit(""))
 
 
-def has_activity_hint(path: Column | str) -> Column:
-    return contains_any(F.lower(path), ACTIVITY_HINTS)
-
-
 def program_of(path: Column | str, rules: NameRules = PROGRAM_RULES) -> Column:
     """The programme that a file is named after."""
     return _first_label(path, rules, default="Other")

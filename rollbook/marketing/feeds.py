@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Exports, Sheets
 from rollbook.bronze.layouts import Finder, Layout
+from rollbook.functions.text import sql_literals
 from rollbook.functions.times import DAY
 from rollbook.operators.dedup import keep_greatest
 from rollbook.operators.frames import union_all, union_labelled
@@ -30,12 +31,13 @@ REPORT_DDL = "account_id BIGINT NOT NULL, report_date DATE NOT NULL"
 
 SUPERSEDED = "superseded_by_later_file"
 
+_REPORT_PATH = sql_literals(rf"\A[^/]*/(\d{{1,18}})/({DAY})/[^/]*\z")
+_ACCOUNT_ID = f"try_cast(regexp_extract(source_file, {_REPORT_PATH}, 1) AS BIGINT)"
+_REPORT_DATE = f"try_cast(regexp_extract(source_file, {_REPORT_PATH}, 2) AS DATE)"
 
-def channel_layout(folder: str, roles: Mapping[str, Finder], unless: Sequence[Finder] = ()) -> Layout:
-    def at_path(path: Column) -> Column:
-        return path.startswith(f"{folder}/") & _report_date(path).isNotNull()
 
-    return Layout(at_path, roles, unless=unless)
+def channel_layout(folder: str, roles: Mapping[str, Finder], unless: Sequence[Finder] = ()) -> Layout:
+    return Layout(f"source_file LIKE '{folder}/%' AND {_REPORT_DATE} IS NOT NULL", roles, unless=unless)
 
 
 @dataclass(frozen=True)
@@ -72,10 +74,9 @@ class Feed:
         )
 
     def _sheets(self, exports: Exports) -> Sheets:
-        sheets, path = exports.of(self.layout), F.col("source_file")
-        account_id = F.split_part(path, F.lit("/"), F.lit(2)).try_cast("long")
-        report = {"account_id": account_id, "report_date": _report_date(path)}
-        return sheets.with_files(sheets.files.withColumns(report))
+        sheets = exports.of(self.layout)
+        report = (f"{_ACCOUNT_ID} AS account_id", f"{_REPORT_DATE} AS report_date")
+        return sheets.with_files(sheets.files.selectExpr("*", *report))
 
     def _counted(self, sheets: Sheets) -> Sheets:
         if self.report_kind is None:
@@ -117,7 +118,3 @@ def load_feeds(
 
 def single_kind() -> Column:
     return F.lit("standard")
-
-
-def _report_date(path: Column) -> Column:
-    return F.regexp_extract(path, rf"\A[^/]*/\d{{1,18}}/({DAY})/[^/]*\z", 1).try_cast("date")

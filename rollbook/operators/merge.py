@@ -1,4 +1,4 @@
-"""The steps of a ``MERGE``, as DataFrame operations. Keys must be unique on both sides."""
+"""The steps of a ``MERGE``, as DataFrame operations. Keys must be unique and not null."""
 
 from __future__ import annotations
 
@@ -30,12 +30,12 @@ def rows_concerned(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     """
     if fits_broadcast(target) or not fits_broadcast(source):
         return target
-    return join_null_safe(target, F.broadcast(source.select(*keys).distinct()), keys, "left_semi")
+    return target.join(F.broadcast(source.select(*keys).distinct()), list(keys), "left_semi")
 
 
 def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that an insert-only merge adds: those whose key the target lacks."""
-    return join_null_safe(source, rows_concerned(target, source, keys).select(*keys), keys, "left_anti")
+    return source.join(rows_concerned(target, source, keys), list(keys), "left_anti")
 
 
 def changed_rows(
@@ -52,14 +52,17 @@ def changed_rows(
         name: F.when(matched, rule(F.col(f"_stored.{name}"), F.col(name))).otherwise(F.col(name))
         for name, rule in on_match.items()
     }
-    rows = join_null_safe(source, stored, keys, "left").withColumns(merged)
+    rows = source.join(stored, list(keys), "left").withColumns(merged)
     if set(source.columns) == {*keys, *on_match}:
         rows = rows.where(~F.struct(*on_match).eqNullSafe(F.col("_stored")))
     return rows.drop("_stored")
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target with each changed row put in place of the row that has its key, if any."""
+    """The target with each changed row put in place of the row that has its key, if any.
+
+    Here parts of the key may be null.
+    """
     return join_null_safe(target, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 

@@ -18,7 +18,7 @@ from rollbook.silver.registrations import UNKNOWN_COHORT
 TOP_RANKS = 10
 
 COHORT_TOTALS = Layout(
-    at_path=lambda path: path.startswith("cohort/"),
+    at_path="source_file LIKE 'cohort/%'",
     roles={
         "cohort": any_case("Cohort"),
         "training_type": any_case("Training Type"),

@@ -24,11 +24,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # This application's own folder within each shared folder that it has used.
 _scratch_folders: dict[str, str] = {}
 
-DEFAULT_SETTINGS = {
+# These can only be set before the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One load generates more classes than the default cache holds, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Without this, a small load is written as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
@@ -38,21 +45,17 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One load generates more classes than the default cache holds, and a stream needs them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for these jobs. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("rollbook")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("rollbook").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rollbook.bronze.exports import Exports, cell_at
 from rollbook.bronze.layouts import Layout, any_case, snake_case
 from rollbook.functions.numbers import parse_decimal, whole
-from rollbook.functions.paths import has_activity_hint
 from rollbook.functions.sharing import with_each
 from rollbook.functions.text import MAX_IDENTIFIER, cut, filled, strip, without
 from rollbook.silver.loader import INCOMPLETE, SOURCE_COLUMNS, Loader
@@ -17,6 +16,10 @@ from rollbook.sources.tables import COUNTERS
 
 PROVIDER = "khan_academy"
 
+# Words in a lower-cased path that mark an activity export, whichever folder it is in.
+ACTIVITY_HINTS = ("learner_activity", "khan", "ka_activity", "all_assignments")
+HAS_ACTIVITY_HINT = " OR ".join(f"contains(lower(source_file), '{hint}')" for hint in ACTIVITY_HINTS)
+
 # A header with any of these names is an activity export.
 _TELLTALE_NAMES = [
     "student",
@@ -29,7 +32,7 @@ _TELLTALE_NAMES = [
 ]
 
 ACTIVITY_EXPORT = Layout(
-    at_path=lambda path: path.endswith(".csv") & has_activity_hint(path),
+    at_path=f"endswith(source_file, '.csv') AND ({HAS_ACTIVITY_HINT})",
     roles={
         "learner": snake_case("student", "learner", "email", "name"),
         **{counter: snake_case(counter) for counter in COUNTERS},

@@ -36,7 +36,10 @@ SCALE_WORDS = ("rating", "recommend", "convenient")
 _COPIED = ("rating", "rating2", "sentiment_label", "model_version")
 
 FEEDBACK_EXPORT = Layout(
-    at_path=lambda path: path.startswith("feedback/") & path.rlike(r"(?i)\.(?:csv|xlsx|xls)\z"),
+    at_path=(
+        "source_file LIKE 'feedback/%'"
+        " AND lower(substring_index(source_file, '.', -1)) IN ('csv', 'xlsx', 'xls')"
+    ),
     roles={
         "form_id": exactly("ID"),
         "respondent": exactly("Email", "Name"),

@@ -39,7 +39,7 @@ class Loader:
     transform: Callable[[Exports], DataFrame]
     refusal_status: str = SKIPPED
     refusal_message: str | None = None
-    watches: Callable[[Column], Column] | None = None
+    watches: str | None = None
     hand_over_message: str | None = None
 
     @property
@@ -47,4 +47,4 @@ class Loader:
         return REJECTS[self.name]
 
     def receives(self) -> Column:
-        return (self.watches or self.layout.at_path)(F.col("source_file"))
+        return F.expr(self.watches or self.layout.at_path)

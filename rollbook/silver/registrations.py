@@ -31,7 +31,7 @@ _FREE_TEXTS = ("highschool_name", "citizenship", "commitment_per_week", "grade",
 _MAX_YES_NO = 10
 
 FORM = Layout(
-    at_path=lambda path: path.startswith("forms/") & path.rlike(r"\.(?:csv|xlsx|xls)\z"),
+    at_path="source_file LIKE 'forms/%' AND source_file LIKE ANY ('%.csv', '%.xlsx', '%.xls')",
     roles={
         "email": any_case(*EMAIL_NAMES),
         "form_id": any_case("Id"),

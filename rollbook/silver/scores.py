@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rollbook.bronze.exports import Exports
 from rollbook.bronze.layouts import Layout, any_case
 from rollbook.functions.numbers import parse_number, shortest_text
-from rollbook.functions.paths import has_activity_hint
 from rollbook.functions.sharing import each, with_each
 from rollbook.functions.text import MAX_IDENTIFIER, MAX_LABEL, cut, filled, strip
 from rollbook.operators.dedup import flag_first
+from rollbook.silver.activity import HAS_ACTIVITY_HINT
 from rollbook.silver.loader import DUPLICATE, INCOMPLETE, SOURCE_COLUMNS, Loader
 from rollbook.sources import tables
 from rollbook.sources.tables import MEASURES
@@ -28,13 +28,10 @@ SCORE_VALUES = ("quiz_score", "ka_score", "learning_minutes")
 PLATFORM_SCORE_NAMES = ("Khan Acadmy score", "Khan Academy score")
 BLENDED_SCORE_NAME = "KA Score"
 
-
-def _in_score_folder(path: Column) -> Column:
-    return path.startswith("scores/") & path.endswith(".csv")
-
+_IN_SCORE_FOLDER = "startswith(source_file, 'scores/') AND endswith(source_file, '.csv')"
 
 SCORE_SHEET = Layout(
-    at_path=lambda path: _in_score_folder(path) & ~has_activity_hint(path),
+    at_path=f"{_IN_SCORE_FOLDER} AND NOT ({HAS_ACTIVITY_HINT})",
     roles={
         "email": any_case("Email Address", "Email"),
         "user_name": any_case("User name", "User-name"),
@@ -95,6 +92,6 @@ SCORES_LOADER = Loader(
     tables.SCORES,
     score_rows,
     refusal_message="unsupported_scores_schema",
-    watches=_in_score_folder,
+    watches=_IN_SCORE_FOLDER,
     hand_over_message="skipped_non_scores_file_routed_to_ka_activity",
 )

@@ -91,8 +91,7 @@ def ingest_arrivals(
     """
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
-        received = sink.warehouse.read(RECEIVED_FILES).select("source_file")
-        return new_rows(received, distinct_uploads(batch), ["source_file"])
+        return new_rows(sink.warehouse.read(RECEIVED_FILES), distinct_uploads(batch), ["source_file"])
 
     def load(new_files: DataFrame, label: str) -> None:
         stamp = run_time or datetime.now().astimezone()

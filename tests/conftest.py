@@ -30,6 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
 def spread_out(spark) -> SparkSession:
     """A session that treats small inputs like large ones: no broadcasts, no merging of tasks."""
     session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")

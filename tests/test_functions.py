@@ -1,4 +1,4 @@
-"""The column functions, on hand-picked values and against plain Python."""
+"""The column functions, on hand-picked values and against plain Python. All values are made up."""
 
 from __future__ import annotations
 

@@ -82,11 +82,23 @@ def test_keep_greatest_takes_one_whole_row_with_its_nulls(spark):
 
 def test_upsert_overwrites_with_null_and_deletes_nothing(spark):
     ddl = "key STRING, name STRING, since INT"
-    target = frame(spark, ddl, [("a", "old", 1), ("b", "kept", 1), (None, "old", None)])
-    source = frame(spark, ddl, [("a", None, 2), ("c", "new", 2), (None, "new", 2)])
+    target = frame(spark, ddl, [("a", "old", 1), ("b", "kept", 1), ("d", "old", None)])
+    source = frame(spark, ddl, [("a", None, 2), ("c", "new", 2), ("d", "new", 2)])
     changes = merge.changed_rows(target, source, ["key"], {"since": merge.keep_stored})
     merged = merge.apply_changes(target, changes, ["key"])
-    assert tuples(merged) == [(None, "new", None), ("a", None, 1), ("b", "kept", 1), ("c", "new", 2)]
+    assert tuples(merged) == [("a", None, 1), ("b", "kept", 1), ("c", "new", 2), ("d", "new", None)]
+
+
+def test_a_change_replaces_the_row_with_the_same_null_key(spark):
+    target = frame(spark, "key STRING, name STRING", [(None, "old"), ("a", "kept")])
+    changes = frame(spark, "key STRING, name STRING", [(None, "new")])
+    assert tuples(merge.apply_changes(target, changes, ["key"])) == [(None, "new"), ("a", "kept")]
+
+
+def test_an_upsert_with_a_rule_for_every_column_leaves_out_unchanged_rows(spark):
+    target = frame(spark, "key STRING, since INT", [("a", 1), ("b", 5), ("c", None)])
+    source = frame(spark, "key STRING, since INT", [("a", 2), ("b", 2), ("c", None), ("d", None)])
+    assert tuples(merge.changed_rows(target, source, ["key"], {"since": F.least})) == [("b", 2), ("d", None)]
 
 
 def test_a_small_source_cuts_down_a_large_target_before_the_merge(spark):
