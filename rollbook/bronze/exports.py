@@ -48,16 +48,16 @@ MISSING_MARKERS = (
 
 def cell_at(position: str) -> Column:
     """The row's cell as written at a position, which is given in SQL; null if the cell is missing."""
-    return F.expr(_cell_sql(position))
+    return F.expr(_unless_missing(f"get(cells, {position})"))
 
 
 def cells_at(positions: str) -> Column:
     """Like ``cell_at`` for an array of positions."""
-    return F.expr(f"transform({positions}, place -> {_cell_sql('place')})")
+    written = f"transform({positions}, place -> get(cells, place))"
+    return F.expr(f"transform({written}, cell -> {_unless_missing('cell')})")
 
 
-def _cell_sql(position: str) -> str:
-    cell = f"get(cells, {position})"
+def _unless_missing(cell: str) -> str:
     return f"IF({cell} IN ({sql_literals(*MISSING_MARKERS)}), NULL, {cell})"
 
 
@@ -116,8 +116,10 @@ class Sheets:
 
 def with_roles(rows: DataFrame, layout: Layout, clean: Step | None = None) -> DataFrame:
     """Add a column per role to rows that have ``cells`` and the layout's ``positions``."""
-    cells = (_cell_sql(f"positions[{at}]") + f" AS {role}" for at, role in enumerate(layout.roles))
-    rows = rows.selectExpr("*", *cells)
+    kept = rows.columns
+    written = (f"get(cells, get(positions, {at})) AS {role}" for at, role in enumerate(layout.roles))
+    present = (f"{_unless_missing(role)} AS {role}" for role in layout.roles)
+    rows = rows.selectExpr("*", *written).selectExpr(*kept, *present)
     return rows.withColumns({role: clean(F.expr(role)) for role in layout.roles}) if clean else rows
 
 

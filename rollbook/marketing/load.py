@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Exports
+from rollbook.bronze.layouts import with_clean_header
 from rollbook.functions.numbers import whole
 from rollbook.functions.text import translate_value
 from rollbook.functions.times import instant
 from rollbook.marketing import linkedin, reach, web, youtube
 from rollbook.marketing.feeds import SILVER_MARKETING, FeedResult, load_feeds, single_kind
 from rollbook.operators.frames import union_labelled
-from rollbook.sources.tables import Table
+from rollbook.silver.run_log import FAILED, SKIPPED, log_rows
+from rollbook.sources.tables import RUN_LOG, Table
 from rollbook.sources.warehouse import Warehouse
 
 FEEDS = (
@@ -29,6 +31,8 @@ FEEDS = (
     web.TRAFFIC,
 )
 
+UNKNOWN_LAYOUT = "unsupported_marketing_schema"
+
 # The page's daily columns that are compared across channels, and their common names.
 LINKEDIN_METRICS = {
     "impressions_total": "impressions",
@@ -55,13 +59,33 @@ def load_marketing(
 ) -> FeedResult:
     """Rebuild every feed, then the metrics common to all channels, their dimensions and reach."""
     loaded = load_feeds(FEEDS, exports, warehouse, run_time, dry_run=dry_run)
+    strays = _files_without_a_feed(exports)
     if not dry_run:
+        strays = warehouse.append(RUN_LOG, log_rows(strays, run_time))
         stamped = _common_metrics(loaded).withColumn("ingestion_time", instant(run_time))
         metrics = warehouse.replace(METRICS, stamped)
         linkedin.merge_competitors(loaded.rows[linkedin.COMPETITORS], warehouse)
         reach.merge_dimensions(metrics, warehouse)
         warehouse.replace(reach.FACT_REACH, reach.reach_facts(metrics))
-    return loaded
+    return FeedResult(loaded.rows, loaded.files.unionByName(strays))
+
+
+def _files_without_a_feed(exports: Exports) -> DataFrame:
+    """The outcomes of channel exports that cannot be read, or whose header no feed knows."""
+    taken = reduce(or_, (feed.layout.has_path() & feed.layout.accepts_header() for feed in FEEDS))
+    unreadable, zero = F.isnull("header"), F.lit(0).cast("long")
+    return (
+        with_clean_header(exports.files.where(is_channel_export()))
+        .where(unreadable | ~taken)
+        .select(
+            "source_file",
+            F.lit("marketing").alias("loader"),
+            F.when(unreadable, FAILED).otherwise(SKIPPED).alias("status"),
+            zero.alias("row_count"),
+            zero.alias("error_count"),
+            F.when(unreadable, exports.failure()).otherwise(UNKNOWN_LAYOUT).alias("message"),
+        )
+    )
 
 
 def _common_metrics(loaded: FeedResult) -> DataFrame:

@@ -26,7 +26,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     sliced = _sorted_slices(rows, [], order)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.lit(list(starts)).cast("array<long>")[F.col(_SLICE)]
+    start = F.expr(f"bigint(array({', '.join(map(str, starts))})[{_SLICE}])")
     return _slice_per_task(sliced).select(
         *rows.columns, (start + F.row_number().over(_within_slice([], order))).alias(name)
     )

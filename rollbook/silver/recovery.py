@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.bronze.exports import with_roles
 from rollbook.bronze.layouts import with_clean_header
 from rollbook.functions.paths import program_of
-from rollbook.functions.text import filled, pseudonym
+from rollbook.functions.text import pseudonym
 from rollbook.functions.times import instant
 from rollbook.operators.joins import lookup_join
 from rollbook.session import run_together
@@ -108,7 +108,7 @@ def load_recovered(warehouse: Warehouse, run_time: datetime) -> DataFrame:
             "row_idx": F.lit(None).cast("long"),
         }
     )
-    rows = cleaned_submissions(with_roles(placed, FORM, clean=filled))
+    rows = cleaned_submissions(with_roles(placed, FORM))
 
     warehouse.insert_new(IDENTITY_MAP, as_map_rows(winning_claims(rows), run_time))
     submission = ["source_file", "registration_id", "learner_id"]

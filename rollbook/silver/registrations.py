@@ -54,7 +54,9 @@ FORM = Layout(
 
 def form_times(exports: Exports, source_zone: str = "UTC") -> DataFrame:
     """The three times of every submission as instants."""
-    return _read_times(exports, TIMES, source_zone).select("source_file", "row_idx", *TIMES)
+    rows = exports.of(FORM.any_header(*TIMES)).read(clean=strip)
+    parsed = with_each(rows, TIMES, partial(parse_time, source_zone=source_zone))
+    return parsed.select("source_file", "row_idx", *TIMES)
 
 
 def form_gpas(exports: Exports) -> DataFrame:
@@ -84,7 +86,7 @@ def file_facts(exports: Exports, source_zone: str = "UTC") -> DataFrame:
 
     Rows that will be rejected count too, so fixing one of them cannot move the file's cohort.
     """
-    started = _read_times(exports, ["start_time"], source_zone)
+    started = _start_times(exports, source_zone)
     return (
         union_all([started, FORM.readable(exports.files).select("source_file")])
         .groupBy("source_file")
@@ -104,28 +106,33 @@ def identity_columns() -> list[Column]:
 
 def registration_rows(exports: Exports, source_zone: str = "UTC") -> DataFrame:
     """Clean every submission. One without an email is rejected; repeat submissions all stay."""
+    return cleaned_submissions(written_submissions(exports, source_zone), source_zone)
+
+
+def written_submissions(exports: Exports, source_zone: str = "UTC") -> DataFrame:
+    """Every submission's cells by role, as written, with its file's programme and cohort."""
     opened = (
-        _read_times(exports, ["start_time"], source_zone)
+        _start_times(exports, source_zone)
         .groupBy("source_file")
         .agg(F.min("start_time").alias("opened_at"))
     )
     sheets = exports.of(FORM)
-    rows = sheets.with_files(sheets.files.join(opened, "source_file", "left")).read(
-        "header", "arrived_at", *_program_and_cohort(), clean=filled
-    )
-    return cleaned_submissions(rows, source_zone)
+    dated = sheets.with_files(sheets.files.join(opened, "source_file", "left"))
+    return dated.read("header", "arrived_at", *_program_and_cohort())
 
 
-def cleaned_submissions(rows: DataFrame, source_zone: str = "UTC") -> DataFrame:
-    """Silver columns from rows that have their stripped roles, programme and cohort."""
+def cleaned_submissions(
+    written: DataFrame, source_zone: str = "UTC", keep: Sequence[str] = SOURCE_COLUMNS
+) -> DataFrame:
+    """The Silver and identity columns of submissions as written, beside the columns to ``keep``."""
     form_id = F.coalesce("form_id", F.col("row_idx").cast("string"))
-    return with_each(rows, TIMES, partial(parse_time, source_zone=source_zone)).select(
-        *SOURCE_COLUMNS,
+    return written.withColumns({role: filled(role) for role in FORM.roles}).select(
+        *keep,
         "arrived_at",
         F.when(F.col("email").isNull(), INVALID_EMAIL).alias("reject_reason"),
         F.concat_ws("_", "program_selection", "cohort_name", form_id).alias("registration_id"),
         *identity_columns(),
-        *TIMES,
+        *(parse_time(F.col(role), source_zone).alias(role) for role in TIMES),
         *(cut(role, MAX_ANSWER).alias(role) for role in _FREE_TEXTS),
         gpa_on_four_points("gpa").alias("gpa_4_scale"),
         where_heard_category(cut("where_heard", MAX_ANSWER)).alias("where_heard_category"),
@@ -136,9 +143,9 @@ def cleaned_submissions(rows: DataFrame, source_zone: str = "UTC") -> DataFrame:
     )
 
 
-def _read_times(exports: Exports, roles: Sequence[str], source_zone: str) -> DataFrame:
-    rows = exports.of(FORM.any_header(*roles)).read(clean=strip)
-    return with_each(rows, roles, partial(parse_time, source_zone=source_zone))
+def _start_times(exports: Exports, source_zone: str) -> DataFrame:
+    rows = exports.of(FORM.any_header("start_time")).read(clean=strip)
+    return rows.withColumn("start_time", parse_time(F.col("start_time"), source_zone))
 
 
 def _program_and_cohort() -> list[Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,32 +55,30 @@ def field_of(cohort: Column) -> Column:
 
 
 def row_hash() -> Column:
-    """The digest of a score row, in the notation that the stored history uses."""
+    """The digest of a score row before its labels are cut, in the notation that the stored history uses."""
     values = F.array_join(each(F.array(*SCORE_VALUES), shortest_text), "|", "None")
     return F.sha2(F.concat_ws("|", *SCORE_LABELS, values), 256)
 
 
 def score_rows(exports: Exports) -> DataFrame:
     """Clean every score row. Rejects those that name no learner, then repeats within a file."""
-    cohort = F.coalesce("cohort", F.lit(""))
-    rows = exports.of(SCORE_SHEET).read("header", clean=filled)
-    parsed = (
-        with_each(rows, MEASURES, parse_number)
-        .select(
-            *SOURCE_COLUMNS,
-            F.coalesce(*IDENTIFIERS).alias("learner_identifier"),
-            cohort.alias("cohort"),
-            field_of(cohort).alias("field"),
-            *MEASURES,
-        )
-        .withColumn("row_hash", F.when(F.isnotnull("learner_identifier"), row_hash()))
-    )
-    reason = F.when(F.col("learner_identifier").isNull(), INCOMPLETE).when(
-        ~F.col("is_first"), DUPLICATE
+    cleaned = cleaned_scores(exports.of(SCORE_SHEET).read("header"))
+    reason = F.when(F.isnull("learner_identifier"), INCOMPLETE).when(~F.col("is_first"), DUPLICATE)
+    flagged = flag_first(cleaned, ["source_file", "row_hash"], "row_idx", "is_first")
+    return flagged.withColumn("reject_reason", reason)
+
+
+def cleaned_scores(written: DataFrame, keep: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """The Silver columns of score rows as written, beside the columns to ``keep``."""
+    parsed = with_each(written, MEASURES, strip, parse_number).select(
+        *keep,
+        F.coalesce(*map(filled, IDENTIFIERS)).alias("learner_identifier"),
+        F.coalesce(strip("cohort"), F.lit("")).alias("cohort"),
+        *MEASURES,
     )
-    return flag_first(parsed, ["source_file", "row_hash"], "row_idx", "is_first").withColumns(
+    return parsed.withColumn("field", field_of(F.col("cohort"))).withColumns(
         {
-            "reject_reason": reason,
+            "row_hash": F.when(F.isnotnull("learner_identifier"), row_hash()),
             "learner_identifier": cut("learner_identifier", MAX_IDENTIFIER),
             "cohort": cut("cohort", MAX_LABEL),
             "field": cut("field", MAX_LABEL),

@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Exports
-from rollbook.functions.answers import TOP_GPA, gpa_on_four_points
-from rollbook.functions.numbers import parse_number
-from rollbook.functions.text import filled, is_blank, pseudonym, strip
-from rollbook.functions.times import instant, parse_time
+from rollbook.functions.answers import TOP_GPA
+from rollbook.functions.text import is_blank, strip
+from rollbook.functions.times import instant
 from rollbook.session import cached
 from rollbook.silver.loader import INCOMPLETE, INVALID_EMAIL
-from rollbook.silver.registrations import FORM
-from rollbook.silver.scores import IDENTIFIERS, SCORE_SHEET
-from rollbook.sources.tables import MEASURES, MEASURES_DDL, SILVER, Table
+from rollbook.silver.registrations import FORM, cleaned_submissions, written_submissions
+from rollbook.silver.scores import SCORE_SHEET, cleaned_scores
+from rollbook.sources.tables import MEASURES, REGISTRATIONS, SCORES, SILVER, Table
 from rollbook.sources.warehouse import Warehouse
 
 NUMERIC_PARSE_ERROR = "numeric_parse_error"
@@ -34,24 +33,20 @@ class CheckedTables(NamedTuple):
     quarantine: Table
 
 
-def _checked_tables(subject: str, parsed_ddl: str) -> CheckedTables:
-    row = f"""source_file STRING NOT NULL, row_idx BIGINT NOT NULL, {parsed_ddl},
-        ingestion_time TIMESTAMP NOT NULL"""
+def _checked_tables(silver: Table) -> CheckedTables:
+    """Passing rows are stored as in Silver. Failing ones may lack anything, and say what is wrong."""
     findings = """raw_row STRING NOT NULL,
         failures ARRAY<STRUCT<check_name: STRING, reject_reason: STRING, raw_value: STRING>>"""
     return CheckedTables(
-        Table(SILVER, f"{subject}_checked", row),
-        Table(SILVER, f"{subject}_checked_rejects", f"{row}, {findings}"),
+        Table(SILVER, f"{silver.name}_checked", silver.ddl),
+        Table(SILVER, f"{silver.name}_checked_rejects", f"{silver.ddl.replace(' NOT NULL', '')}, {findings}"),
     )
 
 
-CHECKED_SCORES = _checked_tables(
-    "scores", f"learner_identifier STRING, cohort STRING, {MEASURES_DDL}"
-)
-CHECKED_REGISTRATIONS = _checked_tables(
-    "registrations",
-    "learner_id STRING, start_time TIMESTAMP, completion_time TIMESTAMP, gpa_4_scale DOUBLE",
-)
+CHECKED_SCORES = _checked_tables(SCORES)
+CHECKED_REGISTRATIONS = _checked_tables(REGISTRATIONS)
+
+_KEPT = ("source_file", "row_idx", "raw")
 
 
 def check_scores(exports: Exports) -> DataFrame:
@@ -59,16 +54,8 @@ def check_scores(exports: Exports) -> DataFrame:
 
     A row needs a learner and at least one measure, and each measure given must be a number.
     """
-    roles = list(SCORE_SHEET.roles)
-    rows = exports.of(SCORE_SHEET).read()
-    parsed = rows.select(
-        "source_file",
-        "row_idx",
-        F.struct(*roles).alias("raw"),
-        F.coalesce(*map(filled, IDENTIFIERS)).alias("learner_identifier"),
-        filled("cohort").alias("cohort"),
-        *(parse_number(strip(name)).alias(name) for name in MEASURES),
-    )
+    written = exports.of(SCORE_SHEET).read().withColumn("raw", F.struct(*SCORE_SHEET.roles))
+    parsed = cleaned_scores(written, _KEPT)
     no_measures = is_blank(F.concat_ws("", *map(_raw, MEASURES)))
     return _with_failures(
         parsed,
@@ -89,15 +76,8 @@ def check_registrations(exports: Exports, source_zone: str = "UTC") -> DataFrame
     It needs a well-formed email, a name and both times, and a GPA, if given, within range.
     """
     times = ("start_time", "completion_time")
-    rows = exports.of(FORM).read()
-    parsed = rows.select(
-        "source_file",
-        "row_idx",
-        F.struct(*FORM.roles).alias("raw"),
-        pseudonym(filled("email")).alias("learner_id"),
-        gpa_on_four_points(strip("gpa")).alias("gpa_4_scale"),
-        *(strip(name).alias(name) for name in times),
-    ).withColumns({name: parse_time(F.col(name), source_zone) for name in times})
+    written = written_submissions(exports, source_zone).withColumn("raw", F.struct(*FORM.roles))
+    parsed = cleaned_submissions(written, source_zone, _KEPT).drop("email_canonical", "full_name_raw")
 
     def time_reason(name: str) -> Column:
         return F.when(is_blank(_raw(name)), INCOMPLETE).when(F.col(name).isNull(), INVALID_TIME)

@@ -25,6 +25,9 @@ class Folder:
         paths = (status.getPath().toString() for status in found)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def count_files(self) -> int:
+        return self._file_system.getContentSummary(self._path).getFileCount()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 

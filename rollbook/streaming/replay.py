@@ -38,7 +38,7 @@ def replay(rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], ba
     dealt.write.partitionBy("batch").parquet(waiting.uri)
 
     folders = waiting.find("batch=*")
-    files_per_batch = math.ceil(len(waiting.find("batch=*/*.parquet")) / batches)
+    files_per_batch = max(waiting.count_files() // batches, 1)
     midway = math.ceil(len(folders) / 2)
     for instalment in filter(None, (folders[:midway], folders[midway:])):
         for folder in instalment:

@@ -7,6 +7,7 @@ from random import Random
 
 from rollbook.marketing import impact, linkedin, web
 from rollbook.marketing.feeds import SUPERSEDED, load_feeds
+from rollbook.marketing.load import UNKNOWN_LAYOUT, load_marketing
 from rollbook.sources.tables import RUN_LOG
 from tests.support import assert_same_rows, exports_of, frame, tuples, utc
 
@@ -27,6 +28,20 @@ def test_every_file_of_a_feed_is_logged_once_it_is_stored(spark, warehouse, tmp_
     assert tuples(warehouse.read(RUN_LOG), "status", "row_count", "message") == expected
 
 
+def test_a_channel_file_that_no_feed_takes_is_reported_too(spark, warehouse):
+    sheets = {
+        "youtube/7/2026-01-05/broken.csv": None,
+        "youtube/7/2026-01-05/new layout.csv": [["Likes"], ["3"]],
+        "youtube/7/2026-01-05/summary.csv": [["Metric", "Value"]],
+    }
+    preview = load_marketing(exports_of(spark, sheets), warehouse, utc("2026-07-01"), dry_run=True)
+    assert tuples(preview.files, "status", "message") == [
+        ("FAILED", "parse_error"),
+        ("SKIPPED", UNKNOWN_LAYOUT),
+        ("SUCCESS", None),
+    ]
+
+
 def test_later_competitors_join_the_dimension_without_moving_ids(spark, warehouse):
     linkedin.merge_competitors(frame(spark, "competitor_name STRING", [("m",), ("z",)]), warehouse)
     later = linkedin.merge_competitors(frame(spark, "competitor_name STRING", [("a",), ("z",)]), warehouse)
