@@ -33,7 +33,7 @@ def any_case(*names: str) -> Finder:
 
 def snake_case(*names: str) -> Finder:
     """Like ``any_case`` for names in snake case, with a space equal to an underscore."""
-    return _by_name(_SNAKE_HEADER, names) if "_" in "".join(names) else any_case(*names)
+    return _by_name(_SNAKE_HEADER, names)
 
 
 def containing(*words: str, but_not: str | None = None) -> Finder:

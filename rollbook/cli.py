@@ -16,7 +16,9 @@ from rollbook.reports.views import publish_views
 from rollbook.session import build_session, materialize
 from rollbook.silver.duplicates import rewrite_without_copies
 from rollbook.silver.load import load_uploads
-from rollbook.silver.routing import loaders_in_zone
+from rollbook.silver.loader import Loader
+from rollbook.silver.registrations import FORMS_PREFIX, registrations_loader
+from rollbook.silver.routing import loaders_with
 from rollbook.sources import tables
 from rollbook.sources.uploads import as_exports, decode_uploads, read_landing_folder
 from rollbook.sources.warehouse import Warehouse
@@ -33,7 +35,7 @@ def create(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
 def ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load the pending registration, score, activity and feedback files of a landing folder."""
     uploads = read_landing_folder(warehouse.spark, options.landing, since=options.since)
-    loaders = loaders_in_zone(options.source_zone)
+    loaders = _loaders(options)
     loaded = load_uploads(uploads, warehouse, options.run_time, loaders=loaders, dry_run=options.dry_run)
     return _by_status(loaded.files)
 
@@ -42,7 +44,7 @@ def watch(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load each file once as it lands, keeping progress in a checkpoint."""
     uploads = read_landing_folder(warehouse.spark, options.landing, stream=True)
     sink = Sink(warehouse, options.checkpoint, options.every)
-    ingest_arrivals(uploads, sink, loaders=loaders_in_zone(options.source_zone)).awaitTermination()
+    ingest_arrivals(uploads, sink, loaders=_loaders(options)).awaitTermination()
     return _census(warehouse, tables.SILVER_TABLES)
 
 
@@ -58,7 +60,7 @@ def gold(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Merge new registrations into the dimensions, and rebuild the facts."""
     merge = star.backfill if options.full else star.refresh
     merge(warehouse.read(tables.REGISTRATIONS), warehouse)
-    facts.rebuild_facts(warehouse)
+    facts.rebuild_facts(warehouse, fill_sentiment=options.fill_sentiment)
     return _census(warehouse, tables.STAR_TABLES)
 
 
@@ -79,7 +81,7 @@ def health(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a query on the Gold tables, the score views and the dashboards."""
-    publish_views(warehouse, with_identities=options.with_identities)
+    publish_views(warehouse, restricted=options.restricted)
     return warehouse.spark.sql(options.query)
 
 
@@ -109,17 +111,23 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].add_argument("landing", help="the folder that exports are uploaded to")
     for command in (ingest, watch):
         commands[command].add_argument("--source-zone", default="UTC", help="the time zone of the forms")
+        commands[command].add_argument("--forms-prefix", default=FORMS_PREFIX, help="where forms land")
     for command in (ingest, marketing):
         commands[command].add_argument("--dry-run", action="store_true", help="store nothing")
     commands[ingest].add_argument("--since", type=datetime.fromisoformat, help="leave older files unread")
     commands[watch].add_argument("--checkpoint", required=True, help="folder for saved progress")
     commands[watch].add_argument("--every", help="keep running and look this often, e.g. '1 minute'")
     commands[gold].add_argument("--full", action="store_true", help="merge all registrations")
+    commands[gold].add_argument("--fill-sentiment", action="store_true", help="predict missing labels")
     commands[sql].add_argument("query")
-    commands[sql].add_argument("--with-identities", action="store_true", help="also join in emails")
+    commands[sql].add_argument("--restricted", action="store_true", help="add Silver and the identities")
     return parser
 
 
+def _loaders(options: argparse.Namespace) -> Sequence[Loader]:
+    return loaders_with(registrations_loader(options.source_zone, options.forms_prefix))
+
+
 def _census(warehouse: Warehouse, stored: Sequence[tables.Table]) -> DataFrame:
     return row_counts({table.name: warehouse.read(table) for table in stored}).orderBy("table_name")
 

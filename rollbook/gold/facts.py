@@ -13,7 +13,7 @@ from rollbook.functions.paths import folder_cohort, program_of
 from rollbook.functions.text import strip, swap, translate_value
 from rollbook.gold.dimensions import FIELDS, OTHER_FIELD, PROVIDERS
 from rollbook.matching.learners import with_learner_id
-from rollbook.models.sentiment import known_label
+from rollbook.models.sentiment import known_label, store_enriched
 from rollbook.operators.dedup import keep_greatest
 from rollbook.session import map_together
 from rollbook.silver.duplicates import LATEST_SCORE_ORDER, distinct_content, has_measure
@@ -109,17 +109,20 @@ def feedback_facts(feedback: DataFrame, identity_map: DataFrame) -> DataFrame:
     return with_learner_id(responses(feedback), identity_map, "left").select(*FACT_FEEDBACK.columns)
 
 
-def rebuild_facts(warehouse: Warehouse) -> None:
+def rebuild_facts(warehouse: Warehouse, *, fill_sentiment: bool = False) -> None:
     """Rebuild the three facts from stored Silver, and add to the bridge what score sheets reveal.
 
     Facts are rebuilt whole because a new learner can resolve, or make ambiguous, any earlier row.
+    With ``fill_sentiment``, feedback that has no sentiment label gets a predicted one.
     """
     identity_map = warehouse.read(IDENTITY_MAP)
-    scores = warehouse.read(SCORES)
+    scores, feedback = warehouse.read(SCORES), warehouse.read(FEEDBACK)
+    if fill_sentiment:
+        feedback = store_enriched(feedback, warehouse)
     facts = {
         FACT_SCORES: score_facts(scores, identity_map),
         FACT_ENGAGEMENT: engagement_facts(warehouse.read(ACTIVITY), identity_map),
-        FACT_FEEDBACK: feedback_facts(warehouse.read(FEEDBACK), identity_map),
+        FACT_FEEDBACK: feedback_facts(feedback, identity_map),
     }
     map_together(warehouse.spark, lambda table: warehouse.replace(table, facts[table]), facts)
     warehouse.insert_new(BRIDGE, score_enrollments(scores, identity_map))

@@ -123,6 +123,12 @@ def enrich(feedback: DataFrame, scorer: Scorer) -> DataFrame:
     return untouched.unionByName(scored.drop("text_hash"))
 
 
+def store_enriched(feedback: DataFrame, warehouse: Warehouse, scorer: Scorer | None = None) -> DataFrame:
+    """Write the enriched feedback. Without a ``scorer``, one is trained on its labelled rows and stored."""
+    scorer = scorer or train_scorer(examples(feedback), warehouse)
+    return warehouse.replace(ENRICHED_FEEDBACK, enrich(feedback, scorer))
+
+
 def held_out_predictions(feedback: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train on three quarters of the labelled texts, and predict the labels of the others.
 

@@ -148,7 +148,8 @@ def ingest_uploads(
     """Load all pending uploads from their raw bytes, and return the log rows written."""
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
     if dry_run:
-        load = load_uploads(pending(data.uploads, data.run_log), warehouse, run_time, dry_run=True)
+        waiting = pending(distinct_uploads(data.uploads), data.run_log)
+        load = load_uploads(waiting, warehouse, run_time, dry_run=True)
     else:
         load = load_uploads(data.uploads, with_history(warehouse, data, RUN_LOG, IDENTITY_MAP), run_time)
     return load.files.select("source_file", "loader", *_OUTCOME)

@@ -20,8 +20,7 @@ def enrich_sentiment(
     Unless a ``scorer`` is given, one is trained on the labelled rows and stored.
     """
     feedback, warehouse = Dataset(spark, data_dir).feedback, open_warehouse(spark, output_root)
-    scorer = scorer or sentiment.train_scorer(sentiment.examples(feedback), warehouse)
-    return warehouse.replace(sentiment.ENRICHED_FEEDBACK, sentiment.enrich(feedback, scorer)).select(
+    return sentiment.store_enriched(feedback, warehouse, scorer).select(
         "source_file",
         "feedback_id",
         "rating",

@@ -8,14 +8,15 @@ from rollbook.gold import scoring
 from rollbook.gold.facts import FACT_ENGAGEMENT, FACT_FEEDBACK, FACT_SCORES
 from rollbook.marketing.load import METRICS
 from rollbook.reports import dashboards
-from rollbook.sources.tables import BRIDGE, DIM_LEARNER, IDENTITY_MAP, REGISTRATIONS, STAR_TABLES
+from rollbook.sources.tables import BRIDGE, CORE_TABLES, DIM_LEARNER, IDENTITY_MAP, REGISTRATIONS, STAR_TABLES
 from rollbook.sources.warehouse import Warehouse
 
 
-def publish_views(warehouse: Warehouse, *, with_identities: bool = False) -> dict[str, DataFrame]:
+def publish_views(warehouse: Warehouse, *, restricted: bool = False) -> dict[str, DataFrame]:
     """Publish the Gold tables, the versioned scores and the dashboards as views of this session.
 
-    The identity map is read only if ``with_identities`` is set, for ``dash_admin_authorised``.
+    ``restricted`` adds what holds personal data: Silver with its rejects and log, the identity map and
+    ``dash_admin_authorised``. Without it the identity map is not read.
     """
     gold = (*STAR_TABLES, FACT_SCORES, FACT_ENGAGEMENT, FACT_FEEDBACK)
     stored = {table: warehouse.read(table) for table in gold}
@@ -35,7 +36,8 @@ def publish_views(warehouse: Warehouse, *, with_identities: bool = False) -> dic
         "dash_board": dashboards.board_cohorts(registrations, scores, stored[FACT_FEEDBACK]),
         "dash_public": dashboards.public_counts(registrations),
     }
-    if with_identities:
-        identity_map = warehouse.read(IDENTITY_MAP)
+    if restricted:
+        views |= {table.name: warehouse.read(table) for table in CORE_TABLES if table not in stored}
+        identity_map = views[IDENTITY_MAP.name]
         views["dash_admin_authorised"] = dashboards.with_identity(views["dash_admin"], identity_map)
     return {name: dashboards.published(rows, name) for name, rows in views.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,14 @@ from rollbook.bronze.layouts import Layout, any_case, containing, exactly
 from rollbook.functions.answers import gpa_on_four_points, where_heard_category
 from rollbook.functions.paths import program_of
 from rollbook.functions.sharing import with_each
-from rollbook.functions.text import MAX_ANSWER, cut, filled, pseudonym, strip
+from rollbook.functions.text import MAX_ANSWER, cut, filled, pseudonym, sql_literals, strip
 from rollbook.functions.times import parse_time, utc_date
 from rollbook.operators.frames import union_all
 from rollbook.silver.loader import INVALID_EMAIL, SOURCE_COLUMNS, Loader
 from rollbook.silver.run_log import FAILED
 from rollbook.sources import tables
 
+FORMS_PREFIX = "forms/"
 SCHEMA_VERSION = "v1"
 UNKNOWN_COHORT = "Unknown"
 
@@ -30,8 +32,14 @@ TIMES = ("start_time", "completion_time", "last_modified_time")
 _FREE_TEXTS = ("highschool_name", "citizenship", "commitment_per_week", "grade", "telegram_username")
 _MAX_YES_NO = 10
 
+
+def _forms_below(prefix: str) -> str:
+    is_spreadsheet = "source_file LIKE ANY ('%.csv', '%.xlsx', '%.xls')"
+    return f"startswith(source_file, {sql_literals(prefix)}) AND {is_spreadsheet}"
+
+
 FORM = Layout(
-    at_path="source_file LIKE 'forms/%' AND source_file LIKE ANY ('%.csv', '%.xlsx', '%.xls')",
+    at_path=_forms_below(FORMS_PREFIX),
     roles={
         "email": any_case(*EMAIL_NAMES),
         "form_id": any_case("Id"),
@@ -104,19 +112,19 @@ def identity_columns() -> list[Column]:
     ]
 
 
-def registration_rows(exports: Exports, source_zone: str = "UTC") -> DataFrame:
+def registration_rows(exports: Exports, source_zone: str = "UTC", form: Layout = FORM) -> DataFrame:
     """Clean every submission. One without an email is rejected; repeat submissions all stay."""
-    return cleaned_submissions(written_submissions(exports, source_zone), source_zone)
+    return cleaned_submissions(written_submissions(exports, source_zone, form), source_zone)
 
 
-def written_submissions(exports: Exports, source_zone: str = "UTC") -> DataFrame:
+def written_submissions(exports: Exports, source_zone: str = "UTC", form: Layout = FORM) -> DataFrame:
     """Every submission's cells by role, as written, with its file's programme and cohort."""
     opened = (
-        _start_times(exports, source_zone)
+        _start_times(exports, source_zone, form)
         .groupBy("source_file")
         .agg(F.min("start_time").alias("opened_at"))
     )
-    sheets = exports.of(FORM)
+    sheets = exports.of(form)
     dated = sheets.with_files(sheets.files.join(opened, "source_file", "left"))
     return dated.read("header", "arrived_at", *_program_and_cohort())
 
@@ -143,8 +151,8 @@ def cleaned_submissions(
     )
 
 
-def _start_times(exports: Exports, source_zone: str) -> DataFrame:
-    rows = exports.of(FORM.any_header("start_time")).read(clean=strip)
+def _start_times(exports: Exports, source_zone: str, form: Layout = FORM) -> DataFrame:
+    rows = exports.of(form.any_header("start_time")).read(clean=strip)
     return rows.withColumn("start_time", parse_time(F.col("start_time"), source_zone))
 
 
@@ -156,11 +164,17 @@ def _program_and_cohort() -> list[Column]:
     ]
 
 
-REGISTRATIONS_LOADER = Loader(
-    "registrations",
-    FORM,
-    tables.REGISTRATIONS,
-    registration_rows,
-    refusal_status=FAILED,
-    refusal_message="missing_email_column",
-)
+def registrations_loader(source_zone: str = "UTC", prefix: str = FORMS_PREFIX) -> Loader:
+    """The loader of forms that land below ``prefix`` and give their times in ``source_zone``."""
+    form = replace(FORM, at_path=_forms_below(prefix))
+    return Loader(
+        "registrations",
+        form,
+        tables.REGISTRATIONS,
+        partial(registration_rows, source_zone=source_zone, form=form),
+        refusal_status=FAILED,
+        refusal_message="missing_email_column",
+    )
+
+
+REGISTRATIONS_LOADER = registrations_loader()

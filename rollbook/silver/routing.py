@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +13,16 @@ from rollbook.operators.frames import union_all
 from rollbook.silver.activity import ACTIVITY_LOADER
 from rollbook.silver.feedback import FEEDBACK_LOADER
 from rollbook.silver.loader import Loader
-from rollbook.silver.registrations import REGISTRATIONS_LOADER, registration_rows
+from rollbook.silver.registrations import REGISTRATIONS_LOADER
 from rollbook.silver.run_log import loaded_paths
 from rollbook.silver.scores import SCORES_LOADER
 
 LOADERS = (REGISTRATIONS_LOADER, SCORES_LOADER, ACTIVITY_LOADER, FEEDBACK_LOADER)
 
 
-def loaders_in_zone(source_zone: str) -> tuple[Loader, ...]:
-    """All loaders, for forms whose times are in another zone than UTC."""
-    forms = replace(REGISTRATIONS_LOADER, transform=partial(registration_rows, source_zone=source_zone))
-    return tuple(forms if loader is REGISTRATIONS_LOADER else loader for loader in LOADERS)
+def loaders_with(custom: Loader) -> tuple[Loader, ...]:
+    """All loaders, with a differently configured one in place of its namesake."""
+    return tuple(custom if loader.name == custom.name else loader for loader in LOADERS)
 
 
 def is_routed(loaders: Sequence[Loader] = LOADERS) -> Column:

@@ -10,6 +10,7 @@ FIRST_FILES = {
     "scores/2025-05/law.csv": (
         "Name,Cohort,Quiz score,Quiz percentage,KA Score\nana ro,Law Basics,8,80%,120\n"
     ),
+    "feedback/2025-05/mentors.csv": "Liked\nThe pace\n",
     "analytics/7/2025-04-28/countries.csv": 'name,requests\nNorland,"1,200"\n',
 }
 LATER_FILES = {"scores/2025-05/learner_activity.csv": "student,Total Learning minutes\nAna Ro,95\n"}
@@ -38,10 +39,12 @@ def test_from_landed_files_to_a_dashboard(spark, tmp_path, capsys, monkeypatch):
     watched = run("watch", landing, "--checkpoint", tmp_path / "progress")
     assert "|ka_activity|1|" in watched and "|registrations|1|" in watched
     assert "|scores_raw|1|1|" in run("compact")
-    assert "|bridge_learner_field|1|" in run("gold")
+    assert "|bridge_learner_field|1|" in run("gold", "--fill-sentiment")
     assert "|fact_web_traffic|SUCCESS|" in run("marketing", landing)
     assert "|analytics|1|1|0|" in run("health")
 
     query = """SELECT full_name_raw, best_total_points, learning_minutes,
-        (SELECT sum(reach) FROM dash_marketing) AS reach FROM dash_admin_authorised"""
-    assert "|AnaRo|90.0|95|1200|" in run("sql", query, "--with-identities")
+        (SELECT sum(reach) FROM dash_marketing) AS reach,
+        (SELECT max(sentiment_label) FROM fact_feedback) AS mood, (SELECT count(*) FROM feedback) AS answers
+        FROM dash_admin_authorised"""
+    assert "|AnaRo|90.0|95|1200|Neutral|1|" in run("sql", query, "--restricted")

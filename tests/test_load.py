@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rollbook.plans import cleaning, ingestion, ingestion_sql, streams
 from rollbook.silver import recovery
 from rollbook.silver.load import Load, load_exports
-from rollbook.silver.routing import LOADERS, loaders_in_zone
+from rollbook.silver.registrations import registrations_loader
+from rollbook.silver.routing import LOADERS
 from rollbook.silver.scores import SCORES_LOADER
 from rollbook.sources import tables
 from rollbook.sources.dataset import Dataset
@@ -124,9 +125,9 @@ def test_a_dry_run_of_a_job_respects_the_history_without_copying_it(spark, wareh
     assert not list(tmp_path.iterdir())
 
 
-def test_the_zone_of_the_forms_can_move_their_cohort(spark, warehouse):
-    exports = exports_of(spark, {"forms/a.csv": [["Email", "Start time"], ["a@b.example", "7/1/2025 2:00"]]})
-    forms = loaders_in_zone("Africa/Nairobi")[0]
+def test_forms_can_land_elsewhere_and_be_in_another_zone(spark, warehouse):
+    exports = exports_of(spark, {"east/a.csv": [["Email", "Start time"], ["a@b.example", "7/1/2025 2:00"]]})
+    forms = registrations_loader("Africa/Nairobi", prefix="east/")
     rows = load_exports(exports, warehouse, RUN, loaders=[forms], dry_run=True).rows[forms]
     assert tuples(rows, "start_time", "cohort_name") == [(utc("2025-06-30 23:00"), "2025-06")]
 

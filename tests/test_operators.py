@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import combinations, product
+from operator import add
 from random import Random
 
 import pytest
@@ -50,6 +51,14 @@ def test_rank_equals_a_plain_window_when_ties_span_slices(skewed):
     assert tuples(ranking.with_rank(skewed, ["key"], "value", "rank")) == tuples(skewed.select("*", plain))
 
 
+def test_one_group_of_nothing_but_ties_is_ranked_by_all_tasks(spread_out):
+    rows = spread_out.range(4000).selectExpr("id", "'hot' AS key", "1.0D AS value")
+    ranked = ranking.with_rank(rows, ["key"], "value", "rank")
+    tasks = Counter(tuples(ranked.select("rank", F.spark_partition_id())))
+    assert {rank for rank, _ in tasks} == {1}
+    assert len(tasks) == 4 and max(tasks.values()) < 1500
+
+
 def test_row_number_and_group_size_equal_plain_windows(skewed):
     group = Window.partitionBy("key")
     plain = skewed.select("*", F.row_number().over(group.orderBy("value", "id")), F.count("*").over(group))
@@ -106,7 +115,8 @@ def test_a_small_source_cuts_down_a_large_target_before_the_merge(spark):
     source = frame(spark, "id BIGINT, since INT", [(7, 2), (-1, 2)])
     assert tuples(merge.rows_concerned(target, source, ["id"])) == [(7, 1)]
     assert tuples(merge.new_rows(target, source, ["id"])) == [(-1, 2)]
-    assert tuples(merge.changed_rows(target, source, ["id"], {"since": F.least})) == [(-1, 2), (7, 1)]
+    assert tuples(merge.changed_rows(target, source, ["id"], {"since": F.least})) == [(-1, 2)]
+    assert tuples(merge.changed_rows(target, source, ["id"], {"since": add})) == [(-1, 2), (7, 3)]
 
 
 def test_new_members_continue_after_the_greatest_id(spark):
