@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import filled, fold, swap, translate_value
 from rollbook.functions.times import month_start, utc_date
 from rollbook.operators.frames import literal_rows
-from rollbook.operators.joins import lookup_join
 from rollbook.silver.duplicates import submitted_at
 from rollbook.silver.registrations import UNKNOWN_COHORT
 from rollbook.sources.tables import DIM_FIELD
@@ -120,9 +119,10 @@ def enrollments(registrations: DataFrame, dim_field: DataFrame | None = None) ->
     chosen = in_known_cohorts(registrations).select(
         "learner_id", "cohort_id", fold(swap("program_selection", "_", " ")).alias("program")
     )
-    offered = dim_field.select("field_id", fold("field_name").alias("program"))
+    # The dimension has only the few members of FIELDS.
+    offered = F.broadcast(dim_field.select("field_id", fold("field_name").alias("program")))
     return (
-        lookup_join(chosen, offered, ["program"])
+        chosen.join(offered, "program")
         .select("learner_id", "field_id", "cohort_id")
         .distinct()
         .withColumn("source", F.lit("registration"))

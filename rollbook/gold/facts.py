@@ -131,7 +131,9 @@ def rebuild_facts(warehouse: Warehouse, *, fill_sentiment: bool = False) -> None
 def _placed_scores(scores: DataFrame, identity_map: DataFrame) -> DataFrame:
     """The score rows that have a learner and a cohort, once for each of their fields."""
     field_ids = F.coalesce(translate_value(F.col("field"), SCORE_FIELD_IDS), F.lit([OTHER_FIELD]))
-    dated = scores.withColumn("cohort_id", folder_cohort("source_file")).dropna(subset="cohort_id")
+    dated = scores.select(
+        "learner_identifier", "field", *LATEST_SCORE_ORDER, folder_cohort("source_file").alias("cohort_id")
+    ).dropna(subset="cohort_id")
     return with_learner_id(dated, identity_map).withColumn(
         "field_id", F.explode(field_ids.cast("array<long>"))
     )

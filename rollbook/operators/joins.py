@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizes import fits_broadcast
+from rollbook.operators.sizes import fits_broadcast, measured
 
 ROWS_PER_TASK = 100_000
 
@@ -65,8 +65,10 @@ def salted_join(
         return marked.select(*side.columns, salt.alias("_salt"))
 
     ways = F.coalesce("_ways", F.lit(1))
-    # The input partition, unlike a random number, is the same when a task is run again.
-    spread = salted(rows, F.spark_partition_id() % ways)
+    # Unlike a random number, this is the same when a task is run again. The row's plain values spread
+    # the rows of one partition, and the partition spreads exact copies.
+    plain = (name for name, kind in rows.dtypes if not kind.startswith(("array", "map")))
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *plain), ways))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -78,7 +80,10 @@ def with_group_figures(
 
     The keys must not be null.
     """
-    return lookup_join(rows, rows.groupBy(*keys).agg(*figures), keys, sized_like=sized_like)
+    groups = rows.groupBy(*keys).agg(*figures)
+    if sized_like is not None and fits_broadcast(sized_like):
+        return lookup_join(rows, groups, keys, sized_like=sized_like)
+    return lookup_join(rows, measured(groups), keys)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

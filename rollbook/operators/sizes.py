@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rollbook.session import materialize
+
 # Spark does not split files into pieces smaller than this, however many cores are idle.
 _SMALLEST_SPLIT = 4 * 1024**2
 
@@ -22,6 +24,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup that is probably far smaller than estimated, staged so that its true size is known.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side too.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

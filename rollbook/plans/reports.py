@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.gold import dimensions, facts
 from rollbook.gold.scoring import SCORES_V1
 from rollbook.plans import open_warehouse
+from rollbook.plans.star import staged_score_facts
 from rollbook.reports import dashboards, enrollment, opinions, sketches
 from rollbook.reports.dashboards import published
 from rollbook.sources.dataset import Dataset
@@ -52,7 +53,7 @@ def registration_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def institution_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many learners each school sends, and how they score."""
     data = Dataset(spark, data_dir)
-    ranked = SCORES_V1.ranked(facts.score_facts(data.scores, data.identity_map))
+    ranked = SCORES_V1.ranked(staged_score_facts(data))
     return enrollment.institution_results(data.registrations, ranked)
 
 
@@ -86,7 +87,7 @@ def dash_admin(spark: SparkSession, data_dir: str) -> DataFrame:
     learners = dashboards.admin_learners(
         dimensions.learners(data.registrations),
         dimensions.enrollments(data.registrations),
-        SCORES_V1.ranked(facts.score_facts(data.scores, data.identity_map)),
+        SCORES_V1.ranked(staged_score_facts(data)),
         facts.engagement_facts(data.activity, data.identity_map),
     )
     published(learners, "dash_admin")
@@ -102,7 +103,7 @@ def dash_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dash_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures of every cohort and their trend."""
     data = Dataset(spark, data_dir)
-    points = SCORES_V1.points(facts.score_facts(data.scores, data.identity_map))
+    points = SCORES_V1.points(staged_score_facts(data))
     cohorts = dashboards.board_cohorts(data.registrations, points, facts.responses(data.feedback))
     return published(cohorts, "dash_board")
 

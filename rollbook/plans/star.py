@@ -167,17 +167,16 @@ def fact_feedback(spark: SparkSession, data_dir: str, output_root: str | None =
 
 def scores_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and ranks per cohort and field, published as the view ``v_scores_v1``."""
-    data, version = Dataset(spark, data_dir), scoring.SCORES_V1
-    return published(version.ranked(facts.score_facts(data.scores, data.identity_map)), version.view)
+    version = scoring.SCORES_V1
+    return published(version.ranked(staged_score_facts(Dataset(spark, data_dir))), version.view)
 
 
 def compare_score_versions(
     spark: SparkSession, data_dir: str, minutes_weight: float = scoring.SCORES_V2.minutes_weight
 ) -> DataFrame:
     """How ranks and points move if minutes count too. Both versions are published as views."""
-    data = Dataset(spark, data_dir)
     old, new = scoring.SCORES_V1, replace(scoring.SCORES_V2, minutes_weight=minutes_weight)
-    both = scoring.ranked_side_by_side(facts.score_facts(data.scores, data.identity_map), old, new)
+    both = scoring.ranked_side_by_side(staged_score_facts(Dataset(spark, data_dir)), old, new)
     for version in (old, new):
         published(version.taken_from(both), version.view)
     return scoring.version_shifts(both, old, new)
@@ -190,3 +189,8 @@ def engagement_v1(
     data = Dataset(spark, data_dir)
     engagement = materialize(facts.engagement_facts(data.activity, data.identity_map).drop("exports"))
     return published(scoring.engagement_scores(engagement, weights), scoring.ENGAGEMENT_VIEW)
+
+
+def staged_score_facts(data: Dataset) -> DataFrame:
+    """The score facts computed once, since scoring reads them for the best score and again for each."""
+    return materialize(facts.score_facts(data.scores, data.identity_map).drop("source_file"))

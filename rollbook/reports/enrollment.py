@@ -12,6 +12,7 @@ from rollbook.functions.numbers import parse_number, whole
 from rollbook.functions.text import filled
 from rollbook.operators.frames import union_labelled
 from rollbook.operators.joins import lookup_join, with_group_figures
+from rollbook.operators.sizes import measured
 from rollbook.silver.duplicates import submitted_at
 from rollbook.silver.registrations import UNKNOWN_COHORT
 
@@ -30,8 +31,9 @@ COHORT_TOTALS = Layout(
 
 def with_names(rows: DataFrame, dim_field: DataFrame, dim_cohort: DataFrame) -> DataFrame:
     """Add the names of each row's ``field_id`` and ``cohort_id``."""
-    named = lookup_join(rows, dim_field, ["field_id"])
-    return lookup_join(named, dim_cohort.select("cohort_id", "cohort_name"), ["cohort_id"])
+    # There are five fields, but cohorts come from the data.
+    named = rows.join(F.broadcast(dim_field), "field_id")
+    return lookup_join(named, measured(dim_cohort.select("cohort_id", "cohort_name")), ["cohort_id"])
 
 
 def enrollment_growth(earlier_bridge: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -93,7 +93,8 @@ def load_recovered(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     A row takes the cohort of the other rows of its file. A learner who is new to the identity map is
     added; a known one is left alone, since what they submitted later is more current.
     """
-    silver = warehouse.read(REGISTRATIONS)
+    submission = ["source_file", "registration_id", "learner_id"]
+    silver = warehouse.read(REGISTRATIONS).select(*submission, "cohort_name")
     recovered = warehouse.read(RECOVERED_ROWS).dropna(subset="source_file").drop("form_id")
     siblings = lookup_join(silver, recovered.select("source_file").distinct(), ["source_file"])
     cohorts = siblings.groupBy("source_file").agg(F.min("cohort_name").alias("cohort_name"))
@@ -111,7 +112,6 @@ def load_recovered(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     rows = cleaned_submissions(with_roles(placed, FORM))
 
     warehouse.insert_new(IDENTITY_MAP, as_map_rows(winning_claims(rows), run_time))
-    submission = ["source_file", "registration_id", "learner_id"]
     missing = rows.join(siblings.select(*submission).distinct(), submission, "left_anti")
     return warehouse.append(REGISTRATIONS, missing.withColumn("ingestion_time", instant(run_time)))
 

@@ -41,6 +41,14 @@ def test_salted_join_spreads_exactly_the_keys_that_are_too_large_for_a_task(skew
     }
 
 
+@pytest.mark.parametrize(("partitions", "detail"), [(1, "id"), (16, "0")], ids=["one split", "all copies"])
+def test_a_hot_key_is_spread_however_its_rows_arrive(spread_out, partitions, detail):
+    rows = spread_out.range(2000, numPartitions=partitions).selectExpr("id div 2000 AS key", detail)
+    joined = joins.salted_join(rows, spread_out.range(5).toDF("key"), ["key"], rows_per_task=50)
+    tasks = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert tasks.total() == 2000 and max(tasks.values()) <= 1000
+
+
 def test_only_a_small_frame_fits_a_broadcast(spark):
     assert sizes.fits_broadcast(spark.range(10))
     assert not sizes.fits_broadcast(spark.range(10**9))
