@@ -27,6 +27,9 @@ RECORDS = Table(
     cells ARRAY<STRING>, file_error STRING""",
 )
 
+# By default a file stream silently ignores files dated a week before the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _BINARY_FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -38,7 +41,7 @@ def read_landing_folder(
     Files from before ``since`` are not opened. Spark does not list empty files, nor those whose name
     starts with ``_`` or ``.``.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.options(**ANY_FILE_AGE) if stream else spark.read
     files = reader.load(root, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup=True)
     if since:
         files = files.where(F.col("modificationTime") >= instant(since))

@@ -1,18 +1,22 @@
-"""A stream that fails right after storing a batch gets that batch again, and must not mind."""
+"""Streams take every row once, whether it comes late, comes twice, or its batch is replayed."""
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.plans import RUN_TIME, streams, streams_sql
 from rollbook.sources import tables
 from rollbook.sources.dataset import UPLOADS_DDL
+from rollbook.sources.uploads import read_landing_folder
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming import jobs
 from rollbook.streaming.replay import read_inbox, replay
 from rollbook.streaming.sinks import Sink
-from tests.support import assert_matches_sql, frame, tuples, utc
+from tests.support import arrow_table, assert_matches_sql, frame, tuples, utc
 
 
 def fail_once_after(monkeypatch, table: tables.Table, batch: int) -> list[str]:
@@ -65,6 +69,21 @@ def test_a_replayed_batch_is_harmless(spark, awkward_dir, monkeypatch, name, tab
     assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward_dir)
 
 
+@pytest.mark.parametrize("source", ["inbox", "landing folder"])
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, warehouse, tmp_path, source):
+    folder, sink, seen = tmp_path / "landing", Sink(warehouse, str(tmp_path / "progress")), []
+    folder.mkdir()
+    for day in ("2026-06-01", "2024-01-01"):
+        parquet.write_table(arrow_table("n INT", [(1,)]), folder / day)
+        os.utime(folder / day, (utc(day).timestamp(),) * 2)
+        if source == "inbox":
+            stream = read_inbox(spark, str(folder), "n INT")
+        else:
+            stream = read_landing_folder(spark, str(folder), stream=True)
+        sink.for_each_batch(stream, lambda batch, _label: seen.append(batch.count())).awaitTermination()
+    assert seen == [1, 1]
+
+
 def test_redelivered_and_replayed_uploads_are_loaded_once(spark, warehouse, tmp_path, monkeypatch):
     # Made-up files: one that loads and one with an unclosed quote, which stays pending.
     files = {"forms/a.csv": b"Email\nana@school.example\n", "forms/broken.csv": b'Email\n"ana'}
