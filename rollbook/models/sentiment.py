@@ -178,6 +178,7 @@ def _log_weights(counts: DataFrame) -> DataFrame:
 
 
 def _score(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    # There is at most one row of weights for each of the FEATURES, and one for the priors.
     evidence = (
         texts.select("text_hash", _each_feature())
         .join(F.broadcast(weights), "feature", "left")

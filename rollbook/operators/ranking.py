@@ -24,6 +24,7 @@ _SLICE = "_slice"
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
     sliced = _sorted_slices(rows, [], order)
+    # One count per slice, and there are no more slices than shuffle partitions.
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"bigint(array({', '.join(map(str, starts))})[{_SLICE}])")
@@ -102,6 +103,7 @@ def _with_other_slices(
         aggregate("_part").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         aggregate("_part").over(slices.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
     )
+    # Only keys that span slices remain, which is at most two rows per slice.
     corrections = (
         sliced.groupBy(*keys, _SLICE)
         .agg(aggregate(value).alias("_part"))

@@ -177,7 +177,7 @@ FROM secure_id_map FULL JOIN winners USING (learner_id)
 """
 
 _FEEDBACK = f"(SELECT *, NULL AS reject_reason FROM {sql.FEEDBACK_ROWS} WHERE {PENDING})"
-_JUDGED_ROWS = union(
+_SCREENED_ROWS = union(
     f"SELECT source_file, '{loader}' AS loader, row_idx, reject_reason, names, cells FROM {rows}"
     for loader, rows in zip(sql.LOADERS, (_FORMS, _SCORES, _ACTIVITY, _FEEDBACK))
 )
@@ -187,7 +187,7 @@ WITH members AS (
     SELECT *, row_number() OVER (
         PARTITION BY source_file, loader, row_idx, names[place] ORDER BY place) - 1 AS earlier
     FROM (SELECT *, unnest(range(1, len(names) + 1)) AS place
-        FROM ({_JUDGED_ROWS}) WHERE reject_reason IS NOT NULL))
+        FROM ({_SCREENED_ROWS}) WHERE reject_reason IS NOT NULL))
 SELECT source_file, loader, row_idx, reject_reason, left('{{' || string_agg(
         to_json(concat_ws('.', names[place], nullif(earlier, 0)))::VARCHAR || ':'
             || coalesce(to_json(cells[place])::VARCHAR, 'null'),
@@ -205,7 +205,7 @@ _OUTCOMES = f"""(
         SELECT source_file, loader, count(*) - count(reject_reason) AS kept,
             count(reject_reason) AS rejected,
             min(row_idx) FILTER (reject_reason IS NULL) AS first_kept
-        FROM ({_JUDGED_ROWS}) GROUP BY ALL),
+        FROM ({_SCREENED_ROWS}) GROUP BY ALL),
     explained AS (
         SELECT *, CASE
             WHEN action = 'skip' THEN 'skipped_non_scores_file_routed_to_ka_activity'

@@ -92,10 +92,10 @@ class Load:
         self._rejected = F.col("reject_reason").isNotNull()
         content = F.when(self._rejected, raw_row())
 
-        def judged(loader: Loader) -> DataFrame:
+        def screened(loader: Loader) -> DataFrame:
             return loader.transform(exports).withColumn("raw_row", content).drop("header", "cells")
 
-        self._rows = map_together(warehouse.spark, judged, loaders)
+        self._rows = map_together(warehouse.spark, screened, loaders)
 
     def run(self, dry_run: bool = False) -> LoadResult:
         if dry_run:

@@ -15,19 +15,19 @@ from rollbook.silver.routing import per_receiver
 from rollbook.silver.run_log import FAILED, PARTIAL, SKIPPED, SUCCESS
 
 
-def file_outcomes(exports: Exports, judged: Mapping[Loader, DataFrame]) -> DataFrame:
-    """One row per file and loader that receives it, given the rows that each loader has judged.
+def file_outcomes(exports: Exports, screened: Mapping[Loader, DataFrame]) -> DataFrame:
+    """One row per file and loader that receives it, given the rows that each loader has screened.
 
     Files and rows are stacked and aggregated together, so the rows need no second join.
     """
-    refusals = per_receiver(list(judged), lambda loader: _refusal(loader, exports.failure()))
-    rows = {loader.name: rows for loader, rows in judged.items()}
+    refusals = per_receiver(list(screened), lambda loader: _refusal(loader, exports.failure()))
+    rows = {loader.name: rows for loader, rows in screened.items()}
     evidence = {
         "file": with_clean_header(exports.files).select("source_file", F.inline(refusals)),
-        "judged_row": union_labelled(rows, "loader", ["source_file", "row_idx", "reject_reason"]),
+        "screened_row": union_labelled(rows, "loader", ["source_file", "row_idx", "reject_reason"]),
     }
-    # A file that fails for its header has no judged rows; all its rows count as errors.
-    if failing := [loader for loader in judged if loader.refusal_status == FAILED]:
+    # A file that fails for its header has no screened rows; all its rows count as errors.
+    if failing := [loader for loader in screened if loader.refusal_status == FAILED]:
         rows = {loader.name: exports.rows.where(loader.receives()) for loader in failing}
         evidence["any_row"] = union_labelled(rows, "loader", ["source_file"])
 

@@ -69,8 +69,8 @@ def resolved_columns(files: DataFrame, loaders: Sequence[Loader] = LOADERS) -> D
     def resolve(loader: Loader) -> DataFrame:
         layout = loader.layout
         found = F.map_from_arrays(F.lit(list(layout.roles)), layout.positions())
-        judged = layout.readable(files).withColumn("accepted", layout.accepts_header())
-        return judged.select(
+        screened = layout.readable(files).withColumn("accepted", layout.accepts_header())
+        return screened.select(
             "source_file",
             F.lit(loader.name).alias("loader"),
             F.explode(found).alias("column_role", "header_position"),

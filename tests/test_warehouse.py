@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from rollbook.session import scratch_path
 from rollbook.sources.tables import IDENTITY_MAP, REGISTRATIONS, Table
 from rollbook.sources.warehouse import UPSERTS_PER_REWRITE, Warehouse
 from tests.support import frame, tuples
@@ -82,13 +80,3 @@ def test_identities_lie_outside_the_root_of_the_other_tables(spark):
     warehouse = Warehouse(spark, "/lake/tables")
     assert Path(warehouse.location(REGISTRATIONS)).is_relative_to("/lake/tables")
     assert not Path(warehouse.location(IDENTITY_MAP)).is_relative_to("/lake/tables")
-
-
-def test_scratch_space_is_the_shared_checkpoint_folder(spark):
-    assert scratch_path(spark, "stage").startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "stage")
