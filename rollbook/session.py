@@ -75,14 +75,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return a frame that reads them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer a true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

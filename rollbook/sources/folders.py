@@ -31,14 +31,19 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 
-    def add_text(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: bytes) -> None:
         """Write a small new file; fails rather than overwrite one."""
         stream = self._file_system.create(self._new_path(self._path, name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        old, new = (self._new_path(self._path, each) for each in (name, new_name))
+        if not self._file_system.rename(old, new):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.uri}.")
+
     def take_in(self, source: str) -> None:
         """Move a file or folder into this one, which is made if it is missing."""
         self._file_system.mkdirs(self._path)

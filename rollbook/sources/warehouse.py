@@ -73,7 +73,7 @@ class Warehouse:
         for table in tables:
             folder = self._folder(table)
             if not folder.has(_SCHEMA_FILE):
-                folder.add_text(_SCHEMA_FILE, table.schema.json())
+                folder.add_file(_SCHEMA_FILE, table.schema.json().encode())
 
     def read(self, table: Table) -> DataFrame:
         """The table's content now. Later writes do not change what the returned frame holds."""
