@@ -38,8 +38,15 @@ _NAME_WORD = re.compile("[a-z]+")
 
 # Elements that can hold a whole article, unlike a paragraph, a list or a quotation.
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_ARTICLES = frozenset(["article", "main"])
+_PROSE = frozenset(["", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"])
+
 _MAX_LINK_SHARE = 0.5
-_NAMELESS_PART_SHARE = 0.5
+# The part of a page that has the headline is the article's if it has this share of the page's prose.
+_HEADLINE_PART_SHARE = 0.15
+# A part that nothing but its tag relates to the core must have this share of the core's prose.
+_NAMELESS_PART_SHARE = 0.3
+_LONGEST_BYLINE = 60
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -62,22 +69,27 @@ def main_text(page: str) -> str:
 
 @dataclass(slots=True)
 class Figures:
-    """What lies below a node."""
+    """What lies below a node. ``paragraph_chars`` counts only the paragraphs that are its children."""
 
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
     headlines: int = 0
+    paragraph_chars: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
 
 def composite_density(node: Figures, body: Figures) -> float:
     """The paper's formula, in which a count of zero that would divide is taken as one."""
     if not node.chars:
         return 0.0
-    tags, plain_chars = max(node.tags, 1), max(node.chars - node.link_chars, 1)
+    tags, plain_chars = max(node.tags, 1), max(node.plain_chars, 1)
     linkedness = node.chars / plain_chars * node.link_chars + max(body.link_chars, 1) / body.chars * node.chars
     unlinked = node.chars / max(node.link_chars, 1) * tags / max(node.links, 1)
     return node.chars / tags * math.log(max(unlinked, 1)) / math.log(math.log(linkedness + math.e))
@@ -118,72 +130,96 @@ class _Page:
             parent.tags += own.tags + bool(node.tag)
             parent.links += own.links
             parent.headlines += own.headlines
+            parent.paragraph_chars += own.plain_chars if node.tag == "p" else 0
         return counted
 
     def _find_noise(self) -> set[Node]:
         noise, in_article, body = set(), set(), self._figures[self._body]
         for node in self._nodes[1:]:
-            if node.tag in ("article", "main") or node.parent in in_article:
+            if node.tag in _ARTICLES or node.parent in in_article:
                 in_article.add(node)
             if node.parent in noise or is_hidden(node.attributes):
                 noise.add(node)
             elif node.tag and (marks := _noise_marks(node)):
                 own = self._figures[node]
                 # A form or a layout class may wrap the headline and most of the prose.
-                if own.headlines and 2 * (own.chars - own.link_chars) > body.chars - body.link_chars:
-                    if node.tag in _CONTAINERS:
-                        continue
+                if node.tag in _CONTAINERS and own.headlines and 2 * own.plain_chars > body.plain_chars > 0:
+                    continue
                 if marks == {"header"} and node in in_article:
                     noise.update(child for child in node.children if child.tag not in (*HEADINGS, "hgroup"))
                 else:
                     noise.add(node)
         return noise
 
-    def _article_parts(self) -> Iterator[Node]:
-        path = list(_path(self._core()))
-        threshold = min(self._figures[node].density for node in path)
-        first = next((place for place, node in enumerate(path) if node.tag == "article"), 0)
-        yield path[first]
-        has_headline = self._figures[path[first]].headlines
-        for node in path[first:-1]:
-            if node.tag in ("article", "main") and has_headline:
-                return
-            before = True
-            for other in filter(self._is_content, node.parent.children):
-                if other is node:
-                    before = False
-                elif (before and other.tag == "h1" and not has_headline) or self._continues(node, other, threshold):
-                    has_headline += self._figures[other].headlines
-                    yield other
-
     def _core(self) -> Node:
-        """The container with the greatest sum, within the article that has the headline if there is one."""
-        marked = [node for node in self._nodes if node.tag in ("article", "main") and self._figures[node].headlines]
-        articles = [node for node in marked if node.tag == "article"]
-        scope = set(articles or marked or [self._body])
+        """The container with the greatest sum, within the part that has the headline if there is one."""
+        scope = self._headline_parts() or {self._body}
         for node in self._nodes:
             if node.parent in scope and node not in self._noise:
                 scope.add(node)
-        peak = max((node for node in self._nodes if node in scope), key=lambda node: self._figures[node].density_sum)
+        peak = max(filter(scope.__contains__, self._nodes), key=lambda node: self._figures[node].density_sum)
         # An element with nothing but text is a paragraph, whatever its tag.
-        holders = (node for node in _path(peak) if node.tag in _CONTAINERS and any(each.tag for each in node.children))
-        return next(holders, peak if peak.tag in _CONTAINERS else self._body)
+        holders = (node for node in _path(peak) if any(child.tag for child in node.children))
+        return next((node for node in holders if node.tag in _CONTAINERS), self._body)
+
+    def _headline_parts(self) -> set[Node]:
+        enough, parts = _HEADLINE_PART_SHARE * self._figures[self._body].plain_chars, set()
+        for headline in (node for node in self._nodes if node.tag == "h1" and node not in self._noise):
+            needed = enough + self._figures[headline].plain_chars
+            around = (each for each in _path(headline) if each.tag == "article" or self._figures[each].plain_chars > needed)
+            parts.add(next(around, self._body))
+        return {node for node in parts if node.tag == "article"} or parts
+
+    def _article_parts(self) -> Iterator[Node]:
+        """The core, or the article element around it, and the parts beside its path that continue it."""
+        path = list(_path(self._core()))
+        threshold = min(self._figures[node].density for node in path)
+        path = path[next((place for place, node in enumerate(path) if node.tag == "article"), 0) :]
+        yield path[0]
+        has_headline = self._figures[path[0]].headlines
+        for node in path[:-1]:
+            siblings = node.parent.children
+            if node.tag in _ARTICLES and has_headline:
+                return
+            for other in siblings:
+                if other is not node and self._is_content(other):
+                    if self._is_section(node, other, threshold) or not has_headline and self._continues(node, other, threshold):
+                        yield other
+            if not has_headline and (headline := self._last_headline(siblings[: siblings.index(node)])):
+                has_headline = True
+                yield headline
+
+    def _is_section(self, part: Node, other: Node, threshold: float) -> bool:
+        is_named = part.tag == "section" or ("class" in part.attributes and part.tag != "article")
+        return is_named and _kind(other) == _kind(part) and self._figures[other].density_sum >= threshold
 
     def _continues(self, part: Node, other: Node, threshold: float) -> bool:
-        """Whether a neighbour of a part of the article is another part: dense prose, or a section like it."""
+        """Whether a neighbour is a subheading, dense prose, or a sizeable part of the same make."""
         own, theirs = self._figures[part], self._figures[other]
-        alike = other.tag == part.tag and other.attributes.get("class") == part.attributes.get("class")
-        if alike and (part.tag == "section" or "class" in part.attributes):
-            return theirs.density_sum >= threshold
-        if other.tag in _CONTAINERS:
-            return alike and theirs.density >= threshold and theirs.density_sum >= _NAMELESS_PART_SHARE * own.density_sum
-        return theirs.density >= threshold or (other.tag in HEADINGS and part.parent is not self._body)
+        if other.tag in HEADINGS:
+            return other.tag != "h1" and part.parent is not self._body
+        is_sizeable = theirs.plain_chars >= _NAMELESS_PART_SHARE * own.plain_chars and len(other.children) > 1
+        return theirs.density >= threshold and (other.tag in _PROSE or (is_sizeable and _kind(other) == _kind(part)))
+
+    def _last_headline(self, nodes: list[Node]) -> Node | None:
+        while nodes := [node for node in nodes if self._figures[node].headlines and self._is_content(node)]:
+            if nodes[-1].tag == "h1":
+                return nodes[-1]
+            nodes = nodes[-1].children
+        return None
 
     def _is_content(self, node: Node) -> bool:
-        """Paragraphs and headings may be links, but a list or box of links is a menu."""
+        """Paragraphs may be links, but a list of links is a menu, and a box with a link amid prose an advert."""
         figures = self._figures[node]
-        is_prose = node.tag in ("", "p", "li", "td", "th", "tr", *HEADINGS) and node.parent is not self._body
-        return node not in self._noise and (is_prose or figures.link_chars <= _MAX_LINK_SHARE * figures.chars)
+        if node in self._noise:
+            return False
+        if not figures.links or node.tag in _ARTICLES:
+            return True
+        if node.tag in ("", "p", "li", "td", "th", "tr", *HEADINGS) and node.parent is not self._body:
+            return True
+        parent = self._figures[node.parent]
+        is_box = node.tag == "div" and 2 * parent.paragraph_chars > parent.plain_chars and figures.density < parent.density
+        return not is_box and figures.link_chars <= _MAX_LINK_SHARE * figures.chars
 
 
 def _noise_marks(node: Node) -> set[str]:
@@ -193,9 +229,30 @@ def _noise_marks(node: Node) -> set[str]:
         marks |= _NOISE_WORDS.intersection(_NAME_WORD.findall(names)) | ({node.attributes.get("role")} & _NOISE_ROLES)
     if node.children and (first := node.children[0]).tag in HEADINGS - {"h1"}:
         marks |= {run.text for run in first.children if _NOISE_HEADING.fullmatch(run.text)}
+    if _is_thread(node):
+        marks.add("comments")
     return marks - {"header"} if node.tag in HEADINGS else marks
 
 
+def _is_thread(node: Node) -> bool:
+    """Whether an element holds only entries of one make that each begin with a byline."""
+    entries = [child for child in node.children if child.tag not in HEADINGS - {"h1"}]
+    if len(entries) < 2 or entries[0].tag not in _CONTAINERS - {"td"}:
+        return False
+    return all(_kind(entry) == _kind(entries[0]) and _has_byline(entry) for entry in entries)
+
+
+def _has_byline(entry: Node) -> bool:
+    if len(entry.children) < 2 or (first := entry.children[0]).tag in HEADINGS:
+        return False
+    run = first.children[0] if first.children else first
+    return 0 < len(run.text) <= _LONGEST_BYLINE and (run.tags > 0 or _kind(first) != _kind(entry.children[1]))
+
+
+def _kind(node: Node) -> tuple[str, str | None]:
+    return node.tag, node.attributes.get("class")
+
+
 def _path(node: Node | None) -> Iterator[Node]:
     while node:
         yield node
