@@ -26,7 +26,7 @@ def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. A piece that fits nowhere well is
     cut in two, so with the default depth all sequences but the last are over 98% full. Pieces of equal
-    length take their places by id, and repeated rows are packed as often as they occur. The result does
+    length take their places by a hash of their id, and repeated rows are packed as often as they occur. The result does
     not depend on partitioning, and no pieces give no rows.
     """
     spark = pieces.sparkSession

@@ -54,7 +54,7 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
     Its positive entries are no more than the rows, which is what lets rounding lose little.
     """
     free, values = np.empty(0, int), np.empty(0)
-    tolerance = 1e-9 * np.abs(target @ matrix).max()
+    tolerance = 1e-12 * np.abs(target @ matrix).max()
     for _ in range(8 * target.size):
         gradient = (target - matrix[:, free] @ values) @ matrix
         gradient[free] = 0
