@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import batched
 from pathlib import Path
@@ -22,7 +23,8 @@ PIECES_DDL = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, tok
 # A call of the tokenizer costs as much as several words, so words are sent in lines, parted by a mark.
 _WORDS_PER_LINE = 200
 _MARK = "~"
-_SPACING_PROBE = " One  two,\tthree\n\nfour's 5 "
+_PUNCTUATION = ".,;:!?"
+_PROBE = " One  two,\tTHREE?!\n\nfour's 5. café; "
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
@@ -66,24 +68,40 @@ def _encoder(definition: str) -> _Encoder:
 
 
 class _Encoder:
-    """If the tokenizer drops white space, each distinct word is encoded once and texts are put together."""
+    """Encodes each distinct word once and puts texts together from them, if that gives the same ids.
+
+    It does for a tokenizer that ignores case and white space and parts letters from punctuation.
+    """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._mark = self._ids(_MARK)
-        self._drops_spaces = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
         self._word_ids = WordMemo(self._encode_words)
+        self._goes_by_word = self._from_words(pa.array([_PROBE])).to_pylist() == [self._ids(_PROBE)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._drops_spaces:
-            return pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.binary())
-        words = Words.of(texts)
-        ids = pa.array(self._word_ids(words.distinct), pa.binary()).take(words.codes)
+        if self._goes_by_word:
+            return self._from_words(texts)
+        return pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.binary())
+
+    def _from_words(self, texts: pa.Array) -> pa.Array:
+        words = Words.lower_cased(texts)
+        stems = pc.ascii_rtrim(words.distinct, _PUNCTUATION)
+        is_plain = pc.utf8_is_alpha(stems)
+        endings = pc.replace_substring_regex(words.distinct, f"^[^{_PUNCTUATION}]+", "", max_replacements=1)
+        parts = (pc.if_else(is_plain, stems, words.distinct), pc.if_else(is_plain, endings, ""))
+        ids = pc.binary_join_element_wise(*map(self._remembered, parts), b"").take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.starts, ids), b"")
 
+    def _remembered(self, parts: pa.Array) -> pa.Array:
+        distinct = parts.dictionary_encode()
+        return pa.array(self._word_ids(distinct.dictionary), pa.binary()).take(distinct.indices)
+
     def _encode_words(self, words: pa.Array) -> list[bytes]:
         encoded = []
         for line in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_LINE):
@@ -94,4 +112,5 @@ class _Encoder:
         return encoded
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID).tobytes()
