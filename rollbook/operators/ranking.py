@@ -1,9 +1,9 @@
 """Ordered window functions for groups that are too large for one task.
 
-A plain window sorts each group in a single task. Here the rows are cut into evenly sized slices of
-the sort order, the window runs within each slice, and a group that spans several slices is
-corrected by what its other slices hold. Only the first and last group of a slice can span, so the
-corrections number at most two per slice and are safe to broadcast.
+A plain window sorts each group in a single task, and ordinary groups get just that. The rows of groups
+that would swamp a task are cut into evenly sized slices of the sort order, the window runs within each
+slice, and a group that spans several slices is corrected by what its other slices hold. Only the first and
+last group of a slice can span, so the corrections number at most two per slice and are safe to broadcast.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_null_safe
-from rollbook.operators.sizes import shuffle_tasks
+from rollbook.operators.sizes import fits_broadcast, measured, shuffle_tasks
 from rollbook.session import materialize
 
 _SLICE = "_slice"
+_SAMPLE_PER_TASK = 1000
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -34,41 +35,90 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def with_row_number(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, size_name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    size_name: str,
+    *,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1 in the given order, and add the size of the group."""
-    sliced = _sorted_slices(rows, group, order)
-    window = _within_slice(group, order)
-    whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before, after = F.zeroifnull("_rows.before"), F.zeroifnull("_rows.after")
-    return _with_other_slices(_slice_per_task(sliced), sliced, group, F.sum, F.lit(1), "_rows").select(
-        *rows.columns,
-        (before + F.row_number().over(window)).alias(name),
-        (before + F.count("*").over(whole_slice) + after).alias(size_name),
-    )
+    """Number each group's rows from 1 in the given order, and add the size of the group.
+
+    ``sized_like`` is a stored table whose groups these cannot outgrow. It spares staging the rows.
+    """
+
+    def figures(window: WindowSpec, before: Column, after: Column) -> list[Column]:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        number, size = before + F.row_number().over(window), before + F.count("*").over(whole) + after
+        return [number.cast("long").alias(name), size.alias(size_name)]
+
+    def in_slices(sliced: DataFrame) -> DataFrame:
+        counted = _with_other_slices(_slice_per_task(sliced), sliced, group, F.sum, F.lit(1), "_rows")
+        others = F.zeroifnull("_rows.before"), F.zeroifnull("_rows.after")
+        return counted.select(*rows.columns, *figures(_within_slice(group, order), *others))
+
+    plain = figures(Window.partitionBy(*group).orderBy(*order), F.lit(0), F.lit(0))
+    return _by_group_size(rows, group, order, plain, in_slices, sized_like)
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Rank each group's rows by descending ``value``. Ties share a rank and nulls come last."""
     order = [F.col(value).desc_nulls_last()]
-    sliced = _sorted_slices(rows, group, order)
-    counted = _with_other_slices(_slice_per_task(sliced), sliced, group, F.sum, F.lit(1), "_rows")
-    counted = _with_other_slices(counted, sliced, [*group, value], F.sum, F.lit(1), "_ties")
-    greater_before = F.zeroifnull("_rows.before") - F.zeroifnull("_ties.before")
-    return counted.select(
-        *rows.columns, (greater_before + F.rank().over(_within_slice(group, order))).alias(name)
-    )
+
+    def in_slices(sliced: DataFrame) -> DataFrame:
+        counted = _with_other_slices(_slice_per_task(sliced), sliced, group, F.sum, F.lit(1), "_rows")
+        counted = _with_other_slices(counted, sliced, [*group, value], F.sum, F.lit(1), "_ties")
+        greater_before = F.zeroifnull("_rows.before") - F.zeroifnull("_ties.before")
+        rank = greater_before + F.rank().over(_within_slice(group, order))
+        return counted.select(*rows.columns, rank.alias(name))
+
+    plain = F.rank().over(Window.partitionBy(*group).orderBy(*order))
+    return _by_group_size(rows, group, order, [plain.cast("long").alias(name)], in_slices)
 
 
 def with_running_min(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
     """Add the least ``value`` among the group's rows up to and including each row."""
-    sliced = _sorted_slices(rows, group, order)
-    so_far = _within_slice(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _with_other_slices(_slice_per_task(sliced), sliced, group, F.min, value, "_least").select(
-        *rows.columns, F.least("_least.before", F.min(value).over(so_far)).alias(name)
-    )
+
+    def least(window: WindowSpec) -> Column:
+        return F.min(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def in_slices(sliced: DataFrame) -> DataFrame:
+        return _with_other_slices(_slice_per_task(sliced), sliced, group, F.min, value, "_least").select(
+            *rows.columns, F.least("_least.before", least(_within_slice(group, order))).alias(name)
+        )
+
+    plain = least(Window.partitionBy(*group).orderBy(*order))
+    return _by_group_size(rows, group, order, [plain.alias(name)], in_slices)
+
+
+def _by_group_size(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    plain: Sequence[Column],
+    in_slices: Callable[[DataFrame], DataFrame],
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    if sized_like is None:
+        sized_like = rows = measured(rows)
+    if fits_broadcast(sized_like) or not (hot := _hot_groups(sized_like, group)):
+        return rows.select("*", *plain)
+    is_hot = F.xxhash64(*group).isin(hot)
+    return rows.where(~is_hot).select("*", *plain).union(in_slices(_sorted_slices(rows.where(is_hot), group, order)))
+
+
+def _hot_groups(stored: DataFrame, group: Sequence[str]) -> list[int]:
+    """The hashes of the groups with over half a task's share of a sample: fewer than twice the tasks.
+
+    The sample decides only which way a group takes, never what it gets.
+    """
+    tasks, total = shuffle_tasks(stored), max(stored.count(), 1)
+    size = min(total, _SAMPLE_PER_TASK * tasks)
+    counts = stored.sample(size / total, seed=0).groupBy(F.xxhash64(*group)).count()
+    return [key for key, _ in counts.where(F.col("count") > size / (2 * tasks)).collect()]
 
 
 def _sorted_slices(

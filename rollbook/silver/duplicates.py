@@ -46,9 +46,11 @@ def submissions(
     )
     order = ["submitted_at", "source_file", "registration_id"]
     number = F.col("submission_no")
+    numbered = with_row_number(
+        distinct, ["learner_id"], order, "submission_no", "submissions", sized_like=registrations
+    )
     return (
-        with_row_number(distinct, ["learner_id"], order, "submission_no", "submissions")
-        .withColumns({"is_first": number == 1, "is_latest": number == F.col("submissions")})
+        numbered.withColumns({"is_first": number == 1, "is_latest": number == F.col("submissions")})
         .drop("submissions")
         .where(_KEPT_BY_POLICY[policy])
     )
