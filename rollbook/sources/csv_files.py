@@ -35,16 +35,23 @@ def csv_records(uploads: DataFrame) -> DataFrame:
     )
     # An unclosed quote runs to the end of the file, so only the last record can hold one.
     closed = _after_comma(F.try_element_at("lines", F.lit(-1))).rlike(_ALL_QUOTES_CLOSED)
-    width = F.array_size(F.get("records", 0))
-    fitting = F.forall("records", lambda fields: F.array_size(fields) <= width)
+    width = F.when(closed, _count_fields(F.get("lines", 0)))
+    fitting = F.forall("lines", lambda line: _count_fields(line) <= F.col("width"))
+    # Fields are only counted while the file is one row, and are split once each record has its own.
     return (
         uploads.select(*kept, lines.alias("lines"))
-        .select(*kept, F.when(closed, F.transform("lines", _fields)).alias("records"))
-        .select(*kept, width.alias("width"), F.when(fitting, F.col("records")).alias("records"))
-        .select(*kept, "width", F.posexplode_outer("records").alias("line", "cells"))
+        .withColumn("width", width)
+        .select(*kept, "width", F.posexplode_outer(F.when(fitting, F.col("lines"))).alias("line", "record"))
+        .select(*kept, "width", "line", F.explode(F.array(_fields(F.col("record")))).alias("cells"))
     )
 
 
+def _count_fields(record: Column) -> Column:
+    quoted = F.regexp_count(_after_comma(record), F.lit(_NEXT_FIELD))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), quoted).otherwise(commas + 1)
+
+
 def _after_comma(record: Column) -> Column:
     return F.concat(F.lit(","), record)
 

@@ -9,6 +9,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -16,12 +17,13 @@ from xml.etree.ElementTree import Element
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-# This is the only Python that executors run. Sending it along spares them an installed package.
+# Sending the code along spares the executors an installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LINES_PER_BATCH = 4096
+
 # The built-in number formats of Office Open XML that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _LITERAL_IN_FORMAT = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -46,22 +48,24 @@ def workbook_records(uploads: DataFrame) -> DataFrame:
     ``width`` is the number of fields of the first line. An empty sheet or an unreadable workbook
     gives a single row with null cells.
     """
-    kept = uploads.drop("content").schema
-    schema = StructType([*kept, StructField("records", ArrayType(ArrayType(StringType())))])
-    return (
-        uploads.mapInArrow(_read_batches, schema)
-        .withColumn("width", F.array_size(F.get("records", 0)))
-        .select(*kept.names, "width", F.posexplode_outer("records").alias("line", "cells"))
-    )
+    added = StructType.fromDDL("width INT, line INT, cells ARRAY<STRING>")
+    return uploads.mapInArrow(_read_batches, StructType([*uploads.drop("content").schema, *added]))
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A workbook unpacks to many times its size, so each is handed back as soon as it is read.
+    # A workbook unpacks to many times its size, so it is handed back in parts as soon as it is known to be whole.
     for batch in batches:
         kept = batch.drop_columns("content")
         for index, content in enumerate(batch["content"]):
-            records = pa.array([_first_sheet(content.as_py())], pa.list_(pa.list_(pa.string())))
-            yield kept.slice(index, 1).append_column("records", records)
+            lines = _first_sheet(content.as_py()) or [None]
+            for start in range(0, len(lines), _LINES_PER_BATCH):
+                part = lines[start : start + _LINES_PER_BATCH]
+                yield (
+                    kept.take([index] * len(part))
+                    .append_column("width", pa.array([len(lines[0] or ())] * len(part), pa.int32()))
+                    .append_column("line", pa.array(range(start, start + len(part)), pa.int32()))
+                    .append_column("cells", pa.array(part, pa.list_(pa.string())))
+                )
 
 
 def _first_sheet(content: bytes | None) -> list[list[str]] | None:
@@ -111,8 +115,10 @@ class _Workbook:
         if value and kind == "s":
             return self._strings[int(value)]
         if value and kind == "n" and int(cell.get("s", 0)) in self._date_styles:
-            seconds = (float(value) * 86_400 + 0.5) // 1
-            return (self._day_zero + timedelta(seconds=seconds)).isoformat(" ")
+            # A number that is no date of the calendar keeps its stored text.
+            with suppress(OverflowError, ValueError):
+                seconds = (float(value) * 86_400 + 0.5) // 1
+                return (self._day_zero + timedelta(seconds=seconds)).isoformat(" ")
         return value
 
     def _part(self, target: str | None) -> Element:
