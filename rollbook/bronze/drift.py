@@ -4,48 +4,58 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import WHOLE_FILE
 from rollbook.bronze.layouts import with_clean_header
 from rollbook.functions.times import instant
+from rollbook.operators.joins import lookup_join
+from rollbook.operators.merge import new_rows
+from rollbook.operators.sizes import measured
 from rollbook.sources.tables import rejects_table
 from rollbook.sources.warehouse import Warehouse
 
 SCHEMA_MISMATCH = "schema_mismatch"
 SCHEMA_REJECTS = rejects_table("schema")
 
-# The manifest is hand-kept configuration that every task gets a copy of.
-MAX_LAYOUTS = 10_000
-
 
 def compare_headers(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """For each readable file, the closest layout expected at its path and how the two differ."""
-
-    def with_distance(known: Column) -> Column:
-        shared = F.size(F.array_intersect(known["expected"], "header"))
-        distance = F.size(known["expected"]) + F.size("header") - 2 * shared
-        return F.struct(distance.alias("distance"), known.alias("known"))
+    """For each readable file, the closest layout expected at its path and how the two differ.
 
-    expected_here = F.filter("layouts", lambda known: F.startswith("source_file", known["prefix"]))
-    closest = F.slice(F.sort_array(F.transform(expected_here, with_distance)), 1, 1)
-    return (
+    A path is cut at each length that some prefix has, which makes finding its layouts an equi-join. Each
+    distinct header is compared with them once, however many files have it.
+    """
+    shape = ["path_prefix", "header"]
+    lengths = manifest.agg(F.collect_set(F.length("path_prefix"))).scalar()
+    placed = (
         with_clean_header(files.where(F.col("header").isNotNull()))
-        .withColumns({"header": F.array_distinct("header"), "layouts": _all_layouts(manifest)})
-        .select("source_file", "header", F.inline(closest))
-        .select(
-            "source_file",
-            "known.layout",
-            F.sort_array(F.array_except("known.expected", "header")).alias("missing_columns"),
-            F.sort_array(F.array_except("header", "known.expected")).alias("extra_columns"),
-            F.when(F.col("distance") == 0, "ok").otherwise(SCHEMA_MISMATCH).alias("verdict"),
-        )
+        .select("source_file", F.array_sort(F.array_distinct("header")).alias("header"), lengths.alias("lengths"))
+        .withColumn("length", F.explode("lengths"))
+        .select("source_file", F.left("source_file", "length").alias("path_prefix"), "header")
+    )
+    expected = F.array_compact("expected_columns")
+    missing, extra = F.array_except(expected, "header"), F.array_except("header", expected)
+    fit = F.struct(
+        (F.size(missing) + F.size(extra)).alias("distance"),
+        "layout",
+        F.sort_array(missing).alias("missing_columns"),
+        extra.alias("extra_columns"),
+    )
+    compared = lookup_join(placed.select(*shape).distinct(), manifest, ["path_prefix"])
+    closest = measured(compared.groupBy(*shape).agg(F.min(fit).alias("fit")))
+    return (
+        lookup_join(placed, closest, shape)
+        .groupBy("source_file")
+        .agg(F.min("fit").alias("fit"))
+        .select("source_file", "fit.*")
+        .withColumn("verdict", F.when(F.col("distance") == 0, "ok").otherwise(SCHEMA_MISMATCH))
+        .drop("distance")
     )
 
 
 def record_mismatches(comparison: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Quarantine one ``schema_mismatch`` row for each file whose header differs."""
+    """Quarantine one ``schema_mismatch`` row for each file whose header differs, unless that is on record."""
     rejects = comparison.where(F.col("verdict") == SCHEMA_MISMATCH).select(
         "source_file",
         F.lit(WHOLE_FILE).alias("row_idx"),
@@ -53,15 +63,5 @@ def record_mismatches(comparison: DataFrame, warehouse: Warehouse, run_time: dat
         F.col("verdict").alias("reject_reason"),
         F.to_json(F.struct("layout", "missing_columns", "extra_columns")).alias("raw_row"),
     )
-    return warehouse.append(SCHEMA_REJECTS, rejects)
-
-
-def _all_layouts(manifest: DataFrame) -> Column:
-    layout = F.struct(
-        "layout",
-        F.col("path_prefix").alias("prefix"),
-        F.array_distinct(F.array_compact("expected_columns")).alias("expected"),
-    )
-    too_many = F.raise_error(f"The manifest has more than {MAX_LAYOUTS} layouts.")
-    layouts = F.when(F.count("*") > MAX_LAYOUTS, too_many).otherwise(F.collect_list(layout))
-    return manifest.limit(MAX_LAYOUTS + 1).agg(layouts).scalar()
+    unrecorded = new_rows(warehouse.read(SCHEMA_REJECTS), rejects, ["source_file", "raw_row"])
+    return warehouse.append(SCHEMA_REJECTS, unrecorded)
