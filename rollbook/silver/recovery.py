@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.bronze.exports import with_roles
 from rollbook.bronze.layouts import with_clean_header
 from rollbook.functions.paths import program_of
-from rollbook.functions.text import pseudonym
+from rollbook.functions.text import cut, filled, pseudonym
 from rollbook.functions.times import instant
 from rollbook.operators.joins import lookup_join
 from rollbook.session import run_together
@@ -35,10 +35,14 @@ _OUTCOME_DDL = """source_file STRING, form_id STRING, outcome STRING NOT NULL, l
 RECOVERED_ROWS = Table(
     SILVER,
     "registrations_recovered",
-    f"{_OUTCOME_DDL}, header ARRAY<STRING> NOT NULL, cells ARRAY<STRING> NOT NULL",
+    f"{_OUTCOME_DDL}, header ARRAY<STRING> NOT NULL, cells ARRAY<STRING> NOT NULL, row_idx BIGINT",
 )
 UNRECOVERED_ROWS = Table(SILVER, "registrations_unrecovered", f"{_OUTCOME_DDL}, raw_row STRING")
 
+# All up to the next number of a JSON text that is not within a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_DIGEST_DIGITS = 16
+
 
 def retry_rejects(rejects: DataFrame) -> DataFrame:
     """One row per distinct ``invalid_email`` reject, with its ``outcome`` under the wider rule.
@@ -46,10 +50,11 @@ def retry_rejects(rejects: DataFrame) -> DataFrame:
     ``header`` and ``cells`` restate the row as the registration loader reads it, with the address
     found in front, where it takes precedence.
     """
+    position = F.col("row_idx") if "row_idx" in rejects.columns else F.lit(None).cast("long")
     distinct = (
         rejects.where(F.col("reject_reason") == INVALID_EMAIL)
         .groupBy("source_file", "raw_row")
-        .agg(F.min("ingestion_time").alias("first_rejected_at"))
+        .agg(F.min("ingestion_time").alias("first_rejected_at"), F.min(position).alias("row_idx"))
     )
     outcome = (
         F.when(F.col("members").isNull(), UNREADABLE)
@@ -58,18 +63,18 @@ def retry_rejects(rejects: DataFrame) -> DataFrame:
     )
     return (
         distinct.withColumn("members", _json_object(F.col("raw_row")))
+        .withColumn("texts", F.when(F.col("members").isNotNull(), _member_texts(F.col("raw_row"))))
         .withColumn("email", F.coalesce(*map(_address, EMAIL_NAMES)))
         .select(
             "source_file",
-            F.coalesce(*(_member(name).cast("string") for name in ("ID", "Id"))).alias("form_id"),
+            F.coalesce(*(F.try_element_at("texts", F.lit(name)) for name in ("ID", "Id"))).alias("form_id"),
             outcome.alias("outcome"),
             pseudonym("email").alias("learner_id"),
             "first_rejected_at",
             "raw_row",
-            F.array_prepend(F.map_keys("members"), EMAIL_NAMES[0]).alias("header"),
-            F.array_prepend(F.map_values("members").cast("array<string>"), F.col("email")).alias(
-                "cells"
-            ),
+            "row_idx",
+            F.array_prepend(F.map_keys("texts"), EMAIL_NAMES[0]).alias("header"),
+            F.array_prepend(F.map_values("texts"), F.col("email")).alias("cells"),
         )
     )
 
@@ -84,14 +89,15 @@ def store_retried(retried: DataFrame, warehouse: Warehouse) -> DataFrame:
             partial(warehouse.replace, UNRECOVERED_ROWS, retried.where(~recovered)),
         ],
     )
-    return ready.drop("header", "cells").unionByName(kept.drop("raw_row"))
+    return ready.drop("header", "cells", "row_idx").unionByName(kept.drop("raw_row"))
 
 
 def load_recovered(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Append the stored recovered rows that Silver lacks, and return them as stored.
 
     A row takes the cohort of the other rows of its file. A learner who is new to the identity map is
-    added; a known one is left alone, since what they submitted later is more current.
+    added; a known one is left alone, since what they submitted later is more current. A row without
+    a form id goes by its position or, in history that has none, by a digest of its content.
     """
     submission = ["source_file", "registration_id", "learner_id"]
     silver = warehouse.read(REGISTRATIONS).select(*submission, "cohort_name")
@@ -106,10 +112,11 @@ def load_recovered(warehouse: Warehouse, run_time: datetime) -> DataFrame:
             "program_selection": program_of("source_file"),
             "cohort_name": F.coalesce("cohort_name", F.lit(UNKNOWN_COHORT)),
             "arrived_at": F.col("first_rejected_at"),
-            "row_idx": F.lit(None).cast("long"),
         }
     )
-    rows = cleaned_submissions(with_roles(placed, FORM))
+    digest = cut(F.sha2(F.to_json(F.struct("header", "cells")), 256), _DIGEST_DIGITS)
+    form_id = F.coalesce(filled("form_id"), F.col("row_idx").cast("string"), digest)
+    rows = cleaned_submissions(with_roles(placed, FORM).withColumn("form_id", form_id))
 
     warehouse.insert_new(IDENTITY_MAP, as_map_rows(winning_claims(rows), run_time))
     missing = rows.join(siblings.select(*submission).distinct(), submission, "left_anti")
@@ -118,10 +125,17 @@ def load_recovered(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 def _json_object(text: Column) -> Column:
     """The members of text that is one complete JSON object, else null."""
-    # Spark stops reading at the end of the first value. Inside an array, it must read all the text.
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    # Spark stops reading at the end of the first value. It reaches a last element that the text cannot have
+    # brought along, the text's own digest, only if the text is exactly one value.
+    digest = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"'), digest, F.lit('":0}]'))
     objects = F.from_json(wrapped, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
-    return F.when(F.array_size(objects) == 2, F.get(objects, 0))
+    return F.when(F.array_contains(F.map_keys(F.get(objects, 1)), digest), F.get(objects, 0))
+
+
+def _member_texts(text: Column) -> Column:
+    """The members of a JSON object as text. Numbers are quoted first, or Spark would reformat them."""
+    return F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), "map<string,string>")
 
 
 def _member(name: str) -> Column:
