@@ -10,10 +10,14 @@ from rollbook.functions.text import fold
 from rollbook.operators.components import with_component
 from rollbook.operators.joins import lookup_join
 from rollbook.session import materialize
+from rollbook.silver.feedback import ANONYMOUS
 from rollbook.silver.scores import SCORE_SHEET
+from rollbook.sources.tables import SECURE, Table
 
 MAX_EMAILS_PER_LOGIN = 5
 
+ALIAS_MAP = Table(SECURE, "alias_map", "folded STRING NOT NULL, learner_id STRING NOT NULL", key=("folded",))
+
 
 def alias_groups(
     exports: Exports, identity_map: DataFrame, max_emails: int = MAX_EMAILS_PER_LOGIN
@@ -58,3 +62,13 @@ def alias_groups(
         )
     )
     return lookup_join(aliases, people, ["person"], sized_like=aliases).drop("person", "node")
+
+
+def alias_map(groups: DataFrame) -> DataFrame:
+    """The learner that each text stands for, as an email or else as a user name."""
+    text = F.substr("alias", F.instr("alias", ":") + 1)
+    return (
+        groups.where(F.col("learner_id").isNotNull() & (text != ANONYMOUS))
+        .groupBy(text.alias("folded"))
+        .agg(F.min_by("learner_id", "alias").alias("learner_id"))
+    )

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import fold, short_key
+from rollbook.functions.text import fold
 from rollbook.operators.frames import union_all, union_labelled
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.near_text import near_pairs
@@ -42,13 +42,19 @@ def known_identities(identity_map: DataFrame) -> DataFrame:
     )
 
 
-def with_learner_id(rows: DataFrame, identity_map: DataFrame, how: str = "inner") -> DataFrame:
-    """Replace ``learner_identifier`` by ``learner_id``. A left join keeps the unresolved rows."""
-    known = known_identities(identity_map).where(F.col("learner_id").isNotNull())
+def with_learner_id(
+    rows: DataFrame, identity_map: DataFrame, how: str = "inner", aliases: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``learner_identifier`` by ``learner_id``. A left join keeps the unresolved rows.
+
+    ``aliases`` gives a ``learner_id`` to ``folded`` identifiers, which counts for those that the map lacks.
+    """
+    known, sources = known_identities(identity_map).select("folded", "learner_id"), identity_map
+    if aliases is not None:
+        known = known.unionByName(aliases.join(known, "folded", "left_anti"))
+        sources = union_all([identity_map, aliases])
     typed = rows.withColumn("folded", fold("learner_identifier")).drop("learner_identifier")
-    return lookup_join(
-        typed, known.select("folded", "learner_id"), ["folded"], how, sized_like=identity_map
-    ).drop("folded")
+    return lookup_join(typed, known.dropna(), ["folded"], how, sized_like=sources).drop("folded")
 
 
 def resolved_identifiers(tables: Iterable[DataFrame], identity_map: DataFrame) -> DataFrame:
@@ -68,15 +74,19 @@ def resolved_identifiers(tables: Iterable[DataFrame], identity_map: DataFrame) -
 
 
 def misspelt_name_candidates(tables: Iterable[DataFrame], identity_map: DataFrame) -> DataFrame:
-    """For each typed name that the map lacks, all learners whose name is one edit away."""
+    """For each typed name that the map lacks, all learners whose name is one edit away.
+
+    Only digests of names are staged, so that nothing of the map reaches general scratch space.
+    """
     folded, seen_as = F.col("folded"), F.col("seen_as")
+    key = F.unhex(F.sha2(folded, 256))
     learners = identity_map.select("learner_id", fold("full_name_raw").alias("folded"))
     seen = {
         "typed": _identifiers(tables).select(fold("learner_identifier").alias("folded")),
         "email": identity_map.select(fold("email_canonical").alias("folded")),
         "name": learners,
     }
-    spellings = materialize(
+    spellings = (
         union_labelled(seen, "seen_as", ["folded"])
         .groupBy("folded")
         .agg(
@@ -84,7 +94,7 @@ def misspelt_name_candidates(tables: Iterable[DataFrame], identity_map: DataFram
             F.count_if(seen_as == "name").alias("namesakes"),
         )
         .where((F.col("namesakes") > 0) | (F.col("is_unknown") & ~folded.contains("@")))
-        .withColumn("key", short_key(folded))
+        .withColumn("key", key)
     )
     typed = spellings.where(F.col("is_unknown") & (folded != ANONYMOUS)).selectExpr(
         "key AS typed_key", "folded AS typed_name"
@@ -95,11 +105,12 @@ def misspelt_name_candidates(tables: Iterable[DataFrame], identity_map: DataFram
     candidates = F.sum("namesakes").over(Window.partitionBy("typed_key"))
     pairs = materialize(
         near_pairs(typed, names.select("key", "folded"))
-        .join(names, "key")
+        .join(names.select("key", "namesakes"), "key")
         .join(typed, "typed_key")
-        .select("typed_name", "folded", candidates.alias("candidates"))
+        .select("typed_name", "key", candidates.alias("candidates"))
     )
-    return lookup_join(learners, pairs, ["folded"]).select("typed_name", "learner_id", "candidates")
+    keyed = learners.select("learner_id", key.alias("key"))
+    return lookup_join(keyed, pairs, ["key"]).select("typed_name", "learner_id", "candidates")
 
 
 def _identifiers(tables: Iterable[DataFrame]) -> DataFrame:

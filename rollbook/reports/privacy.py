@@ -31,12 +31,13 @@ def identity_findings(identity_map: DataFrame, registrations: DataFrame) -> Data
     """One row per learner id and reason why joins on it may go wrong."""
     emails = identity_map.select(
         "learner_id", "email_canonical", F.lower(strip("email_canonical")).alias("canonical")
-    )
-    mapped = with_group_figures(emails, ["canonical"], F.count("*").alias("owners"))
+    ).withColumn("proper_id", F.sha2("canonical", 256))
+    # The groups may be staged in general scratch space, so they go by digest.
+    mapped = with_group_figures(emails, ["proper_id"], F.count("*").alias("owners"))
     registered = registrations.groupBy("learner_id").count()
     findings = {
         "not_canonical": F.col("email_canonical") != F.col("canonical"),
-        "hash_mismatch": F.col("learner_id") != F.sha2("canonical", 256),
+        "hash_mismatch": F.col("learner_id") != F.col("proper_id"),
         "shared_email": F.col("owners") > 1,
         "never_registered": F.col("count").isNull(),
         "missing_from_map": F.col("owners").isNull(),
