@@ -11,7 +11,7 @@ from rollbook.bronze.layouts import Layout
 from rollbook.functions.sharing import Step
 from rollbook.functions.text import MAX_DOCUMENT, cut, sql_literals
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.sizes import leaves_cores_idle, spread
+from rollbook.operators.sizes import broadcast_limit, count_and_bytes, fits_broadcast, leaves_cores_idle, spread
 
 # The row_idx of whatever concerns a whole file: its header, or the error that it cannot be read.
 WHOLE_FILE = -1
@@ -22,6 +22,10 @@ DOWNLOAD_ERROR = "download_error"
 # Cleaning this many stored bytes of cells takes a good part of a second.
 _ROW_BYTES_PER_TASK = 256 * 1024
 
+# What is broadcast of a file: the hash of its path, or the path with its positions and a few labels.
+_HASH_BYTES = 8
+_FACT_BYTES = 128
+
 # Cell texts that stand for "no value" in spreadsheets and statistics packages.
 MISSING_MARKERS = (
     "",
@@ -71,14 +75,29 @@ class Exports:
     """``files(source_file, arrived_at, header, read_error)``, ``rows(source_file, row_idx, cells)``.
 
     A null header marks a file that could not be read; an optional flag ``never_came`` says that this is
-    for lack of its bytes. Rows count only if their file is listed.
+    for lack of its bytes. Rows count only if their file is listed. ``few_files`` says that the files
+    were counted and are few enough to broadcast, whatever Spark estimates.
     """
 
     files: DataFrame
     rows: DataFrame
+    few_files: bool = False
 
     def with_files(self, files: DataFrame) -> Exports:
-        return replace(self, files=files)
+        return Exports(files, self.rows)
+
+    def narrowed(self, files: DataFrame) -> Exports:
+        """Only some of the files. If they are few, the rows of all others are dropped before any shuffle.
+
+        Spark takes a selection from a long listing to be as long, so it is measured.
+        """
+        if fits_broadcast(self.files):
+            return Exports(files, self.rows, few_files=True)
+        (count, path_bytes), limit, rows = count_and_bytes(files, "source_file"), broadcast_limit(files), self.rows
+        if count * _HASH_BYTES <= limit:
+            wanted = F.broadcast(files.select(F.xxhash64("source_file").alias("path_hash")))
+            rows = rows.join(wanted, F.xxhash64("source_file") == F.col("path_hash"), "left_semi")
+        return Exports(files, rows, few_files=path_bytes + count * _FACT_BYTES <= limit)
 
     def of(self, layout: Layout) -> Sheets:
         """The exports that are of a kind and pass its header check."""
@@ -86,7 +105,7 @@ class Exports:
         rows = self.rows
         if leaves_cores_idle(rows):
             rows = spread(rows, ["source_file", "row_idx"], _ROW_BYTES_PER_TASK)
-        return Sheets(layout, files, rows.where(layout.has_path()), listing=self.files)
+        return Sheets(layout, files, rows.where(layout.has_path()), self.files, self.few_files)
 
     def failure(self) -> Column:
         """Why a file has no header: its bytes could not be parsed, or never came."""
@@ -102,6 +121,7 @@ class Sheets:
     files: DataFrame
     rows: DataFrame
     listing: DataFrame
+    few_files: bool
 
     def with_files(self, files: DataFrame) -> Sheets:
         return replace(self, files=files)
@@ -110,9 +130,20 @@ class Sheets:
         """The rows with a column per role, put through ``clean``, and with columns of their file."""
         positions = self.layout.positions().alias("positions")
         per_file = self.files.select("source_file", positions, *file_columns)
-        rows = lookup_join(self.rows, per_file, ["source_file"], sized_like=self.listing)
+        if self.few_files:
+            rows = self.rows.join(F.broadcast(per_file), "source_file")
+        else:
+            rows = lookup_join(self.rows, per_file, ["source_file"], sized_like=self.listing)
         return with_roles(rows, self.layout, clean)
 
+    def roles_only(self) -> Sheets:
+        """If the rows will be shuffled, empty the cells at which no file has one of the roles."""
+        if self.few_files or fits_broadcast(self.listing):
+            return self
+        used = self.files.select(F.explode(self.layout.positions()).alias("at")).agg(F.collect_set("at"))
+        cells = F.transform("cells", lambda cell, at: F.when(F.array_contains("used", at), cell))
+        return replace(self, rows=self.rows.withColumn("used", used.scalar()).withColumn("cells", cells).drop("used"))
+
 
 def with_roles(rows: DataFrame, layout: Layout, clean: Step | None = None) -> DataFrame:
     """Add a column per role to rows that have ``cells`` and the layout's ``positions``."""
@@ -125,16 +156,12 @@ def with_roles(rows: DataFrame, layout: Layout, clean: Step | None = None) -> Da
 
 def raw_row() -> Column:
     """A row's ``cells`` as a JSON object, by the names in its ``header``."""
-
-    def member(name: Column, cell: Column) -> Column:
-        return F.regexp_extract(F.to_json(F.create_map(name, cell)), r"(?s)\{(.*)\}", 1)
-
-    names = F.transform("header", _numbered_repeat)
-    # Joined as text, since one map would fail on a header that has "a.1" as well as two "a".
-    members = F.array_join(F.zip_with(names, cells_at("sequence(0, size(header) - 1)"), member), ",")
-    return cut(F.concat(F.lit("{"), members, F.lit("}")), MAX_DOCUMENT)
+    members = F.map_from_arrays(F.transform("header", _numbered_repeat), cells_at("sequence(0, size(header) - 1)"))
+    return cut(F.to_json(members), MAX_DOCUMENT)
 
 
 def _numbered_repeat(name: Column, at: Column) -> Column:
+    """A repeated name gets the next of the suffixes .1, .2 and so on that the header does not use."""
     earlier = at - F.size(F.array_remove(F.slice("header", F.lit(1), at), name))
-    return F.concat_ws(".", name, F.nullifzero(earlier))
+    numbered = F.transform(F.sequence(F.lit(1), F.size("header")), lambda number: F.concat_ws(".", name, number))
+    return F.when(earlier == 0, name).otherwise(F.get(F.array_except(numbered, "header"), earlier - 1))

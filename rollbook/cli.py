@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 import argparse
+import re
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.gold import facts, star
+from rollbook.gold import facts, migration, star
+from rollbook.marketing.feeds import unsettled
 from rollbook.marketing.load import is_channel_export, load_marketing
 from rollbook.reports.operations import area_health, row_counts
+from rollbook.reports.reconciliation import reconcile_warehouse
 from rollbook.reports.views import publish_views
 from rollbook.session import build_session, materialize
 from rollbook.silver.duplicates import rewrite_without_copies
 from rollbook.silver.load import load_uploads
 from rollbook.silver.loader import Loader
 from rollbook.silver.registrations import FORMS_PREFIX, registrations_loader
-from rollbook.silver.routing import loaders_with
+from rollbook.silver.resent import replace_resent, resent
+from rollbook.silver.routing import is_routed, loaders_with
 from rollbook.sources import tables
-from rollbook.sources.uploads import as_exports, decode_uploads, read_landing_folder
+from rollbook.sources.landing import read_landing_folder
+from rollbook.sources.uploads import RECORDS, as_exports, decode_uploads
 from rollbook.sources.warehouse import Warehouse
-from rollbook.streaming.jobs import ingest_arrivals
+from rollbook.streaming.jobs import watch_folder
 from rollbook.streaming.sinks import Sink
 
 
@@ -42,28 +47,42 @@ def ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def watch(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load each file once as it lands, keeping progress in a checkpoint."""
-    uploads = read_landing_folder(warehouse.spark, options.landing, stream=True)
     sink = Sink(warehouse, options.checkpoint, options.every)
-    ingest_arrivals(uploads, sink, loaders=_loaders(options)).awaitTermination()
+    watch_folder(options.landing, sink, loaders=_loaders(options)).awaitTermination()
     return _census(warehouse, tables.SILVER_TABLES)
 
 
 def marketing(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Rebuild the marketing tables from the channel exports of a landing folder."""
+    """Load the pending channel exports of a landing folder into the marketing tables."""
     uploads = read_landing_folder(warehouse.spark, options.landing).where(is_channel_export())
-    exports = as_exports(materialize(decode_uploads(uploads)))
+    exports = as_exports(materialize(decode_uploads(unsettled(uploads, warehouse.read(tables.RUN_LOG)))))
     loaded = load_marketing(exports, warehouse, options.run_time, dry_run=options.dry_run)
     return _by_status(loaded.files)
 
 
+def replace(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Load the files that changed since they were loaded, in place of their earlier rows."""
+    loaders = _loaders(options)
+    uploads = read_landing_folder(warehouse.spark, options.landing).where(is_routed(loaders))
+    records = warehouse.append(RECORDS, decode_uploads(resent(uploads, warehouse.read(tables.RUN_LOG))))
+    replaced = replace_resent(as_exports(records), warehouse, options.run_time, loaders)
+    star.rebuild_learners(warehouse)
+    return replaced
+
+
 def gold(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Merge new registrations into the dimensions, and rebuild the facts."""
-    merge = star.backfill if options.full else star.refresh
-    merge(warehouse.read(tables.REGISTRATIONS), warehouse)
+    """Merge new registrations into the dimensions, and rebuild the facts and scores."""
+    (star.rebuild_learners if options.full else star.refresh_stored)(warehouse)
     facts.rebuild_facts(warehouse, fill_sentiment=options.fill_sentiment)
     return _census(warehouse, tables.STAR_TABLES)
 
 
+def migrate(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
+    """Recompute learner ids from cleaned emails in all tables, and show those that changed."""
+    migration.migrate_ids(warehouse)
+    return migration.migration_report(warehouse).where("old_learner_id <> learner_id")
+
+
 def compact(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
     """Rewrite each core table into one folder, and Silver without the copies of repeated loads."""
     for table in tables.CORE_TABLES:
@@ -79,16 +98,26 @@ def health(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return area_health(warehouse.read(tables.RUN_LOG), options.run_time).orderBy("area")
 
 
+def reconcile(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
+    """Compare each file's stored rows and rejects with what the log claims."""
+    return reconcile_warehouse(warehouse)
+
+
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Run a query on the Gold tables, the score views and the dashboards."""
-    publish_views(warehouse, restricted=options.restricted)
+    """Run a query on the Gold and marketing tables, the scores and the reports."""
+    named = set(re.findall(r"\w+", options.query.lower()))
+    publish_views(warehouse, restricted=options.restricted, now=options.run_time, only=None if "show" in named else named)
     return warehouse.spark.sql(options.query)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    warehouse = Warehouse(build_session(), options.warehouse, options.secure_root)
-    options.command(warehouse, options).show(options.show, truncate=False)
+    warehouse = Warehouse(build_session(), options.warehouse, options.secure_root, sole_writer=True)
+    result = options.command(warehouse, options)
+    if options.output:
+        result.write.save(options.output, options.format, header=True)
+    else:
+        result.show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,12 +133,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=50, help="how many result rows to print")
 
     choices, commands = parser.add_subparsers(required=True), {}
-    for command in (create, ingest, watch, marketing, gold, compact, health, sql):
+    for command in (create, ingest, watch, marketing, replace, gold, migrate, compact, health, reconcile, sql):
         commands[command] = choices.add_parser(command.__name__, help=command.__doc__)
         commands[command].set_defaults(command=command)
-    for command in (ingest, watch, marketing):
+        commands[command].add_argument("--output", help="write the whole result to this new folder")
+        commands[command].add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    for command in (ingest, watch, marketing, replace):
         commands[command].add_argument("landing", help="the folder that exports are uploaded to")
-    for command in (ingest, watch):
+    for command in (ingest, watch, replace):
         commands[command].add_argument("--source-zone", default="UTC", help="the time zone of the forms")
         commands[command].add_argument("--forms-prefix", default=FORMS_PREFIX, help="where forms land")
     for command in (ingest, marketing):

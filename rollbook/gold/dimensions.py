@@ -27,6 +27,10 @@ SOURCE_COLUMNS = (
 FIRST_DAY = date(2020, 1, 1)
 COHORT_MONTHS = 2
 
+# How an enrollment is known.
+FROM_REGISTRATION = "registration"
+FROM_SCORES = "scores"
+
 # The fixed members of the field and provider dimensions, by id.
 OTHER_FIELD = 99
 FIELDS = {
@@ -125,5 +129,5 @@ def enrollments(registrations: DataFrame, dim_field: DataFrame | None = None) ->
         chosen.join(offered, "program")
         .select("learner_id", "field_id", "cohort_id")
         .distinct()
-        .withColumn("source", F.lit("registration"))
+        .withColumn("source", F.lit(FROM_REGISTRATION))
     )

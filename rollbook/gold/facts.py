@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import total
 from rollbook.functions.paths import folder_cohort, program_of
 from rollbook.functions.text import strip, swap, translate_value
-from rollbook.gold.dimensions import FIELDS, OTHER_FIELD, PROVIDERS
+from rollbook.gold.dimensions import FIELDS, FROM_SCORES, OTHER_FIELD, PROVIDERS
+from rollbook.gold.scoring import store_scores
+from rollbook.gold.star import distinct_enrollments
 from rollbook.matching.learners import with_learner_id
 from rollbook.models.sentiment import known_label, store_enriched
 from rollbook.operators.dedup import keep_greatest
@@ -58,11 +60,15 @@ FACT_FEEDBACK = _fact(
     sentiment_score DOUBLE, model_version STRING""",
 )
 
+# The second version of these facts also has the rows that only an alias ties to a learner.
+FACT_SCORES_V2 = _fact("fact_scores_v2", FACT_SCORES.ddl)
+FACT_ENGAGEMENT_V2 = _fact("fact_engagement_v2", FACT_ENGAGEMENT.ddl)
 
-def score_facts(scores: DataFrame, identity_map: DataFrame) -> DataFrame:
+
+def score_facts(scores: DataFrame, identity_map: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Each learner's latest measures per cohort and field, whichever way a sheet named them."""
     grain = ["learner_id", "cohort_id", "field_id"]
-    placed = _placed_scores(scores.where(has_measure()), identity_map)
+    placed = _placed_scores(scores.where(has_measure()), identity_map, aliases)
     latest = keep_greatest(placed.select(*grain, *LATEST_SCORE_ORDER), grain, LATEST_SCORE_ORDER)
     return latest.select(*FACT_SCORES.columns)
 
@@ -70,14 +76,14 @@ def score_facts(scores: DataFrame, identity_map: DataFrame) -> DataFrame:
 def score_enrollments(scores: DataFrame, identity_map: DataFrame) -> DataFrame:
     """The enrollments that score sheets reveal, as rows for the bridge."""
     placed = _placed_scores(scores, identity_map)
-    return placed.select(*BRIDGE.key).distinct().withColumn("source", F.lit("scores"))
+    return placed.select(*BRIDGE.key).distinct().withColumn("source", F.lit(FROM_SCORES))
 
 
-def engagement_facts(activity: DataFrame, identity_map: DataFrame) -> DataFrame:
+def engagement_facts(activity: DataFrame, identity_map: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Each learner's counters per cohort and provider, summed over exports of different periods."""
     provider_keys = {name.lower().replace(" ", "_"): key for key, name in PROVIDERS.items()}
     return (
-        with_learner_id(distinct_content(activity), identity_map)
+        with_learner_id(distinct_content(activity), identity_map, aliases=aliases)
         .groupBy(
             "learner_id",
             F.coalesce(folder_cohort("source_file"), F.lit(UNKNOWN_COHORT)).alias("cohort_id"),
@@ -109,31 +115,58 @@ def feedback_facts(feedback: DataFrame, identity_map: DataFrame) -> DataFrame:
     return with_learner_id(responses(feedback), identity_map, "left").select(*FACT_FEEDBACK.columns)
 
 
-def rebuild_facts(warehouse: Warehouse, *, fill_sentiment: bool = False) -> None:
-    """Rebuild the three facts from stored Silver, and add to the bridge what score sheets reveal.
+def rebuild_facts(
+    warehouse: Warehouse, *, fill_sentiment: bool = False, identity_map: DataFrame | None = None
+) -> None:
+    """Rebuild from stored Silver the three facts, their scores, and the enrollments that sheets reveal.
 
     Facts are rebuilt whole because a new learner can resolve, or make ambiguous, any earlier row.
-    With ``fill_sentiment``, feedback that has no sentiment label gets a predicted one.
+    With ``fill_sentiment``, feedback that has no sentiment label gets a predicted one. An ``identity_map``
+    takes the place of the stored one.
     """
-    identity_map = warehouse.read(IDENTITY_MAP)
+    identity_map = warehouse.read(IDENTITY_MAP) if identity_map is None else identity_map
     scores, feedback = warehouse.read(SCORES), warehouse.read(FEEDBACK)
     if fill_sentiment:
         feedback = store_enriched(feedback, warehouse)
+    registered = warehouse.read(BRIDGE).where(F.col("source") != FROM_SCORES)
     facts = {
         FACT_SCORES: score_facts(scores, identity_map),
         FACT_ENGAGEMENT: engagement_facts(warehouse.read(ACTIVITY), identity_map),
         FACT_FEEDBACK: feedback_facts(feedback, identity_map),
+        BRIDGE: distinct_enrollments(registered.unionByName(score_enrollments(scores, identity_map))),
     }
-    map_together(warehouse.spark, lambda table: warehouse.replace(table, facts[table]), facts)
-    warehouse.insert_new(BRIDGE, score_enrollments(scores, identity_map))
+    stored = map_together(warehouse.spark, lambda table: warehouse.replace(table, facts[table]), facts)
+    store_scores(stored[FACT_SCORES], stored[FACT_ENGAGEMENT], warehouse)
+
+
+def fact_gains(
+    scores: DataFrame, engagement: DataFrame, earlier_scores: DataFrame, earlier_engagement: DataFrame
+) -> DataFrame:
+    """The score facts with what is new since an earlier version, and the minutes in both versions.
+
+    A learner and cohort with activity but no score has one row without a field.
+    """
+    place, grain = ["learner_id", "cohort_id"], ["learner_id", "cohort_id", "field_id"]
+
+    def minutes(facts: DataFrame, name: str) -> DataFrame:
+        return facts.groupBy(*place).agg(F.sum("total_learning_minutes").alias(name))
+
+    known = earlier_scores.select(*grain, F.lit(False).alias("score_added"))
+    return (
+        scores.join(known, grain, "left")
+        .fillna(True, "score_added")
+        .join(minutes(engagement, "activity_minutes"), place, "full")
+        .fillna(False, "score_added")
+        .join(minutes(earlier_engagement, "activity_minutes_before"), place, "left")
+    )
 
 
-def _placed_scores(scores: DataFrame, identity_map: DataFrame) -> DataFrame:
+def _placed_scores(scores: DataFrame, identity_map: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """The score rows that have a learner and a cohort, once for each of their fields."""
     field_ids = F.coalesce(translate_value(F.col("field"), SCORE_FIELD_IDS), F.lit([OTHER_FIELD]))
     dated = scores.select(
         "learner_identifier", "field", *LATEST_SCORE_ORDER, folder_cohort("source_file").alias("cohort_id")
     ).dropna(subset="cohort_id")
-    return with_learner_id(dated, identity_map).withColumn(
+    return with_learner_id(dated, identity_map, aliases=aliases).withColumn(
         "field_id", F.explode(field_ids.cast("array<long>"))
     )

@@ -12,12 +12,28 @@ from rollbook.functions.numbers import finite, positive_ratio
 from rollbook.operators.frames import union_labelled
 from rollbook.operators.joins import with_group_figures
 from rollbook.operators.ranking import with_rank
+from rollbook.session import run_together
+from rollbook.sources.tables import GOLD, Table
+from rollbook.sources.warehouse import Warehouse
 
 PEER_GROUP = ["cohort_id", "field_id"]
 
 ENGAGEMENT_VIEW = "v_engagement_v1"
 EQUAL_WEIGHTS = {"completion": 1.0, "improvement": 1.0, "efficiency": 1.0}
 
+SCORE_RANKS = Table(
+    GOLD,
+    "score_ranks",
+    """version STRING NOT NULL, learner_id STRING NOT NULL, cohort_id STRING NOT NULL, field_id BIGINT NOT NULL,
+    ka_relative_to_top DOUBLE, total_points DOUBLE, score_rank BIGINT NOT NULL""",
+)
+ENGAGEMENT_SCORES = Table(
+    GOLD,
+    "engagement_scores",
+    """learner_id STRING NOT NULL, cohort_id STRING NOT NULL, provider_id STRING NOT NULL, completion DOUBLE,
+    improvement DOUBLE, efficiency DOUBLE, engagement_score DOUBLE""",
+)
+
 
 @dataclass(frozen=True)
 class ScoringVersion:
@@ -53,6 +69,7 @@ class ScoringVersion:
 
 SCORES_V1 = ScoringVersion("v_scores_v1")
 SCORES_V2 = ScoringVersion("v_scores_v2", minutes_weight=0.5)
+VERSIONS = (SCORES_V1, SCORES_V2)
 
 
 def ranked_side_by_side(score_facts: DataFrame, *versions: ScoringVersion) -> DataFrame:
@@ -113,3 +130,14 @@ def engagement_scores(
             positive_ratio(weighted, known).alias("engagement_score"),
         )
     )
+
+
+def store_scores(score_facts: DataFrame, engagement_facts: DataFrame, warehouse: Warehouse) -> None:
+    """Store all versions of the scores, so that no query has to rank anything."""
+    run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.replace(SCORE_RANKS, ranked_side_by_side(score_facts, *VERSIONS)),
+            lambda: warehouse.replace(ENGAGEMENT_SCORES, engagement_scores(engagement_facts)),
+        ],
+    )

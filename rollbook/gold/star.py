@@ -1,11 +1,12 @@
 """Merging registrations into the stored star schema.
 
 Every merge can be repeated without effect, so after a failure a refresh is simply run again.
-Nothing is deleted, and only the learner dimension ever changes a row.
+No merge deletes anything, and only that of the learner dimension ever changes a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import instant
 from rollbook.gold import dimensions
-from rollbook.operators.joins import lookup_join
-from rollbook.operators.merge import changed_rows, new_members, rows_concerned, take_incoming
+from rollbook.operators.merge import changed_rows, new_members, take_incoming
 from rollbook.session import materialize
 from rollbook.sources.tables import (
     BRIDGE,
@@ -26,13 +26,14 @@ from rollbook.sources.tables import (
     DIM_LEARNER,
     DIM_PROVIDER,
     GOLD,
+    REGISTRATIONS,
     STAR_TABLES,
     Table,
 )
 from rollbook.sources.warehouse import Warehouse
 
-# One row per finished incremental refresh: Gold reflects everything loaded up to that instant.
-REFRESHES = Table(GOLD, "refreshes", "loaded_until TIMESTAMP NOT NULL")
+# What Gold reflects since the last finished refresh: so many registrations, loaded up to that instant.
+REFRESHES = Table(GOLD, "refreshes", "loaded_until TIMESTAMP NOT NULL, registrations BIGINT NOT NULL")
 
 
 def merge_dates(registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -70,21 +71,14 @@ def merge_learners(registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def add_to_learners(new_registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert learners from their newly loaded registrations alone, without reading their history.
-
-    Rows that a learner's stored figures already count are passed over, so a retry is harmless.
-    """
-    stored = rows_concerned(warehouse.read(DIM_LEARNER), new_registrations, DIM_LEARNER.key)
-    uncounted = lookup_join(
-        new_registrations, stored.select("learner_id", "counted_until"), ["learner_id"], "left"
-    ).where(F.col("counted_until").isNull() | (F.col("ingestion_time") > F.col("counted_until")))
+    """Upsert learners from registrations that are not counted yet, without reading their history."""
     on_match = {
         "first_seen_date": F.least,
         "latest_cohort_id": F.greatest,
         "registration_count": lambda earlier, added: earlier + added,
     }
-    changes = changed_rows(stored, dimensions.learners(uncounted), DIM_LEARNER.key, on_match)
-    return warehouse.upsert(DIM_LEARNER, changes)
+    stored, added = warehouse.read(DIM_LEARNER), dimensions.learners(new_registrations)
+    return warehouse.upsert(DIM_LEARNER, changed_rows(stored, added, DIM_LEARNER.key, on_match))
 
 
 def merge_enrollments(registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -127,30 +121,62 @@ class Refresh:
 
 
 def refresh(registrations: DataFrame, warehouse: Warehouse, until: datetime | None = None) -> Refresh:
-    """Merge the registrations loaded after the last refresh, up to and including ``until``.
+    """Merge the registrations that Gold does not reflect yet, up to and including those loaded at ``until``.
 
-    Load times must not go back: a row stamped before the last refresh needs a ``backfill``.
+    Those are normally the ones loaded after the last refresh. If the count shows that rows have come with an
+    earlier stamp, or a refresh stopped halfway, all learners are counted anew.
     """
     loaded_at = F.col("ingestion_time")
-    (last_refresh,) = warehouse.read(REFRESHES).agg(F.unix_micros(F.max("loaded_until"))).first()
-    new = registrations
-    if last_refresh is not None:
-        new = new.where(loaded_at > F.timestamp_micros(F.lit(last_refresh)))
     if until is not None:
-        new = new.where(loaded_at <= instant(until))
-    # Silver is searched once, and the merges see how few rows they are dealing with.
-    new = materialize(new.select(*dimensions.SOURCE_COLUMNS))
+        registrations = registrations.where(loaded_at <= instant(until))
+    return _refresh(registrations, lambda time: registrations.where(loaded_at > instant(time)), warehouse)
+
+
+def refresh_stored(warehouse: Warehouse) -> Refresh:
+    """``refresh`` from the warehouse's own Silver, of which only the latest months are then read."""
+    return _refresh(warehouse.read(REGISTRATIONS), lambda time: warehouse.read(REGISTRATIONS, time), warehouse)
+
+
+def rebuild_learners(warehouse: Warehouse) -> None:
+    """Derive learners and enrollments from Silver anew, after registrations were changed or removed."""
+    registrations = warehouse.read(REGISTRATIONS)
+    _merge_insert_only_dimensions(registrations, warehouse)
+    warehouse.replace(DIM_LEARNER, dimensions.learners(registrations))
+    otherwise_known = warehouse.read(BRIDGE).where(F.col("source") != dimensions.FROM_REGISTRATION)
+    warehouse.replace(BRIDGE, distinct_enrollments(dimensions.enrollments(registrations).unionByName(otherwise_known)))
+    warehouse.replace(REFRESHES, _reflected(warehouse))
 
-    _merge_insert_only_dimensions(new, warehouse)
+
+def distinct_enrollments(enrollments: DataFrame) -> DataFrame:
+    """One row per enrollment. A registration is its source rather than a score sheet."""
+    return enrollments.groupBy(*BRIDGE.key).agg(F.min("source").alias("source"))
+
+
+def _refresh(everything: DataFrame, loaded_after: Callable[[datetime], DataFrame], warehouse: Warehouse) -> Refresh:
+    rows, merge = everything, merge_learners
+    marks = warehouse.read(REFRESHES).toArrow().to_pylist()
+    if marks and marks == _reflected(warehouse).toArrow().to_pylist():
+        # Silver is searched once, and the merges see how few rows they are dealing with.
+        new = materialize(loaded_after(marks[0]["loaded_until"]).select(*dimensions.SOURCE_COLUMNS))
+        if marks[0]["registrations"] + new.count() == everything.count():
+            rows, merge = new, add_to_learners
+
+    _merge_insert_only_dimensions(rows, warehouse)
     done = Refresh(
         earlier_learners=warehouse.read(DIM_LEARNER),
-        changed_learners=add_to_learners(new, warehouse),
-        new_enrollments=merge_enrollments(new, warehouse),
+        changed_learners=merge(rows, warehouse),
+        new_enrollments=merge_enrollments(rows, warehouse),
     )
-    warehouse.append(REFRESHES, new.agg(F.max(loaded_at).alias("loaded_until")).dropna())
+    warehouse.replace(REFRESHES, _reflected(warehouse))
     return done
 
 
+def _reflected(warehouse: Warehouse) -> DataFrame:
+    """What the stored learners add up to, as a row of ``REFRESHES``."""
+    figures = F.max("counted_until").alias("loaded_until"), F.sum("registration_count").alias("registrations")
+    return warehouse.read(DIM_LEARNER).agg(*figures).dropna()
+
+
 def _merge_insert_only_dimensions(registrations: DataFrame, warehouse: Warehouse) -> None:
     merge_dates(registrations, warehouse)
     merge_fields(warehouse)

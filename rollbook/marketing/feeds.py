@@ -1,7 +1,7 @@
 """What all channel exports share.
 
 They land as ``<channel>/<account id>/<report date>/<file name>``. Reports overlap and come twice,
-so a feed's table is rebuilt from all of its files rather than appended to.
+so the rows of a new file take the place of those that it restates, unless a later report is stored already.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from rollbook.bronze.exports import Exports, Sheets
 from rollbook.bronze.layouts import Finder, Layout
 from rollbook.functions.text import sql_literals
-from rollbook.functions.times import DAY
+from rollbook.functions.times import DAY, instant
 from rollbook.operators.dedup import keep_greatest
 from rollbook.operators.frames import union_all, union_labelled
+from rollbook.operators.merge import rows_concerned
 from rollbook.session import map_together
-from rollbook.silver.run_log import SKIPPED, SUCCESS, log_rows
+from rollbook.silver.run_log import SKIPPED, SUCCESS, log_rows, was_loaded
 from rollbook.sources.tables import RUN_LOG, Table
 from rollbook.sources.warehouse import Warehouse
 
@@ -29,8 +30,16 @@ SILVER_MARKETING = "silver_marketing"
 REPORT = ("account_id", "report_date")
 REPORT_DDL = "account_id BIGINT NOT NULL, report_date DATE NOT NULL"
 
+ORIGIN_DDL = "source_file STRING NOT NULL, ingestion_time TIMESTAMP NOT NULL"
+
+# Of two files that give the same figure, the greater in these columns counts.
+PRECEDENCE = ("report_date", "arrived_at", "source_file")
+PRECEDENCE_DDL = f"{ORIGIN_DDL}, report_date DATE NOT NULL, arrived_at TIMESTAMP NOT NULL"
+
 SUPERSEDED = "superseded_by_later_file"
 
+_REPORT_KEY = (*REPORT, "report_kind")
+
 _REPORT_PATH = sql_literals(rf"\A[^/]*/(\d{{1,18}})/({DAY})/[^/]*\z")
 _ACCOUNT_ID = f"try_cast(regexp_extract(source_file, {_REPORT_PATH}, 1) AS BIGINT)"
 _REPORT_DATE = f"try_cast(regexp_extract(source_file, {_REPORT_PATH}, 2) AS DATE)"
@@ -44,8 +53,9 @@ def channel_layout(folder: str, roles: Mapping[str, Finder], unless: Sequence[Fi
 class Feed:
     """One kind of channel export and the table that it fills.
 
-    ``transform`` gives the table's rows, each with its ``source_file``. If ``report_kind`` is set,
-    only the last file to arrive counts for each account, report date and kind.
+    ``transform`` gives the table's rows, each with its ``source_file``. If ``report_kind`` is set, only the
+    last file to arrive counts for each account, report date and kind. If the table has a key, it also has
+    the ``PRECEDENCE`` columns, by which its rows compete one by one.
     """
 
     layout: Layout
@@ -53,13 +63,47 @@ class Feed:
     transform: Callable[[Sheets], DataFrame]
     report_kind: Callable[[], Column] | None = None
 
-    def rows(self, exports: Exports) -> DataFrame:
-        return self.transform(self._counted(self._sheets(exports)))
-
-    def outcomes(self, exports: Exports, rows: DataFrame) -> DataFrame:
-        """For each file of the feed, how many of the table's ``rows`` are from it."""
-        sheets = self._sheets(exports)
-        mentions = {"listed": sheets.files, "counted": self._counted(sheets).files, "row": rows}
+    def content(self, warehouse: Warehouse) -> DataFrame:
+        """The stored table without the columns that only later loads need."""
+        bookkeeping = ["report_date", "arrived_at"] if self.table.key else []
+        return warehouse.read(self.table).drop("ingestion_time", *bookkeeping)
+
+    def load(
+        self, exports: Exports, warehouse: Warehouse, run_time: datetime, dry_run: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        """Merge the pending files, and return their rows and outcomes. A repeat replaces its own rows."""
+        log = warehouse.read(RUN_LOG).where(F.isnull("loader") | (F.col("loader") == self.table.name))
+        sheets = exports.narrowed(unsettled(exports.files.where(self.layout.has_path()), log)).of(self.layout)
+        listed = sheets.files.selectExpr("*", f"{_ACCOUNT_ID} AS account_id", f"{_REPORT_DATE} AS report_date")
+        counted = self._latest_reports(listed, warehouse) if self.report_kind else listed
+        rows = self.transform(sheets.with_files(counted)).withColumn("ingestion_time", instant(run_time))
+        if self.table.key:
+            rows = _not_outdated(rows, warehouse, self.table)
+        if not dry_run:
+            rows = self._store(rows, counted, warehouse)
+        return rows, self._outcomes({"listed": listed, "counted": counted, "row": rows})
+
+    @property
+    def _reports(self) -> Table:
+        """Which file stands for each report. The feed's table cannot tell, as a file may have no rows."""
+        ddl = f"{REPORT_DDL}, report_kind STRING, arrived_at TIMESTAMP, source_file STRING NOT NULL"
+        return Table(SILVER_MARKETING, f"{self.table.name}_reports", ddl, key=_REPORT_KEY)
+
+    def _latest_reports(self, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+        order = ["arrived_at", "source_file"]
+        files = files.select(*REPORT, self.report_kind().alias("report_kind"), *order, "header", "lower_header")
+        return _not_outdated(keep_greatest(files, _REPORT_KEY, order), warehouse, self._reports)
+
+    def _store(self, rows: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+        if self.table.key:
+            return warehouse.upsert(self.table, rows)
+        if not self.report_kind:
+            return warehouse.replace_where(self.table, rows, files.select("source_file"))
+        warehouse.upsert(self._reports, files)
+        reports = files.select(*(name for name in _REPORT_KEY if name in self.table.columns))
+        return warehouse.replace_where(self.table, rows, reports)
+
+    def _outcomes(self, mentions: Mapping[str, DataFrame]) -> DataFrame:
         counted = F.bool_or(F.col("mention") == "counted")
         return (
             union_labelled(mentions, "mention", ["source_file"])
@@ -73,24 +117,10 @@ class Feed:
             )
         )
 
-    def _sheets(self, exports: Exports) -> Sheets:
-        sheets = exports.of(self.layout)
-        report = (f"{_ACCOUNT_ID} AS account_id", f"{_REPORT_DATE} AS report_date")
-        return sheets.with_files(sheets.files.selectExpr("*", *report))
-
-    def _counted(self, sheets: Sheets) -> Sheets:
-        if self.report_kind is None:
-            return sheets
-        order = ["arrived_at", "source_file"]
-        files = sheets.files.select(
-            *REPORT, self.report_kind().alias("report_kind"), *order, "header", "lower_header"
-        )
-        return sheets.with_files(keep_greatest(files, [*REPORT, "report_kind"], order))
-
 
 @dataclass(frozen=True)
 class FeedResult:
-    """``rows`` has each feed's table, ``files`` one outcome per file and feed."""
+    """``rows`` has each feed's new rows, ``files`` one outcome per file and feed."""
 
     rows: Mapping[Feed, DataFrame]
     files: DataFrame
@@ -104,17 +134,28 @@ def load_feeds(
     *,
     dry_run: bool = False,
 ) -> FeedResult:
-    """Rebuild the feeds' tables, then log each of their files. With ``dry_run`` nothing is written."""
-
-    def rebuild(feed: Feed) -> DataFrame:
-        return feed.rows(exports) if dry_run else warehouse.replace(feed.table, feed.rows(exports))
-
-    rows = map_together(warehouse.spark, rebuild, feeds)
-    outcomes = union_all(feed.outcomes(exports, rows[feed]) for feed in feeds)
+    """Merge the pending files into the feeds' tables, then log them. With ``dry_run`` nothing is written."""
+    loaded = map_together(warehouse.spark, lambda feed: feed.load(exports, warehouse, run_time, dry_run), feeds)
+    outcomes = union_all(files for _, files in loaded.values())
     if not dry_run:
         outcomes = warehouse.append(RUN_LOG, log_rows(outcomes, run_time))
-    return FeedResult(rows, outcomes)
+    return FeedResult({feed: rows for feed, (rows, _) in loaded.items()}, outcomes)
+
+
+def unsettled(files: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The files that the log shows neither as loaded nor as superseded."""
+    settled = run_log.where(was_loaded() | (F.col("message") == SUPERSEDED))
+    return files.join(settled.select("source_file").distinct(), "source_file", "left_anti")
 
 
 def single_kind() -> Column:
     return F.lit("standard")
+
+
+def _not_outdated(candidates: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    """The candidates over which no stored row with their key takes precedence."""
+    if not warehouse.labels(table):
+        return candidates
+    precedence, stored = F.struct(*PRECEDENCE), rows_concerned(warehouse.read(table), candidates, table.key)
+    compared = candidates.join(stored.select(*table.key, precedence.alias("to_beat")), list(table.key), "left")
+    return compared.where(F.isnull("to_beat") | (precedence >= F.col("to_beat"))).drop("to_beat")

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import total
+from rollbook.functions.text import fold
 from rollbook.functions.times import month_start, utc_date
-from rollbook.marketing.reach import REACH_METRICS
+from rollbook.marketing.reach import REACH_METRICS, reach_figures
 from rollbook.operators.joins import lookup_join
+from rollbook.session import materialize
 
 LEAD_DAYS = 28
 BASELINE_DAYS = 28
@@ -103,39 +105,65 @@ def spike_response(spike_days: DataFrame, registrations: DataFrame) -> DataFrame
     return responded.select(*spike_days.columns, *counts)
 
 
+def with_campaign_reach(campaigns: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Add each campaign's ``reach``: what its account reached on its channel from its first to its last day.
+
+    Campaigns that ran there on the same day share that day equally. Channels match in any case.
+    """
+    place = ["account_id", "channel", "metric_date"]
+    days = campaigns.select(
+        "campaign_id",
+        "account_id",
+        fold("channel").alias("channel"),
+        _each_day("first_day", 0, "last_day", 0).alias("metric_date"),
+    ).dropna()
+    daily = reach_figures(metrics).withColumn("channel", F.lower("channel")).groupBy(*place)
+    shares = (
+        days.groupBy(*place)
+        .count()
+        .join(daily.agg(total("metric_value").alias("reach")), place)
+        .select(*place, (F.greatest("reach", F.lit(0)) / F.col("count")).alias("share"))
+    )
+    reached = lookup_join(days, shares, place, sized_like=metrics).groupBy("campaign_id")
+    return campaigns.join(reached.agg(F.sum("share").alias("reach")), "campaign_id", "left").fillna(0.0, "reach")
+
+
 def campaign_returns(
     campaigns: DataFrame,
     registrations: DataFrame,
-    learner_value: float,
+    learner_value: Column | float,
+    weight: Column | float = 1.0,
     response_days: int = RESPONSE_DAYS,
 ) -> DataFrame:
     """Attribute new learners to campaigns, and set their worth against each campaign's spend.
 
-    ``campaigns`` has one row per ``campaign_id`` with ``start_date``, ``end_date`` and ``spend``. A
-    learner counts once, on the day of their first registration, and is shared equally among the
-    campaigns that ran on that day or ended at most ``response_days`` before it.
+    ``campaigns`` has one row per ``campaign_id`` with ``first_day``, ``last_day`` and ``spend``. A learner
+    counts once, on the day of their first registration, and is shared by ``weight`` among the campaigns
+    that ran on that day or ended at most ``response_days`` before it. A campaign whose days are missing or
+    reversed gets no learners, and a negative spend counts as unknown.
     """
+    campaigns = materialize(campaigns)
     newcomers = (
         registrations.groupBy("learner_id")
         .agg(utc_date(F.min("start_time")).alias("day"))
         .groupBy("day")
         .agg(F.count("*").alias("newcomers"))
     )
-    campaign_days = campaigns.select(
-        "campaign_id", _each_day("start_date", 0, "end_date", response_days).alias("day")
+    campaign_days = campaigns.where("first_day <= last_day").select(
+        "campaign_id", F.lit(weight).alias("weight"), _each_day("first_day", 0, "last_day", response_days).alias("day")
     )
     credit_per_day = (
         campaign_days.groupBy("day")
-        .count()
+        .agg(F.sum("weight").alias("weights"))
         .join(newcomers, "day")
-        .select("day", (F.col("newcomers") / F.col("count")).alias("credit"))
+        .select("day", F.try_divide("newcomers", "weights").alias("credit"))
     )
     attributed = (
         lookup_join(campaign_days, credit_per_day, ["day"], sized_like=newcomers)
         .groupBy("campaign_id")
-        .agg(F.sum("credit").alias("attributed_learners"))
+        .agg(F.sum(F.col("weight") * F.col("credit")).alias("attributed_learners"))
     )
-    learners, spend = F.col("attributed_learners"), F.col("spend")
+    learners, spend = F.col("attributed_learners"), F.when(F.col("spend") >= 0, F.col("spend"))
     return (
         campaigns.join(attributed, "campaign_id", "left")
         .fillna(0.0, "attributed_learners")

@@ -16,7 +16,14 @@ from rollbook.functions.numbers import parse_number
 from rollbook.functions.sharing import each
 from rollbook.functions.text import filled, fold, strip
 from rollbook.functions.times import parse_time, utc_date
-from rollbook.marketing.feeds import REPORT, SILVER_MARKETING, Feed, channel_layout
+from rollbook.marketing.feeds import (
+    PRECEDENCE,
+    PRECEDENCE_DDL,
+    REPORT,
+    SILVER_MARKETING,
+    Feed,
+    channel_layout,
+)
 from rollbook.marketing.reach import GOLD_MARKETING
 from rollbook.operators.dedup import keep_greatest
 from rollbook.operators.joins import lookup_join
@@ -42,15 +49,14 @@ def _daily_metrics(sheets: Sheets) -> DataFrame:
     days = sheets.read(*REPORT, "arrived_at", metrics, clean=filled).withColumn(
         "metric_date", utc_date(parse_time(F.col("date")))
     )
-    return _latest_cells(days, "metric", ["account_id", "metric_date", "metric"])
+    return _latest_cells(days, "metric", DAILY.table.key)
 
 
 def _competitor_metrics(sheets: Sheets) -> DataFrame:
     """The competitor matrix has a row per competitor and metric, and a column per day."""
     days = F.transform("header", lambda name: utc_date(parse_time(name))).alias("meanings")
     rows = sheets.read(*REPORT, "arrived_at", days, clean=fold)
-    keys = ["account_id", "competitor_name", "metric", "metric_date"]
-    return _latest_cells(rows, "metric_date", keys)
+    return _latest_cells(rows, "metric_date", COMPETITORS.table.key)
 
 
 def _latest_cells(rows: DataFrame, meaning: str, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +68,7 @@ def _latest_cells(rows: DataFrame, meaning: str, keys: Sequence[str]) -> DataFra
         .withColumn(meaning, F.get("meanings", "position"))
         .dropna(subset=[*keys, "metric_value"])
     )
-    order = ["report_date", "arrived_at", "source_file", "row_idx"]
+    order = [*PRECEDENCE, "row_idx"]
     candidates = cells.select(*keys, *order, "position", "metric_value")
     return keep_greatest(candidates, keys, [*order, -F.col("position")])
 
@@ -80,8 +86,9 @@ DAILY = Feed(
     Table(
         SILVER_MARKETING,
         "linkedin_daily",
-        """account_id BIGINT NOT NULL, metric_date DATE NOT NULL, metric STRING NOT NULL,
-        metric_value DOUBLE NOT NULL, source_file STRING NOT NULL""",
+        f"""account_id BIGINT NOT NULL, metric_date DATE NOT NULL, metric STRING NOT NULL,
+        metric_value DOUBLE NOT NULL, {PRECEDENCE_DDL}""",
+        key=("account_id", "metric_date", "metric"),
     ),
     _daily_metrics,
 )
@@ -93,8 +100,9 @@ COMPETITORS = Feed(
     Table(
         SILVER_MARKETING,
         "linkedin_competitors",
-        """account_id BIGINT NOT NULL, competitor_name STRING NOT NULL, metric STRING NOT NULL,
-        metric_date DATE NOT NULL, metric_value DOUBLE NOT NULL, source_file STRING NOT NULL""",
+        f"""account_id BIGINT NOT NULL, competitor_name STRING NOT NULL, metric STRING NOT NULL,
+        metric_date DATE NOT NULL, metric_value DOUBLE NOT NULL, {PRECEDENCE_DDL}""",
+        key=("account_id", "competitor_name", "metric", "metric_date"),
     ),
     _competitor_metrics,
 )

@@ -13,11 +13,11 @@ from rollbook.bronze.exports import Exports
 from rollbook.bronze.layouts import with_clean_header
 from rollbook.functions.numbers import whole
 from rollbook.functions.text import translate_value
-from rollbook.functions.times import instant
 from rollbook.marketing import linkedin, reach, web, youtube
-from rollbook.marketing.feeds import SILVER_MARKETING, FeedResult, load_feeds, single_kind
+from rollbook.marketing.feeds import SILVER_MARKETING, Feed, FeedResult, load_feeds, single_kind
 from rollbook.operators.frames import union_labelled
-from rollbook.silver.run_log import FAILED, SKIPPED, log_rows
+from rollbook.session import run_together
+from rollbook.silver.run_log import FAILED, SKIPPED, log_rows, pending
 from rollbook.sources.tables import RUN_LOG, Table
 from rollbook.sources.warehouse import Warehouse
 
@@ -41,12 +41,13 @@ LINKEDIN_METRICS = {
     "total_followers": "new_followers",
 }
 
+# The loader names the feed that a figure is taken from. It is null in history that was taken over.
 METRICS = Table(
     SILVER_MARKETING,
     "marketing_metrics",
     """account_id BIGINT NOT NULL, channel STRING NOT NULL, metric_date DATE, item STRING,
     metric STRING NOT NULL, metric_value BIGINT, source_file STRING NOT NULL,
-    ingestion_time TIMESTAMP NOT NULL""",
+    ingestion_time TIMESTAMP NOT NULL, loader STRING""",
 )
 
 
@@ -57,19 +58,30 @@ def is_channel_export() -> Column:
 def load_marketing(
     exports: Exports, warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False
 ) -> FeedResult:
-    """Rebuild every feed, then the metrics common to all channels, their dimensions and reach."""
+    """Merge the pending files into every feed, and bring what derives from the feeds up to date."""
     loaded = load_feeds(FEEDS, exports, warehouse, run_time, dry_run=dry_run)
-    strays = _files_without_a_feed(exports)
+    strays = pending(_files_without_a_feed(exports), warehouse.read(RUN_LOG))
     if not dry_run:
         strays = warehouse.append(RUN_LOG, log_rows(strays, run_time))
-        stamped = _common_metrics(loaded).withColumn("ingestion_time", instant(run_time))
-        metrics = warehouse.replace(METRICS, stamped)
-        linkedin.merge_competitors(loaded.rows[linkedin.COMPETITORS], warehouse)
-        reach.merge_dimensions(metrics, warehouse)
-        warehouse.replace(reach.FACT_REACH, reach.reach_facts(metrics))
+        history = warehouse.read(METRICS).where(F.col("loader").isNull())
+        warehouse.replace(METRICS, history.unionByName(METRICS.conform(_common_metrics(warehouse))))
+        refresh_marketing(warehouse)
     return FeedResult(loaded.rows, loaded.files.unionByName(strays))
 
 
+def refresh_marketing(warehouse: Warehouse) -> None:
+    """Merge the dimensions and rebuild the reach fact from what is stored."""
+    metrics = warehouse.read(METRICS)
+    run_together(
+        warehouse.spark,
+        [
+            lambda: linkedin.merge_competitors(warehouse.read(linkedin.COMPETITORS.table), warehouse),
+            lambda: reach.merge_dimensions(metrics, warehouse),
+            lambda: warehouse.replace(reach.FACT_REACH, reach.reach_facts(metrics)),
+        ],
+    )
+
+
 def _files_without_a_feed(exports: Exports) -> DataFrame:
     """The outcomes of channel exports that cannot be read, or whose header no feed knows."""
     taken = reduce(or_, (feed.layout.has_path() & feed.layout.accepts_header() for feed in FEEDS))
@@ -88,16 +100,18 @@ def _files_without_a_feed(exports: Exports) -> DataFrame:
     )
 
 
-def _common_metrics(loaded: FeedResult) -> DataFrame:
+def _common_metrics(warehouse: Warehouse) -> DataFrame:
     """Video and web reports have no days of their own, so their figures fall on the report date."""
-    videos = loaded.rows[youtube.TOP_CONTENT].where(F.col("report_kind") == single_kind())
-    page = loaded.rows[linkedin.DAILY].withColumn(
-        "metric", translate_value(F.col("metric"), LINKEDIN_METRICS)
-    )
+
+    def stored(feed: Feed) -> DataFrame:
+        return warehouse.read(feed.table).withColumn("loader", F.lit(feed.table.name))
+
+    videos = stored(youtube.TOP_CONTENT).where(F.col("report_kind") == single_kind())
+    page = stored(linkedin.DAILY).withColumn("metric", translate_value(F.col("metric"), LINKEDIN_METRICS))
     per_channel = {
         "YouTube": _on_report_date(videos, item="content", metric="views"),
         "LinkedIn": page.dropna(subset="metric").withColumn("metric_value", whole(F.col("metric_value"))),
-        "Web": _on_report_date(loaded.rows[web.TRAFFIC], item="country", metric="requests"),
+        "Web": _on_report_date(stored(web.TRAFFIC), item="country", metric="requests"),
     }
     return union_labelled(per_channel, "channel")
 
@@ -110,4 +124,6 @@ def _on_report_date(rows: DataFrame, item: str, metric: str) -> DataFrame:
         F.lit(metric).alias("metric"),
         F.col(metric).alias("metric_value"),
         "source_file",
+        "ingestion_time",
+        "loader",
     )

@@ -9,6 +9,7 @@ from rollbook.functions.numbers import total
 from rollbook.functions.text import filled
 from rollbook.functions.times import week_start
 from rollbook.operators.dedup import keep_greatest
+from rollbook.operators.frames import union_labelled
 from rollbook.operators.merge import new_members
 from rollbook.sources.tables import Table
 from rollbook.sources.warehouse import Warehouse
@@ -83,3 +84,10 @@ def merge_dimensions(metrics: DataFrame, warehouse: Warehouse) -> None:
     titles = videos.select(filled("item").alias("content_name")).dropna()
     added = new_members(warehouse.read(DIM_CONTENT), titles, "content_name", "content_id")
     warehouse.append(DIM_CONTENT, added)
+
+
+def dimension_members(warehouse: Warehouse) -> DataFrame:
+    """The stored channels and video titles in one list."""
+    stored = {"channel": DIM_CHANNEL, "content": DIM_CONTENT}
+    members = {name: warehouse.read(table).toDF("member_id", "member_name") for name, table in stored.items()}
+    return union_labelled(members, "dimension")

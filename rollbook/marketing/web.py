@@ -10,7 +10,7 @@ from rollbook.bronze.layouts import any_case
 from rollbook.functions.numbers import parse_number, whole
 from rollbook.functions.text import filled
 from rollbook.gold.dimensions import calendar_parts
-from rollbook.marketing.feeds import REPORT, REPORT_DDL, Feed, channel_layout, single_kind
+from rollbook.marketing.feeds import ORIGIN_DDL, REPORT, REPORT_DDL, Feed, channel_layout, single_kind
 from rollbook.marketing.reach import GOLD_MARKETING
 from rollbook.operators.joins import with_group_figures
 from rollbook.sources.tables import Table
@@ -38,8 +38,7 @@ TRAFFIC = Feed(
         GOLD_MARKETING,
         "fact_web_traffic",
         f"""{REPORT_DDL}, country STRING NOT NULL, requests BIGINT NOT NULL, request_share DOUBLE,
-        year BIGINT NOT NULL, month BIGINT NOT NULL, week BIGINT NOT NULL,
-        source_file STRING NOT NULL""",
+        year BIGINT NOT NULL, month BIGINT NOT NULL, week BIGINT NOT NULL, {ORIGIN_DDL}""",
         partition_by=("report_date",),
         cluster_by=("account_id",),
     ),

@@ -11,6 +11,7 @@ from rollbook.functions.numbers import DECIMAL, parse_decimal, parse_number, who
 from rollbook.functions.paths import file_name
 from rollbook.functions.text import filled, without
 from rollbook.marketing.feeds import (
+    ORIGIN_DDL,
     REPORT,
     REPORT_DDL,
     SILVER_MARKETING,
@@ -26,7 +27,7 @@ from rollbook.sources.tables import Table
 _VIEWS_CELL = rf"\A(?:<(?=\d+\z))?(\d+)(?:\(({DECIMAL})%\))?\z"
 _PLATFORM_AND_DEVICE = r"(?s)\A(.*) - (.*)\z"
 
-_BREAKDOWN_DDL = f"""source_file STRING NOT NULL, row_idx BIGINT NOT NULL, {REPORT_DDL},
+_BREAKDOWN_DDL = f"""{ORIGIN_DDL}, row_idx BIGINT NOT NULL, {REPORT_DDL},
     label STRING, device STRING, views BIGINT, is_upper_bound BOOLEAN NOT NULL, share_pct DOUBLE"""
 
 
@@ -90,8 +91,7 @@ SUMMARY = Feed(
     Table(
         SILVER_MARKETING,
         "youtube_summary",
-        f"""{REPORT_DDL}, total_views BIGINT, watch_time_hours DOUBLE, subscribers BIGINT,
-        source_file STRING NOT NULL""",
+        f"{REPORT_DDL}, total_views BIGINT, watch_time_hours DOUBLE, subscribers BIGINT, {ORIGIN_DDL}",
     ),
     _snapshots,
     report_kind=single_kind,
@@ -103,7 +103,7 @@ TOP_CONTENT = Feed(
         SILVER_MARKETING,
         "youtube_top_content",
         f"""{REPORT_DDL}, report_kind STRING NOT NULL, content STRING NOT NULL, views BIGINT,
-        view_rank BIGINT NOT NULL, source_file STRING NOT NULL""",
+        view_rank BIGINT NOT NULL, {ORIGIN_DDL}""",
     ),
     _ranked_content,
     report_kind=_content_report_kind,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import cut, fold, is_blank, translate_value
 from rollbook.operators.joins import lookup_join
+from rollbook.session import materialize
 from rollbook.sources.tables import FEEDBACK, SILVER, Table
 from rollbook.sources.warehouse import Warehouse
 
@@ -28,6 +29,14 @@ NEUTRAL_BAND = 0.25
 MODEL_VERSION = "naive_bayes_v1"
 
 ENRICHED_FEEDBACK = Table(SILVER, "feedback_enriched", f"{FEEDBACK.ddl}, enriched BOOLEAN NOT NULL")
+QUESTION_SENTIMENT = Table(
+    SILVER,
+    "question_sentiment",
+    """source_file STRING NOT NULL, row_idx BIGINT NOT NULL, question STRING NOT NULL, answer STRING NOT NULL,
+    rating STRING, supplied BOOLEAN NOT NULL, sentiment_label STRING, sentiment_score DOUBLE,
+    model_version STRING""",
+    key=("source_file", "row_idx", "question"),
+)
 
 # Words share this many features, which bounds the model at a few megabytes.
 FEATURES = 2**18
@@ -108,19 +117,17 @@ def enrich(feedback: DataFrame, scorer: Scorer) -> DataFrame:
     Each distinct text is scored once, and labelled rows never reach the scorer.
     """
     lacks_label = is_blank("sentiment_label") & ~is_blank("feedback_text")
-    unlabelled = feedback.where(lacks_label).withColumn("text_hash", F.sha2(_scored_text(), 256))
-    scores = scorer.score(unlabelled.select("text_hash", _scored_text().alias("text")).distinct())
-    scored = lookup_join(
-        unlabelled.drop("sentiment_score"), scores, ["text_hash"], "left", sized_like=feedback
-    ).withColumns(
-        {
-            "sentiment_label": label_of(F.col("sentiment_score")),
-            "model_version": F.lit(scorer.model_version),
-            "enriched": F.lit(True),
-        }
-    )
+    scored = _with_sentiment(feedback.where(lacks_label), "feedback_text", scorer, feedback)
     untouched = feedback.where(~lacks_label).withColumn("enriched", F.lit(False))
-    return untouched.unionByName(scored.drop("text_hash"))
+    return untouched.unionByName(scored.withColumn("enriched", F.lit(True)))
+
+
+def label_answers(answers: DataFrame, scorer: Scorer) -> DataFrame:
+    """The sentiment of each ``answer``: its ``given_label`` if that is a known one, else the scorer's."""
+    labelled = answers.withColumn("sentiment_label", known_label("given_label")).drop("given_label")
+    labelled = materialize(labelled.withColumn("supplied", F.col("sentiment_label").isNotNull()))
+    scored = _with_sentiment(labelled.where(~F.col("supplied")), "answer", scorer, labelled)
+    return labelled.where("supplied").unionByName(scored, allowMissingColumns=True)
 
 
 def store_enriched(feedback: DataFrame, warehouse: Warehouse, scorer: Scorer | None = None) -> DataFrame:
@@ -147,6 +154,16 @@ def held_out_predictions(feedback: DataFrame, warehouse: Warehouse) -> DataFrame
     )
 
 
+def _with_sentiment(rows: DataFrame, column: str, scorer: Scorer, sized_like: DataFrame) -> DataFrame:
+    text = cut(column, SCORED_CHARACTERS)
+    hashed = rows.drop("sentiment_score").withColumn("text_hash", F.sha2(text, 256))
+    scores = scorer.score(hashed.select("text_hash", text.alias("text")).distinct())
+    scored = lookup_join(hashed, scores, ["text_hash"], "left", sized_like=sized_like).drop("text_hash")
+    return scored.withColumns(
+        {"sentiment_label": label_of(F.col("sentiment_score")), "model_version": F.lit(scorer.model_version)}
+    )
+
+
 def _model_table(model_version: str) -> Table:
     counts = ", ".join(f"{name} BIGINT NOT NULL" for name in _CLASSES)
     return Table("models", f"sentiment_{model_version}", f"feature INT NOT NULL, {counts}")

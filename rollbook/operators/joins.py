@@ -87,7 +87,7 @@ def with_group_figures(
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which null keys match each other."""
+    """A join, other than a right or full one, in which null keys match each other."""
     renamed = {key: f"_other_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import join_null_safe
 from rollbook.operators.ranking import with_position
 from rollbook.operators.sizes import fits_broadcast
 
@@ -58,14 +57,6 @@ def changed_rows(
     return rows.drop("_stored")
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target with each changed row put in place of the row that has its key, if any.
-
-    Here parts of the key may be null.
-    """
-    return join_null_safe(target, changes.select(*keys), keys, "left_anti").unionByName(changes)
-
-
 def new_members(dimension: DataFrame, names: DataFrame, name: str, member_id: str) -> DataFrame:
     """The distinct names that a dimension lacks, numbered in order after its greatest id."""
     unseen = new_rows(dimension, names.select(name).distinct(), [name])

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.session import materialize
 
@@ -20,8 +21,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def count_and_bytes(rows: DataFrame, text: str) -> tuple[int, int]:
+    """Run a job to learn the number of rows and the uncompressed size of one column."""
+    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(text)))).first())
 
 
 def measured(lookup: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. The folder is only read. Jobs that store
 tables do so below ``output_root``, or without it in shared scratch space until the application ends.
+With an ``output_root`` a job first takes over the history that it reads, and then works on that and on
+whatever other jobs have loaded there. So jobs can share one warehouse in any order.
 
 Beside each module, ``*_sql`` states the same results in DuckDB SQL for the tests to compare with.
 """
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import instant
 from rollbook.sources.dataset import Dataset
-from rollbook.sources.tables import Table
+from rollbook.sources.tables import LINEAGE_COLUMNS, Table
 from rollbook.sources.warehouse import Warehouse
 
 # The clock is an argument of every job, so that a run can be repeated exactly. These are defaults.
@@ -23,13 +25,28 @@ RUN_TIME = datetime(2026, 7, 1, tzinfo=timezone.utc)
 FIRST_GOLD_RUN = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
-def open_warehouse(spark: SparkSession, output_root: str | None) -> Warehouse:
-    return Warehouse(spark, output_root) if output_root else Warehouse.in_scratch(spark)
+class _ContinuedDataset(Dataset):
+    """A dataset whose history goes on in a warehouse."""
+
+    def __init__(self, warehouse: Warehouse, data_dir: str):
+        super().__init__(warehouse.spark, data_dir)
+        self._warehouse = warehouse
+
+    def read(self, table: Table) -> DataFrame:
+        return with_history(self._warehouse, self, table).read(table).drop(*LINEAGE_COLUMNS)
+
+
+def open_job(spark: SparkSession, data_dir: str, output_root: str | None) -> tuple[Dataset, Warehouse]:
+    """What a storing job reads, and where it writes."""
+    if not output_root:
+        return Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, output_root, sole_writer=True)
+    return _ContinuedDataset(warehouse, data_dir), warehouse
 
 
 def with_history(warehouse: Warehouse, data: Dataset, *tables: Table) -> Warehouse:
     """The warehouse, once it holds copies of these tables of the dataset."""
-    warehouse.take_over({table: data.read(table) for table in tables})
+    warehouse.take_over({table: data.history(table) for table in tables})
     return warehouse
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.escapes import count_repairs, repair_escapes
-from rollbook.plans import RUN_TIME, open_warehouse, with_history
+from rollbook.plans import RUN_TIME, open_job, with_history
 from rollbook.silver import duplicates, feedback, recovery, registrations, strict_checks
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.tables import IDENTITY_MAP, LINEAGE_COLUMNS, REGISTRATIONS, SILVER_TABLES
@@ -63,8 +63,8 @@ def strict_score_checks(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Sort all score rows into passing and quarantined, and return each failed check."""
-    checked = strict_checks.check_scores(Dataset(spark, data_dir).exports)
-    warehouse = open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    checked = strict_checks.check_scores(data.exports)
     return strict_checks.store_checked(checked, strict_checks.CHECKED_SCORES, warehouse, run_time)
 
 
@@ -75,15 +75,16 @@ def strict_registration_checks(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Sort all submissions into passing and quarantined, and return each failed check."""
-    checked = strict_checks.check_registrations(Dataset(spark, data_dir).exports)
-    tables, warehouse = strict_checks.CHECKED_REGISTRATIONS, open_warehouse(spark, output_root)
-    return strict_checks.store_checked(checked, tables, warehouse, run_time)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    checked = strict_checks.check_registrations(data.exports)
+    return strict_checks.store_checked(checked, strict_checks.CHECKED_REGISTRATIONS, warehouse, run_time)
 
 
 def replay_rejects(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Retry the registrations that were quarantined for their email, and return each outcome."""
-    retried = _retried_rejects(Dataset(spark, data_dir))
-    return recovery.store_retried(retried, open_warehouse(spark, output_root))
+    data, warehouse = open_job(spark, data_dir, output_root)
+    retried = _retried_rejects(data)
+    return recovery.store_retried(retried, warehouse)
 
 
 def load_recovered_registrations(
@@ -93,7 +94,7 @@ def load_recovered_registrations(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load what ``replay_rejects`` recovers into Silver and the identity map; returns the new rows."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     with_history(warehouse, data, REGISTRATIONS, IDENTITY_MAP)
     recovery.store_retried(_retried_rejects(data), warehouse)
     return recovery.load_recovered(warehouse, run_time).drop(*LINEAGE_COLUMNS)
@@ -114,10 +115,11 @@ def dedup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_loads(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Rewrite the four Silver tables without copies, and return each file's counts."""
-    data = Dataset(spark, data_dir)
-    silver = {table.without(*LINEAGE_COLUMNS): data.read(table) for table in SILVER_TABLES}
-    return duplicates.rewrite_without_copies(silver, open_warehouse(spark, output_root))
+    """Rewrite the four stored Silver tables without copies, and return each file's counts."""
+    data, warehouse = open_job(spark, data_dir, output_root)
+    with_history(warehouse, data, *SILVER_TABLES)
+    silver = {table: warehouse.read(table) for table in SILVER_TABLES}
+    return duplicates.rewrite_without_copies(silver, warehouse)
 
 
 def _retried_rejects(data: Dataset) -> DataFrame:

@@ -11,8 +11,9 @@ from rollbook.bronze.drift import compare_headers, record_mismatches
 from rollbook.bronze.exports import Exports
 from rollbook.functions.text import translate_value
 from rollbook.functions.times import instant
+from rollbook.gold.star import rebuild_learners
 from rollbook.operators.frames import union_labelled
-from rollbook.plans import RUN_TIME, open_warehouse, with_history
+from rollbook.plans import RUN_TIME, open_job, with_history
 from rollbook.reports.operations import row_counts, rows_per_file
 from rollbook.session import materialize
 from rollbook.silver.activity import ACTIVITY_LOADER
@@ -22,11 +23,20 @@ from rollbook.silver.load import Load, load_exports, load_uploads
 from rollbook.silver.loader import Loader
 from rollbook.silver.outcomes import summarize
 from rollbook.silver.registrations import REGISTRATIONS_LOADER
+from rollbook.silver.resent import replace_resent
 from rollbook.silver.routing import resolved_columns, routes
 from rollbook.silver.run_log import pending
 from rollbook.silver.scores import SCORES_LOADER
 from rollbook.sources.dataset import Dataset
-from rollbook.sources.tables import CORE_TABLES, IDENTITY_MAP, REJECTS, RUN_LOG, SILVER_TABLES
+from rollbook.sources.tables import (
+    CORE_TABLES,
+    DIM_LEARNER,
+    IDENTITY_MAP,
+    REJECTS,
+    RUN_LOG,
+    SILVER_TABLES,
+    Table,
+)
 from rollbook.sources.uploads import decode_csv, decode_workbooks, distinct_uploads
 from rollbook.sources.warehouse import Warehouse
 
@@ -37,13 +47,9 @@ _OUTCOME = ("status", "row_count", "error_count", "message")
 
 def create_tables(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Set up the core tables, take over the history, and count each table's stored rows."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
-    history = {table: data.read(table) for table in (IDENTITY_MAP, *SILVER_TABLES, RUN_LOG)}
-    for loader, table in REJECTS.items():
-        history[table] = data.rejects.where(F.col("loader") == loader)
-
+    data, warehouse = open_job(spark, data_dir, output_root)
     warehouse.create(*CORE_TABLES)
-    warehouse.take_over(history)
+    warehouse.take_over(_core_history(data))
     # Every deployment runs the creation again, and it must leave filled tables alone.
     warehouse.create(*CORE_TABLES)
 
@@ -84,9 +90,10 @@ def schema_drift(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Each file's missing and extra columns. Files that have any are recorded as rejects."""
-    data = Dataset(spark, data_dir)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    data = data
     comparison = materialize(compare_headers(data.exports.files, data.manifest))
-    record_mismatches(comparison, open_warehouse(spark, output_root), run_time)
+    record_mismatches(comparison, warehouse, run_time)
     return comparison
 
 
@@ -98,7 +105,7 @@ def ingest_registrations(
     dry_run: bool = False,
 ) -> DataFrame:
     """Load the pending registration forms, and return the new Silver rows."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     return _ingest(REGISTRATIONS_LOADER, data, warehouse, run_time, dry_run)
 
 
@@ -110,7 +117,7 @@ def ingest_scores(
     dry_run: bool = False,
 ) -> DataFrame:
     """Load the pending score sheets, and return the new Silver rows."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     return _ingest(SCORES_LOADER, data, warehouse, run_time, dry_run)
 
 
@@ -122,7 +129,7 @@ def ingest_activity(
     dry_run: bool = False,
 ) -> DataFrame:
     """Load the pending activity exports, and return the new Silver rows."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     return _ingest(ACTIVITY_LOADER, data, warehouse, run_time, dry_run)
 
 
@@ -134,7 +141,7 @@ def ingest_feedback(
     dry_run: bool = False,
 ) -> DataFrame:
     """Load the pending feedback forms, and return the new Silver rows."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     return _ingest(FEEDBACK_LOADER, data, warehouse, run_time, dry_run)
 
 
@@ -146,10 +153,9 @@ def ingest_uploads(
     dry_run: bool = False,
 ) -> DataFrame:
     """Load all pending uploads from their raw bytes, and return the log rows written."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     if dry_run:
-        waiting = pending(distinct_uploads(data.uploads), data.run_log)
-        load = load_uploads(waiting, warehouse, run_time, dry_run=True)
+        load = load_uploads(pending(data.uploads, data.history(RUN_LOG)), warehouse, run_time, dry_run=True)
     else:
         load = load_uploads(data.uploads, with_history(warehouse, data, RUN_LOG, IDENTITY_MAP), run_time)
     return load.files.select("source_file", "loader", *_OUTCOME)
@@ -162,7 +168,7 @@ def upsert_identity_map(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Merge the emails and names of pending forms into the identity map, and return all of it."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     with_history(warehouse, data, IDENTITY_MAP)
     merge_identities(winning_claims(identity_claims(pending_exports(data))), warehouse, run_time)
     return warehouse.read(IDENTITY_MAP)
@@ -175,7 +181,8 @@ def quarantine_rows(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Store and return what the pending files hold that cannot be loaded, with its content."""
-    load = Load(pending_exports(Dataset(spark, data_dir)), open_warehouse(spark, output_root), run_time)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    load = Load(pending_exports(data), warehouse, run_time)
     rejects = union_labelled({loader.name: rows for loader, rows in load.store_rejects().items()}, "loader")
     return rejects.select("source_file", "loader", "row_idx", "reject_reason", "raw_row")
 
@@ -194,7 +201,7 @@ def log_file_runs(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of all pending files would do, per loader and status. Nothing is written."""
     exports = pending_exports(Dataset(spark, data_dir))
-    return summarize(load_exports(exports, Warehouse.in_scratch(spark), RUN_TIME, dry_run=True).files)
+    return summarize(Load(exports, Warehouse.in_scratch(spark), RUN_TIME).run(dry_run=True).files)
 
 
 def resume_stopped_load(
@@ -220,16 +227,37 @@ def resume_stopped_load(
     return rows_per_file({table.name: warehouse.read(table) for table in SILVER_TABLES})
 
 
+def replace_resent_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Load the files that came again after their last load in place of their earlier rows and rejects."""
+    data, warehouse = open_job(spark, data_dir, output_root)
+    warehouse.take_over(_core_history(data))
+    replaced = replace_resent(data.exports, warehouse, run_time)
+    if warehouse.labels(DIM_LEARNER):
+        rebuild_learners(warehouse)
+    return replaced
+
+
 def pending_exports(data: Dataset) -> Exports:
-    """The dataset's exports that its own log does not show as loaded."""
-    return data.exports.with_files(pending(data.exports.files, data.run_log))
+    """The dataset's exports that its log does not show as loaded."""
+    return data.exports.narrowed(pending(data.exports.files, data.run_log))
+
+
+def _core_history(data: Dataset) -> dict[Table, DataFrame]:
+    rejects = {table: data.rejects.where(F.col("loader") == loader) for loader, table in REJECTS.items()}
+    return {table: data.history(table) for table in (IDENTITY_MAP, *SILVER_TABLES, RUN_LOG)} | rejects
 
 
 def _ingest(
     loader: Loader, data: Dataset, warehouse: Warehouse, run_time: datetime, dry_run: bool
 ) -> DataFrame:
     if dry_run:
-        load = load_exports(pending_exports(data), warehouse, run_time, loaders=[loader], dry_run=True)
+        waiting = data.exports.with_files(pending(data.exports.files, data.history(RUN_LOG)))
+        load = load_exports(waiting, warehouse, run_time, loaders=[loader], dry_run=True)
     else:
         history = [RUN_LOG, IDENTITY_MAP] if loader is REGISTRATIONS_LOADER else [RUN_LOG]
         load = load_exports(data.exports, with_history(warehouse, data, *history), run_time, loaders=[loader])

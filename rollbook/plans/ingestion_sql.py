@@ -189,7 +189,9 @@ WITH members AS (
     FROM (SELECT *, unnest(range(1, len(names) + 1)) AS place
         FROM ({_SCREENED_ROWS}) WHERE reject_reason IS NOT NULL))
 SELECT source_file, loader, row_idx, reject_reason, left('{{' || string_agg(
-        to_json(concat_ws('.', names[place], nullif(earlier, 0)))::VARCHAR || ':'
+        to_json(if(earlier = 0, names[place], list_filter(
+            list_transform(range(1, len(names) + 1), lambda number: names[place] || '.' || number),
+            lambda name: NOT list_contains(names, name))[earlier]))::VARCHAR || ':'
             || coalesce(to_json(cells[place])::VARCHAR, 'null'),
         ',' ORDER BY place) || '}}', 100000) AS raw_row
 FROM members
@@ -250,3 +252,44 @@ _SILVER_AFTER_LOAD = union(
 RESUME_STOPPED_LOAD = f"""
 SELECT table_name, source_file, count(*) AS row_count FROM ({_SILVER_AFTER_LOAD}) GROUP BY ALL
 """
+
+NEW_SILVER_ROWS = dict(
+    zip(sql.SILVER, (INGEST_REGISTRATIONS, INGEST_SCORES, INGEST_ACTIVITY, INGEST_FEEDBACK))
+)
+
+
+def _learners_by_file(tables) -> str:
+    return union(
+        f"""SELECT source_file, '{loader}' AS loader, count(*) AS row_total,
+            list(DISTINCT {"learner_id" if loader == "registrations" else "learner_identifier"}) AS learners
+        FROM {table} GROUP BY ALL"""
+        for loader, table in zip(sql.LOADERS, tables)
+    )
+
+
+def _only_in(one: str, other: str) -> str:
+    shared = f"list_intersect({one}.learners, coalesce({other}.learners, []))"
+    return f"coalesce(list_count({one}.learners) - list_count({shared}), 0)"
+
+
+# Within as_if_pending, the log is empty.
+REPLACE_RESENT_FILES = f"""
+WITH as_if_pending AS (
+    WITH run_log AS (SELECT '' AS source_file, '' AS status WHERE false)
+    SELECT *, {sql.LOADED} AS loads FROM ({LOG_FILE_RUNS})
+    LEFT JOIN ({_learners_by_file(f"({rows})" for rows in NEW_SILVER_ROWS.values())})
+        USING (source_file, loader))
+SELECT source_file, loader, status, coalesce(earlier.row_total, 0) AS rows_before,
+    if(loads, row_count, rows_before) AS rows_after, coalesce(rejected, 0) AS rejects_before,
+    if(loads, error_count, rejects_before) AS rejects_after,
+    if(loads, {_only_in("as_if_pending", "earlier")}, 0) AS learners_added,
+    if(loads, {_only_in("earlier", "as_if_pending")}, 0) AS learners_removed
+FROM as_if_pending
+JOIN bronze_files USING (source_file)
+JOIN (SELECT source_file, max(logged_at) AS loaded_at FROM run_log WHERE {sql.LOADED} GROUP BY ALL)
+    USING (source_file)
+LEFT JOIN ({_learners_by_file(sql.SILVER)}) AS earlier USING (source_file, loader)
+LEFT JOIN (SELECT source_file, loader, count(*) AS rejected FROM rejects GROUP BY ALL)
+    USING (source_file, loader)
+WHERE arrived_at > loaded_at
+"""

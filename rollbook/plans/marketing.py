@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import Exports
 from rollbook.marketing import impact, linkedin, reach, web, youtube
 from rollbook.marketing.feeds import REPORT, Feed, load_feeds
 from rollbook.marketing.load import load_marketing
 from rollbook.operators.frames import union_labelled
-from rollbook.plans import FIRST_GOLD_RUN, RUN_TIME, in_two_runs, open_warehouse
+from rollbook.plans import FIRST_GOLD_RUN, RUN_TIME, in_two_runs, open_job
 from rollbook.session import materialize
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.warehouse import Warehouse
@@ -24,8 +25,8 @@ def youtube_summary(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the video channel's views, watch time and subscribers per account and report."""
-    exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    return _load(youtube.SUMMARY, exports, warehouse, run_time)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    return _load(youtube.SUMMARY, data.exports, warehouse, run_time)
 
 
 def youtube_top_content(
@@ -35,8 +36,8 @@ def youtube_top_content(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load each video's views and rank per report."""
-    exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    return _load(youtube.TOP_CONTENT, exports, warehouse, run_time).drop("source_file")
+    data, warehouse = open_job(spark, data_dir, output_root)
+    return _load(youtube.TOP_CONTENT, data.exports, warehouse, run_time).drop("source_file")
 
 
 def youtube_breakdowns(
@@ -46,10 +47,10 @@ def youtube_breakdowns(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the views per search term and per device."""
-    exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     feeds = {"search": youtube.SEARCH_TERMS, "device": youtube.DEVICES}
-    rows = load_feeds(list(feeds.values()), exports, warehouse, run_time).rows
-    loaded = {name: rows[feed] for name, feed in feeds.items()}
+    load_feeds(list(feeds.values()), data.exports, warehouse, run_time)
+    loaded = {name: feed.content(warehouse) for name, feed in feeds.items()}
     figures = ("label", "device", "views", "is_upper_bound", "share_pct")
     return union_labelled(loaded, "breakdown").select(
         "source_file", "row_idx", *REPORT, "breakdown", *figures
@@ -63,8 +64,8 @@ def linkedin_daily(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load followers, visitors and engagement as one value per account, day and metric."""
-    exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    return _load(linkedin.DAILY, exports, warehouse, run_time)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    return _load(linkedin.DAILY, data.exports, warehouse, run_time)
 
 
 def competitor_metrics(
@@ -74,8 +75,8 @@ def competitor_metrics(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the competitor matrices as one value per competitor, metric and day."""
-    exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    loaded = _load(linkedin.COMPETITORS, exports, warehouse, run_time)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    loaded = _load(linkedin.COMPETITORS, data.exports, warehouse, run_time)
     return linkedin.merge_competitors(loaded, warehouse).select(
         "account_id", "competitor_name", "metric", "metric_date", "competitor_id", "metric_value"
     )
@@ -87,9 +88,9 @@ def web_traffic(
     output_root: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Rebuild the fact with each country's requests and their share per report."""
-    exports, warehouse = Dataset(spark, data_dir).exports, open_warehouse(spark, output_root)
-    return _load(web.TRAFFIC, exports, warehouse, run_time).drop("source_file")
+    """Load the fact with each country's requests and their share per report."""
+    data, warehouse = open_job(spark, data_dir, output_root)
+    return _load(web.TRAFFIC, data.exports, warehouse, run_time).drop("source_file")
 
 
 def exports_to_reach(
@@ -98,9 +99,9 @@ def exports_to_reach(
     output_root: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Carry all channel exports through Silver and Gold, and return the stored reach fact."""
-    warehouse = open_warehouse(spark, output_root)
-    load_marketing(Dataset(spark, data_dir).exports, warehouse, run_time)
+    """Carry the pending channel exports through Silver and Gold, and return the stored reach fact."""
+    data, warehouse = open_job(spark, data_dir, output_root)
+    load_marketing(data.exports, warehouse, run_time)
     return warehouse.read(reach.FACT_REACH)
 
 
@@ -111,21 +112,18 @@ def marketing_dims(
     first_run: datetime = FIRST_GOLD_RUN,
 ) -> DataFrame:
     """Maintain the channel and content dimensions, and list the members of both."""
-    warehouse = open_warehouse(spark, output_root)
-    for metrics in in_two_runs(Dataset(spark, data_dir).marketing_metrics, first_run):
+    data, warehouse = open_job(spark, data_dir, output_root)
+    for metrics in in_two_runs(data.marketing_metrics, first_run):
         reach.merge_dimensions(metrics, warehouse)
-    stored = {"channel": reach.DIM_CHANNEL, "content": reach.DIM_CONTENT}
-    members = {
-        name: warehouse.read(table).toDF("member_id", "member_name") for name, table in stored.items()
-    }
-    return union_labelled(members, "dimension")
+    return reach.dimension_members(warehouse)
 
 
 def marketing_reach(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuild the fact with each channel's reach per day and per week."""
+    data, warehouse = open_job(spark, data_dir, output_root)
     # The stored fact has a folder per day; reading all of it back costs more than staging it.
-    rows = materialize(reach.reach_facts(Dataset(spark, data_dir).marketing_metrics))
-    open_warehouse(spark, output_root).replace(reach.FACT_REACH, rows)
+    rows = materialize(reach.reach_facts(data.marketing_metrics))
+    warehouse.replace(reach.FACT_REACH, rows)
     return rows
 
 
@@ -145,5 +143,21 @@ def marketing_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.spike_response(spikes, data.registrations)
 
 
+def campaign_roi(
+    spark: SparkSession, data_dir: str, campaigns: DataFrame | None = None, learner_value: float | None = None
+) -> DataFrame:
+    """Each campaign's reach, its share of the new learners, and its return on spend.
+
+    No registration names a campaign, so concurrent ones share a learner by their reach per day. ``campaigns``
+    takes the place of the dataset's, and ``learner_value`` stands in where a campaign has none.
+    """
+    data = Dataset(spark, data_dir)
+    reached = impact.with_campaign_reach(data.campaigns if campaigns is None else campaigns, data.marketing_metrics)
+    worth = F.coalesce("learner_value", F.lit(learner_value))
+    reach_per_day = F.try_divide("reach", F.datediff("last_day", "first_day") + 1)
+    return impact.campaign_returns(reached, data.registrations, worth, reach_per_day)
+
+
 def _load(feed: Feed, exports: Exports, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    return load_feeds([feed], exports, warehouse, run_time).rows[feed]
+    load_feeds([feed], exports, warehouse, run_time)
+    return feed.content(warehouse)

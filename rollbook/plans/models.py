@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.models import score_blend, sentiment
-from rollbook.plans import open_warehouse
-from rollbook.sources.dataset import Dataset
+from rollbook.plans import open_job
+from rollbook.silver.feedback import open_answers
 
 
 def enrich_sentiment(
@@ -19,8 +19,8 @@ def enrich_sentiment(
 
     Unless a ``scorer`` is given, one is trained on the labelled rows and stored.
     """
-    feedback, warehouse = Dataset(spark, data_dir).feedback, open_warehouse(spark, output_root)
-    return sentiment.store_enriched(feedback, warehouse, scorer).select(
+    data, warehouse = open_job(spark, data_dir, output_root)
+    return sentiment.store_enriched(data.feedback, warehouse, scorer).select(
         "source_file",
         "feedback_id",
         "rating",
@@ -31,15 +31,33 @@ def enrich_sentiment(
     )
 
 
+def question_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    scorer: sentiment.Scorer | None = None,
+) -> DataFrame:
+    """Store the sentiment of every answer to an open question, as its file supplies it or else as scored.
+
+    Unless a ``scorer`` is given, one is trained on the labelled feedback and stored.
+    """
+    data, warehouse = open_job(spark, data_dir, output_root)
+    scorer = scorer or sentiment.train_scorer(sentiment.examples(data.feedback), warehouse)
+    labelled = sentiment.label_answers(open_answers(data.exports), scorer)
+    return warehouse.replace(sentiment.QUESTION_SENTIMENT, labelled)
+
+
 def evaluate_sentiment_model(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """The scorer's predictions beside the true labels of texts that it was not trained on."""
-    feedback = Dataset(spark, data_dir).feedback
-    return sentiment.held_out_predictions(feedback, open_warehouse(spark, output_root))
+    data, warehouse = open_job(spark, data_dir, output_root)
+    feedback = data.feedback
+    return sentiment.held_out_predictions(feedback, warehouse)
 
 
 def fit_score_blend(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Fit and store the weights by which score sheets blend platform score and minutes."""
-    fit = score_blend.fit_blend(score_blend.blend_observations(Dataset(spark, data_dir).exports))
-    return open_warehouse(spark, output_root).replace(score_blend.BLEND_WEIGHTS, fit)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    fit = score_blend.fit_blend(score_blend.blend_observations(data.exports))
+    return warehouse.replace(score_blend.BLEND_WEIGHTS, fit)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.gold import dimensions, facts
+from rollbook.gold import dimensions, facts, star
 from rollbook.gold.scoring import SCORES_V1
-from rollbook.plans import open_warehouse
+from rollbook.marketing import reach
+from rollbook.marketing.load import METRICS, load_marketing, refresh_marketing
+from rollbook.plans import FIRST_GOLD_RUN, RUN_TIME, in_two_runs, open_job, with_history
 from rollbook.plans.star import staged_score_facts
-from rollbook.reports import dashboards, enrollment, opinions, sketches
+from rollbook.reports import dashboards, enrollment, opinions, sketches, views
 from rollbook.reports.dashboards import published
+from rollbook.session import run_together
+from rollbook.silver.load import load_exports
 from rollbook.sources.dataset import Dataset
+from rollbook.sources.tables import IDENTITY_MAP, RUN_LOG, SILVER_TABLES
 
 
 def enrollment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +78,9 @@ def approx_distinct_learners(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Store a sketch per cohort and programme, and estimate all learner totals from the sketches."""
-    summaries = sketches.learner_sketches(Dataset(spark, data_dir).registrations)
-    stored = open_warehouse(spark, output_root).replace(sketches.LEARNER_SKETCHES, summaries)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    summaries = sketches.learner_sketches(data.registrations)
+    stored = warehouse.replace(sketches.LEARNER_SKETCHES, summaries)
     return sketches.learner_estimates(stored)
 
 
@@ -114,3 +122,31 @@ def dash_public(
     """Anonymous learner counts for the website, without the groups that are too small to show."""
     counts = dashboards.public_counts(Dataset(spark, data_dir).registrations, min_group)
     return published(counts, "dash_public")
+
+
+def exports_to_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Run the whole warehouse: load all pending exports, refresh Gold and publish the views.
+
+    A new warehouse first gets Gold from the history alone. Returns each view's rows and control total.
+    """
+    data, warehouse = open_job(spark, data_dir, output_root)
+    with_history(warehouse, data, IDENTITY_MAP, *SILVER_TABLES, RUN_LOG, METRICS)
+
+    def refresh_training() -> None:
+        star.refresh_stored(warehouse)
+        facts.rebuild_facts(warehouse)
+
+    if not warehouse.labels(star.REFRESHES):
+        reach.merge_dimensions(in_two_runs(warehouse.read(METRICS), FIRST_GOLD_RUN)[0], warehouse)
+        run_together(spark, [refresh_training, lambda: refresh_marketing(warehouse)])
+    load_exports(data.exports, warehouse, run_time)
+    run_together(spark, [refresh_training, lambda: load_marketing(data.exports, warehouse, run_time)])
+
+    wanted = {*views.CONTROL_COLUMNS, "dash_admin_authorised"}
+    views.publish_views(warehouse, restricted=True, now=run_time, only=wanted)
+    return views.control_totals(spark)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rollbook.plans import audit_sql, ingestion_sql, marketing_sql
 from rollbook.plans import common_sql as sql
 from rollbook.plans import star_sql as star
 from rollbook.plans.common_sql import HISTORY, any_case, filled, fold, total
@@ -173,3 +174,57 @@ FROM (
 GROUP BY cohort_id, program, nationality
 HAVING count(*) >= 5
 """
+
+_NEW_METRICS = f"""
+    SELECT account_id, 'YouTube' AS channel, report_date AS metric_date, content AS item, 'views' AS metric,
+        views AS metric_value
+    FROM ({marketing_sql.YOUTUBE_TOP_CONTENT}) WHERE report_kind = 'standard'
+    UNION ALL SELECT account_id, 'Web', report_date, country, 'requests', requests
+    FROM ({marketing_sql.WEB_TRAFFIC})
+    UNION ALL SELECT account_id, 'LinkedIn', metric_date, NULL,
+        if(metric = 'total_followers', 'new_followers', replace(metric, '_total', '')),
+        TRY_CAST(trunc(metric_value) AS BIGINT)
+    FROM ({marketing_sql.LINKEDIN_DAILY})
+    WHERE metric IN ('impressions_total', 'clicks_total', 'reactions_total', 'total_followers')"""
+
+_CHANNEL_FILES = r"""
+    SELECT source_file FROM bronze_files
+    WHERE regexp_full_match(source_file, '(youtube|linkedin|analytics)/\d{1,18}/\d{4}-\d\d-\d\d/[^/]*')
+        AND TRY_CAST(split_part(source_file, '/', 3) AS DATE) IS NOT NULL"""
+
+_NEW_ROWS = {
+    **{
+        table: f"SELECT * EXCLUDE (row_idx), {sql.RUN_TIME} AS ingestion_time FROM ({rows})"
+        for table, rows in ingestion_sql.NEW_SILVER_ROWS.items()
+    },
+    "marketing_metrics": f"SELECT *, {sql.RUN_TIME} AS ingestion_time FROM ({_NEW_METRICS})",
+    "run_log": f"SELECT source_file FROM ({ingestion_sql.LOG_FILE_RUNS}) UNION {_CHANNEL_FILES}",
+}
+
+_CONTROLLED_VIEWS = (
+    ("dim_learner", star.DIM_LEARNER, "registration_count"),
+    ("scores_v1", star.SCORES_V1, "total_points"),
+    ("engagement_v1", star.ENGAGEMENT_V1, "engagement_score"),
+    ("dash_admin", DASH_ADMIN, "learning_minutes"),
+    ("dash_board", DASH_BOARD, "positive_share"),
+    ("dash_public", DASH_PUBLIC, "learners"),
+    ("expert_ratings", EXPERT_RATINGS, "responses"),
+    ("load_health", audit_sql.LOAD_HEALTH, "files"),
+    ("dash_marketing", DASH_MARKETING, "clicks"),
+    ("marketing_reach", marketing_sql.MARKETING_REACH, "reach"),
+    ("marketing_dims", marketing_sql.MARKETING_DIMS, "member_id"),
+    ("web_traffic", marketing_sql.WEB_TRAFFIC, "requests"),
+)
+_CONTROL_TOTALS = sql.union(
+    f"""SELECT '{view}' AS view_name, count(*) AS row_count,
+        coalesce(sum({column}), 0)::DOUBLE AS control_total FROM ({rows})"""
+    for view, rows, column in _CONTROLLED_VIEWS
+)
+
+# Each table's name is given anew to its rows after the load, and the views are then stated as ever.
+EXPORTS_TO_DASHBOARDS = f"""
+WITH bronze_files AS (FROM bronze_files WHERE {sql.PENDING}),
+secure_id_map AS ({ingestion_sql.UPSERT_IDENTITY_MAP}),
+{", ".join(f"{table} AS (FROM {table} UNION ALL BY NAME ({rows}))" for table, rows in _NEW_ROWS.items())}
+FROM ({_CONTROL_TOTALS})
+"""

@@ -12,8 +12,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.gold import dimensions, facts, scoring, star
-from rollbook.plans import FIRST_GOLD_RUN, RUN_TIME, in_two_runs, open_warehouse, with_history
+from rollbook.gold import attributes, dimensions, facts, migration, scoring, star
+from rollbook.matching.aliases import ALIAS_MAP, alias_groups, alias_map
+from rollbook.plans import FIRST_GOLD_RUN, RUN_TIME, in_two_runs, open_job, with_history
 from rollbook.reports.dashboards import published
 from rollbook.reports.enrollment import enrollment_growth, with_names
 from rollbook.reports.operations import row_counts, table_changes
@@ -28,15 +29,15 @@ LAST_GOLD_RUN = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 def dim_date(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Extend the stored calendar up to the day of the latest load."""
-    warehouse = open_warehouse(spark, output_root)
-    star.merge_dates(Dataset(spark, data_dir).registrations, warehouse)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    star.merge_dates(data.registrations, warehouse)
     return warehouse.read(tables.DIM_DATE)
 
 
 def dim_cohort(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Add the cohorts that the stored dimension lacks."""
-    warehouse = open_warehouse(spark, output_root)
-    star.merge_cohorts(Dataset(spark, data_dir).registrations, warehouse)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    star.merge_cohorts(data.registrations, warehouse)
     return warehouse.read(tables.DIM_COHORT)
 
 
@@ -47,8 +48,8 @@ def dim_institution(
     first_run: datetime = FIRST_GOLD_RUN,
 ) -> DataFrame:
     """Give every school name an id that later runs leave unchanged."""
-    warehouse = open_warehouse(spark, output_root)
-    for registrations in in_two_runs(Dataset(spark, data_dir).registrations, first_run):
+    data, warehouse = open_job(spark, data_dir, output_root)
+    for registrations in in_two_runs(data.registrations, first_run):
         star.merge_institutions(registrations, warehouse)
     return warehouse.read(tables.DIM_INSTITUTION)
 
@@ -60,8 +61,8 @@ def dim_learner(
     first_run: datetime = FIRST_GOLD_RUN,
 ) -> DataFrame:
     """Upsert each learner's first day, latest cohort and number of registrations."""
-    warehouse = open_warehouse(spark, output_root)
-    for registrations in in_two_runs(Dataset(spark, data_dir).registrations, first_run):
+    data, warehouse = open_job(spark, data_dir, output_root)
+    for registrations in in_two_runs(data.registrations, first_run):
         star.merge_learners(registrations, warehouse)
     return warehouse.read(tables.DIM_LEARNER).drop("counted_until")
 
@@ -70,14 +71,14 @@ def bridge_learner_field(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Add the enrollments that the stored bridge lacks."""
-    warehouse = open_warehouse(spark, output_root)
-    warehouse.insert_new(tables.BRIDGE, dimensions.enrollments(Dataset(spark, data_dir).registrations))
+    data, warehouse = open_job(spark, data_dir, output_root)
+    warehouse.insert_new(tables.BRIDGE, dimensions.enrollments(data.registrations))
     return warehouse.read(tables.BRIDGE)
 
 
 def expand_both(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Add to the bridge the enrollments that only score sheets reveal; "Both" is two fields."""
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
     warehouse.insert_new(tables.BRIDGE, dimensions.enrollments(data.registrations))
     warehouse.insert_new(tables.BRIDGE, facts.score_enrollments(data.scores, data.identity_map))
     return warehouse.read(tables.BRIDGE)
@@ -93,8 +94,8 @@ def backfill_gold(
 
     Returns each table's size after the two runs, and how many rows the repeat changed.
     """
-    warehouse = open_warehouse(spark, output_root)
-    early, everything = in_two_runs(Dataset(spark, data_dir).registrations, first_run)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    early, everything = in_two_runs(data.registrations, first_run)
 
     def state_after(registrations: DataFrame) -> dict[str, DataFrame]:
         star.backfill(registrations, warehouse)
@@ -112,8 +113,8 @@ def incremental_gold(
     last_run: datetime = LAST_GOLD_RUN,
 ) -> DataFrame:
     """Bring Gold up to ``last_run``, refresh it from the later rows alone, and return the changes."""
-    registrations = Dataset(spark, data_dir).registrations
-    warehouse = open_warehouse(spark, output_root)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    registrations = data.registrations
     star.refresh(registrations, warehouse, until=last_run)
     return star.refresh(registrations, warehouse).changes()
 
@@ -128,8 +129,8 @@ def exports_to_enrollment(
 
     Returns the learners of each cohort and field before and after.
     """
-    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_root)
-    with_history(warehouse, data, tables.REGISTRATIONS, tables.RUN_LOG)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    with_history(warehouse, data, tables.REGISTRATIONS, tables.IDENTITY_MAP, tables.RUN_LOG)
     star.merge_fields(warehouse)
 
     def bridge_with(registrations: DataFrame) -> DataFrame:
@@ -146,23 +147,63 @@ def exports_to_enrollment(
 
 def fact_scores(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuild the fact with each learner's latest measures per cohort and field."""
-    data = Dataset(spark, data_dir)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    data = data
     rows = facts.score_facts(data.scores, data.identity_map)
-    return open_warehouse(spark, output_root).replace(facts.FACT_SCORES, rows)
+    return warehouse.replace(facts.FACT_SCORES, rows)
 
 
 def fact_engagement(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuild the fact with each learner's minutes and skills per cohort and provider."""
-    data = Dataset(spark, data_dir)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    data = data
     rows = facts.engagement_facts(data.activity, data.identity_map)
-    return open_warehouse(spark, output_root).replace(facts.FACT_ENGAGEMENT, rows)
+    return warehouse.replace(facts.FACT_ENGAGEMENT, rows)
 
 
 def fact_feedback(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuild the fact with each response's learner, cohort, field and sentiment."""
-    data = Dataset(spark, data_dir)
+    data, warehouse = open_job(spark, data_dir, output_root)
+    data = data
     rows = facts.feedback_facts(data.feedback, data.identity_map)
-    return open_warehouse(spark, output_root).replace(facts.FACT_FEEDBACK, rows)
+    return warehouse.replace(facts.FACT_FEEDBACK, rows)
+
+
+def aliases_to_facts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store a second version of the score and engagement facts, in which user names and second emails count.
+
+    Returns its score rows and minutes beside what the first version has.
+    """
+    data, warehouse = open_job(spark, data_dir, output_root)
+    scores, activity, identity_map = data.scores, data.activity, data.identity_map
+    aliases = warehouse.replace(ALIAS_MAP, alias_map(alias_groups(data.exports, identity_map)))
+    return facts.fact_gains(
+        warehouse.replace(facts.FACT_SCORES_V2, facts.score_facts(scores, identity_map, aliases)),
+        warehouse.replace(facts.FACT_ENGAGEMENT_V2, facts.engagement_facts(activity, identity_map, aliases)),
+        facts.score_facts(scores, identity_map),
+        facts.engagement_facts(activity, identity_map),
+    )
+
+
+def migrate_learner_ids(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Recompute all ids from cleaned emails, merge split identities, and list what each id became."""
+    data, warehouse = open_job(spark, data_dir, output_root)
+    migration.migrate_ids(with_history(warehouse, data, tables.IDENTITY_MAP, tables.REGISTRATIONS))
+    return migration.migration_report(warehouse)
+
+
+def standardize_learner_attributes(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    min_learners: int = attributes.MIN_TERM_LEARNERS,
+) -> DataFrame:
+    """Store a vocabulary of citizenships, and each learner's standard citizenship and grade band."""
+    data, warehouse = open_job(spark, data_dir, output_root)
+    spellings = attributes.citizenship_vocabulary(data.registrations, min_learners)
+    vocabulary = warehouse.replace(attributes.CITIZENSHIP_SPELLINGS, spellings)
+    learners = attributes.learner_attributes(data.registrations, vocabulary)
+    return warehouse.replace(attributes.LEARNER_ATTRIBUTES, learners)
 
 
 def scores_v1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from rollbook.plans import common_sql as sql
 from rollbook.plans.common_sql import FIRST_RUN, FOLDER_COHORT, each, filled, fold, union, utc_date
 from rollbook.plans.ingestion_sql import INGEST_REGISTRATIONS
-from rollbook.plans.matching_sql import RESOLVE_LEARNERS
+from rollbook.plans.matching_sql import LINK_LEARNER_ALIASES, RESOLVE_LEARNERS
 
 FIELDS = """(SELECT field_id::BIGINT AS field_id, field_name FROM (VALUES (1, 'Engineering Basics'),
     (2, 'SE Basics'), (3, 'Medicine Basics'), (4, 'Law Basics'), (99, 'Other'))
@@ -158,6 +158,67 @@ LEFT JOIN {_LEARNER_IDS} USING (learner_identifier)
 JOIN {FIELDS} ON replace({sql.PROGRAM}, '_', ' ') = field_name
 """
 
+_WIDER_LEARNER_IDS = f"""(
+    WITH linked AS ({LINK_LEARNER_ALIASES})
+    SELECT learner_identifier,
+        if(match_type = 'none', coalesce(email.learner_id, login.learner_id), typed.learner_id) AS learner_id
+    FROM ({RESOLVE_LEARNERS}) AS typed
+    LEFT JOIN linked AS email ON email.alias = 'email:' || {fold("learner_identifier")}
+    LEFT JOIN linked AS login ON login.alias = 'user:' || {fold("learner_identifier")})"""
+_MINUTES = f"""
+    SELECT learner_id, cohort_id, sum(total_learning_minutes)::BIGINT AS spent
+    FROM ({FACT_ENGAGEMENT}) GROUP BY ALL"""
+
+ALIASES_TO_FACTS = f"""
+SELECT learner_id, cohort_id, field_id, {each("wider.@", (*sql.MEASURES, "source_file"))},
+    wider.source_file IS NOT NULL AND earlier.source_file IS NULL AS score_added,
+    minutes_now.spent AS activity_minutes, minutes_before.spent AS activity_minutes_before
+FROM ({FACT_SCORES.replace(_LEARNER_IDS, _WIDER_LEARNER_IDS)}) AS wider
+LEFT JOIN ({FACT_SCORES}) AS earlier USING (learner_id, cohort_id, field_id)
+FULL JOIN ({_MINUTES.replace(_LEARNER_IDS, _WIDER_LEARNER_IDS)}) AS minutes_now USING (learner_id, cohort_id)
+LEFT JOIN ({_MINUTES}) AS minutes_before USING (learner_id, cohort_id)
+"""
+
+_MIGRATED = f"""(
+    SELECT coalesce(sha256({fold("email_canonical")}), learner_id) AS learner_id, start_time, ingestion_time,
+        cohort_name
+    FROM registrations LEFT JOIN secure_id_map USING (learner_id))"""
+
+MIGRATE_LEARNER_IDS = f"""
+SELECT old_learner_id, learner_id, count(*) OVER merged AS merged_rows,
+    min(created_at) OVER merged AS created_at, max(updated_at) OVER merged AS updated_at,
+    first_value(source_file) OVER (merged ORDER BY updated_at DESC, old_learner_id) AS source_file,
+    first_seen_date, coalesce(registration_count, 0) AS registration_count
+FROM (
+    SELECT * REPLACE (sha256({fold("email_canonical")}) AS learner_id), learner_id AS old_learner_id
+    FROM secure_id_map)
+LEFT JOIN ({_learners(_MIGRATED)}) USING (learner_id)
+WINDOW merged AS (PARTITION BY learner_id)
+"""
+
+STANDARDIZE_LEARNER_ATTRIBUTES = rf"""
+WITH answers AS (
+    SELECT learner_id, coalesce(start_time, ingestion_time) AS given_at, {filled("grade")} AS grade,
+        {filled("citizenship")} AS spelling,
+        nullif(regexp_replace(lower(citizenship), '[^\pL\p{{Nd}}]', '', 'g'), '') AS plain
+    FROM registrations),
+terms AS (
+    SELECT plain, spelling AS term FROM answers
+    WHERE plain IN (SELECT plain FROM answers GROUP BY plain HAVING count(DISTINCT learner_id) >= 5)
+    GROUP BY plain, spelling
+    QUALIFY row_number() OVER (PARTITION BY plain ORDER BY count(DISTINCT learner_id) DESC, spelling) = 1),
+latest AS (
+    SELECT learner_id, count(DISTINCT plain) AS citizenships_given,
+        first(plain ORDER BY given_at DESC, spelling) FILTER (plain IS NOT NULL) AS answer,
+        regexp_extract(first(grade ORDER BY given_at DESC, grade) FILTER (grade IS NOT NULL), '\d+') AS digits
+    FROM answers GROUP BY learner_id)
+SELECT learner_id, CASE WHEN answer IS NOT NULL THEN coalesce(term, 'Other') END AS citizenship,
+    citizenships_given,
+    CASE WHEN digits IN ('9', '10', '11', '12') THEN digits WHEN digits IS NOT NULL THEN 'other' END
+        AS grade_band
+FROM latest LEFT JOIN terms ON plain = answer
+"""
+
 
 def _ranked(platform: str) -> str:
     return f"""

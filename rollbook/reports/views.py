@@ -2,42 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Container, Mapping
+from datetime import datetime, timezone
+from functools import partial
 
-from rollbook.gold import scoring
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.gold import dimensions, scoring
 from rollbook.gold.facts import FACT_ENGAGEMENT, FACT_FEEDBACK, FACT_SCORES
-from rollbook.marketing.load import METRICS
-from rollbook.reports import dashboards
-from rollbook.sources.tables import BRIDGE, CORE_TABLES, DIM_LEARNER, IDENTITY_MAP, REGISTRATIONS, STAR_TABLES
+from rollbook.marketing import linkedin, reach, web
+from rollbook.marketing.load import FEEDS, METRICS
+from rollbook.operators.frames import union_labelled
+from rollbook.reports import dashboards, operations, opinions
+from rollbook.sources import tables
 from rollbook.sources.warehouse import Warehouse
 
+_OPEN_TABLES = (
+    *tables.STAR_TABLES,
+    *(FACT_SCORES, FACT_ENGAGEMENT, FACT_FEEDBACK),
+    *(reach.DIM_CHANNEL, reach.DIM_CONTENT, linkedin.DIM_COMPETITOR, reach.FACT_REACH, METRICS),
+    *(feed.table for feed in FEEDS),
+)
+
+# For the views that dashboards rest on, a column whose sum shows at a glance whether they have changed.
+CONTROL_COLUMNS = {
+    "dim_learner": "registration_count",
+    "scores_v1": "total_points",
+    "engagement_v1": "engagement_score",
+    "dash_admin": "learning_minutes",
+    "dash_board": "positive_share",
+    "dash_public": "learners",
+    "expert_ratings": "responses",
+    "load_health": "files",
+    "dash_marketing": "clicks",
+    "marketing_reach": "reach",
+    "marketing_dims": "member_id",
+    "web_traffic": "requests",
+}
+
 
-def publish_views(warehouse: Warehouse, *, restricted: bool = False) -> dict[str, DataFrame]:
-    """Publish the Gold tables, the versioned scores and the dashboards as views of this session.
+def publish_views(
+    warehouse: Warehouse,
+    *,
+    restricted: bool = False,
+    now: datetime | None = None,
+    only: Container[str] | None = None,
+) -> dict[str, DataFrame]:
+    """Publish the Gold and marketing tables, the scores and the reports as views of this session.
 
     ``restricted`` adds what holds personal data: Silver with its rejects and log, the identity map and
-    ``dash_admin_authorised``. Without it the identity map is not read.
+    ``dash_admin_authorised``. Without it the identity map is not read. ``only`` spares the other views.
     """
-    gold = (*STAR_TABLES, FACT_SCORES, FACT_ENGAGEMENT, FACT_FEEDBACK)
-    stored = {table: warehouse.read(table) for table in gold}
-    registrations = warehouse.read(REGISTRATIONS)
-    versions = (scoring.SCORES_V1, scoring.SCORES_V2)
-    side_by_side = scoring.ranked_side_by_side(stored[FACT_SCORES], *versions)
-    scores = scoring.SCORES_V1.taken_from(side_by_side)
-
-    views = {
-        **{table.name: rows for table, rows in stored.items()},
-        **{version.view: version.taken_from(side_by_side) for version in versions},
-        scoring.ENGAGEMENT_VIEW: scoring.engagement_scores(stored[FACT_ENGAGEMENT]),
-        "dash_admin": dashboards.admin_learners(
-            stored[DIM_LEARNER], stored[BRIDGE], scores, stored[FACT_ENGAGEMENT]
-        ),
-        "dash_marketing": dashboards.marketing_months(warehouse.read(METRICS)),
-        "dash_board": dashboards.board_cohorts(registrations, scores, stored[FACT_FEEDBACK]),
-        "dash_public": dashboards.public_counts(registrations),
+    read = warehouse.read
+
+    def scores(version: scoring.ScoringVersion = scoring.SCORES_V1) -> DataFrame:
+        return version.taken_from(read(scoring.SCORE_RANKS))
+
+    def admin() -> DataFrame:
+        registered = read(tables.BRIDGE).where(F.col("source") == dimensions.FROM_REGISTRATION)
+        return dashboards.admin_learners(read(tables.DIM_LEARNER), registered, scores(), read(FACT_ENGAGEMENT))
+
+    stored = (*_OPEN_TABLES, *(tables.CORE_TABLES if restricted else ()))
+    views: dict[str, Callable[[], DataFrame]] = {
+        **{table.name: partial(read, table) for table in stored},
+        **{version.view: partial(scores, version) for version in scoring.VERSIONS},
+        **dict.fromkeys((scoring.ENGAGEMENT_VIEW, "engagement_v1"), partial(read, scoring.ENGAGEMENT_SCORES)),
+        "scores_v1": scores,
+        "dim_learner": lambda: read(tables.DIM_LEARNER).drop("counted_until"),
+        "dash_admin": admin,
+        "dash_marketing": lambda: dashboards.marketing_months(read(METRICS)),
+        "dash_board": lambda: dashboards.board_cohorts(read(tables.REGISTRATIONS), scores(), read(FACT_FEEDBACK)),
+        "dash_public": lambda: dashboards.public_counts(read(tables.REGISTRATIONS)),
+        "expert_ratings": lambda: opinions.rating_distribution(read(tables.FEEDBACK)),
+        "load_health": lambda: operations.area_health(read(tables.RUN_LOG), now or datetime.now(timezone.utc)),
+        "marketing_reach": partial(read, reach.FACT_REACH),
+        "marketing_dims": partial(reach.dimension_members, warehouse),
+        "web_traffic": lambda: web.TRAFFIC.content(warehouse).drop("source_file"),
     }
     if restricted:
-        views |= {table.name: warehouse.read(table) for table in CORE_TABLES if table not in stored}
-        identity_map = views[IDENTITY_MAP.name]
-        views["dash_admin_authorised"] = dashboards.with_identity(views["dash_admin"], identity_map)
-    return {name: dashboards.published(rows, name) for name, rows in views.items()}
+        views["dash_admin_authorised"] = lambda: dashboards.with_identity(admin(), read(tables.IDENTITY_MAP))
+    return {name: dashboards.published(rows(), name) for name, rows in views.items() if only is None or name in only}
+
+
+def control_totals(spark: SparkSession, columns: Mapping[str, str] = CONTROL_COLUMNS) -> DataFrame:
+    """The number of rows and the sum of the control column of each published view."""
+
+    def totals(view: str) -> DataFrame:
+        control = F.zeroifnull(F.sum(columns[view])).cast("double")
+        return spark.table(view).agg(F.count("*").alias("row_count"), control.alias("control_total"))
+
+    return union_labelled({view: totals(view) for view in columns}, "view_name")

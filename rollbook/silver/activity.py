@@ -44,7 +44,7 @@ ACTIVITY_EXPORT = Layout(
 def activity_rows(exports: Exports) -> DataFrame:
     """Clean every activity row. One that names no learner is rejected; an unreadable count is 0."""
     counted = with_each(
-        exports.of(ACTIVITY_EXPORT).read("header"),
+        exports.of(ACTIVITY_EXPORT).read(),
         COUNTERS,
         lambda cell: without(strip(cell), ","),
         parse_decimal,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.bronze.exports import Exports, cell_at, cells_at, header_columns
 from rollbook.bronze.layouts import Layout, containing, exactly
 from rollbook.functions.answers import ANSWER_CODES, answer_code
+from rollbook.functions.escapes import repair_escapes
 from rollbook.functions.numbers import parse_decimal
 from rollbook.functions.paths import feedback_type_of
 from rollbook.functions.sharing import each
@@ -22,6 +24,7 @@ from rollbook.functions.text import (
     filled,
     strip,
 )
+from rollbook.operators.frames import union_all
 from rollbook.silver.loader import SOURCE_COLUMNS, Loader
 from rollbook.sources import tables
 
@@ -68,11 +71,19 @@ _CLEANED_SENTIMENTS = {
     "sentiment_wish": "Wish Sentiment",
 }
 
+# The open questions, each with the attribute that holds its own sentiment.
+_OPEN_QUESTIONS = {
+    "text_like_most": "sentiment_like_most",
+    "text_least_liked": "sentiment_least_liked",
+    "text_wish": "sentiment_wish",
+}
+
 CLEANED_EXPORT = Layout(
     at_path=FEEDBACK_EXPORT.at_path,
     roles={
         "attribute": exactly("Attribute"),
         "value": exactly("Value"),
+        "rating": FEEDBACK_EXPORT.roles["rating"],
         **{role: containing(words) for role, words in _CLEANED_ANSWERS.items()},
     },
     needs=[exactly("Attribute"), exactly("Value")],
@@ -84,7 +95,7 @@ def feedback_rows(exports: Exports) -> DataFrame:
     answers = F.filter(header_columns(), lambda column: ~column["name"].isin(*FORM_TOOL_COLUMNS))
     ratings = FEEDBACK_EXPORT.any_header("rating", "rating2").positions()
     free_answers = F.array_except(answers["position"], ratings).alias("free_answers")
-    rows = exports.of(FEEDBACK_EXPORT).read("header", free_answers, clean=strip)
+    rows = exports.of(FEEDBACK_EXPORT).read(free_answers, clean=strip)
 
     text = F.array_join(F.array_remove(each(cells_at("free_answers"), strip), ""), "\n")
     feedback_id = F.coalesce(filled("form_id"), F.concat_ws("_", "source_file", "row_idx"))
@@ -122,10 +133,11 @@ def coded_answers(exports: Exports, codes: Mapping[str, int] = ANSWER_CODES) ->
     )
 
 
-def collapsed_submissions(exports: Exports) -> DataFrame:
+def collapsed_submissions(exports: Exports, *of_first_row: str) -> DataFrame:
     """Fold hand-cleaned files into one row per submission, with a column per sentiment.
 
-    These files have no ids, so rows of one file with the same five answers are one submission.
+    These files have no ids, so rows of one file with the same five answers are one submission. Further
+    roles can be taken from its first row.
     """
 
     def first_value(attribute: str) -> Column:
@@ -141,6 +153,7 @@ def collapsed_submissions(exports: Exports) -> DataFrame:
             F.min("row_idx").alias("first_row_idx"),
             F.count("*").alias("source_rows"),
             *(first_value(attribute).alias(name) for name, attribute in _CLEANED_SENTIMENTS.items()),
+            *(F.min_by(role, "row_idx").alias(role) for role in of_first_row),
         )
         .select(
             "source_file",
@@ -149,8 +162,25 @@ def collapsed_submissions(exports: Exports) -> DataFrame:
             "source_rows",
             *_CLEANED_ANSWERS,
             *_CLEANED_SENTIMENTS,
+            *of_first_row,
         )
     )
 
 
+def open_answers(exports: Exports) -> DataFrame:
+    """One row per response and answered open question, with the sentiment that its file gives it, if any."""
+    plain = exports.of(replace(CLEANED_EXPORT, needs=(), unless=CLEANED_EXPORT.needs)).read(clean=filled)
+    cleaned = collapsed_submissions(exports, "rating").withColumnRenamed("first_row_idx", "row_idx")
+    answers = (
+        F.struct(F.lit(name).alias("question"), F.col(name).alias("answer"), F.col(given).alias("given_label"))
+        for name, given in _OPEN_QUESTIONS.items()
+    )
+    return (
+        union_all([plain, cleaned])
+        .select("source_file", "row_idx", F.inline(F.array(*answers)), "rating")
+        .dropna(subset="answer")
+        .withColumn("answer", repair_escapes(F.col("answer")))
+    )
+
+
 FEEDBACK_LOADER = Loader("feedback", FEEDBACK_EXPORT, tables.FEEDBACK, feedback_rows)

@@ -10,18 +10,20 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import PARSE_ERROR, WHOLE_FILE, Exports, raw_row
 from rollbook.functions.times import instant
-from rollbook.session import cached, map_together, run_together
+from rollbook.operators.joins import lookup_join
+from rollbook.session import cached, map_together, materialize, run_together
 from rollbook.silver.identity import merge_identities, winning_claims
 from rollbook.silver.loader import Loader
 from rollbook.silver.outcomes import file_outcomes
 from rollbook.silver.routing import LOADERS, is_routed
-from rollbook.silver.run_log import log_rows, pending
+from rollbook.silver.run_log import log_rows, pending, was_loaded
 from rollbook.sources.tables import REGISTRATIONS, RUN_LOG, Table
 from rollbook.sources.uploads import RECORDS, as_exports, decode_uploads, distinct_uploads
 from rollbook.sources.warehouse import Warehouse
@@ -48,8 +50,8 @@ def load_uploads(
     batch_id: str | None = None,
 ) -> LoadResult:
     """Decode the pending uploads once into Bronze, then load them as ``load_exports`` does."""
-    waiting = pending(distinct_uploads(uploads.where(is_routed(loaders))), warehouse.read(RUN_LOG))
-    records = decode_uploads(waiting)
+    log = warehouse.read(RUN_LOG)
+    records = decode_uploads(distinct_uploads(uploads.where(is_routed(loaders)), partial(pending, run_log=log)))
     if not dry_run:
         records = warehouse.append(RECORDS, records, batch_id)
     return Load(as_exports(records), warehouse, run_time, loaders, batch_id).run(dry_run)
@@ -67,7 +69,7 @@ def load_exports(
 
     With ``dry_run`` nothing is written, and the result tells what a real run would store and log.
     """
-    waiting = exports.with_files(pending(exports.files, warehouse.read(RUN_LOG)))
+    waiting = exports.narrowed(pending(exports.files, warehouse.read(RUN_LOG)))
     return Load(waiting, warehouse, run_time, loaders).run(dry_run)
 
 
@@ -90,10 +92,9 @@ class Load:
         self._warehouse = warehouse
         self._run_time = run_time
         self._rejected = F.col("reject_reason").isNotNull()
-        content = F.when(self._rejected, raw_row())
 
         def screened(loader: Loader) -> DataFrame:
-            return loader.transform(exports).withColumn("raw_row", content).drop("header", "cells")
+            return loader.transform(exports).withColumn("cells", F.when(self._rejected, F.col("cells")))
 
         self._rows = map_together(warehouse.spark, screened, loaders)
 
@@ -109,6 +110,20 @@ class Load:
             run_together(spark, [self.store_rejects, self.store_identities])
             return LoadResult(rows, self.store_log(outcomes))
 
+    def run_as_replacement(self) -> DataFrame:
+        """Like ``run``, but a file that loads displaces all that is stored of it. Returns the log rows."""
+        with cached(self._exports.files, *self._rows.values()):
+            outcomes = materialize(self.outcomes())
+
+            def replace(loader: Loader) -> None:
+                paths = outcomes.where(was_loaded() & (F.col("loader") == loader.name)).select("source_file")
+                self._warehouse.replace_where(loader.table, self._kept(loader), paths)
+                self._warehouse.replace_where(loader.rejects_table, self._stamped(self._refused(loader)), paths)
+
+            map_together(self._warehouse.spark, replace, self._rows)
+            self.store_identities()
+            return self.store_log(outcomes)
+
     def outcomes(self) -> DataFrame:
         """One row per file and loader: status, rows kept, rows rejected and message."""
         return file_outcomes(self._exports, self._rows)
@@ -133,6 +148,13 @@ class Load:
     def _kept(self, loader: Loader) -> DataFrame:
         return self._stamped(self._rows[loader].where(~self._rejected))
 
+    def _refused(self, loader: Loader) -> DataFrame:
+        """Only these few rows are ever joined to their file's header."""
+        rows = self._rows[loader].where(self._rejected).select(*_ROW_KEY, "reject_reason", "cells")
+        headers = loader.layout.readable(self._exports.files).select("source_file", "header")
+        named = lookup_join(rows, headers, ["source_file"], sized_like=self._exports.files)
+        return named.select(*_ROW_KEY, "reject_reason", raw_row().alias("raw_row"))
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("ingestion_time", instant(self._run_time))
 
@@ -140,7 +162,6 @@ class Load:
         return self._append_missing(loader.table, self._kept(loader))
 
     def _store_rejects(self, loader: Loader) -> DataFrame:
-        refused = self._rows[loader].where(self._rejected).select(*_ROW_KEY, "reject_reason", "raw_row")
         # An unreadable file stays pending, so each load meets it again.
         quarantined = self._warehouse.read(loader.rejects_table).where(
             F.col("reject_reason") == PARSE_ERROR
@@ -156,7 +177,8 @@ class Load:
                 F.to_json(F.create_map(F.lit("error"), "read_error")).alias("raw_row"),
             )
         )
-        return self._append_missing(loader.rejects_table, self._stamped(refused.unionByName(unreadable)))
+        rejects = self._refused(loader).unionByName(unreadable)
+        return self._append_missing(loader.rejects_table, self._stamped(rejects))
 
     def _append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append the rows, less those that loads which never reached the log have stored."""

@@ -18,7 +18,7 @@ INCOMPLETE = "incomplete"
 DUPLICATE = "duplicate"
 
 # Where a row is from and what it said, which the quarantine needs if it is rejected.
-SOURCE_COLUMNS = ("source_file", "row_idx", "header", "cells")
+SOURCE_COLUMNS = ("source_file", "row_idx", "cells")
 
 
 @dataclass(frozen=True, eq=False)

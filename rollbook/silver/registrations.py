@@ -126,7 +126,7 @@ def written_submissions(exports: Exports, source_zone: str = "UTC", form: Layout
     )
     sheets = exports.of(form)
     dated = sheets.with_files(sheets.files.join(opened, "source_file", "left"))
-    return dated.read("header", "arrived_at", *_program_and_cohort())
+    return dated.read("arrived_at", *_program_and_cohort())
 
 
 def cleaned_submissions(
@@ -152,7 +152,7 @@ def cleaned_submissions(
 
 
 def _start_times(exports: Exports, source_zone: str, form: Layout = FORM) -> DataFrame:
-    rows = exports.of(form.any_header("start_time")).read(clean=strip)
+    rows = exports.of(form.any_header("start_time")).roles_only().read(clean=strip)
     return rows.withColumn("start_time", parse_time(F.col("start_time"), source_zone))
 
 

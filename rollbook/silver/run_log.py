@@ -25,7 +25,7 @@ def loaded_paths(run_log: DataFrame) -> DataFrame:
 
 
 def pending(files: DataFrame, run_log: DataFrame) -> DataFrame:
-    """The files that no run has loaded. A corrected file therefore needs a new path."""
+    """The files that no run has loaded. For corrected ones at a loaded path, see ``resent``."""
     return files.join(loaded_paths(run_log), "source_file", "left_anti")
 
 

@@ -62,7 +62,7 @@ def row_hash() -> Column:
 
 def score_rows(exports: Exports) -> DataFrame:
     """Clean every score row. Rejects those that name no learner, then repeats within a file."""
-    cleaned = cleaned_scores(exports.of(SCORE_SHEET).read("header"))
+    cleaned = cleaned_scores(exports.of(SCORE_SHEET).read())
     reason = F.when(F.isnull("learner_identifier"), INCOMPLETE).when(~F.col("is_first"), DUPLICATE)
     flagged = flag_first(cleaned, ["source_file", "row_hash"], "row_idx", "is_first")
     return flagged.withColumn("reject_reason", reason)

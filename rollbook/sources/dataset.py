@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.bronze.exports import Exports
 from rollbook.functions.numbers import finite
+from rollbook.marketing.load import METRICS
 from rollbook.sources import tables
 from rollbook.sources.tables import Table
 
@@ -19,8 +20,8 @@ ROWS_DDL = "source_file STRING, row_idx BIGINT, cells ARRAY<STRING>"
 MANIFEST_DDL = "layout STRING, path_prefix STRING, expected_columns ARRAY<STRING>"
 REJECTS_DDL = """source_file STRING, loader STRING, ingestion_time TIMESTAMP, reject_reason STRING,
     raw_row STRING"""
-METRICS_DDL = """account_id BIGINT, channel STRING, metric_date DATE, item STRING, metric STRING,
-    metric_value BIGINT, source_file STRING, ingestion_time TIMESTAMP"""
+CAMPAIGNS_DDL = """campaign_id BIGINT, account_id BIGINT, channel STRING, first_day DATE, last_day DATE,
+    spend DOUBLE, learner_value DOUBLE"""
 
 
 class Dataset:
@@ -48,7 +49,11 @@ class Dataset:
 
     @cached_property
     def marketing_metrics(self) -> DataFrame:
-        return self._read("marketing_metrics", METRICS_DDL)
+        return self.read(METRICS)
+
+    @cached_property
+    def campaigns(self) -> DataFrame:
+        return self._read("campaigns", CAMPAIGNS_DDL)
 
     @cached_property
     def registrations(self) -> DataFrame:
@@ -75,7 +80,11 @@ class Dataset:
         return self.read(tables.RUN_LOG)
 
     def read(self, table: Table) -> DataFrame:
-        """The history of a warehouse table."""
+        """A warehouse table as jobs are to see it."""
+        return self.history(table)
+
+    def history(self, table: Table) -> DataFrame:
+        """What the folder holds of a warehouse table."""
         given = [field for field in table.schema if field.name not in tables.LINEAGE_COLUMNS]
         return self._read(table.name, StructType(given))
 

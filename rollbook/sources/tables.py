@@ -19,7 +19,7 @@ class Table:
     """A table's place, its columns in DDL, and the layout of its files.
 
     ``key`` is needed for merges. Files are split into folders by ``partition_by`` and ordered by
-    ``cluster_by``.
+    ``cluster_by``. A table that is ``dated_by`` its load time has a folder for each month of it.
     """
 
     namespace: str
@@ -28,6 +28,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -79,6 +80,7 @@ REGISTRATIONS = Table(
     telegram_username STRING, where_heard_category STRING, linkedin_follow STRING,
     program_selection STRING NOT NULL, cohort_name STRING, source_file STRING NOT NULL,
     ingestion_time TIMESTAMP NOT NULL, schema_version STRING, row_idx BIGINT""",
+    dated_by="ingestion_time",
 )
 
 MEASURES = ("quiz_score", "quiz_pct", "ka_score", "learning_minutes")
@@ -90,6 +92,7 @@ SCORES = Table(
     f"""learner_identifier STRING NOT NULL, cohort STRING NOT NULL, field STRING, {MEASURES_DDL},
     source_file STRING NOT NULL, ingestion_time TIMESTAMP NOT NULL, row_hash STRING,
     row_idx BIGINT""",
+    dated_by="ingestion_time",
 )
 
 COUNTERS = (
@@ -109,6 +112,7 @@ ACTIVITY = Table(
     "ka_activity",
     f"""learner_identifier STRING NOT NULL, provider_id STRING NOT NULL, {COUNTERS_DDL},
     source_file STRING NOT NULL, ingestion_time TIMESTAMP NOT NULL, row_idx BIGINT""",
+    dated_by="ingestion_time",
 )
 
 FEEDBACK = Table(
@@ -118,6 +122,7 @@ FEEDBACK = Table(
     rating STRING, rating2 STRING, feedback_text STRING, sentiment_label STRING,
     sentiment_score DOUBLE, model_version STRING, source_file STRING NOT NULL,
     ingestion_time TIMESTAMP NOT NULL, row_idx BIGINT""",
+    dated_by="ingestion_time",
 )
 
 RUN_LOG = Table(

@@ -1,22 +1,21 @@
 """From the bytes of uploaded files to positioned rows of text cells.
 
-An upload is a row of ``source_file``, ``arrived_at`` and ``content``. Uploads with the same path
-are deliveries of the same file. Decoding gives *records*: the header at ``row_idx`` -1 and the data
-from 0, or a single row with a ``file_error`` for a file that cannot be read.
+An upload is a row of ``source_file``, ``arrived_at`` and ``content``, or one of a landing folder's listing.
+Uploads with the same path are deliveries of the same file. Decoding gives *records*: the header at
+``row_idx`` -1 and the data from 0, or a single row with a ``file_error`` for a file that cannot be read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import DOWNLOAD_ERROR, PARSE_ERROR, WHOLE_FILE, Exports, cells_at
-from rollbook.functions.times import instant
+from rollbook.operators.sizes import broadcast_limit, count_and_bytes, fits_broadcast
 from rollbook.sources.csv_files import csv_records
-from rollbook.sources.folders import Folder
+from rollbook.sources.landing import is_listing, with_content
 from rollbook.sources.tables import BRONZE, Table
 from rollbook.sources.workbooks import workbook_records
 
@@ -27,35 +26,26 @@ RECORDS = Table(
     cells ARRAY<STRING>, file_error STRING""",
 )
 
-# By default a file stream silently ignores files dated a week before the newest that it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_BINARY_FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-
-def read_landing_folder(
-    spark: SparkSession, root: str, *, since: datetime | None = None, stream: bool = False
+def distinct_uploads(
+    uploads: DataFrame, choose: Callable[[DataFrame], DataFrame] = lambda files: files
 ) -> DataFrame:
-    """The files below ``root`` as uploads, named by their path relative to it.
+    """One delivery of each of the files that ``choose`` picks by path, which is what the decoders expect.
 
-    Files from before ``since`` are not opened. Spark does not list empty files, nor those whose name
-    starts with ``_`` or ``.``.
+    A listing has each file once and no bytes yet. Otherwise the choice is made on the paths alone, and if the
+    chosen ones can be broadcast, only the bytes of files that came several times are shuffled.
     """
-    reader = spark.readStream.options(**ANY_FILE_AGE) if stream else spark.read
-    files = reader.load(root, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup=True)
-    if since:
-        files = files.where(F.col("modificationTime") >= instant(since))
-    prefix = Folder(spark, root).uri.rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("source_file"),
-        F.col("modificationTime").alias("arrived_at"),
-        "content",
-    )
-
-
-def distinct_uploads(uploads: DataFrame) -> DataFrame:
-    """One delivery of each file, which is what the decoders expect."""
-    return uploads.dropDuplicates(["source_file"])
+    if is_listing(uploads):
+        return choose(uploads)
+    if not fits_broadcast(uploads):
+        chosen = choose(uploads.groupBy("source_file").count())
+        if count_and_bytes(chosen, "source_file")[1] <= broadcast_limit(uploads):
+            once, repeated = (
+                uploads.join(F.broadcast(chosen.where(deliveries)), "source_file", "left_semi")
+                for deliveries in ("count = 1", "count > 1")
+            )
+            return once.union(repeated.dropDuplicates(["source_file"]))
+    return choose(uploads.dropDuplicates(["source_file"]))
 
 
 def decode_csv(uploads: DataFrame) -> DataFrame:
@@ -87,7 +77,7 @@ def as_exports(records: DataFrame) -> Exports:
 def _decode(
     uploads: DataFrame, extension: str, split: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    files = uploads.where(F.col("source_file").rlike(extension))
+    files = with_content(uploads.where(F.col("source_file").rlike(extension)))
     failure = F.when(F.col("content").isNull(), DOWNLOAD_ERROR).otherwise(PARSE_ERROR)
     records = split(files.select("source_file", "arrived_at", failure.alias("failure"), "content"))
 

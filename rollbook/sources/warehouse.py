@@ -2,12 +2,13 @@
 
 Every write is an ordinary ``DataFrame.write.parquet`` into a new folder::
 
-    <root>/<namespace>/<table>/write=<number>.<append|upsert|replace>.<label>/
+    <root>/<namespace>/<table>/<version>/write=<base|more>.<label>.<attempt>/
 
-A folder counts once Spark has put its ``_SUCCESS`` marker there. So a write that stops halfway is
-never seen, earlier content stays readable meanwhile, and nothing has to be renamed or deleted,
-which also suits object stores. A write is skipped if a finished one has the same label, which
-makes retries harmless. Each table has one writer at a time.
+An append is one more folder in the current version. Any other change writes the whole table as a new
+version, so the current version read by any Parquet reader is the table. A folder counts once Spark has put
+its ``_SUCCESS`` marker there, and a new version once its base has. Earlier content stays readable meanwhile,
+and nothing is renamed or deleted. A write is skipped if a finished one has the same label, which makes
+retries harmless. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,54 +17,64 @@ import hashlib
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollbook.operators.dedup import keep_greatest
-from rollbook.operators.frames import literal_rows
-from rollbook.operators.merge import apply_changes, new_rows
+from rollbook.functions.times import instant, utc_date
+from rollbook.operators.frames import literal_rows, union_all
+from rollbook.operators.joins import join_null_safe
+from rollbook.operators.merge import new_rows
 from rollbook.session import map_together, scratch_path
 from rollbook.sources.folders import Folder
 from rollbook.sources.tables import SECURE, Table
 
-# Readers merge the upserts since the last rewrite, so a table is rewritten after this many.
-UPSERTS_PER_REWRITE = 16
-
 _SCHEMA_FILE = "_schema.json"
-_WRITE_FOLDER = re.compile(r"write=(\d+)\.(append|upsert|replace)\.([\w-]+)", re.ASCII)
+_FIRST_VERSION = "v000000000"
+_LOAD_MONTH = "load_month"
+_LABEL = r"[A-Za-z0-9_-]+"
+_WRITE_FOLDER = re.compile(rf"(v\d{{9}}[^/]*)/write=(base|more)\.({_LABEL})\.\w+")
 
 
 class _Write(NamedTuple):
-    number: int
-    mode: str
+    folder: str
+    version: str
+    kind: str
     label: str
 
-    @property
-    def folder(self) -> str:
-        return f"write={self.number:09d}.{self.mode}.{self.label}"
-
 
 class Warehouse:
-    """The tables below ``root``. Those with personal identities live below ``secure_root``."""
+    """The tables below ``root``. Those with personal identities live below ``secure_root``.
 
-    def __init__(self, spark: SparkSession, root: str, secure_root: str | None = None):
+    A job that is the ``sole_writer`` while it runs lists each table once and then remembers its own writes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, secure_root: str | None = None, *, sole_writer: bool = False
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.secure_root = (secure_root or f"{self.root}-secure").rstrip("/")
-        self._folder = cache(lambda table: Folder(spark, self.location(table)))
+        self._folder = cache(lambda table: Folder(spark, self._home(table)))
+        self._sole_writer = sole_writer
+        self._listed: dict[str, list[_Write]] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared scratch space."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        return cls(spark, scratch_path(spark, "warehouse"), sole_writer=True)
+
+    def look_again(self) -> None:
+        """Have a sole writer list its tables anew, as other jobs may have run while it was idle."""
+        self._listed.clear()
 
     def location(self, table: Table) -> str:
-        root = self.secure_root if table.namespace == SECURE else self.root
-        return f"{root}/{table.namespace}/{table.name}"
+        """The folder of the table's current version."""
+        return f"{self._home(table)}/{_last_version(self._finished(table))}"
 
     def exists(self, table: Table) -> bool:
         return self._folder(table).has(_SCHEMA_FILE)
@@ -71,21 +82,17 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing and leave the others as they are."""
         for table in tables:
-            folder = self._folder(table)
-            if not folder.has(_SCHEMA_FILE):
-                folder.add_file(_SCHEMA_FILE, table.schema.json().encode())
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's content now. Later writes do not change what the returned frame holds."""
-        writes = self._current(table)
-        upserts = [write for write in writes if write.mode == "upsert"]
-        settled = self._rows(table, [write for write in writes if write.mode != "upsert"])
-        if not upserts:
-            return settled
-        changes = self._scan(table, upserts)
-        if len(upserts) > 1:
-            changes = keep_greatest(changes, table.key, ["write"])
-        return apply_changes(settled, changes.drop("write"), table.key)
+            if not self.exists(table):
+                self._folder(table).add_file(_SCHEMA_FILE, table.schema.json().encode())
+
+    def read(self, table: Table, loaded_after: datetime | None = None) -> DataFrame:
+        """The table's content now. Later writes do not change what the returned frame holds.
+
+        With ``loaded_after``, only the later rows of a dated table; earlier months are not opened.
+        """
+        writes = self._finished(table)
+        version = _last_version(writes)
+        return self._rows(table, [write for write in writes if write.version == version], loaded_after)
 
     def labels(self, table: Table) -> set[str]:
         """The labels of the table's finished writes."""
@@ -93,88 +100,126 @@ class Warehouse:
 
     def read_labelled(self, table: Table, labels: Collection[str]) -> DataFrame:
         """The rows that the writes with these labels stored."""
-        return self._rows(table, [each for each in self._finished(table) if each.label in labels])
+        writes = [write for write in self._finished(table) if write.label in labels]
+        versions = {write.version for write in writes} or {_FIRST_VERSION}
+        return union_all(self._rows(table, [each for each in writes if each.version == own]) for own in versions)
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write(table, rows, "append", label)
+        if label in self.labels(table):
+            return self.read_labelled(table, [label])
+        return self._finish(table, self._write(table, rows, _last_version(self._finished(table)), "more", label))
 
-    def insert_new(self, table: Table, rows: DataFrame) -> DataFrame:
+    def insert_new(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows whose key the table lacks, and return those as stored."""
-        return self.append(table, new_rows(self.read(table), rows, table.key))
+        return self.append(table, new_rows(self.read(table), rows, table.key) if self.labels(table) else rows, label)
 
     def seed(self, table: Table, members: Collection[tuple]) -> None:
         """Insert the fixed rows that the table lacks. No job runs until the members change."""
         label = "seed-" + hashlib.sha256(repr(sorted(members)).encode()).hexdigest()
         if label not in self.labels(table):
-            rows = literal_rows(self.spark, members, table.ddl)
-            self.append(table, new_rows(self.read(table), rows, table.key), label)
+            self.insert_new(table, literal_rows(self.spark, members, table.ddl), label)
 
-    def upsert(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows that take the place of any with the same key, and return them as stored."""
-        if not table.key:
-            raise ValueError(f"{table.name} has no key to merge on.")
-        current = self._current(table)
-        # The first rows have nothing to take the place of, so readers need not merge them.
-        stored = self._write(table, rows, "upsert" if current else "append", label)
-        if sum(write.mode == "upsert" for write in current) + 1 >= UPSERTS_PER_REWRITE:
-            self.replace(table, self.read(table))
-        return stored
+    def take_over(self, history: Mapping[Table, DataFrame]) -> None:
+        """Copy existing rows into tables. Doing so again adds nothing, and a stored key keeps its row."""
+
+        def copy(table: Table) -> None:
+            if "history" not in self.labels(table):
+                (self.insert_new if table.key else self.append)(table, history[table], "history")
+
+        map_together(self.spark, copy, history)
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
-        return self._write(table, rows, "replace", label)
+        if label in self.labels(table):
+            return self.read_labelled(table, [label])
+        return self._finish(table, self._write(table, rows, self._next_version(table), "base", label))
 
-    def take_over(self, history: Mapping[Table, DataFrame]) -> None:
-        """Copy existing rows into tables. Doing so again adds nothing."""
-        map_together(self.spark, lambda table: self.append(table, history[table], "history"), history)
+    def upsert(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Store rows in place of any with the same key, and return them as stored."""
+        if not table.key:
+            raise ValueError(f"{table.name} has no key to merge on.")
+        if not (labels := self.labels(table)) or label in labels:
+            return self.append(table, rows, label)
+        changes = self._write(table, rows, self._next_version(table), "more", label)
+        stored = self._rows(table, [changes])
+        return stored if stored.isEmpty() else self._carry_over(table, changes, stored.select(*table.key))
+
+    def replace_where(self, table: Table, rows: DataFrame, scopes: DataFrame) -> DataFrame:
+        """Store rows in place of all that equal a row of ``scopes`` in its columns, and return them."""
+        if not self.labels(table) or join_null_safe(self.read(table), scopes, scopes.columns, "left_semi").isEmpty():
+            return self.append(table, rows)
+        return self._carry_over(table, self._write(table, rows, self._next_version(table), "more"), scopes)
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders from before the last rewrite, which may be expired once no job reads them."""
-        current = self._current(table)
-        start = current[0].number if current else 0
-        earlier = (write for write in self._list(table, "write=*") if write.number < start)
-        return [f"{self.location(table)}/{write.folder}" for write in earlier]
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        if label is not None and label in self.labels(table):
-            return self.read_labelled(table, [label])
-        last = max((write.number for write in self._list(table, "write=*")), default=0)
-        write = _Write(last + 1, mode, label or uuid.uuid4().hex)
-        if not _WRITE_FOLDER.fullmatch(write.folder):
+        """The folders of earlier and abandoned versions, which may be expired once no job is running."""
+        versions = (f"{self._home(table)}/{version}" for version in self._folder(table).find("v*"))
+        return sorted(set(versions) - {self.location(table)})
+
+    def _home(self, table: Table) -> str:
+        root = self.secure_root if table.namespace == SECURE else self.root
+        return f"{root}/{table.namespace}/{table.name}"
+
+    def _next_version(self, table: Table) -> str:
+        number = int(_last_version(self._finished(table))[1 : len(_FIRST_VERSION)])
+        return f"v{number + 1:09d}-{_attempt()}"
+
+    def _carry_over(self, table: Table, changes: _Write, displaced: DataFrame) -> DataFrame:
+        others = join_null_safe(self.read(table), displaced, displaced.columns, "left_anti")
+        return self._finish(table, changes, self._write(table, others, changes.version, "base"))
+
+    def _write(self, table: Table, rows: DataFrame, version: str, kind: str, label: str | None = None) -> _Write:
+        label = label or uuid.uuid4().hex
+        if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
+        write = _Write(f"{version}/write={kind}.{label}.{_attempt()}", version, kind, label)
         self.create(table)
-        (
-            _laid_out(table, table.conform(rows))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*table.partition_by)
-            .parquet(f"{self.location(table)}/{write.folder}")
-        )
+        rows, folders = _laid_out(table, table.conform(rows)), table.partition_by
+        if table.dated_by:
+            rows, folders = rows.withColumn(_LOAD_MONTH, _month(F.col(table.dated_by))), (_LOAD_MONTH, *folders)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*folders).parquet(f"{self._home(table)}/{write.folder}")
+        return write
+
+    def _finish(self, table: Table, write: _Write, *others: _Write) -> DataFrame:
+        self._listed[self._home(table)].extend([write, *others])
         return self._rows(table, [write])
 
-    def _list(self, table: Table, pattern: str) -> list[_Write]:
-        found = filter(None, map(_WRITE_FOLDER.match, self._folder(table).find(pattern)))
-        return [_Write(int(match[1]), match[2], match[3]) for match in found]
-
     def _finished(self, table: Table) -> list[_Write]:
-        return self._list(table, "write=*/_SUCCESS")
-
-    def _current(self, table: Table) -> list[_Write]:
-        writes = self._finished(table)
-        start = max((write.number for write in writes if write.mode == "replace"), default=0)
-        return [write for write in writes if write.number >= start]
-
-    def _scan(self, table: Table, writes: Sequence[_Write]) -> DataFrame:
-        base = self.location(table)
-        schema = StructType([*table.schema, StructField("write", StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{write.folder}" for write in writes))
-
-    def _rows(self, table: Table, writes: Sequence[_Write]) -> DataFrame:
-        if writes:
-            return self._scan(table, writes).selectExpr(*table.columns)
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        home = self._home(table)
+        if not (self._sole_writer and home in self._listed):
+            found = filter(None, map(_WRITE_FOLDER.match, self._folder(table).find("v*/write=*/_SUCCESS")))
+            writes = [_Write(match[0], *match.groups()) for match in found]
+            whole = {_FIRST_VERSION, *(write.version for write in writes if write.kind == "base")}
+            self._listed[home] = [write for write in writes if write.version in whole]
+        return self._listed[home]
+
+    def _rows(self, table: Table, writes: Sequence[_Write], loaded_after: datetime | None = None) -> DataFrame:
+        """The rows of some writes of one version."""
+        if not writes:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        home, folders = self._home(table), ["write", *[_LOAD_MONTH] * bool(table.dated_by)]
+        schema = StructType([*table.schema, *(StructField(name, StringType()) for name in folders)])
+        reader = self.spark.read.schema(schema).option("basePath", f"{home}/{writes[0].version}")
+        rows = reader.parquet(*(f"{home}/{write.folder}" for write in writes))
+        if loaded_after:
+            after = instant(loaded_after)
+            rows = rows.where((F.col(_LOAD_MONTH) >= _month(after)) & (F.col(table.dated_by) > after))
+        return rows.selectExpr(*table.columns)
+
+
+def _last_version(writes: Sequence[_Write]) -> str:
+    return max((write.version for write in writes), default=_FIRST_VERSION)
+
+
+def _attempt() -> str:
+    """Keeps a write clear of what an earlier one that stopped has left behind."""
+    return uuid.uuid4().hex[:8]
+
+
+def _month(time: Column) -> Column:
+    return F.substring(utc_date(time).cast("string"), 1, len("YYYY-MM"))
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from operator import add
 
 from pyspark.sql import DataFrame
@@ -32,14 +33,14 @@ from rollbook.silver.identity import (
 from rollbook.silver.load import load_uploads
 from rollbook.silver.loader import Loader
 from rollbook.silver.routing import LOADERS, is_routed
+from rollbook.sources.landing import read_landing_folder
 from rollbook.sources.tables import BRONZE, DIM_LEARNER, GOLD, SECURE, SILVER, Table
-from rollbook.sources.uploads import distinct_uploads
+from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.dedup import first_sightings
 from rollbook.streaming.sinks import Sink
 
-RECEIVED_FILES = Table(
-    BRONZE, "uploads", "source_file STRING NOT NULL, arrived_at TIMESTAMP NOT NULL, content BINARY"
-)
+# The paths that a stream has taken up, whatever became of them.
+RECEIVED_FILES = Table(BRONZE, "received_files", "source_file STRING NOT NULL", key=("source_file",))
 
 # The submission that each streamed learner's name comes from, which later batches have to beat.
 IDENTITY_CLAIMS = Table(
@@ -89,15 +90,23 @@ def ingest_arrivals(
 
     Batches are stamped with ``run_time`` if given, else with the time at which they run.
     """
+    return sink.for_each_batch(uploads, partial(_load_unseen, sink.warehouse, run_time, loaders))
+
+
+def watch_folder(
+    landing: str, sink: Sink, run_time: datetime | None = None, loaders: Sequence[Loader] = LOADERS
+) -> StreamingQuery:
+    """Like ``ingest_arrivals``, for the files that each batch finds in a landing folder.
 
-    def first_deliveries(batch: DataFrame) -> DataFrame:
-        return new_rows(sink.warehouse.read(RECEIVED_FILES), distinct_uploads(batch), ["source_file"])
+    The stream only sets the pace, since a file stream would overlook empty files and some names.
+    """
+    warehouse = sink.warehouse
 
-    def load(new_files: DataFrame, label: str) -> None:
-        stamp = run_time or datetime.now().astimezone()
-        load_uploads(new_files, sink.warehouse, stamp, loaders=loaders, batch_id=label)
+    def look(_tick: DataFrame, label: str) -> None:
+        _load_unseen(warehouse, run_time, loaders, read_landing_folder(warehouse.spark, landing), label)
 
-    return sink.store(uploads.where(is_routed(loaders)), RECEIVED_FILES, prepare=first_deliveries, then=load)
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return sink.for_each_batch(ticks, look)
 
 
 def maintain_identity_map(
@@ -163,3 +172,13 @@ def maintain_weekly_reach(metrics: DataFrame, sink: Sink) -> StreamingQuery:
         warehouse.upsert(WEEKLY_REACH, sums, label)
 
     return sink.store(reach_figures(metrics), REACH_FIGURES, then=sum_weeks)
+
+
+def _load_unseen(
+    warehouse: Warehouse, run_time: datetime | None, loaders: Sequence[Loader], uploads: DataFrame, label: str
+) -> None:
+    paths = uploads.where(is_routed(loaders)).select("source_file").distinct()
+    unseen = new_rows(warehouse.read(RECEIVED_FILES), paths, RECEIVED_FILES.key)
+    if label in warehouse.labels(RECEIVED_FILES) or not unseen.isEmpty():
+        taken = uploads.join(warehouse.append(RECEIVED_FILES, unseen, label), "source_file", "left_semi")
+        load_uploads(taken, warehouse, run_time or datetime.now().astimezone(), loaders=loaders, batch_id=label)

@@ -12,14 +12,16 @@ from pyspark.sql.types import StructType
 
 from rollbook.session import scratch_path
 from rollbook.sources.folders import Folder
-from rollbook.sources.uploads import ANY_FILE_AGE
+
+# By default a file stream silently ignores files dated a week before the newest that it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder, as a stream."""
-    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
+    reader = spark.readStream.schema(schema).options(**_ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

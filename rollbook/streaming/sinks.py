@@ -36,6 +36,7 @@ class Sink:
         query_id: Future[str] = Future()
 
         def run_step(batch: DataFrame, number: int) -> None:
+            self.warehouse.look_again()
             step(batch, f"{query_id.result()}-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -12,6 +12,7 @@ from random import Random
 
 import pyarrow.parquet as parquet
 
+from rollbook.marketing.load import METRICS
 from rollbook.sources import dataset, tables
 from tests.support import arrow_table, sha256, utc
 
@@ -146,7 +147,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         "bronze_rows": (dataset.ROWS_DDL, rows),
         "schema_manifest": (dataset.MANIFEST_DDL, draw.manifest()),
         "rejects": (dataset.REJECTS_DDL, draw.many(draw.reject, 60)),
-        "marketing_metrics": (dataset.METRICS_DDL, draw.many(draw.metric, 900)),
+        "marketing_metrics": (METRICS.without(*tables.LINEAGE_COLUMNS).ddl, draw.many(draw.metric, 900)),
     }
     history = {
         tables.REGISTRATIONS: draw.many(draw.registration, 400),

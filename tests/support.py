@@ -11,15 +11,21 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as parquet
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from rollbook.bronze.exports import Exports
-from rollbook.sources.dataset import FILES_DDL, ROWS_DDL
+from rollbook.marketing.load import METRICS
+from rollbook.sources.dataset import FILES_DDL, REJECTS_DDL, ROWS_DDL
+from rollbook.sources.tables import IDENTITY_MAP, LINEAGE_COLUMNS, RUN_LOG, SILVER_TABLES, Table
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample datasets.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -60,6 +66,22 @@ def exports_of(spark: SparkSession, sheets: Mapping[str, Sequence[Sequence] | No
     return Exports(frame(spark, FILES_DDL, files), frame(spark, ROWS_DDL, rows))
 
 
+def write_dataset(
+    folder: Path,
+    history: Mapping[Table, Iterable],
+    sheets: Mapping[str, Sequence[Sequence] | None] | None = None,
+    rejects: Iterable[Sequence | Mapping] = (),
+) -> str:
+    """A dataset with these rows and exports, whose other tables are empty."""
+    files, rows = listing(sheets or {})
+    given = {"bronze_files": (FILES_DDL, files), "bronze_rows": (ROWS_DDL, rows), "rejects": (REJECTS_DDL, rejects)}
+    for table in (IDENTITY_MAP, *SILVER_TABLES, RUN_LOG, METRICS):
+        given[table.name] = (table.without(*LINEAGE_COLUMNS).ddl, history.get(table, ()))
+    for name, (ddl, content) in given.items():
+        parquet.write_table(arrow_table(ddl, content), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     if isinstance(rows, DataFrame):

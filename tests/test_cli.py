@@ -48,3 +48,10 @@ def test_from_landed_files_to_a_dashboard(spark, tmp_path, capsys, monkeypatch):
         (SELECT max(sentiment_label) FROM fact_feedback) AS mood, (SELECT count(*) FROM feedback) AS answers
         FROM dash_admin_authorised"""
     assert "|AnaRo|90.0|95|1200|Neutral|1|" in run("sql", query, "--restricted")
+    run("sql", "SELECT * FROM dim_date", "--output", tmp_path / "days", "--format", "csv")
+    assert spark.read.csv(str(tmp_path / "days"), header=True).where("year = 2024").count() == 366
+    assert run("reconcile").count("|ok|") == 5
+
+    land({"forms/2025-05/Law Basics.csv": "Id,Email\n1,bo@school.example\n2,cy@school.example\n"})
+    assert "|registrations|SUCCESS|1|2|0|0|2|1|" in run("replace", landing)
+    assert "|2|" in run("sql", "SELECT count(*) FROM dim_learner")

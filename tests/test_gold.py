@@ -54,13 +54,26 @@ def test_refreshes_equal_a_full_build_even_if_one_fails_halfway(warehouse, regis
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(star, "merge_enrollments", fail)
         star.refresh(registrations, warehouse, until=utc("2026-01-01"))
-    assert tuples(warehouse.read(star.REFRESHES)) == [(utc("2025-07-01"),)]
+    assert tuples(warehouse.read(star.REFRESHES), "loaded_until") == [(utc("2025-07-01"),)]
 
     star.refresh(registrations, warehouse)
     assert star.refresh(registrations, warehouse).changes().isEmpty()
     assert_reflects(warehouse, registrations)
 
 
+def test_a_refresh_adds_later_loads_and_also_finds_those_with_an_earlier_stamp(spark, warehouse, monkeypatch):
+    recounts, recount = [], star.merge_learners
+    monkeypatch.setattr(star, "merge_learners", lambda *arguments: recounts.append(day) or recount(*arguments))
+    for day, learners in (("07-01", "a"), ("07-01", "ab"), ("08-01", "bc"), ("06-01", "d")):
+        form = {"registration_id": "1", "program_selection": "Other", "cohort_name": "2025-05", "source_file": "f"}
+        rows = [{**form, "learner_id": each, "ingestion_time": utc(f"2026-{day}")} for each in learners]
+        warehouse.append(tables.REGISTRATIONS, frame(spark, tables.REGISTRATIONS.ddl, rows))
+        star.refresh_stored(warehouse)
+    assert recounts == ["07-01", "07-01", "06-01"]
+    counts = tuples(warehouse.read(tables.DIM_LEARNER), "learner_id", "registration_count")
+    assert counts == [("a", 2), ("b", 2), ("c", 1), ("d", 1)] and warehouse.read(tables.BRIDGE).count() == 4
+
+
 def test_a_changed_a_lost_and_a_doubled_row_all_count_as_differences(spark):
     def tables_with(*rows):
         return {"some": frame(spark, "a STRING, b STRING", rows), "empty": frame(spark, "a INT", [])}

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.bronze.drift import compare_headers
 from rollbook.plans import cleaning, ingestion, ingestion_sql, streams
 from rollbook.silver import recovery
 from rollbook.silver.load import Load, load_exports
@@ -16,10 +17,10 @@ from rollbook.silver.registrations import registrations_loader
 from rollbook.silver.routing import LOADERS
 from rollbook.silver.scores import SCORES_LOADER
 from rollbook.sources import tables
-from rollbook.sources.dataset import Dataset
+from rollbook.sources.dataset import MANIFEST_DDL, REJECTS_DDL, Dataset
 from rollbook.sources.uploads import as_exports, decode_uploads, distinct_uploads
 from rollbook.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, data_dir, exports_of, sha256, tuples, utc
+from tests.support import assert_matches_sql, data_dir, exports_of, frame, sha256, tuples, utc
 
 RUN = utc("2026-07-01")
 SCORE_HEADER = ["Email", "Cohort", "Quiz score", "Quiz percentage", "KA Score", "Learning Minutes"]
@@ -161,6 +162,44 @@ def test_a_recovered_registration_joins_the_cohort_of_its_file_once(warehouse, l
     assert tuples(warehouse.read(tables.IDENTITY_MAP), "full_name_raw") == [("Ana First",), ("Bo Late",)]
 
 
+@pytest.mark.parametrize("positions", [(4, 7), (None, None)])
+def test_recovered_rows_without_a_form_id_get_ids_of_their_own(spark, warehouse, positions):
+    raw_rows = ('{"Email":"a@school.example"}', '{"Id":" ","Email":"b@school.example"}')
+    rows = [("forms/Law Basics.csv", RUN, "invalid_email", *row) for row in zip(raw_rows, positions)]
+    recovery.store_retried(recovery.retry_rejects(frame(spark, tables.REJECTS["registrations"].ddl, rows)), warehouse)
+    loaded = tuples(recovery.load_recovered(warehouse, RUN), "registration_id")
+    first, second = (each.removeprefix("Law_Basics_Unknown_") for (each,) in loaded)
+    assert (first, second) == ("4", "7") if positions[0] else first != second and len(first) == len(second) == 16
+
+
+def test_a_retried_reject_keeps_its_id_as_written_and_must_be_exactly_one_object(spark):
+    expected = {
+        '{"ID":12.0,"Email":"a@b"}': ("12.0", "recovered"),
+        '{"a\\"1": "-2\\\\", "b": [3], "Id": -1e2, "Email": 5}': ("-1e2", "still_invalid"),
+        '{"Email":"a@b"},{}]': (None, "unreadable"),
+        '{"Email":"a@b"},{}': (None, "unreadable"),
+    }
+    rejects = frame(spark, REJECTS_DDL, [(text, "registrations", RUN, "invalid_email", text) for text in expected])
+    retried = tuples(recovery.retry_rejects(rejects), "raw_row", "form_id", "outcome")
+    assert {text: (form_id, outcome) for text, form_id, outcome in retried} == expected
+
+
+def test_a_repeated_header_name_gets_a_suffix_that_the_header_does_not_use(spark, warehouse):
+    exports = exports_of(spark, {"forms/a.csv": [["a", "a", "a.1", "Email", "a", "a.1"], ["1", "2", "3"]]})
+    forms = registrations_loader()
+    [(raw_row,)] = tuples(Load(exports, warehouse, RUN, [forms]).store_rejects()[forms], "raw_row")
+    assert raw_row == '{"a":"1","a.2":"2","a.1":"3","Email":null,"a.3":null,"a.1.1":null}'
+
+
+def test_a_manifest_may_have_any_number_of_layouts(spark):
+    layouts = [(f"{number:05}", f"forms/{number % 5000}", [f"c{number}", "x"]) for number in range(10_001)]
+    files = exports_of(spark, {"forms/0.csv": [["c10000", "x"]], "forms/123.csv": [["y", "c12"]], "f": [["x"]]}).files
+    assert tuples(compare_headers(files, frame(spark, MANIFEST_DDL, layouts))) == [
+        ("forms/0.csv", "10000", [], [], "ok"),
+        ("forms/123.csv", "00012", ["x"], ["y"], "schema_mismatch"),
+    ]
+
+
 def test_every_recoverable_sample_reject_ends_up_in_silver(spark):
     folder, columns = data_dir("sf0.01"), ("source_file", "learner_id")
     recovered = cleaning.replay_rejects(spark, folder).dropna(subset=list(columns))
@@ -209,7 +248,8 @@ def test_streamed_uploads_store_what_one_load_would(spark, decoded_dir):
     assert_matches_sql(streams.stream_ingest(spark, data_dir("sf0.01")), expected, decoded_dir)
 
 
-def test_mismatching_headers_are_recorded_as_rejects(spark, warehouse, awkward_dir):
+def test_mismatching_headers_are_recorded_as_rejects_once(spark, warehouse, awkward_dir):
+    ingestion.schema_drift(spark, awkward_dir, warehouse.root)
     compared = ingestion.schema_drift(spark, awkward_dir, warehouse.root)
     recorded = warehouse.read(tables.rejects_table("schema"))
     mismatching = compared.where(F.col("verdict") != "ok")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from datetime import date, timedelta
 from random import Random
 
-from rollbook.marketing import impact, linkedin, web
+from rollbook.marketing import impact, linkedin, reach, web
 from rollbook.marketing.feeds import SUPERSEDED, load_feeds
-from rollbook.marketing.load import UNKNOWN_LAYOUT, load_marketing
-from rollbook.sources.tables import RUN_LOG
-from tests.support import assert_same_rows, exports_of, frame, tuples, utc
+from rollbook.marketing.load import FEEDS, METRICS, UNKNOWN_LAYOUT, load_marketing
+from rollbook.plans.marketing import campaign_roi
+from rollbook.reports.reconciliation import reconcile_warehouse
+from rollbook.sources.dataset import CAMPAIGNS_DDL
+from rollbook.sources.tables import REGISTRATIONS, RUN_LOG
+from rollbook.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, exports_of, frame, tuples, utc, write_dataset
 
 
 def test_every_file_of_a_feed_is_logged_once_it_is_stored(spark, warehouse, tmp_path):
@@ -42,6 +46,53 @@ def test_a_channel_file_that_no_feed_takes_is_reported_too(spark, warehouse):
     ]
 
 
+def test_weekly_loads_equal_one_load_and_a_repeat_adds_nothing(spark, warehouse, tmp_path):
+    countries, days, terms = ["name", "requests"], ["Date", "Impressions (total)"], ["Search Term", "Views"]
+    first_week = {
+        "analytics/7/2026-01-05/a.csv": [countries, ["Norland", "5"], ["Sudland", "2"]],
+        "analytics/8/2026-01-05/a.csv": [countries, ["Norland", "1"]],
+        "linkedin/7/2026-01-05/a.csv": [days, ["1/3/2026", "30"], ["1/4/2026", "40"]],
+        "youtube/7/2026-01-05/a.csv": [terms, ["law", "3"]],
+    }
+    second_week = {
+        "analytics/7/2026-01-05/corrected.csv": [countries, ["Norland", "4"]],
+        "linkedin/7/2026-01-12/a.csv": [days, ["1/4/2026", "35"], ["1/6/2026", "60"]],
+        "linkedin/7/2026-01-04/late.csv": [days, ["1/2/2026", "20"], ["1/3/2026", "99"]],
+        "youtube/7/2026-01-12/a.csv": [terms, ["law", "4"]],
+    }
+    exports, run = exports_of(spark, first_week | second_week), utc("2026-07-01")
+    at_once = Warehouse(spark, str(tmp_path / "at once"))
+    load_marketing(exports, at_once, run)
+    for week in (first_week, second_week):
+        load_marketing(exports.with_files(exports.files.where(exports.files.source_file.isin(*week))), warehouse, run)
+    assert load_feeds(FEEDS, exports, warehouse, run).files.isEmpty()
+
+    for table in (*(feed.table for feed in FEEDS), METRICS, reach.FACT_REACH):
+        assert tuples(warehouse.read(table)) == tuples(at_once.read(table)), table.name
+    daily = tuples(warehouse.read(reach.FACT_REACH).where("grain = 'day'"), "period_start", "reach")
+    assert [(day.day, reached) for day, reached in daily] == [(2, 20), (3, 30), (4, 35), (5, 5), (6, 60)]
+    assert tuples(reconcile_warehouse(at_once).where("loads > 0"), "verdict") == [("ok",)] * 7
+    assert tuples(reconcile_warehouse(warehouse), "verdict") == [("ok",)] * 6 + [("restated",)] * 2
+
+
+def test_campaigns_share_reach_equally_and_learners_by_their_reach_per_day(spark, tmp_path):
+    first, second = date(2025, 5, 1), date(2025, 5, 2)
+    campaigns = [
+        (1, 7, "Web", first, second, 10.0, 30.0),
+        (2, 7, " WEB", second, second, -5.0, None),
+        (3, 8, "Web", first, second, 10.0, None),
+        (4, 7, "Web", second, first, 10.0, 30.0),
+    ]
+    metrics = [(7, "Web", day, None, "requests", value, "a", utc("2025-06-01")) for day, value in ((first, 50), (second, 20))]
+    registrations = [{"learner_id": name, "start_time": utc("2025-05-03")} for name in "abcd"]
+    folder = write_dataset(tmp_path, {METRICS: metrics, REGISTRATIONS: registrations})
+    returns = campaign_roi(spark, folder, frame(spark, CAMPAIGNS_DDL, campaigns), learner_value=1.0)
+    assert_same_rows(
+        tuples(returns, "campaign_id", "reach", "attributed_learners", "return_on_spend"),
+        [(1, 60.0, 3.0, 8.0), (2, 10.0, 1.0, None), (3, 0.0, 0.0, -1.0), (4, 0.0, 0.0, -1.0)],
+    )
+
+
 def test_later_competitors_join_the_dimension_without_moving_ids(spark, warehouse):
     linkedin.merge_competitors(frame(spark, "competitor_name STRING", [("m",), ("z",)]), warehouse)
     later = linkedin.merge_competitors(frame(spark, "competitor_name STRING", [("a",), ("z",)]), warehouse)
@@ -75,8 +126,8 @@ def test_campaign_returns_equal_crediting_each_learner_by_hand(spark):
     ]
 
     returns = impact.campaign_returns(
-        frame(spark, "campaign_id INT, start_date DATE, end_date DATE, spend DOUBLE", campaigns),
+        frame(spark, "campaign_id INT, first_day DATE, last_day DATE, spend DOUBLE", campaigns),
         frame(spark, "learner_id STRING, start_time TIMESTAMP", registrations),
         learner_value=20.0,
     )
-    assert_same_rows(tuples(returns.drop("start_date", "end_date", "spend")), expected)
+    assert_same_rows(tuples(returns.drop("first_day", "last_day", "spend")), expected)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.operators import dedup, joins, merge, ranking, sizes
 from rollbook.operators.components import with_component
 from rollbook.operators.near_text import STRETCH, near_links, near_pairs
+from rollbook.sources.tables import Table
 from tests.support import frame, tuples
 
 
@@ -97,19 +98,26 @@ def test_keep_greatest_takes_one_whole_row_with_its_nulls(spark):
     assert tuples(kept) == [(None, None, "y", 1), ("a", 2, None, 2)]
 
 
-def test_upsert_overwrites_with_null_and_deletes_nothing(spark):
+def upserted(warehouse, target, changes):
+    table = Table("tests", "merged", target.schema.toDDL(), key=("key",))
+    warehouse.append(table, target)
+    warehouse.upsert(table, changes)
+    return warehouse.read(table)
+
+
+def test_upsert_overwrites_with_null_and_deletes_nothing(spark, warehouse):
     ddl = "key STRING, name STRING, since INT"
     target = frame(spark, ddl, [("a", "old", 1), ("b", "kept", 1), ("d", "old", None)])
     source = frame(spark, ddl, [("a", None, 2), ("c", "new", 2), ("d", "new", 2)])
     changes = merge.changed_rows(target, source, ["key"], {"since": merge.keep_stored})
-    merged = merge.apply_changes(target, changes, ["key"])
+    merged = upserted(warehouse, target, changes)
     assert tuples(merged) == [("a", None, 1), ("b", "kept", 1), ("c", "new", 2), ("d", "new", None)]
 
 
-def test_a_change_replaces_the_row_with_the_same_null_key(spark):
+def test_a_change_replaces_the_row_with_the_same_null_key(spark, warehouse):
     target = frame(spark, "key STRING, name STRING", [(None, "old"), ("a", "kept")])
     changes = frame(spark, "key STRING, name STRING", [(None, "new")])
-    assert tuples(merge.apply_changes(target, changes, ["key"])) == [(None, "new"), ("a", "kept")]
+    assert tuples(upserted(warehouse, target, changes)) == [(None, "new"), ("a", "kept")]
 
 
 def test_an_upsert_with_a_rule_for_every_column_leaves_out_unchanged_rows(spark):

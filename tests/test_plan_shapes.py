@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pytest
 
-from rollbook.plans import audit, cleaning, ingestion, marketing, matching, reports
-from tests.support import data_dir
+from rollbook.plans import RUN_TIME, audit, cleaning, ingestion, marketing, matching, reports
+from rollbook.silver.load import load_exports, load_uploads
+from rollbook.sources.dataset import Dataset
+from rollbook.sources.landing import read_landing_folder
+from rollbook.sources.tables import RUN_LOG
+from rollbook.sources.warehouse import Warehouse
+from tests.support import data_dir, tuples, write_dataset
 
 PERSONAL_COLUMNS = {"email_canonical", "full_name_raw", "learner_identifier", "feedback_text"}
 
@@ -63,3 +69,64 @@ def test_only_the_authorised_view_shows_personal_data(spark):
         assert not columns & PERSONAL_COLUMNS
         assert job is reports.dash_admin or not columns & {"learner_id", "source_file"}
     assert "email_canonical" in spark.table("dash_admin_authorised").columns
+
+
+def exchanges(rows) -> list[tuple[str, set[str], int]]:
+    """Run a frame, and list its shuffles and broadcasts: the kind, the columns and the number of rows."""
+
+    def walk(plan) -> Iterator[tuple[str, set[str], int]]:
+        kind = plan.nodeName()
+        if kind in ("Exchange", "BroadcastExchange"):
+            moved = plan.metrics().apply("shuffleRecordsWritten" if kind == "Exchange" else "numOutputRows")
+            yield kind, set(plan.schema().fieldNames()), moved.value()
+        if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
+            yield from walk(plan.executedPlan() if kind == "AdaptiveSparkPlan" else plan.plan())
+        for place in range(plan.children().size()):
+            yield from walk(plan.children().apply(place))
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
+@pytest.fixture(scope="module")
+def frugal(spark):
+    """A session whose broadcasts hold a few dozen paths."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    return session
+
+
+@pytest.mark.parametrize("waiting", [4, 120], ids=["paths fit a broadcast", "only their hashes do"])
+def test_rows_of_loaded_files_reach_no_shuffle(frugal, tmp_path, waiting):
+    sheet = [["Email", "Start time", "student", "Cohort", "Quiz score"], *[["a@b.example", "5/1/2025", "a"]] * 5]
+    paths = [f"{('forms/', 'scores/', 'khan/', 'feedback/')[number % 4]}{number}.csv" for number in range(3000)]
+    log = [("run", path, "SUCCESS", 5, 0, None, RUN_TIME) for path in paths[waiting:]]
+    data = Dataset(frugal, write_dataset(tmp_path, {RUN_LOG: log}, dict.fromkeys(paths, sheet)))
+    warehouse = Warehouse.in_scratch(frugal)
+    warehouse.take_over({RUN_LOG: data.run_log})
+
+    for loader, rows in load_exports(data.exports, warehouse, RUN_TIME, dry_run=True).rows.items():
+        moved = exchanges(rows)
+        assert all(count <= 5 * waiting // 4 for _, columns, count in moved if columns & {"row_idx", "cells"})
+        assert not any("header" in columns for kind, columns, _ in moved if kind == "BroadcastExchange")
+        assert any("cells" in columns for _, columns, _ in moved) == (waiting == 120), loader.name
+
+
+def test_the_bytes_of_landed_files_are_never_shuffled(spread_out, tmp_path):
+    (tmp_path / "khan.csv").write_text("student\nAna\n")
+    uploads = read_landing_folder(spread_out, str(tmp_path))
+    outcomes = load_uploads(uploads, Warehouse.in_scratch(spread_out), RUN_TIME, dry_run=True).files
+    moved = exchanges(outcomes)
+    assert moved and not any("content" in columns for _, columns, _ in moved)
+
+
+def test_of_a_table_of_uploads_only_repeated_deliveries_are_shuffled(spark, frugal):
+    folder = data_dir("sf0.001")
+    deliveries = tuples(Dataset(spark, folder).uploads.groupBy("source_file").count().where("count > 1"), "count")
+    moved = [count for _, columns, count in exchanges(ingestion.scan_csv(frugal, folder)) if "first" in columns]
+    assert sum(moved) <= sum(count for (count,) in deliveries)
+    assert tuples(ingestion.scan_csv(frugal, folder)) == tuples(ingestion.scan_csv(spark, folder))
+
+
+def test_ordinary_learners_are_numbered_in_two_shuffles(spread_out):
+    assert len(exchanges(cleaning.dedup_registrations(spread_out, data_dir("sf0.01")))) == 2

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.plans import RUN_TIME, streams, streams_sql
+from rollbook.silver.registrations import REGISTRATIONS_LOADER
 from rollbook.sources import tables
 from rollbook.sources.dataset import UPLOADS_DDL
-from rollbook.sources.uploads import read_landing_folder
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming import jobs
 from rollbook.streaming.replay import read_inbox, replay
@@ -69,21 +69,31 @@ def test_a_replayed_batch_is_harmless(spark, awkward_dir, monkeypatch, name, tab
     assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward_dir)
 
 
-@pytest.mark.parametrize("source", ["inbox", "landing folder"])
-def test_a_file_that_lands_with_an_old_date_is_still_read(spark, warehouse, tmp_path, source):
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, warehouse, tmp_path):
     folder, sink, seen = tmp_path / "landing", Sink(warehouse, str(tmp_path / "progress")), []
     folder.mkdir()
     for day in ("2026-06-01", "2024-01-01"):
         parquet.write_table(arrow_table("n INT", [(1,)]), folder / day)
         os.utime(folder / day, (utc(day).timestamp(),) * 2)
-        if source == "inbox":
-            stream = read_inbox(spark, str(folder), "n INT")
-        else:
-            stream = read_landing_folder(spark, str(folder), stream=True)
+        stream = read_inbox(spark, str(folder), "n INT")
         sink.for_each_batch(stream, lambda batch, _label: seen.append(batch.count())).awaitTermination()
     assert seen == [1, 1]
 
 
+def test_a_watched_folder_yields_each_file_once_whatever_its_name_size_or_date(warehouse, tmp_path):
+    forms, sink = tmp_path / "landing" / "forms", Sink(warehouse, str(tmp_path / "progress"))
+    forms.mkdir(parents=True)
+    for files in ({"empty.csv": ""}, {"_late.csv": "Email\nana@school.example\n"}, {}):
+        for name, text in files.items():
+            (forms / name).write_text(text)
+            os.utime(forms / name, (0, 0) if text else None)
+        jobs.watch_folder(str(forms.parent), sink, RUN_TIME, [REGISTRATIONS_LOADER]).awaitTermination()
+    assert tuples(warehouse.read(tables.RUN_LOG), "source_file", "status", "message") == [
+        ("forms/_late.csv", "SUCCESS", None),
+        ("forms/empty.csv", "FAILED", "parse_error"),
+    ]
+
+
 def test_redelivered_and_replayed_uploads_are_loaded_once(spark, warehouse, tmp_path, monkeypatch):
     # Made-up files: one that loads and one with an unclosed quote, which stays pending.
     files = {"forms/a.csv": b"Email\nana@school.example\n", "forms/broken.csv": b'Email\n"ana'}

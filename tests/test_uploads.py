@@ -13,7 +13,8 @@ import pyarrow.parquet as parquet
 from rollbook.bronze.exports import MISSING_MARKERS
 from rollbook.plans.ingestion import scan_csv, scan_workbooks
 from rollbook.sources.dataset import UPLOADS_DDL
-from rollbook.sources.uploads import decode_uploads, read_landing_folder
+from rollbook.sources.landing import read_landing_folder, with_content
+from rollbook.sources.uploads import decode_uploads
 from tests.support import data_dir, frame, ordered, tuples, utc
 
 BROKEN = [(-1, None, "parse_error")]
@@ -163,6 +164,16 @@ def test_workbook_runs_dates_numbers_gaps_and_surplus_cells(spark):
     }
 
 
+def test_a_date_cell_beyond_the_calendar_keeps_its_stored_text(spark):
+    sheet = workbook('<row><c s="2"><v>20250630</v></c><c s="2"><v>-1e9</v></c><c s="2"><v>2</v></c></row>')
+    assert decoded(spark, {"a.xlsx": sheet}) == {"a.xlsx": as_records([["20250630", "-1e9", "1900-01-01 00:00:00"]])}
+
+
+def test_a_long_sheet_keeps_its_order_across_batches(spark):
+    sheet = workbook("".join(f"<row><c><v>{number}</v></c></row>" for number in range(9000)))
+    assert decoded(spark, {"a.xlsx": sheet}) == {"a.xlsx": as_records([[str(number)] for number in range(9000)])}
+
+
 def test_a_broken_workbook_is_one_error_row(spark):
     sound = workbook("<row><c><v>1</v></c></row>")
     files = {
@@ -192,9 +203,16 @@ def test_every_intact_sample_workbook_gives_rows_of_its_header_width(spark):
 
 def test_landing_files_are_named_relative_to_their_root(spark, tmp_path):
     root = tmp_path / "landing zone"
-    names = ["forms/2025-05/Law 100% é.csv", "top.csv"]
+    names = ["forms/2025-05/Law 100% é.csv", "top.csv", "_late/.hidden.csv"]
     for name in names:
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(b"a\n")
-    uploads = read_landing_folder(spark, f"{root}/")
+    uploads = with_content(read_landing_folder(spark, f"{root}/"))
     assert tuples(uploads, "source_file", "content") == ordered((name, b"a\n") for name in names)
+
+
+def test_a_file_that_is_gone_when_it_is_wanted_is_a_download_error(spark, tmp_path):
+    (tmp_path / "gone.csv").write_text("a")
+    uploads = read_landing_folder(spark, str(tmp_path))
+    (tmp_path / "gone.csv").unlink()
+    assert by_file(decode_uploads(uploads)) == {"gone.csv": [(-1, None, "download_error")]}

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from rollbook.sources.folders import Folder
 from rollbook.sources.tables import IDENTITY_MAP, REGISTRATIONS, Table
-from rollbook.sources.warehouse import UPSERTS_PER_REWRITE, Warehouse
-from tests.support import frame, tuples
+from rollbook.sources.warehouse import Warehouse
+from tests.support import frame, tuples, utc
 
 NOTES = Table("tests", "notes", "id INT NOT NULL, note STRING", key=("id",))
 
@@ -40,7 +41,7 @@ def test_a_null_in_a_required_column_fails_the_write_and_leaves_the_table(wareho
 def test_files_of_a_write_that_never_finished_are_not_read(warehouse, notes):
     warehouse.append(NOTES, notes((1, "a")))
     warehouse.replace(NOTES, notes((2, "b")), "stopped")
-    next(Path(warehouse.location(NOTES)).glob("*.stopped/_SUCCESS")).unlink()
+    next(Path(warehouse.location(NOTES)).glob("*.stopped.*/_SUCCESS")).unlink()
     assert tuples(warehouse.read(NOTES)) == [(1, "a")]
 
 
@@ -55,18 +56,58 @@ def test_a_label_cannot_leave_the_table_folder(warehouse, notes):
         warehouse.append(NOTES, notes((1, "a")), "../elsewhere")
 
 
-def test_the_last_upsert_wins_before_and_after_the_table_is_rewritten(warehouse, notes):
+def test_after_any_change_a_plain_parquet_reader_gets_the_table(spark, warehouse, notes):
     warehouse.append(NOTES, notes((0, "first"), (1, "untouched")))
     earlier = warehouse.read(NOTES)
-    for number in range(UPSERTS_PER_REWRITE + 2):
-        warehouse.upsert(NOTES, notes((0, f"v{number}"), (2, None)), f"batch-{number}")
+    for number in range(3):
+        warehouse.upsert(NOTES, notes((0, f"v{number}"), (2, None), (3, "to go")), f"batch-{number}")
     warehouse.upsert(NOTES, notes((0, "replayed")), "batch-0")
-
-    assert tuples(warehouse.read(NOTES)) == [(0, f"v{number}"), (1, "untouched"), (2, None)]
-    assert len(warehouse.superseded(NOTES)) == UPSERTS_PER_REWRITE + 1
+    warehouse.upsert(NOTES, notes())
+    warehouse.replace_where(NOTES, notes((4, "instead")), notes((9, "to go")).select("note"))
+    warehouse.append(NOTES, notes((5, "last")))
+
+    expected = [(0, "v2"), (1, "untouched"), (2, None), (4, "instead"), (5, "last")]
+    assert tuples(warehouse.read(NOTES)) == expected
+    assert tuples(spark.read.parquet(warehouse.location(NOTES)), *NOTES.columns) == expected
+    assert len(warehouse.superseded(NOTES)) == 5
     assert tuples(earlier) == [(0, "first"), (1, "untouched")]
 
 
+def test_an_upsert_that_stops_before_the_other_rows_are_carried_over_never_happened(warehouse, notes):
+    warehouse.append(NOTES, notes((1, "a"), (2, "b")))
+    warehouse.upsert(NOTES, notes((2, "lost")), "retried")
+    next(Path(warehouse.location(NOTES)).glob("write=base.*/_SUCCESS")).unlink()
+    assert tuples(warehouse.read(NOTES)) == [(1, "a"), (2, "b")]
+    warehouse.upsert(NOTES, notes((2, "c")), "retried")
+    assert tuples(warehouse.read(NOTES)) == [(1, "a"), (2, "c")]
+
+
+def test_history_that_is_taken_over_late_repeats_no_key(warehouse, notes):
+    warehouse.append(NOTES, notes((1, "loaded")))
+    warehouse.take_over({NOTES: notes((1, "old"), (2, "old"))})
+    assert tuples(warehouse.read(NOTES)) == [(1, "loaded"), (2, "old")]
+
+
+def test_a_sole_writer_lists_a_table_once(spark, warehouse, notes, monkeypatch):
+    listed, find = [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: listed.append(folder.uri) or find(folder, pattern))
+    job = Warehouse(spark, warehouse.root, sole_writer=True)
+    job.append(NOTES, notes((1, "a")), "first")
+    job.upsert(NOTES, notes((1, "b")))
+    job.insert_new(NOTES, notes((1, "c"), (2, "c")))
+    assert tuples(job.read(NOTES)) == [(1, "b"), (2, "c")] and len(listed) == 1
+
+
+def test_reading_recent_loads_skips_the_folders_of_earlier_months(spark, warehouse):
+    loads = Table("tests", "loads", "loaded_at TIMESTAMP NOT NULL", dated_by="loaded_at")
+    times = [(utc(text),) for text in ("2026-04-30 23:59", "2026-05-01 00:00", "2026-05-01 00:01", "2026-07-01")]
+    warehouse.append(loads, frame(spark, loads.ddl, times))
+    for file in Path(warehouse.location(loads)).glob("*/load_month=2026-04/*.parquet"):
+        # Made unreadable for the test.
+        file.write_text("not Parquet")
+    assert file and tuples(warehouse.read(loads, loaded_after=utc("2026-05-01"))) == times[2:]
+
+
 def test_a_partitioned_table_keeps_null_and_number_like_values(warehouse, notes):
     by_note = replace(NOTES, partition_by=("note",), cluster_by=("id",))
     warehouse.append(by_note, notes((1, "007"), (2, None)))
