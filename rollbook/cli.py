@@ -106,7 +106,8 @@ def reconcile(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a query on the Gold and marketing tables, the scores and the reports."""
     named = set(re.findall(r"\w+", options.query.lower()))
-    publish_views(warehouse, restricted=options.restricted, now=options.run_time, only=None if "show" in named else named)
+    needed = None if "show" in named else named
+    publish_views(warehouse, restricted=options.restricted, now=options.run_time, only=needed)
     return warehouse.spark.sql(options.query)
 
 

@@ -32,7 +32,7 @@ def citizenship_vocabulary(registrations: DataFrame, min_learners: int = MIN_TER
 
     Answers are the same if they differ only in case, spacing or punctuation.
     """
-    answers = registrations.select(_plain_form().alias("plain_form"), strip("citizenship").alias("spelling"), "learner_id")
+    answers = registrations.withColumns({"plain_form": _plain_form(), "spelling": strip("citizenship")})
     counted = (
         answers.dropna(subset="plain_form")
         .groupingSets([["plain_form", "spelling"], ["plain_form"]], "plain_form", "spelling")

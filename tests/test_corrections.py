@@ -87,7 +87,8 @@ def test_a_migration_moves_each_id_once_even_if_it_stops_and_then_changes_nothin
 
 def test_aliases_resolve_unknown_identifiers_but_not_ambiguous_ones(spark, warehouse, tmp_path):
     identities = [(ANA, "ana@x.example", "Twin", EARLY, EARLY), (BO, "bo@x.example", "Twin", EARLY, EARLY)]
-    logins = [["ana@x.example", "ana7"], ["second@x.example", "ana7"], ["bo@x.example", "bo9"], ["bo@x.example", "twin"]]
+    logins = [["ana@x.example", "ana7"], ["second@x.example", "ana7"]]
+    logins += [["bo@x.example", "bo9"], ["bo@x.example", "twin"]]
     sheet = "scores/2025-05/a.csv"
     scores = [
         ("ana@x.example", "", "Law", 1.0, None, None, None, sheet, EARLY),

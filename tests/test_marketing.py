@@ -83,7 +83,7 @@ def test_campaigns_share_reach_equally_and_learners_by_their_reach_per_day(spark
         (3, 8, "Web", first, second, 10.0, None),
         (4, 7, "Web", second, first, 10.0, 30.0),
     ]
-    metrics = [(7, "Web", day, None, "requests", value, "a", utc("2025-06-01")) for day, value in ((first, 50), (second, 20))]
+    metrics = [(7, "Web", first, None, "requests", 50), (7, "Web", second, None, "requests", 20)]
     registrations = [{"learner_id": name, "start_time": utc("2025-05-03")} for name in "abcd"]
     folder = write_dataset(tmp_path, {METRICS: metrics, REGISTRATIONS: registrations})
     returns = campaign_roi(spark, folder, frame(spark, CAMPAIGNS_DDL, campaigns), learner_value=1.0)

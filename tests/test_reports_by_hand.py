@@ -93,9 +93,19 @@ EXPECTED = {
     reports.cohort_retention: [(MAY, MAY, 3, 0, 1.0), (MAY, JULY, 1, 1, 1 / 3)],
     reports.cohort_conversion: [("MAY", "LAW", 2000, 500, 0.25, 0.5), ("MAY", "SE", 0, 500, None, 0.5)],
     reports.institution_performance: [("South", 2, 2, 2, (90 + 55 + 60) / 3), ("North", 1, 0, 0, None)],
-    reports.expert_ratings: [(MAY, "rating", "good", 2, 2 / 3), (MAY, "rating", "4", 1, 1 / 3), (MAY, "rating2", "5", 1, 1.0)],
-    reports.sentiment_trend: [(MAY, 99, "expert", 3, 2, 0, 1, 1 / 3, None), (JULY, 99, "expert", 1, 0, 0, 0, None, 1 / 3)],
-    audit.last_run: [("a", "a2", "FAILED", None, None, " timeout: 5:00", TWO), ("b", "b3", "SUCCESS", 2, 0, None, THREE)],
+    reports.expert_ratings: [
+        (MAY, "rating", "good", 2, 2 / 3),
+        (MAY, "rating", "4", 1, 1 / 3),
+        (MAY, "rating2", "5", 1, 1.0),
+    ],
+    reports.sentiment_trend: [
+        (MAY, 99, "expert", 3, 2, 0, 1, 1 / 3, None),
+        (JULY, 99, "expert", 1, 0, 0, 0, None, 1 / 3),
+    ],
+    audit.last_run: [
+        ("a", "a2", "FAILED", None, None, " timeout: 5:00", TWO),
+        ("b", "b3", "SUCCESS", 2, 0, None, THREE),
+    ],
     audit.failed_runs: [
         ("a2", "a", " timeout: 5:00", TWO, "timeout", None),
         ("b1", "b", ":", ONE, None, TWO),
