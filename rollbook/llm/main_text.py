@@ -163,10 +163,13 @@ class _Page:
         return next((node for node in holders if node.tag in _CONTAINERS), self._body)
 
     def _headline_parts(self) -> set[Node]:
-        enough, parts = _HEADLINE_PART_SHARE * self._figures[self._body].plain_chars, set()
+        def plain_chars(node: Node) -> int:
+            return self._figures[node].plain_chars
+
+        parts = set()
         for headline in (node for node in self._nodes if node.tag == "h1" and node not in self._noise):
-            needed = enough + self._figures[headline].plain_chars
-            around = (each for each in _path(headline) if each.tag == "article" or self._figures[each].plain_chars > needed)
+            needed = _HEADLINE_PART_SHARE * plain_chars(self._body) + plain_chars(headline)
+            around = (each for each in _path(headline) if each.tag == "article" or plain_chars(each) > needed)
             parts.add(next(around, self._body))
         return {node for node in parts if node.tag == "article"} or parts
 
@@ -181,10 +184,10 @@ class _Page:
             siblings = node.parent.children
             if node.tag in _ARTICLES and has_headline:
                 return
-            for other in siblings:
-                if other is not node and self._is_content(other):
-                    if self._is_section(node, other, threshold) or not has_headline and self._continues(node, other, threshold):
-                        yield other
+            # Once the headline is within the article, only further sections of it can lie outside.
+            tests = [self._is_section] if has_headline else [self._is_section, self._continues]
+            others = (other for other in siblings if other is not node and self._is_content(other))
+            yield from (other for other in others if any(test(node, other, threshold) for test in tests))
             if not has_headline and (headline := self._last_headline(siblings[: siblings.index(node)])):
                 has_headline = True
                 yield headline
@@ -218,7 +221,8 @@ class _Page:
         if node.tag in ("", "p", "li", "td", "th", "tr", *HEADINGS) and node.parent is not self._body:
             return True
         parent = self._figures[node.parent]
-        is_box = node.tag == "div" and 2 * parent.paragraph_chars > parent.plain_chars and figures.density < parent.density
+        amid_prose = 2 * parent.paragraph_chars > parent.plain_chars
+        is_box = node.tag == "div" and amid_prose and figures.density < parent.density
         return not is_box and figures.link_chars <= _MAX_LINK_SHARE * figures.chars
 
 

@@ -69,7 +69,9 @@ def top_inner_products(
     found = hits(unbounded, shards.where("shard = 0"))
     if longest:
         found = materialize(found)
-        found = found.union(hits(_further_visits(queries, found, longest, k), shards.where("shard > 0")))
+        visits = _further_visits(queries, found, longest, k)
+        reached = F.col("shard").between(1, visits.agg(F.max("shard")).scalar())
+        found = found.union(hits(visits, shards.where(reached)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

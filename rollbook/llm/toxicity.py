@@ -121,7 +121,8 @@ class _Sentences:
         size = len(self.words.distinct)
         pairs = np.sort(self._texts[self.words.owners] * size + self.words.codes)
         text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], max(size, 1))
-        self.toxic_uses, self.clean_uses = (np.bincount(word[side[text]], minlength=size) for side in (is_toxic, ~is_toxic))
+        self.toxic_uses = np.bincount(word[is_toxic[text]], minlength=size)
+        self.clean_uses = np.bincount(word[~is_toxic[text]], minlength=size)
 
     def by_text(self) -> Words:
         return Words(self.words.distinct, self.words.codes, self._text_starts)

@@ -62,7 +62,8 @@ def test_the_article_and_nothing_else_is_extracted(layout):
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x1F642; &copy 1 < 2</p>", "<p> &amp; é🙂 © 1 < 2"),
         ('<P title="a>b">x<script>"</p><p>y"</SCRIPT>z<!-- <p>no --><p><b>open<p>next', "xz\nopen\nnext"),
         ("before<ul><li>one<li>two</ul>after</span></div>", "before\none\ntwo\nafter"),
-        ('<p>see <a href="/">this long link text</a></p><p>x<span hidden>y</span><svg><text>z</svg>', "see this long link text\nx"),
+        ('<p>see <a href="/">this long link text</a></p><p>x', "see this long link text\nx"),
+        ("<p>w<span hidden>x</span><svg><text>y</svg>z", "wz"),
         ("<p>same</p><p>same</p><p> </p>", "same\nsame"),
     ],
 )

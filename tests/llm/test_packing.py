@@ -57,8 +57,8 @@ def test_documents_and_sequences_can_both_be_put_together_from_the_pieces(spark)
         contents[sequence_id] += token_ids
     assert list(contents) == list(range(len(contents)))
     assert all(0.98 * 4 * WINDOW < len(ids) <= 4 * WINDOW for ids in list(contents.values())[:-1])
-    padded = [(key, ids if len(ids).bit_count() == 1 else ids.ljust(4 * WINDOW, b"\0")) for key, ids in contents.items()]
-    assert tuples(packing.sequences(pieces, WINDOW), "sequence_id", "token_ids") == padded
+    padded = (ids if len(ids).bit_count() == 1 else ids.ljust(4 * WINDOW, b"\0") for ids in contents.values())
+    assert tuples(packing.sequences(pieces, WINDOW), "sequence_id", "token_ids") == list(enumerate(padded))
     pieces.unpersist()
 
 
@@ -96,7 +96,8 @@ def test_a_plan_gives_each_piece_a_place_of_its_own(histogram):
 def test_least_squares_recovers_the_combinations_that_a_histogram_was_made_of():
     histogram = {2400: 10**9, 1696: 10**9, 2000: 5, 1200: 5, 896: 5}
     runs = packing_plan.plan_runs(histogram, 4096, depth=3)
-    assert {(run.length, run.count, run.step) for run in runs} == {(*each, "least_squares") for each in histogram.items()}
+    assert {(run.length, run.count) for run in runs} == set(histogram.items())
+    assert {run.step for run in runs} == {"least_squares"}
 
 
 def test_the_least_squares_solution_meets_the_conditions_of_an_optimum():

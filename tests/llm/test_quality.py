@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import astuple
 from random import Random
 
 import pytest
@@ -67,9 +68,9 @@ def test_an_ablation_equals_applying_the_policy_without_the_rule(docs):
         return sum(not each & quality.Policy("trial", tuple(rules)).mask for each in bits)
 
     expected = [
-        (each.version, rule, kept(each.rules), len(bits) - kept([rule]), kept({*each.rules} - {rule}) - kept(each.rules))
-        for each in quality.POLICIES
-        for rule in each.rules
+        (version, rule, kept(rules), len(bits) - kept([rule]), kept({*rules} - {rule}) - kept(rules))
+        for version, rules in map(astuple, quality.POLICIES)
+        for rule in rules
     ]
     columns = ("policy", "rule", "kept_docs", "failed_docs", "rescued_docs")
     assert tuples(quality.ablations(ledger), *columns) == ordered(expected)

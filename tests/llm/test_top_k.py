@@ -54,7 +54,10 @@ def test_both_kinds_of_pruning_spare_most_products(monkeypatch):
             return possible
 
         monkeypatch.setattr(norm_buckets, name, counted)
-    rows = [{"id": key, "vector": value, "norm": math.hypot(*value), "floor": -(2**63)} for key, value in vectors.items()]
+    rows = [
+        {"id": vec_id, "vector": vector, "norm": math.hypot(*vector), "floor": norm_buckets.NO_SCORE}
+        for vec_id, vector in vectors.items()
+    ]
     hits = norm_buckets.search_tile(pa.Table.from_pylist(rows[:100]), pa.Table.from_pylist(rows), 60, True)
 
     expected = every_product(dict(list(vectors.items())[:100]), vectors, 60)

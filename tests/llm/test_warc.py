@@ -55,7 +55,7 @@ def test_segments_are_ordered_and_every_kind_of_damage_is_named(spark, tmp_path)
         return [record(name, MESSAGE[:20], 1), record(name, MESSAGE[20:55], 2), record(name, MESSAGE[55:], 3, total)]
 
     sound = segments("sound")
-    forged = record("forged", MESSAGE).replace(b"Content-Type", b"WARC-Payload-Digest: sha256:%064d\r\nContent-Type" % 0)
+    forged = record("forged", MESSAGE).replace(b"\r\n", b"\r\nWARC-Payload-Digest: sha256:%064d\r\n" % 0, 1)
     others = [*segments("gap")[::2], *segments("headless")[1:], *segments("endless")[:2], *segments("short", 500)]
     others += [*segments("twice"), record("twice", b"other", 2), record("cut", MESSAGE[:60]), forged]
     (tmp_path / "a.warc").write_bytes(b"".join([sound[2], *others, sound[1]]))
