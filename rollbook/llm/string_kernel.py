@@ -55,19 +55,19 @@ class _Spelling:
             yield hashes >> (32 - _SLOT_BITS), self._room > offsets[-1], weight
 
     def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word, the slot and the value of every subsequence."""
+        """The word, the slot and the summed value of every distinct subsequence, ordered by slot."""
         found = (
             (self.owners[fits], slots[fits], weight / self.norms[self.owners[fits]])
             for slots, fits, weight in self.subsequences()
         )
-        return tuple(map(np.concatenate, zip(*found)))
+        owners, slots, values = map(np.concatenate, zip(*found))
+        distinct, places = np.unique(slots.astype(np.int64) * self.norms.size + owners, return_inverse=True)
+        return distinct % self.norms.size, distinct // self.norms.size, np.bincount(places, values)
 
 
 def kernel(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
     """The similarity of each word to each landmark: about 1 for equal words, 0 for unrelated ones."""
     owners, slots, values = _Spelling(landmarks).features()
-    order = np.argsort(slots, kind="stable")
-    owners, slots, values = owners[order], slots[order], values[order]
     matrix = np.empty((len(words), len(landmarks)))
     for chunk in chunks(words, 1024):
         rows, own_slots, own_values = _Spelling(words[chunk]).features()

@@ -1,4 +1,7 @@
-"""Running Python over Arrow batches on the executors, a few megabytes at a time."""
+"""Running Python over Arrow batches on the executors, a few megabytes at a time.
+
+Spark's strings may hold invalid UTF-8 and Python's may not, so such bytes arrive as U+FFFD.
+"""
 
 from __future__ import annotations
 
@@ -57,13 +60,14 @@ def map_chunks(
             for chunk in chunks(batch[text]):
                 yield function(batch[chunk])
 
-    return rows.mapInArrow(mapped, schema)
+    valid = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(valid).mapInArrow(mapped, schema)
 
 
 def per_text(
     spark: SparkSession, text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
-    """A column that ``function`` computes from bounded arrays of texts."""
+    """A column that ``function`` computes from bounded arrays of a named text column, or of any bytes."""
     ship_package(spark)
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,8 +75,9 @@ def per_text(
             for chunk in chunks(texts):
                 yield function(texts[chunk])
 
+    given = F.make_valid_utf8(text) if isinstance(text, str) else text
     # The result is repeatable. The mark only keeps the optimizer from computing it again for a filter.
-    return F.arrow_udf(mapped, result_type).asNondeterministic()(text)
+    return F.arrow_udf(mapped, result_type).asNondeterministic()(given)
 
 
 def unused_name() -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 from random import Random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rollbook.session import materialize
 from tests.llm.corpora import documents, prose
@@ -37,3 +39,11 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_byte_that_is_not_utf8_stops_no_stage(spark):
+    # Corrupted for the test.
+    text = F.concat("text", F.unhex(F.lit("FF")).cast("string"))
+    docs = documents(spark, [(1, "a@b.example ")]).withColumn("text", text)
+    assert tuples(corpus_pipeline.redact_personal_data(spark, docs, "unused"), "text") == [("[EMAIL] \ufffd",)]
+    assert put_together(corpus_pipeline.pack_sequences(spark, docs, "unused")) == encoded(["a@b.example \ufffd"])

@@ -45,7 +45,7 @@ def model() -> toxicity.ToxicityModel:
     for number in range(600):
         word = random.choice(INSULTS if number % 4 == 0 else ["head", "block", "with", "under", "sound", "you"])
         rows.append({"text": f"{prose(random, 5)} {word} {prose(random, 4)}.", "toxic": int(word in INSULTS)})
-    return toxicity.fit(pa.Table.from_pylist(rows))
+    return toxicity.fit(pa.Table.from_pylist([*rows, {"text": "z" * 50_000, "toxic": 0}]))
 
 
 def test_disguised_insults_are_caught_wherever_they_stand_and_their_harmless_parts_are_not(spark, model):
