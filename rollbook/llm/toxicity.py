@@ -24,6 +24,7 @@ from rollbook.llm import string_kernel
 from rollbook.llm.string_kernel import Machine
 from rollbook.llm.tasks import per_text
 from rollbook.llm.words import WordMemo, Words, ranges
+from rollbook.session import materialize
 
 _SENTENCE_END = r"[.!?]\s+|\n"
 _SPACED_OUT_HINT = r"(?:^|\s)\pL \pL \pL \pL(?:$|\PL)"
@@ -35,7 +36,9 @@ _WORST_WORDS = 3
 _MARGIN_BOUNDS = (-1.0, 1.0)
 
 _TOXIC_SENTENCE_SHARE = 0.1
-_STEM_LENGTHS = (4, 5, 6, 7, 8, 64)
+# Longer runs of letters are scored like any word, but nothing is learned from them.
+_LONGEST_EXAMPLE = 64
+_STEM_LENGTHS = (4, 5, 6, 7, 8, _LONGEST_EXAMPLE)
 _PASSES = 4
 _EXAMPLES_PER_PASS = 1000
 _COST = 4.0
@@ -57,15 +60,21 @@ def labelled_sample(
     They are drawn by a hash of ``doc_id``. Null labels and texts are left out, and so is a text that
     would fill a quarter of its class alone. A repeated text counts once, as toxic if any label says so.
     """
-    labels = labels.select("doc_id", F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("lot")).distinct()
-    clean, toxic = (labels.where(F.col("toxic") == label).orderBy("lot").limit(max_texts) for label in (0, 1))
-    sized = docs.select("doc_id", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes / 4)
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    labels = labels.select("doc_id", F.col("toxic").cast("int"), lot.alias("lot")).where("toxic IN (0, 1)")
+    counts = dict(labels.groupBy("toxic").count().collect())
+
+    def first_lots(label: int) -> DataFrame:
+        # Thinning first keeps the sort small, however many labels there are.
+        is_early = F.col("lot") < 2 * max_texts / counts.get(label, 1)
+        return labels.where(is_early & (F.col("toxic") == label)).distinct().orderBy("lot").limit(max_texts)
+
+    sized = docs.select("doc_id", "text", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes / 4)
+    drawn = materialize(sized.join(F.broadcast(first_lots(0).union(first_lots(1))), "doc_id"))
     so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("lot"))
-    drawn = sized.join(F.broadcast(clean.union(toxic)), "doc_id").distinct().withColumn("so_far", so_far)
-    chosen = drawn.where(F.col("so_far") <= max_bytes).select("doc_id", "size", "toxic")
-    texts = docs.select("doc_id", F.octet_length("text").alias("size"), "text")
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "size"]).groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return sample.toArrow().sort_by("text")
+    chosen = drawn.drop("text").distinct().withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+    sample = drawn.join(F.broadcast(chosen), ["doc_id", "size", "toxic"], "left_semi")
+    return sample.groupBy("text").agg(F.max("toxic").alias("toxic")).toArrow().sort_by("text")
 
 
 def fit(sample: pa.Table, landmarks: int = 600, seed: int = 0) -> ToxicityModel:
@@ -94,7 +103,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on ``text`` alone, and ``predicted``: 1 from 0.5.
 
     Every word of a text is rated, and harmless words never lower its score. A null or blank text gets
-    the score of one without any suspect word. Rows are neither shuffled nor merged.
+    the score of one without any suspect word. Each row is scored by itself, whether it is repeated or has
+    other nulls, and no rows give no rows. Columns of those two names are replaced and all others kept.
     """
     rate = WordMemo(lambda words: model.machine.margins(_spellings(words)).tolist())
 
@@ -112,7 +122,8 @@ class _Sentences:
     def __init__(self, texts: pa.Array, is_toxic: np.ndarray):
         lists = pc.split_pattern_regex(_closed_up(texts), _SENTENCE_END)
         written = Words.of(lists.flatten())
-        spelled = _spellings(written.distinct).dictionary_encode()
+        spelled = _spellings(written.distinct)
+        spelled = pc.if_else(pc.greater(pc.utf8_length(spelled), _LONGEST_EXAMPLE), "", spelled).dictionary_encode()
         self.words = Words(spelled.dictionary, spelled.indices.to_numpy()[written.codes], np.unique(written.starts))
         self._text_starts = written.starts[lists.offsets.to_numpy()]
         self._texts = pc.list_parent_indices(lists).to_numpy()[written.counts > 0]
