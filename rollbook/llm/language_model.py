@@ -71,7 +71,7 @@ def score(docs: DataFrame, model: LanguageModel, common_words: int = 2**20) -> D
     Tokens are the words, with A to Z in lower case, and one end; known ones occur in training. ``score``
     is the log10 probability of the whole text over all segmentations, and ``base_score`` that under
     add-one word unigrams. A null or blank text is just its end. Every row is scored by itself, whatever
-    its id, and no rows give no rows.
+    its id. Other columns are left out, and no rows give no rows.
 
     Short words that make up at least ``1 / common_words`` of the training tokens cannot outnumber
     ``common_words``. Their counts go to every task, and only the other words are joined to theirs.

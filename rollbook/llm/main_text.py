@@ -54,7 +54,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded. Every page is read whole and by itself, however long, deep or
     malformed. A null page, or one without an article, gives an empty text. Of equally dense parts the
-    first is the core.
+    first is the core. Repeated rows stay, and no rows give no rows. A column ``text`` is replaced and all
+    others are kept.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

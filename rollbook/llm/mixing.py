@@ -119,7 +119,9 @@ def mix(
 ) -> DataFrame:
     """The documents that ``mixing_decisions`` samples, unchanged. Reads the texts twice and stores none.
 
-    Repeated rows count, and stay or go, together. A table without rows or words gives no rows.
+    Repeated rows count, and stay or go, together. Null levels are pooled, texts of any length count whole, and
+    null or blank ones are drawn like the others. All columns stay as they are, also one named ``topic``, which
+    is not read. A table without rows or words gives no rows.
     """
     name = unused_name()
     profiles = with_profile(docs.withColumn(name, F.struct("*")))

@@ -77,7 +77,8 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans are ``(kind, start, end)`` in code points from 0, the end exclusive, ordered as ``KINDS`` and then
     by start. Those of different kinds may overlap, and are then replaced together by one ``[KIND]``. Every
-    row is scanned whole and by itself. A null or empty text has no spans and stays as it is.
+    row is scanned whole and by itself. A null or empty text has no spans and stays as it is. Repeated
+    rows stay, and no rows give no rows. Columns of those two names are replaced and all others kept.
     """
     name = unused_name()
     result = "spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, redacted STRING"

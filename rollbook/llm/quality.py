@@ -76,7 +76,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: its measurements and ``failure_bits``.
 
     Every text is measured whole, by code point and with case. A null text measures like an empty one:
-    all zeros, and too few words. Null and repeated ids are passed on, and no rows give no rows.
+    all zeros, and too few words. Null and repeated ids are passed on, other columns are left out, and no
+    rows give no rows.
     """
     return _with_entry(docs, F.col("doc_id"))
 

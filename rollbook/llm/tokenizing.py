@@ -32,7 +32,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) ->
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens``, and its
     ``token_ids`` as little-endian 32-bit numbers. A null or blank ``text`` is just the end id. Strings of
-    special tokens are ordinary text. Every row is cut by itself, whatever its id.
+    special tokens are ordinary text. Every row is cut by itself, whatever its id and length. Other columns are
+    left out, and no rows give no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     end = np.array([end_id], TOKEN_ID).tobytes()

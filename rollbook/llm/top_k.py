@@ -44,7 +44,8 @@ def top_inner_products(
     Both sides have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and with
     ``skip_own`` a query does not find its own id. Rows with a null id, vector or component take no part,
     and of rows that share an id the greatest vector does. Shorter vectors count as padded with zeros.
-    A score beyond 64 bits becomes the nearest that fits. An empty side gives an empty result.
+    A score beyond 64 bits becomes the nearest that fits. An empty side gives an empty result, and other
+    columns are ignored.
     """
     ship_package(vectors.sparkSession)
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))

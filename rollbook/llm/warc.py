@@ -58,7 +58,8 @@ def write_archives(
     Of equal payloads of ``revisit_from`` bytes or more, the smallest id is a response and the others
     revisit it. Responses beyond ``segment_bytes`` are continued in further records, and the blocks of a
     file stay within ``archive_bytes``. Null html is an empty payload and a missing url is ``about:blank``.
-    Repeated rows are written each time, and a row without an id is always a response.
+    Repeated rows are written each time, and a row without an id is always a response. Other columns are
+    ignored, and no rows give no records.
     """
     if not 0 < segment_bytes <= _LARGEST_SEGMENT:
         raise ValueError(f"Segments must have between 1 and {_LARGEST_SEGMENT} bytes.")
