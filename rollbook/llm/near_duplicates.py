@@ -20,12 +20,13 @@ from rollbook.llm.shingles import LINK_DDL, SKETCH_DDL, Similarity, link_tile, s
 from rollbook.llm.stars import stars, with_centre
 from rollbook.llm.tasks import map_chunks
 from rollbook.operators.joins import lookup_join, with_group_figures
+from rollbook.operators.sizes import shuffle_tasks
 from rollbook.session import materialize
 
 BLOCK_BYTES = 2 * 1024**2
 
-# A document weighs this much more than its text, which bounds the rows of a block as well.
-_ROW_BYTES = 4096
+# A tile's work grows with the square of its rows. To bound those too, a text weighs this much more than it is.
+_ROW_BYTES = 10 * 1024
 
 
 def near_duplicate_groups(
@@ -62,10 +63,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share an id one stays. Rows without an id cannot be compared, and all stay.
     """
-    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
+    dropped = materialize(near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id"))
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    kept = named.join(materialize(dropped).hint("shuffle_hash"), "doc_id", "left_anti")
+    kept = named.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
     return kept.withColumn("place", place).where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
@@ -108,7 +109,8 @@ def _first_tiles(texts: DataFrame, block_bytes: int) -> DataFrame:
     sized = lookup_join(texts, materialize(sizes.where("size > 1")), ["group"])
     dealt = sized.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     return dealt.select(
-        F.array("group", "deal", F.pmod(F.xxhash64("doc_id", "deal"), F.col("blocks"))).alias("tile"),
+        "group",
+        (F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64("doc_id", "deal"), F.col("blocks"))).alias("tile"),
         F.col("doc_id").alias("label"),
         F.lit(True).alias("probe"),
         F.lit(True).alias("target"),
@@ -144,7 +146,8 @@ def _covering_tiles(unsettled: DataFrame, texts: DataFrame, block_bytes: int) ->
         .where(other != block)
     )
     return met.select(
-        F.array("group", F.least(block, other), F.greatest(block, other)).alias("tile"),
+        "group",
+        (F.least(block, other) * (strays + mains) + F.greatest(block, other)).alias("tile"),
         "label",
         (block < other).alias("probe"),
         # A block is compared with itself where it meets the next one.
@@ -153,8 +156,9 @@ def _covering_tiles(unsettled: DataFrame, texts: DataFrame, block_bytes: int) ->
     )
 
 
-def _blocks(block_bytes: int, among: Column | None = None) -> Column:
-    weight = F.col("weight") if among is None else F.when(among, F.col("weight"))
+def _blocks(block_bytes: int, among: Column | bool = True) -> Column:
+    """How many blocks some documents fill. However long one is, it fills no more than one."""
+    weight = F.when(F.lit(among), F.least("weight", F.lit(block_bytes)))
     return F.ceil(F.sum(weight) / block_bytes)
 
 
@@ -162,4 +166,8 @@ def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(similarity, tile)
 
-    return tiles.groupBy("tile").applyInArrow(link, LINK_DDL)
+    # A group's tiles go to the tasks in turn. Hashing would give several full ones to one task by chance.
+    tasks = shuffle_tasks(tiles)
+    task = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
+    dealt = tiles.withColumn("task", task).repartitionById(tasks, F.col("task"))
+    return dealt.groupBy("task", "group", "tile").applyInArrow(link, LINK_DDL)

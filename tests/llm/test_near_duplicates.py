@@ -50,7 +50,7 @@ def awkward_texts() -> dict[int, str | None]:
     return dict(zip(random.sample(range(-1000, 1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("block_bytes", [2**21, 60_000], ids=["whole groups", "groups in many tiles"])
+@pytest.mark.parametrize("block_bytes", [2**21, 150_000], ids=["whole groups", "groups in many tiles"])
 def test_groups_equal_those_of_all_pairs(spark, spread_out, block_bytes):
     texts = awkward_texts()
     docs = documents(spark if block_bytes == 2**21 else spread_out, texts.items())
