@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.bronze.layouts import Layout
 from rollbook.functions.sharing import Step
 from rollbook.functions.text import MAX_DOCUMENT, cut, sql_literals
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import heavy_keys, salted_join
 from rollbook.operators.sizes import broadcast_limit, count_and_bytes, fits_broadcast, leaves_cores_idle, spread
 
 # The row_idx of whatever concerns a whole file: its header, or the error that it cannot be read.
@@ -76,12 +76,14 @@ class Exports:
 
     A null header marks a file that could not be read; an optional flag ``never_came`` says that this is
     for lack of its bytes. Rows count only if their file is listed. ``few_files`` says that the files
-    were counted and are few enough to broadcast, whatever Spark estimates.
+    were counted and are few enough to broadcast, whatever Spark estimates. If they are not, ``large_files``
+    may have those whose rows a join must split.
     """
 
     files: DataFrame
     rows: DataFrame
     few_files: bool = False
+    large_files: DataFrame | None = None
 
     def with_files(self, files: DataFrame) -> Exports:
         return Exports(files, self.rows)
@@ -97,7 +99,10 @@ class Exports:
         if count * _HASH_BYTES <= limit:
             wanted = F.broadcast(files.select(F.xxhash64("source_file").alias("path_hash")))
             rows = rows.join(wanted, F.xxhash64("source_file") == F.col("path_hash"), "left_semi")
-        return Exports(files, rows, few_files=path_bytes + count * _FACT_BYTES <= limit)
+        if path_bytes + count * _FACT_BYTES <= limit:
+            return Exports(files, rows, few_files=True)
+        large_files = rows.sparkSession.createDataFrame(heavy_keys(rows, ["source_file"]).toArrow())
+        return Exports(files, rows, large_files=large_files)
 
     def of(self, layout: Layout) -> Sheets:
         """The exports that are of a kind and pass its header check."""
@@ -105,7 +110,8 @@ class Exports:
         rows = self.rows
         if leaves_cores_idle(rows):
             rows = spread(rows, ["source_file", "row_idx"], _ROW_BYTES_PER_TASK)
-        return Sheets(layout, files, rows.where(layout.has_path()), self.files, self.few_files)
+        few_files = self.few_files or fits_broadcast(self.files)
+        return Sheets(layout, files, rows.where(layout.has_path()), self.files, few_files, self.large_files)
 
     def failure(self) -> Column:
         """Why a file has no header: its bytes could not be parsed, or never came."""
@@ -122,6 +128,7 @@ class Sheets:
     rows: DataFrame
     listing: DataFrame
     few_files: bool
+    large_files: DataFrame | None
 
     def with_files(self, files: DataFrame) -> Sheets:
         return replace(self, files=files)
@@ -133,12 +140,12 @@ class Sheets:
         if self.few_files:
             rows = self.rows.join(F.broadcast(per_file), "source_file")
         else:
-            rows = lookup_join(self.rows, per_file, ["source_file"], sized_like=self.listing)
+            rows = salted_join(self.rows, per_file, ["source_file"], heavy=self.large_files)
         return with_roles(rows, self.layout, clean)
 
     def roles_only(self) -> Sheets:
         """If the rows will be shuffled, empty the cells at which no file has one of the roles."""
-        if self.few_files or fits_broadcast(self.listing):
+        if self.few_files:
             return self
         used = self.files.select(F.explode(self.layout.positions()).alias("at")).agg(F.collect_set("at"))
         cells = F.transform("cells", lambda cell, at: F.when(F.array_contains("used", at), cell))

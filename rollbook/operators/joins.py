@@ -38,27 +38,34 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The hashes of a bounded number of keys that have too many rows for a task, and how many each needs."""
+    needed = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_WAYS)).cast("int")
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .count()
+        .where(F.col("count") > rows_per_task)
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(_MAX_HOT_KEYS)
+        .select("_key_hash", needed.alias("_ways"))
+    )
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each key with many ``rows`` over several tasks.
 
-    Only the lookup rows of those keys are copied, once for each of their tasks.
+    Only the lookup rows of those keys are copied, once for each of their tasks. Joins of the same rows can
+    share one result of ``heavy_keys`` instead of each counting them.
     """
     key_hash = F.xxhash64(*keys)
-    needed = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_WAYS)).cast("int")
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(_MAX_HOT_KEYS)
-        .select("_key_hash", needed.alias("_ways"))
-    )
+    hot_keys = F.broadcast(heavy_keys(rows, keys, rows_per_task) if heavy is None else heavy)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")

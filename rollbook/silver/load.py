@@ -52,9 +52,10 @@ def load_uploads(
     """Decode the pending uploads once into Bronze, then load them as ``load_exports`` does."""
     log = warehouse.read(RUN_LOG)
     records = decode_uploads(distinct_uploads(uploads.where(is_routed(loaders)), partial(pending, run_log=log)))
-    if not dry_run:
-        records = warehouse.append(RECORDS, records, batch_id)
-    return Load(as_exports(records), warehouse, run_time, loaders, batch_id).run(dry_run)
+    if dry_run:
+        return Load(as_exports(records), warehouse, run_time, loaders).run(dry_run=True)
+    stored = as_exports(warehouse.append(RECORDS, records, batch_id))
+    return Load(stored.narrowed(stored.files), warehouse, run_time, loaders, batch_id).run()
 
 
 def load_exports(
