@@ -59,6 +59,7 @@ def map_chunks(
         for batch in batches:
             for chunk in chunks(batch[text]):
                 yield function(batch[chunk])
+        _release_memory()
 
     valid = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
     return rows.withColumns(valid).mapInArrow(mapped, schema)
@@ -74,6 +75,7 @@ def per_text(
         for texts in batches:
             for chunk in chunks(texts):
                 yield function(texts[chunk])
+        _release_memory()
 
     given = F.make_valid_utf8(text) if isinstance(text, str) else text
     # The result is repeatable. The mark only keeps the optimizer from computing it again for a filter.
@@ -83,3 +85,8 @@ def per_text(
 def unused_name() -> str:
     """A name for a working column that no column of the caller has."""
     return f"_{uuid.uuid4().hex}"
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and Arrow would keep what it has freed."""
+    pa.default_memory_pool().release_unused()
