@@ -37,7 +37,7 @@ def near_duplicate_groups(
     The component is the smallest id that a chain of links reaches, and that document is the one kept.
     A to Z count as lower case. Texts of any length are compared whole; a null or blank one has no
     shingles and no links. Rows that share an id are one node and each get a row. A row without an id has
-    no links and no component, and is kept. An empty table gives an empty result.
+    no links and no component, and is kept. Other columns are left out, and no rows give no rows.
 
     A task holds about two blocks of ``block_bytes``. Their size does not change the result.
     """
@@ -98,9 +98,9 @@ def _bucket_members(sketches: DataFrame, classes: DataFrame, similarity: Similar
     weights = classes.where("doc_id = representative").select(
         "doc_id", (F.col("n_bytes") + _ROW_BYTES).alias("weight")
     )
-    return members.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).join(weights, "doc_id").select(
-        F.explode("anchors").alias("anchor"), "doc_id", "weight"
-    )
+    # A document has at most one anchor per band.
+    anchors = members.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    return anchors.join(weights, "doc_id").select(F.explode("anchors").alias("anchor"), "doc_id", "weight")
 
 
 def _first_tiles(texts: DataFrame, block_bytes: int) -> DataFrame:
