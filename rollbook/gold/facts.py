@@ -12,7 +12,7 @@ from rollbook.functions.numbers import total
 from rollbook.functions.paths import folder_cohort, program_of
 from rollbook.functions.text import strip, swap, translate_value
 from rollbook.gold.dimensions import FIELDS, FROM_SCORES, OTHER_FIELD, PROVIDERS
-from rollbook.gold.scoring import store_scores
+from rollbook.gold.scoring import store_engagement_scores, store_ranks
 from rollbook.gold.star import distinct_enrollments
 from rollbook.matching.learners import with_learner_id
 from rollbook.models.sentiment import known_label, store_enriched
@@ -136,7 +136,8 @@ def rebuild_facts(
         BRIDGE: distinct_enrollments(registered.unionByName(score_enrollments(scores, identity_map))),
     }
     stored = map_together(warehouse.spark, lambda table: warehouse.replace(table, facts[table]), facts)
-    store_scores(stored[FACT_SCORES], stored[FACT_ENGAGEMENT], warehouse)
+    scorings = {FACT_SCORES: store_ranks, FACT_ENGAGEMENT: store_engagement_scores}
+    map_together(warehouse.spark, lambda table: scorings[table](stored[table], warehouse), scorings)
 
 
 def fact_gains(

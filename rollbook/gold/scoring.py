@@ -12,7 +12,6 @@ from rollbook.functions.numbers import finite, positive_ratio
 from rollbook.operators.frames import union_labelled
 from rollbook.operators.joins import with_group_figures
 from rollbook.operators.ranking import with_rank
-from rollbook.session import run_together
 from rollbook.sources.tables import GOLD, Table
 from rollbook.sources.warehouse import Warehouse
 
@@ -132,12 +131,10 @@ def engagement_scores(
     )
 
 
-def store_scores(score_facts: DataFrame, engagement_facts: DataFrame, warehouse: Warehouse) -> None:
-    """Store all versions of the scores, so that no query has to rank anything."""
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace(SCORE_RANKS, ranked_side_by_side(score_facts, *VERSIONS)),
-            lambda: warehouse.replace(ENGAGEMENT_SCORES, engagement_scores(engagement_facts)),
-        ],
-    )
+def store_ranks(score_facts: DataFrame, warehouse: Warehouse) -> None:
+    """Store all versions of the points, so that no query has to rank anything."""
+    warehouse.replace(SCORE_RANKS, ranked_side_by_side(score_facts, *VERSIONS))
+
+
+def store_engagement_scores(engagement_facts: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.replace(ENGAGEMENT_SCORES, engagement_scores(engagement_facts))

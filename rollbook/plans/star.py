@@ -146,19 +146,23 @@ def exports_to_enrollment(
 
 
 def fact_scores(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Rebuild the fact with each learner's latest measures per cohort and field."""
+    """Rebuild the fact with each learner's latest measures per cohort and field, and a kept warehouse's ranks."""
     data, warehouse = open_job(spark, data_dir, output_root)
     data = data
-    rows = facts.score_facts(data.scores, data.identity_map)
-    return warehouse.replace(facts.FACT_SCORES, rows)
+    stored = warehouse.replace(facts.FACT_SCORES, facts.score_facts(data.scores, data.identity_map))
+    if output_root:
+        scoring.store_ranks(stored, warehouse)
+    return stored
 
 
 def fact_engagement(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Rebuild the fact with each learner's minutes and skills per cohort and provider."""
+    """Rebuild the fact with each learner's minutes and skills per cohort and provider, and its stored scores."""
     data, warehouse = open_job(spark, data_dir, output_root)
     data = data
-    rows = facts.engagement_facts(data.activity, data.identity_map)
-    return warehouse.replace(facts.FACT_ENGAGEMENT, rows)
+    stored = warehouse.replace(facts.FACT_ENGAGEMENT, facts.engagement_facts(data.activity, data.identity_map))
+    if output_root:
+        scoring.store_engagement_scores(stored, warehouse)
+    return stored
 
 
 def fact_feedback(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

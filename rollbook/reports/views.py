@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.gold import dimensions, scoring
-from rollbook.gold.facts import FACT_ENGAGEMENT, FACT_FEEDBACK, FACT_SCORES
+from rollbook.gold.attributes import CITIZENSHIP_SPELLINGS, LEARNER_ATTRIBUTES
+from rollbook.gold.facts import FACT_ENGAGEMENT, FACT_ENGAGEMENT_V2, FACT_FEEDBACK, FACT_SCORES, FACT_SCORES_V2
 from rollbook.marketing import linkedin, reach, web
 from rollbook.marketing.load import FEEDS, METRICS
 from rollbook.operators.frames import union_labelled
@@ -20,7 +21,8 @@ from rollbook.sources.warehouse import Warehouse
 
 _OPEN_TABLES = (
     *tables.STAR_TABLES,
-    *(FACT_SCORES, FACT_ENGAGEMENT, FACT_FEEDBACK),
+    *(FACT_SCORES, FACT_ENGAGEMENT, FACT_FEEDBACK, FACT_SCORES_V2, FACT_ENGAGEMENT_V2),
+    *(CITIZENSHIP_SPELLINGS, LEARNER_ATTRIBUTES),
     *(reach.DIM_CHANNEL, reach.DIM_CONTENT, linkedin.DIM_COMPETITOR, reach.FACT_REACH, METRICS),
     *(feed.table for feed in FEEDS),
 )
