@@ -1,6 +1,7 @@
 """A page as a tree of block elements whose leaves are runs of text with their inline markup.
 
-Any input gives a tree. Unclosed elements end where HTML implies, and stray end tags are ignored.
+Any input gives a tree. Unclosed elements end where HTML implies, and stray end tags are ignored. One line
+break is a space, and two in a row end a run.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ class _Builder:
         self.nodes = [self._current]
         self._open: Counter[str] = Counter()
         self._run, self._parts = Node("", None), []
-        self._in_link = False
+        self._in_link = self._after_break = False
         # The tag of the unseen element that is open, once for each level of it.
         self._unseen: list[str] = []
         self._unseen_within = self._current
@@ -93,6 +94,7 @@ class _Builder:
         if raw and not self._unseen:
             text = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self._parts.append(text)
+            self._after_break &= text.isspace()
             if self._in_link:
                 self._run.link_chars += len(" ".join(text.split()))
 
@@ -104,10 +106,11 @@ class _Builder:
                 self._close()
             self._current = self._attach(Node(tag, self._current, attributes))
             self._open[tag] += 1
-        elif tag == "hr":
+        elif tag == "hr" or (tag == "br" and self._after_break):
             self.end_run()
         elif tag == "br":
             self.add_text(" ")
+            self._after_break = True
         elif tag not in _VOID and not raw_attributes.endswith(("'/", '"/', " /")) and raw_attributes != "/":
             if self._unseen:
                 self._unseen += [tag] * (tag == self._unseen[0])

@@ -33,7 +33,9 @@ _NOISE_HEADING = re.compile(
     r"|related (?:articles|posts|stories)|advertisement"
 )
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
+_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+|comments-(?:open|closed)")
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
+_LAYOUT_MARKS = frozenset(["form", "sidebar"])
 _NAME_WORD = re.compile("[a-z]+")
 
 # Elements that can hold a whole article, unlike a paragraph, a list or a quotation.
@@ -135,23 +137,30 @@ class _Page:
         return counted
 
     def _find_noise(self) -> set[Node]:
-        noise, in_article, body = set(), set(), self._figures[self._body]
+        noise, in_article = set(), set()
         for node in self._nodes[1:]:
-            if node.tag in _ARTICLES or node.parent in in_article:
+            names = _name_words(node)
+            if node.tag in _ARTICLES or names & _ARTICLE_WORDS or node.parent in in_article:
                 in_article.add(node)
             if node.parent in noise or is_hidden(node.attributes):
                 noise.add(node)
-            elif node.tag and (marks := _noise_marks(node)):
-                own = self._figures[node]
-                # A form or a layout class may wrap the headline and most of the prose.
-                if node.tag in _CONTAINERS and own.headlines and 2 * own.plain_chars > body.plain_chars > 0:
-                    continue
+            elif node.tag and (marks := _noise_marks(node, names)) and not self._wraps_article(node, marks):
                 if marks == {"header"} and node in in_article:
                     noise.update(child for child in node.children if child.tag not in (*HEADINGS, "hgroup"))
                 else:
                     noise.add(node)
         return noise
 
+    def _wraps_article(self, node: Node, marks: set[str]) -> bool:
+        """A form, or an element with a class such as "sidebar-left", may hold the article itself."""
+        own, body = self._figures[node], self._figures[self._body]
+        if node.tag not in _CONTAINERS:
+            return False
+        if own.headlines and node.tag in _ARTICLES:
+            return True
+        leads = own.headlines or (not body.headlines and marks <= _LAYOUT_MARKS and not own.paragraph_chars)
+        return bool(leads) and 2 * own.plain_chars > body.plain_chars > 0
+
     def _core(self) -> Node:
         """The container with the greatest sum, within the part that has the headline if there is one."""
         scope = self._headline_parts() or {self._body}
@@ -227,11 +236,15 @@ class _Page:
         return not is_box and figures.link_chars <= _MAX_LINK_SHARE * figures.chars
 
 
-def _noise_marks(node: Node) -> set[str]:
-    marks = {node.tag} & _NOISE_TAGS
-    if node.attributes:
-        names = _DESCRIPTIVE_NAME.sub("", f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}")
-        marks |= _NOISE_WORDS.intersection(_NAME_WORD.findall(names)) | ({node.attributes.get("role")} & _NOISE_ROLES)
+def _name_words(node: Node) -> set[str]:
+    if not node.attributes:
+        return set()
+    names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}"
+    return set(_NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
+
+
+def _noise_marks(node: Node, names: set[str]) -> set[str]:
+    marks = ({node.tag} & _NOISE_TAGS) | (names & _NOISE_WORDS) | ({node.attributes.get("role")} & _NOISE_ROLES)
     if node.children and (first := node.children[0]).tag in HEADINGS - {"h1"}:
         marks |= {run.text for run in first.children if _NOISE_HEADING.fullmatch(run.text)}
     if _is_thread(node):
@@ -242,7 +255,7 @@ def _noise_marks(node: Node) -> set[str]:
 def _is_thread(node: Node) -> bool:
     """Whether an element holds only entries of one make that each begin with a byline."""
     entries = [child for child in node.children if child.tag not in HEADINGS - {"h1"}]
-    if len(entries) < 2 or entries[0].tag not in _CONTAINERS - {"td"}:
+    if len(entries) < 2 or entries[0].tag not in _CONTAINERS - {"section", "td"}:
         return False
     return all(_kind(entry) == _kind(entries[0]) and _has_byline(entry) for entry in entries)
 

@@ -38,6 +38,12 @@ LAYOUTS = {
         <div class="d">{blurb} <a href="/">Buy</a></div>{second}</div><div class="e">{comments}</div></div>""",
     "long sidebar": """<div><div><h1>{title}</h1></div><div>{first}{second}</div></div>
         <div>{first}{second}{second}</div><p>{blurb}</p>""",
+    "misleading names": """<div id="header"><h1>Site</h1>{menu}</div><div class="sidebar-left">
+        <div class="post comments-open"><div class="post-header"><h1>{title}</h1><span>By Ana</span></div>
+        <div class="post-body">{first}{second}</div></div><div id="comments">{comments}</div></div>""",
+    "form without a headline": "<form><div>{menu}</div><div><h2>{title}</h2>{first}{second}</div></form>",
+    "headline above": """<div>{menu}</div><main><h1>{title}</h1><article>{first}{second}</article>
+        <section><h2>Related stories</h2><article><p>{blurb}</p></article></section></main>""",
     "bare": "<h1>{title}</h1>{first}{second}",
 }
 
@@ -64,6 +70,7 @@ def test_the_article_and_nothing_else_is_extracted(layout):
         ("before<ul><li>one<li>two</ul>after</span></div>", "before\none\ntwo\nafter"),
         ('<p>see <a href="/">this long link text</a></p><p>x', "see this long link text\nx"),
         ("<p>w<span hidden>x</span><svg><text>y</svg>z", "wz"),
+        ("one<br>\n<br>two<br>three<br>four", "one\ntwo three four"),
         ("<p>same</p><p>same</p><p> </p>", "same\nsame"),
     ],
 )
