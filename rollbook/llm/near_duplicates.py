@@ -5,8 +5,10 @@ compared in tiles of bounded size that hand back only a spanning forest.
 
 1. Each candidate meets some of those that have the same smallest anchor. This joins nearly all near
    copies, in work proportional to their number however large the group is.
-2. Where a bucket still holds several components, the documents outside the largest meet all others.
-   This leaves no pair of a bucket undecided, so buckets need no cap.
+2. Where a bucket still holds several components, an exact bound rules out the documents that can have no
+   further link, such as those that only share a widespread passage.
+3. Of the others, those outside the largest component meet all. This leaves no pair of a bucket undecided, so
+   buckets need no cap.
 """
 
 from __future__ import annotations
@@ -15,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.llm.overlap import may_link
 from rollbook.llm.setsketch import REGISTER
 from rollbook.llm.shingles import LINK_DDL, SKETCH_DDL, Similarity, link_tile, sketch_texts
 from rollbook.llm.stars import stars, with_centre
 from rollbook.llm.tasks import map_chunks
-from rollbook.operators.joins import lookup_join, with_group_figures
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.sizes import shuffle_tasks
 from rollbook.session import materialize
 
@@ -45,11 +48,12 @@ def near_duplicate_groups(
     sketches = materialize(map_chunks(docs, "text", lambda rows: sketch_texts(similarity, rows), SKETCH_DDL))
     classes = materialize(_with_representative(sketches))
     members = materialize(_bucket_members(sketches, classes, similarity))
-    candidates = members.groupBy("doc_id").agg(F.min("anchor").alias("group"), F.max("weight").alias("weight"))
-    texts = materialize(docs.join(candidates.hint("shuffle_hash"), "doc_id"))
+    texts = _candidate_texts(docs, members)
 
-    centres = stars(_links(_first_tiles(texts, block_bytes), similarity))
+    centres = stars(_links(_first_tiles(texts, block_bytes), similarity).union(_links_within_ids(classes)))
     unsettled = materialize(_unsettled(materialize(with_centre(members, "doc_id", centres, "label"))))
+    if not unsettled.isEmpty():
+        unsettled = materialize(may_link(unsettled, texts.select("doc_id", "text"), similarity))
     if not unsettled.isEmpty():
         centres = stars(centres.union(_links(_covering_tiles(unsettled, texts, block_bytes), similarity)))
 
@@ -61,13 +65,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Of rows that share an id one stays. Rows without an id cannot be compared, and all stay.
+    Of rows that share an id one stays, chosen by a hash of all columns. Rows without an id cannot be
+    compared, and all stay.
     """
-    dropped = materialize(near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id"))
-    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    kept = named.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
-    return kept.withColumn("place", place).where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+    groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    singled_out = materialize(groups.where("NOT kept OR count > 1").drop("count"))
+    named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    kept = named.join(singled_out.hint("shuffle_hash"), "doc_id", "left_anti").select("row")
+    if not (repeated := singled_out.where("kept")).isEmpty():
+        # Spark takes each task's first row of an id before it shuffles for the window.
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row"))))
+        firsts = lookup_join(named, repeated, ["doc_id"]).withColumn("place", place).where("place = 1")
+        kept = kept.union(firsts.select("row"))
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _linkable() -> Column:
@@ -88,19 +98,35 @@ def _shared(rows: DataFrame, key: str, name: str) -> DataFrame:
     return materialize(ends.where(F.col(name) < F.col("last")).drop("last"))
 
 
+def _links_within_ids(classes: DataFrame) -> DataFrame:
+    """An id with several texts joins their representatives."""
+    ends = classes.groupBy("doc_id").agg(F.min("representative").alias("first"), F.max("representative").alias("last"))
+    return lookup_join(classes, materialize(ends.where("first < last")), ["doc_id"]).select("representative", "first")
+
+
 def _bucket_members(sketches: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``anchor``, the representatives in the buckets named after it, with their ``weight``."""
+    """For each ``anchor``, the representatives in its buckets, their ``weight`` and if the id is ``repeated``."""
     width = similarity.band_size * REGISTER.itemsize
     keys = (F.xxhash64(F.lit(at), F.substring("registers", at * width + 1, width)) for at in range(similarity.bands))
     buckets = sketches.where(_linkable()).select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
     # Both sides are plain shuffles of stored rows, so adaptive execution splits the hot buckets.
     members = buckets.join(_shared(buckets, "bucket", "anchor").hint("shuffle_hash"), "bucket")
-    weights = classes.where("doc_id = representative").select(
-        "doc_id", (F.col("n_bytes") + _ROW_BYTES).alias("weight")
+    ids = classes.groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("representative")).alias("represents"),
+        (F.max("n_bytes") + _ROW_BYTES).alias("weight"),
+        (F.count("*") > 1).alias("repeated"),
     )
     # A document has at most one anchor per band.
     anchors = members.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    return anchors.join(weights, "doc_id").select(F.explode("anchors").alias("anchor"), "doc_id", "weight")
+    joined = anchors.join(ids.where("represents"), "doc_id")
+    return joined.select(F.explode("anchors").alias("anchor"), "doc_id", "weight", "repeated")
+
+
+def _candidate_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct texts of each member, with its smallest anchor as its ``group``."""
+    candidates = members.groupBy("doc_id", "weight", "repeated").agg(F.min("anchor").alias("group"))
+    texts = materialize(docs.join(materialize(candidates).hint("shuffle_hash"), "doc_id"))
+    return texts.where("NOT repeated").union(texts.where("repeated").distinct()).drop("repeated")
 
 
 def _first_tiles(texts: DataFrame, block_bytes: int) -> DataFrame:
@@ -108,9 +134,10 @@ def _first_tiles(texts: DataFrame, block_bytes: int) -> DataFrame:
     sizes = texts.groupBy("group").agg(_blocks(block_bytes).alias("blocks"), F.count("*").alias("size"))
     sized = lookup_join(texts, materialize(sizes.where("size > 1")), ["group"])
     dealt = sized.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
+    block = F.pmod(F.xxhash64("doc_id", "text", "deal"), F.col("blocks"))
     return dealt.select(
         "group",
-        (F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64("doc_id", "deal"), F.col("blocks"))).alias("tile"),
+        (F.col("deal") * F.col("blocks") + block).alias("tile"),
         F.col("doc_id").alias("label"),
         F.lit(True).alias("probe"),
         F.lit(True).alias("target"),
@@ -125,20 +152,19 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
         F.max(F.struct("weight", "label"))["label"].alias("group"), F.count("*").alias("components")
     )
     groups = materialize(mixed.where("components > 1"))
-    return lookup_join(labelled, groups, ["anchor"]).select("group", "doc_id", "label", "weight").distinct()
+    return lookup_join(labelled, groups, ["anchor"]).select("group", "doc_id", "label").distinct()
 
 
 def _covering_tiles(unsettled: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     """The strays of a group fill its first blocks, and each such block meets every later block."""
     stray = F.col("label") != F.col("group")
-    sized = with_group_figures(
-        unsettled,
-        ["group"],
+    sizes = unsettled.join(texts.select("doc_id", "weight"), "doc_id").groupBy("group").agg(
         _blocks(block_bytes, stray).alias("stray_blocks"),
-        _blocks(block_bytes, ~stray).alias("main_blocks"),
-        sized_like=unsettled,
+        # The last block of strays needs one after it, even if that is empty.
+        F.coalesce(_blocks(block_bytes, ~stray), F.lit(1)).alias("main_blocks"),
     )
-    strays, mains, lot = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("doc_id")
+    sized = lookup_join(unsettled, sizes.where("stray_blocks > 0"), ["group"], sized_like=unsettled)
+    strays, mains, lot = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("doc_id", "text")
     block, other = F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, mains)), F.col("other")
     met = (
         sized.join(texts.select("doc_id", "text"), "doc_id")

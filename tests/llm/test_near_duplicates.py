@@ -8,8 +8,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from rollbook.llm import setsketch
+from rollbook.llm import near_duplicates, setsketch
 from rollbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from rollbook.llm.overlap import may_link
+from rollbook.llm.shingles import Similarity
 from rollbook.llm.stars import stars
 from tests.llm.corpora import documents, lower_words_of, prose
 from tests.support import frame, ordered, tuples
@@ -64,6 +66,46 @@ def test_one_row_of_a_group_stays_with_all_its_columns_and_so_do_rows_without_an
     assert tuples(kept, "doc_id", "lang") == [(None, None), (2, "en"), (4, None), (5, None)]
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[list[int]]:
+    """The rows of each tile that is compared, by pass."""
+    passes, links = [], near_duplicates._links
+
+    def counted(tiles, similarity):
+        passes.append([row["count"] for row in tiles.groupBy("group", "tile").count().collect()])
+        return links(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    return passes
+
+
+def test_documents_that_only_share_a_passage_do_not_meet_each_other(spark, tile_sizes):
+    random = Random(1)
+    passage = prose(random, 70)
+    texts = [f"{passage} own{number} {prose(random, random.randint(18, 30))}" for number in range(2000)]
+    groups = near_duplicate_groups(documents(spark, enumerate([*texts, f"{texts[7]} more"])), block_bytes=2**19)
+    assert tuples(groups.where("NOT kept"), "doc_id", "component_id") == [(2000, 7)]
+    # After the first pass only the true pair can be left to compare.
+    assert all(size <= 2 for sizes in tile_sizes[1:] for size in sizes)
+
+
+@pytest.mark.parametrize(("own_words", "hopeful"), [((10, 10, 11), [0, 1]), ((0, 20, 21), [0, 1]), ((11, 11), [])])
+def test_the_bound_keeps_pairs_exactly_at_the_threshold(spark, own_words, hopeful):
+    passage = [f"w{place}" for place in range(64)]
+    texts = [" ".join(passage + [f"{key}-{place}" for place in range(own)]) for key, own in enumerate(own_words)]
+    members = frame(spark, "group BIGINT, doc_id BIGINT, label BIGINT", [(0, key, key) for key in range(len(texts))])
+    found = may_link(members, frame(spark, "doc_id BIGINT, text STRING", enumerate(texts)), Similarity())
+    assert tuples(found) == [(0, key, key) for key in hopeful]
+
+
+def test_rows_that_share_an_id_are_one_node_and_fill_no_tile(spark, tile_sizes):
+    text = prose(Random(1), 40)
+    rows = [(2, "a b"), (3, "c d"), (5, "a b"), (5, "c d"), (5, None), *[(10, text)] * 3000, (11, f"{text} more")]
+    groups = near_duplicate_groups(documents(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert tuples(groups) == [(2, 2, 1), (3, 2, 1), (5, 2, 3), (10, 10, 3000), (11, 10, 1)]
+    assert max(tile_sizes[0]) < 10
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
