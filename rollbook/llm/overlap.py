@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.shingles import Similarity, shingle_sets
-from rollbook.llm.tasks import per_text
+from rollbook.llm.tasks import map_chunks
 from rollbook.operators.joins import with_group_figures
 from rollbook.session import materialize
 
@@ -26,7 +26,7 @@ def may_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     ``texts`` has one ``text`` or several for each ``doc_id``.
     """
-    labelled = texts.join(members.select("doc_id", "label").distinct().hint("shuffle_hash"), "doc_id")
+    labelled = texts.join(members.select("doc_id", "label").distinct(), "doc_id")
     common, size, percent = F.col("common"), F.col("size"), similarity.percent
     bounds = (
         _common_shingles(labelled, similarity.words)
@@ -43,11 +43,11 @@ def may_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 def _common_shingles(labelled: DataFrame, width: int) -> DataFrame:
     """For each text that has shingles in ``common`` with other labels: how many, and the ``size`` of its set."""
 
-    def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([each.view(np.int64) for each in shingle_sets(texts, width)], pa.list_(pa.int64()))
+    def hashed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        shingles = [each.view(np.int64) for each in shingle_sets(rows["text"], width)]
+        return rows.select(["doc_id", "label"]).append_column("shingles", pa.array(shingles, pa.list_(pa.int64())))
 
-    shingles = per_text(labelled.sparkSession, "text", hashed, "ARRAY<BIGINT>")
-    sets = labelled.select("doc_id", "label", shingles.alias("shingles"))
+    sets = map_chunks(labelled, "text", hashed, "doc_id BIGINT, label BIGINT, shingles ARRAY<BIGINT>")
     sets = materialize(sets.withColumns({"row": F.monotonically_increasing_id(), "size": F.size("shingles")}))
     uses = sets.select("row", "label", F.explode("shingles").alias("shingle"))
     ends = uses.groupBy("shingle").agg(F.min("label").alias("first"), F.max("label").alias("last"))
