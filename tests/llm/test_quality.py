@@ -87,3 +87,8 @@ def test_texts_are_split_once_without_python_or_a_shuffle(spark, capsys):
     quality.keep_accepted(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")).explain()
     plan = capsys.readouterr().out
     assert plan.count("regexp_extract_all") == 1 and not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_a_long_text_of_one_phrase_is_measured_whole(spark):
+    ledger = quality.rule_ledger(documents(spark, [(1, "buy it now " * 100_000 + "please")]))
+    assert tuples(ledger, "n_words", "n_repeat_words") == [(300_001, 300_000)]
