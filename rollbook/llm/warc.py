@@ -92,7 +92,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     lie; only they are shuffled. Chunked framing is removed. A revisit has no payload. Nor has a record
     with a ``problem``: ``missing_segment``, ``conflicting_segments``, ``wrong_length``, ``broken_framing``
     or ``wrong_digest``. The unreadable rest of a file is one row with ``damaged_archive``. A record that is
-    stored twice is returned twice. One file, and one record, must fit the memory of a task.
+    stored twice is returned twice. One file must fit the memory of a task, and so must one record together
+    with the headings of all its stored repeats.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
