@@ -2,14 +2,15 @@
 
 Tokens are summed per combination of levels, and iterative proportional fitting (raking) finds one factor
 per level such that sampling each document with the product of its levels' factors, at most 1, meets all
-marginals in expectation. The factors go back into the plan as constants, so no document is shuffled.
+marginals in expectation. A small table of sums is raked on one machine and a large one by Spark, with the same
+steps. The factors are joined back, so no document is shuffled unless they outgrow a broadcast.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.tasks import per_text, unused_name
 from rollbook.llm.words import Words
+from rollbook.operators.joins import lookup_join
 from rollbook.session import materialize
 
 # Either weights by level, with None for all levels not named, or an exponent for the levels' own
@@ -33,54 +35,65 @@ _MAX_SWEEPS = 1000
 _TOLERANCE = 1e-9
 # Keeps the factor of a level that is taken whole, or whose goal cannot be met, finite.
 _MAX_FACTOR = 1e12
+# What a cell takes in memory for each dimension, besides the name of its level.
+_CELL_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Marginal:
-    """One dimension's levels, the pooled one (None) first, with their tokens and fitted factors."""
+    """One dimension's fit.
+
+    ``table`` has each ``level`` with its ``available``, ``wanted`` and ``expected`` tokens and its ``factor``.
+    ``other_factor`` is that of the null level, which also stands for levels that the table does not list.
+    The properties collect one column in the order of the levels, null first.
+    """
 
     column: str
-    levels: Sequence[str | None]
-    available: Sequence[float]
-    wanted: Sequence[float]
-    expected: Sequence[float]
-    factors: Sequence[float]
+    table: DataFrame
+    other_factor: float
+
+    levels = property(lambda self: self._collected("level"))
+    available = property(lambda self: self._collected("available"))
+    wanted = property(lambda self: self._collected("wanted"))
+    expected = property(lambda self: self._collected("expected"))
+    factors = property(lambda self: self._collected("factor"))
+
+    def _collected(self, name: str) -> list:
+        return self.table.toArrow().sort_by("level", null_placement="at_start")[name].to_pylist()
 
 
 def calibrate(
-    rows: DataFrame, targets: Mapping[str, Target], budget: float, min_share: float = 0.002
+    rows: DataFrame,
+    targets: Mapping[str, Target],
+    budget: float,
+    min_share: float = 0.0,
+    local_bytes: int = 64 * 1024**2,
 ) -> list[Marginal]:
     """Fit factors that keep the share ``budget`` of ``n_tokens`` and meet the targets, given by column.
 
-    Null values, levels that given weights do not name, and under an exponent those with less than
-    ``min_share`` of the tokens, are raked as one pooled level. That bounds the table to be fitted, whatever
-    the number of sources. A level that has less than its target is taken whole, and the others make up
+    Every level has its own goal and factor, however many there are, and null is a level. Levels that given
+    weights do not name count as null. Under an exponent, a caller may ask the same for those with less than
+    ``min_share`` of the tokens. A level that has less than its target is taken whole, and the others make up
     for it in proportion. If targets contradict each other, ``expected`` shows how near the fit came.
+
+    Sums that take more than ``local_bytes`` stay on the executors. The fit is the same, but takes longer.
     """
-    values = [F.col(column).cast("string").alias(column) for column in targets]
-    cells = materialize(rows.groupBy(*values).agg(F.zeroifnull(F.sum("n_tokens")).alias("n_tokens")))
-    common = _common_levels(cells, list(targets), min_share)
-    levels = [
-        [None, *sorted(set(target) - {None} if isinstance(target, Mapping) else common[column])]
-        for column, target in targets.items()
-    ]
-    places = [_place(column, named).alias(column) for column, named in zip(targets, levels)]
-    table = cells.groupBy(*places).agg(F.sum("n_tokens").alias("n_tokens")).toArrow()
-    table = table.sort_by([(column, "ascending") for column in targets])
-    tokens, codes = table["n_tokens"].to_numpy().astype(float), [table[name].to_numpy() for name in targets]
 
-    def sums(amounts: np.ndarray) -> list[np.ndarray]:
-        return [np.bincount(code, amounts, len(named)).astype(float) for code, named in zip(codes, levels)]
+    def summed(parts: DataFrame) -> DataFrame:
+        values = [F.col(column).cast("string").alias(column) for column in targets]
+        return materialize(parts.groupBy(*values).agg(F.zeroifnull(F.sum("n_tokens")).alias("n_tokens")))
 
-    weights = list(map(_weights, targets.values(), levels, sums(tokens)))
-    usable = tokens * math.prod(weight[code] > 0 for weight, code in zip(weights, codes))
-    goals = [_goals(weight, supply, budget * tokens.sum()) for weight, supply in zip(weights, sums(usable))]
-    factors = _rake(tokens, codes, goals)
-    figures = (sums(tokens), goals, sums(tokens * _probabilities(factors, codes)), factors)
-    return [
-        Marginal(column, named, *(each.tolist() for each in own))
-        for column, named, *own in zip(targets, levels, *figures)
-    ]
+    targets = {column: _by_level_name(target) for column, target in targets.items()}
+    cells = summed(rows)
+    named = _common_levels(cells, list(targets), min_share) if min_share else {}
+    named |= {column: list(set(target) - {None}) for column, target in targets.items() if isinstance(target, Mapping)}
+    if named:
+        cells = summed(_narrowed(cells, named))
+    cell_bytes = sum(F.zeroifnull(F.octet_length(column)) + _CELL_BYTES for column in targets)
+    size, total = cells.agg(F.zeroifnull(F.sum(cell_bytes)), F.sum("n_tokens").cast("double")).first()
+    if size <= local_bytes:
+        return _fit_locally(cells, targets, budget)
+    return _fit_in_spark(cells, targets, budget, total)
 
 
 def with_decision(rows: DataFrame, marginals: Sequence[Marginal], seed: int = 0) -> DataFrame:
@@ -88,10 +101,8 @@ def with_decision(rows: DataFrame, marginals: Sequence[Marginal], seed: int = 0)
 
     The draw is a hash of ``doc_id``, so it is the same in every run and for rows that share an id.
     """
-    factors = (F.lit(list(each.factors))[_place(each.column, each.levels)] for each in marginals)
-    probability = F.least(math.prod(factors), F.lit(1.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
-    return rows.withColumn("probability", probability).withColumn("sampled", draw < F.col("probability"))
+    return _with_probability(rows, marginals, ["doc_id"]).withColumn("sampled", draw < F.col("probability"))
 
 
 def with_profile(docs: DataFrame) -> DataFrame:
@@ -119,7 +130,7 @@ def mix(
 ) -> DataFrame:
     """The documents that ``mixing_decisions`` samples, unchanged. Reads the texts twice and stores none.
 
-    Repeated rows count, and stay or go, together. Null levels are pooled, texts of any length count whole, and
+    Repeated rows count, and stay or go, together. Null is a level, texts of any length count whole, and
     null or blank ones are drawn like the others. All columns stay as they are, also one named ``topic``, which
     is not read. A table without rows or words gives no rows.
     """
@@ -137,6 +148,13 @@ def _profiles(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([words.counts, topics], ["n_tokens", "topic"])
 
 
+def _by_level_name(target: Target) -> Target:
+    """Levels are compared as strings, also those that weights name by number."""
+    if not isinstance(target, Mapping):
+        return target
+    return {pa.scalar(level).cast(pa.string()).as_py(): float(weight) for level, weight in target.items()}
+
+
 def _common_levels(cells: DataFrame, columns: Sequence[str], min_share: float) -> dict[str, list[str]]:
     """At most ``1 / min_share`` levels for each column."""
     least = cells.agg(F.greatest(F.sum("n_tokens") * min_share, F.lit(1))).scalar()
@@ -145,14 +163,51 @@ def _common_levels(cells: DataFrame, columns: Sequence[str], min_share: float) -
     return {column: [row.level for row in found if row.column == column] for column in columns}
 
 
-def _place(column: str, levels: Sequence[str | None]) -> Column:
-    named = F.lit(list(levels[1:])).cast("array<string>")
-    return F.zeroifnull(F.array_position(named, F.col(column).cast("string"))).cast("int")
+def _narrowed(cells: DataFrame, named: Mapping[str, list[str]]) -> DataFrame:
+    """The cells with null for each level that is not named, and an empty cell for each one that is."""
+    for column, levels in named.items():
+        listed = F.explode(F.lit([None, *levels]).cast("array<string>")).alias(column)
+        cells = cells.withColumn(column, F.when(F.col(column).isin(levels), F.col(column)))
+        cells = cells.unionByName(cells.sparkSession.range(1).select(listed), allowMissingColumns=True)
+    return cells
+
+
+def _with_probability(rows: DataFrame, marginals: Sequence[Marginal], spread_by: Sequence[str]) -> DataFrame:
+    """Add the product of each row's factors, at most 1. The columns ``spread_by`` deal out a hot level's rows."""
+    levels = (F.col(each.column).cast("string").alias(f"level_{place}") for place, each in enumerate(marginals))
+    # Within an array, columns of any name and type pass through the joins untouched.
+    keyed = rows.select(F.array(F.struct("*")).alias("row"), F.xxhash64(*spread_by).alias("lot"), *levels)
+    for place, each in enumerate(marginals):
+        lookup = each.table.select("level", "factor").toDF(f"level_{place}", f"factor_{place}")
+        keyed = lookup_join(keyed, lookup, [f"level_{place}"], "left")
+    factors = (F.coalesce(f"factor_{place}", F.lit(each.other_factor)) for place, each in enumerate(marginals))
+    name = unused_name()
+    weighted = keyed.select(F.inline("row"), F.least(math.prod(factors), F.lit(1.0)).alias(name))
+    return weighted.withColumn("probability", F.col(name)).drop(name)
+
+
+def _fit_locally(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> list[Marginal]:
+    table = cells.toArrow().sort_by([(column, "ascending") for column in targets])
+    encoded = [table[column].combine_chunks().dictionary_encode(null_encoding="encode") for column in targets]
+    levels, codes = [each.dictionary for each in encoded], [each.indices.to_numpy() for each in encoded]
+    tokens = table["n_tokens"].to_numpy().astype(float)
+
+    def sums(amounts: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(code, amounts, len(named)).astype(float) for code, named in zip(codes, levels)]
+
+    weights = list(map(_weights, targets.values(), levels, sums(tokens)))
+    usable = tokens * math.prod(weight[code] > 0 for weight, code in zip(weights, codes))
+    goals = [_goals(weight, supply, budget * tokens.sum()) for weight, supply in zip(weights, sums(usable))]
+    factors = _rake(tokens, codes, goals)
+    figures = zip(levels, sums(tokens), goals, sums(tokens * _probabilities(factors, codes)), factors)
+    tables = [pa.table(list(own), ["level", "available", "wanted", "expected", "factor"]) for own in figures]
+    others = [pc.sum(own["factor"].filter(own["level"].is_null()), min_count=0).as_py() for own in tables]
+    return list(map(Marginal, targets, map(cells.sparkSession.createDataFrame, tables), others))
 
 
-def _weights(target: Target, levels: Sequence[str | None], available: np.ndarray) -> np.ndarray:
+def _weights(target: Target, levels: pa.Array, available: np.ndarray) -> np.ndarray:
     if isinstance(target, Mapping):
-        return np.array([target.get(level, 0.0) for level in levels]) * (available > 0)
+        return np.array([target.get(level, 0.0) for level in levels.to_pylist()]) * (available > 0)
     return np.power(available, target, out=np.zeros_like(available), where=available > 0)
 
 
@@ -169,13 +224,17 @@ def _goals(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray
 
 
 def _rake(tokens: np.ndarray, codes: Sequence[np.ndarray], goals: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """A level that is short can gain only in cells not yet taken whole, so its step is measured on those."""
     factors = [(goal > 0).astype(float) for goal in goals]
     for _ in range(_MAX_SWEEPS):
         error = 0.0
         for factor, code, goal in zip(factors, codes, goals):
-            expected = np.bincount(code, tokens * _probabilities(factors, codes), goal.size)
-            error = max(error, np.abs(expected - goal).max())
+            probabilities = _probabilities(factors, codes)
+            expected = np.bincount(code, tokens * probabilities, goal.size)
+            partial = np.bincount(code, tokens * probabilities * (probabilities < 1), goal.size)
+            error = max(error, np.abs(expected - goal).max(initial=0))
             step = np.divide(goal, expected, out=np.ones_like(goal), where=expected > 0)
+            np.divide(goal - expected + partial, partial, out=step, where=(goal > expected) & (partial > 0))
             np.minimum(factor * step, _MAX_FACTOR, out=factor)
         if error <= _TOLERANCE * tokens.sum():
             break
@@ -184,3 +243,66 @@ def _rake(tokens: np.ndarray, codes: Sequence[np.ndarray], goals: Sequence[np.nd
 
 def _probabilities(factors: Sequence[np.ndarray], codes: Sequence[np.ndarray]) -> np.ndarray:
     return np.minimum(math.prod(factor[code] for factor, code in zip(factors, codes)), 1.0)
+
+
+def _fit_in_spark(cells: DataFrame, targets: Mapping[str, Target], budget: float, total: float) -> list[Marginal]:
+    """The steps of ``_fit_locally`` on tables that stay on the executors."""
+    usable = [_marginal(column, _weight_table(cells, column, target)) for column, target in targets.items()]
+    marginals = [_marginal(each.column, _goal_table(_tally(cells, usable, each), budget * total)) for each in usable]
+    missing, partial = F.col("wanted") - F.col("expected"), F.col("partial")
+    step = F.coalesce(
+        F.when(missing > 0, F.try_divide(missing + partial, partial)), F.try_divide("wanted", "expected"), F.lit(1.0)
+    )
+    factor = F.least(F.col("factor") * step, F.lit(_MAX_FACTOR))
+    for _ in range(_MAX_SWEEPS):
+        for place, each in enumerate(marginals):
+            marginals[place] = _marginal(each.column, _tally(cells, marginals, each).withColumn("factor", factor))
+        if all(each.table.where(F.abs(missing) > _TOLERANCE * total).isEmpty() for each in marginals):
+            break
+    columns = ("level", "available", "wanted", "expected", "factor")
+    return [replace(each, table=materialize(_tally(cells, marginals, each).select(*columns))) for each in marginals]
+
+
+def _marginal(column: str, table: DataFrame) -> Marginal:
+    table = materialize(table)
+    return Marginal(column, table, sum((row.factor for row in table.where("level IS NULL").collect()), 0.0))
+
+
+def _tally(cells: DataFrame, marginals: Sequence[Marginal], own: Marginal) -> DataFrame:
+    """One dimension's table with the tokens now ``expected``, and those of them in ``partial`` cells."""
+    tokens = F.col("n_tokens") * F.col("probability")
+    parts = _with_probability(cells, marginals, cells.columns).select(
+        F.col(own.column).alias("level"),
+        tokens.alias("expected"),
+        F.when(F.col("probability") < 1, tokens).otherwise(0.0).alias("partial"),
+    )
+    known = own.table.drop("expected", "partial")
+    figures = [F.sum(name).alias(name) for name in (*known.drop("level").columns, "expected", "partial")]
+    return known.unionByName(parts, allowMissingColumns=True).groupBy("level").agg(*figures)
+
+
+def _weight_table(cells: DataFrame, column: str, target: Target) -> DataFrame:
+    """Each level's ``weight``, and a factor of 1 if it has any."""
+    sizes = cells.groupBy(F.col(column).alias("level")).agg(F.sum("n_tokens").cast("double").alias("available"))
+    if isinstance(target, Mapping):
+        given = cells.sparkSession.createDataFrame(list(target.items()), "named STRING, given DOUBLE")
+        sizes = sizes.join(F.broadcast(given), F.col("level").eqNullSafe(F.col("named")), "left")
+        weight = F.zeroifnull("given")
+    else:
+        weight = F.pow("available", F.lit(target))
+    weight = F.when(F.col("available") > 0, weight).otherwise(0.0)
+    return sizes.select("level", "available", weight.alias("weight"), (weight > 0).cast("double").alias("factor"))
+
+
+def _goal_table(levels: DataFrame, budget: float) -> DataFrame:
+    """As ``_goals``, for levels whose supply is what they have ``expected``."""
+    levels, supply, weight = materialize(levels), F.col("expected"), F.col("weight")
+    rate = 0.0
+    while True:
+        whole = (supply == 0) | (weight * rate > supply)
+        taken, rest = levels.agg(F.zeroifnull(F.sum(F.when(whole, supply))), F.sum(F.when(~whole, weight))).first()
+        if not rest or (budget - taken) / rest <= rate:
+            break
+        rate = (budget - taken) / rest
+    goal = F.least(weight * rate, supply)
+    return levels.select("level", "available", goal.alias("wanted"), (goal > 0).cast("double").alias("factor"))

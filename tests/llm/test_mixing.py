@@ -53,6 +53,38 @@ def test_an_exponent_flattens_the_shares_and_rare_levels_are_pooled(profiles):
     assert ratios == pytest.approx([ratios[0]] * 4)
 
 
+def test_a_thousand_small_sources_keep_their_own_shares_beside_a_hot_one(spark):
+    sources = ["hot"] * 500 + [f"small{number}" for number in range(1000)]
+    docs = documents(spark, [(number, "four words of text", "en", source) for number, source in enumerate(sources)])
+    roots = 500**0.5 + 1000
+    wanted = dict.fromkeys(sources, 1 / roots) | {"hot": 500**0.5 / roots}
+    assert shares(mixing.mixing_decisions(docs), "source", "n_tokens * probability") == pytest.approx(wanted)
+    assert shares(mixing.mix(docs), "source", "1")["hot"] == pytest.approx(wanted["hot"], abs=0.015)
+
+
+@pytest.mark.parametrize("lang", [0.5, {"en": 0.5, "absent": 1.0, "fr": 0.0, None: 0.5}], ids=["exponent", "weights"])
+def test_the_fit_is_the_same_when_the_sums_stay_on_the_executors(spark, lang):
+    sizes = {"hot": 20_000, None: 300, "empty": 0, **{f"small{number}": 1 + number % 80 for number in range(1000)}}
+    cells = [(source, language, size) for source, size in sizes.items() for language in ("en", "de", "fr", None)]
+    rows = [(number, *cell) for number, cell in enumerate([*cells, ("hot", "en", 5000)])]
+    rows = frame(spark, "doc_id BIGINT, source STRING, lang STRING, n_tokens BIGINT", rows)
+    targets = {"source": 0.5, "lang": lang}
+    fits = mixing.calibrate(rows, targets, budget=0.2), mixing.calibrate(rows, targets, budget=0.2, local_bytes=0)
+    assert set(fits[1][0].levels) == set(sizes)
+    for local, spread in zip(*fits):
+        assert spread.levels == local.levels and spread.wanted == pytest.approx(local.wanted)
+        assert spread.expected == pytest.approx(local.wanted, abs=1e-3)
+    local, spread = (dict(tuples(mixing.with_decision(rows, fit), "doc_id", "probability")) for fit in fits)
+    assert spread == pytest.approx(local) and max(spread.values()) == 1
+
+
+def test_the_sample_is_the_same_when_the_factors_outgrow_a_broadcast(spark, spread_out):
+    random = Random(1)
+    rows = [(number, prose(random, 40), random.choice(["en", None]), random.choice("aab")) for number in range(200)]
+    small, large = (mixing.mix(documents(session, rows)) for session in (spark, spread_out))
+    assert large.columns == small.columns and tuples(large, "doc_id", "text") == tuples(small, "doc_id", "text")
+
+
 def test_contradictory_targets_still_give_probabilities(profiles):
     targets = {"lang": {"en": 0.9, "de": 0.1}, "same": {"en": 0.1, "de": 0.9}}
     doubled = profiles.withColumn("same", F.col("lang"))
