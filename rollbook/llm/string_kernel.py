@@ -31,6 +31,7 @@ _SLOT_BITS = 22
 # Odd constants with well-mixed bits, one for each character of a subsequence.
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _WORD_BYTES_AT_ONCE = 128 * 1024
+_EXAMPLES_AT_ONCE = 2048
 
 
 class _Spelling:
@@ -107,7 +108,10 @@ def train(words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.A
     """
     values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    features = np.column_stack([kernel(words, landmarks) @ whitening, np.ones(len(words))])
+    blocks = [slice(start, start + _EXAMPLES_AT_ONCE) for start in range(0, len(words), _EXAMPLES_AT_ONCE)]
+    features = np.ones((len(words), whitening.shape[1] + 1))
+    for block in blocks:
+        features[block, :-1] = kernel(words[block], landmarks) @ whitening
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2
@@ -115,8 +119,9 @@ def train(words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.A
     weights = np.zeros(features.shape[1])
     for _ in range(30):
         support = signs * (features @ weights) < 1
-        weighted = features[support].T * costs[support]
-        optimum = np.linalg.solve(weighted @ features[support] + np.eye(weights.size), weighted @ signs[support])
+        parts = ((features[block] * np.sqrt(costs[block, None]))[support[block]] for block in blocks)
+        curvature = sum((part.T @ part for part in parts), np.eye(weights.size))
+        optimum = np.linalg.solve(curvature, (costs * signs * support) @ features)
         stepped = min((weights + (optimum - weights) / 2**halvings for halvings in range(8)), key=loss)
         gain, weights = 1 - loss(stepped) / loss(weights), stepped
         if gain < 1e-4:

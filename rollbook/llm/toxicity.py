@@ -40,7 +40,6 @@ _TOXIC_SENTENCE_SHARE = 0.1
 _LONGEST_EXAMPLE = 64
 _STEM_LENGTHS = (4, 5, 6, 7, 8, _LONGEST_EXAMPLE)
 _PASSES = 4
-_EXAMPLES_PER_PASS = 1000
 _COST = 4.0
 
 
@@ -77,9 +76,13 @@ def labelled_sample(
     return sample.groupBy("text").agg(F.max("toxic").alias("toxic")).toArrow().sort_by("text")
 
 
-def fit(sample: pa.Table, landmarks: int = 600, seed: int = 0) -> ToxicityModel:
+def fit(sample: pa.Table, landmarks: int = 600, seed: int = 0, harmless_per_pass: int = 1000) -> ToxicityModel:
     """Train on a bounded table of ``text`` and ``toxic``, such as ``labelled_sample`` gives.
 
+    Every insult that stands for a toxic sentence is an example, however rare. The harmless examples begin with
+    the ``harmless_per_pass`` commonest of the clean texts. Each pass adds as many of those that are rated worst,
+    or as many as there are insults if that is more. An example takes 8 bytes of memory for each landmark.
+
     Unless both classes have words, all texts get the same score: the smoothed share of toxic labels.
     """
     texts, is_toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
@@ -90,10 +93,10 @@ def fit(sample: pa.Table, landmarks: int = 600, seed: int = 0) -> ToxicityModel:
         return ToxicityModel(blank, np.append(np.zeros(_WORST_WORDS), np.log(odds)))
 
     random = np.random.default_rng(seed)
-    margins, harmless = sentences.first_suspicion(), _greatest(sentences.clean_uses, _EXAMPLES_PER_PASS)
+    margins, harmless = sentences.first_suspicion(), _greatest(sentences.clean_uses, harmless_per_pass)
     for _ in range(_PASSES):
         insults, mistaken = sentences.witnesses(margins)
-        harmless = np.union1d(harmless, mistaken)
+        harmless = np.union1d(harmless, mistaken[: max(harmless_per_pass, np.count_nonzero(insults))])
         machine = _train(sentences, insults, harmless, margins, landmarks, random)
         margins = machine.margins(sentences.words.distinct)
     return ToxicityModel(machine, _logistic_weights(_worst_margins(sentences.by_text(), margins), is_toxic))
@@ -156,7 +159,7 @@ class _Sentences:
         quotas = np.minimum(np.maximum(_TOXIC_SENTENCE_SHARE * sizes, 1).astype(int), sizes)
         toxic = suspects[np.lexsort((-margins[suspects], texts))][ranges(np.cumsum(sizes) - sizes, quotas)]
         clean = np.unique(worst[~self.of_toxic_text])
-        mistaken = clean[np.argsort(-margins[clean], kind="stable")[:_EXAMPLES_PER_PASS]]
+        mistaken = clean[np.argsort(-margins[clean], kind="stable")]
         return np.bincount(toxic, minlength=margins.size), mistaken
 
 
@@ -168,10 +171,12 @@ def _train(
     n_landmarks: int,
     random: np.random.Generator,
 ) -> Machine:
-    """The landmarks are the commonest insults and the harmless words most like them."""
-    words, insults = sentences.words.distinct, _greatest(witnessed, _EXAMPLES_PER_PASS)
+    """The landmarks are the commonest insults, a spread of the others, and the harmless words most like them."""
+    words, insults = sentences.words.distinct, _greatest(witnessed, witnessed.size)
     nearest = harmless[np.argsort(-margins[harmless], kind="stable")]
-    landmarks = words.take(np.append(insults[: n_landmarks // 2], nearest)[:n_landmarks])
+    common, rarer = np.split(insults, [n_landmarks // 4])
+    spread = rarer[np.linspace(0, rarer.size - 1, min(rarer.size, n_landmarks // 4)).astype(int)]
+    landmarks = words.take(np.concatenate([common, spread, nearest])[:n_landmarks])
 
     disguised = pa.array([_with_insertion(word, random) for word in words.take(insults).to_pylist()], words.type)
     examples = pa.concat_arrays([words.take(insults), disguised, words.take(harmless)])

@@ -59,6 +59,19 @@ def test_disguised_insults_are_caught_wherever_they_stand_and_their_harmless_par
     assert toxicity.with_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_rare_insults_are_learned_beside_a_thousand_commoner_ones():
+    # Made-up words in three alphabets, so that no kind resembles another.
+    random = Random(1)
+    common, rare, harmless = (
+        ["".join(random.choices(letters, k=9)) for _ in range(size)]
+        for letters, size in (("abcdef", 1100), ("αβγδ", 200), ("ghijklmnopqrstuvwxyz", 3000))
+    )
+    rows = [{"text": word, "toxic": 1} for word in 2 * common + rare]
+    rows += [{"text": word, "toxic": 0} for word in harmless]
+    machine = toxicity.fit(pa.Table.from_pylist(rows)).machine
+    assert machine.margins(pa.array(harmless)).max() < 0 < machine.margins(pa.array(common + rare)).min()
+
+
 def test_the_sample_is_bounded_for_each_class(spark):
     rows = [(number, f"{number:010}") for number in range(300)]
     docs = documents(spark, [*rows, *rows, (300, None), (301, "x" * 300), (None, "no id"), (302, "no label")])
