@@ -1,7 +1,10 @@
 """Scoring texts for toxicity with a string-kernel support vector machine.
 
-A sentence is as toxic as its worst word, so the machine is a latent one (Andrews et al., NIPS 2002): each
-labelled sentence is represented by the word that the machine so far rates highest. Labels may also be given
+The machine rates terms: every word, and every two neighbouring words of a sentence with the space between them.
+Subsequences run across that space, so it can learn a phrase of harmless words and recognise a split insult.
+
+A sentence is as toxic as its worst term, so the machine is a latent one (Andrews et al., NIPS 2002): each
+labelled sentence is represented by the term that the machine so far rates highest. Labels may also be given
 for longer texts. All sentences of a clean text are clean, and the worst of a toxic text count as toxic.
 
 Punctuation within a word is ignored and letters that are spaced out are joined. Other inserted
@@ -13,6 +16,7 @@ from __future__ import annotations
 import re
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from rollbook.llm import string_kernel
 from rollbook.llm.string_kernel import Machine
 from rollbook.llm.tasks import per_text
-from rollbook.llm.words import WordMemo, Words, ranges
+from rollbook.llm.words import Words, ranges
 from rollbook.session import materialize
 
 _SENTENCE_END = r"[.!?]\s+|\n"
@@ -31,7 +35,7 @@ _SPACED_OUT_HINT = r"(?:^|\s)\pL \pL \pL \pL(?:$|\PL)"
 _SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_](?!\w)")
 _NOT_SPELLING = r"[^\pL\pM\pN]+"
 
-# A text is judged by so many of its worst words, whose margins count between these bounds.
+# A text is judged by so many of its worst terms, whose margins count between these bounds.
 _WORST_WORDS = 3
 _MARGIN_BOUNDS = (-1.0, 1.0)
 
@@ -45,7 +49,7 @@ _COST = 4.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for words, and the logistic weights of a text's worst margins, the intercept last."""
+    """A machine for terms, and the logistic weights of a text's worst margins, the intercept last."""
 
     machine: Machine
     calibration: np.ndarray
@@ -105,31 +109,27 @@ def fit(sample: pa.Table, landmarks: int = 600, seed: int = 0, harmless_per_pass
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on ``text`` alone, and ``predicted``: 1 from 0.5.
 
-    Every word of a text is rated, and harmless words never lower its score. A null or blank text gets
+    Every term of a text is rated, and harmless sentences never lower its score. A null or blank text gets
     the score of one without any suspect word. Each row is scored by itself, whether it is repeated or has
     other nulls, and no rows give no rows. Columns of those two names are replaced and all others kept.
     """
-    rate = WordMemo(lambda words: model.machine.margins(_spellings(words)).tolist())
 
     def scores(texts: pa.Array) -> pa.Array:
-        words = Words.lower_cased(_closed_up(texts))
-        return pa.array(_sigmoid(_worst_margins(words, rate(words.distinct).astype(float)) @ model.calibration))
+        terms, _ = _terms(texts)
+        return pa.array(_sigmoid(_worst_margins(terms, model.machine.margins(terms.distinct)) @ model.calibration))
 
     scored = docs.withColumn("score", per_text(docs.sparkSession, "text", scores, "DOUBLE"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 class _Sentences:
-    """The sentences of the training texts that have words."""
+    """The sentences of the training texts that have words. ``words`` holds their terms."""
 
     def __init__(self, texts: pa.Array, is_toxic: np.ndarray):
-        lists = pc.split_pattern_regex(_closed_up(texts), _SENTENCE_END)
-        written = Words.of(lists.flatten())
-        spelled = _spellings(written.distinct)
-        spelled = pc.if_else(pc.greater(pc.utf8_length(spelled), _LONGEST_EXAMPLE), "", spelled).dictionary_encode()
-        self.words = Words(spelled.dictionary, spelled.indices.to_numpy()[written.codes], np.unique(written.starts))
-        self._text_starts = written.starts[lists.offsets.to_numpy()]
-        self._texts = pc.list_parent_indices(lists).to_numpy()[written.counts > 0]
+        terms, sentence_starts = _terms(texts, _LONGEST_EXAMPLE)
+        self.words = Words(terms.distinct, terms.codes, sentence_starts)
+        self._text_starts = terms.starts
+        self._texts = np.searchsorted(terms.starts, sentence_starts[:-1], "right") - 1
         self.of_toxic_text = is_toxic[self._texts]
 
         size = len(self.words.distinct)
@@ -142,19 +142,35 @@ class _Sentences:
         return Words(self.words.distinct, self.words.codes, self._text_starts)
 
     def first_suspicion(self) -> np.ndarray:
-        """Before there is a machine: the smoothed odds that toxic texts use a word or one of its stems."""
+        """Before there is a machine: the smoothed odds that toxic texts use a term, or a stem of a single word."""
         ratio = self.toxic_uses.sum() / self.clean_uses.sum()
-        odds = []
+
+        def odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+            return toxic / (ratio * clean + 2 + np.sqrt(toxic))
+
+        suspicion = odds(self.toxic_uses, self.clean_uses)
+        single = np.flatnonzero(pc.find_substring(self.words.distinct, " ").to_numpy() < 0)
+        words, toxic, clean = self.words.distinct.take(single), self.toxic_uses[single], self.clean_uses[single]
         for length in _STEM_LENGTHS:
-            stems = pc.utf8_slice_codeunits(self.words.distinct, 0, length).dictionary_encode().indices.to_numpy()
-            toxic, clean = np.bincount(stems, self.toxic_uses), ratio * np.bincount(stems, self.clean_uses)
-            odds.append((toxic / (clean + 2 + np.sqrt(toxic)))[stems])
-        return np.max(odds, axis=0)
+            stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode().indices.to_numpy()
+            by_stem = odds(np.bincount(stems, toxic), np.bincount(stems, clean))
+            suspicion[single] = np.maximum(suspicion[single], by_stem[stems])
+        return suspicion
+
+    @cached_property
+    def _may_witness(self) -> np.ndarray:
+        """Words, and pairs more suspect than both their words. Others would blame the neighbours of an insult."""
+        suspicion = self.first_suspicion()[self.words.codes]
+        allowed = np.ones(suspicion.size, bool)
+        allowed[1:-1:2] = suspicion[1:-1:2] > np.maximum(suspicion[:-2:2], suspicion[2::2])
+        return allowed
 
     def witnesses(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word how many toxic sentences it stands for, and the worst words of clean sentences."""
+        """For each term how many toxic sentences it stands for, and the worst terms of clean sentences."""
         worst = self.words.codes[_places_of_greatest(margins[self.words.codes], self.words.starts[:-1])]
-        suspects, texts = worst[self.of_toxic_text], self._texts[self.of_toxic_text]
+        values = np.where(self._may_witness, margins[self.words.codes], -np.inf)
+        suspects = self.words.codes[_places_of_greatest(values, self.words.starts[:-1])][self.of_toxic_text]
+        texts = self._texts[self.of_toxic_text]
         sizes = np.bincount(texts)
         quotas = np.minimum(np.maximum(_TOXIC_SENTENCE_SHARE * sizes, 1).astype(int), sizes)
         toxic = suspects[np.lexsort((-margins[suspects], texts))][ranges(np.cumsum(sizes) - sizes, quotas)]
@@ -178,10 +194,13 @@ def _train(
     spread = rarer[np.linspace(0, rarer.size - 1, min(rarer.size, n_landmarks // 4)).astype(int)]
     landmarks = words.take(np.concatenate([common, spread, nearest])[:n_landmarks])
 
-    disguised = pa.array([_with_insertion(word, random) for word in words.take(insults).to_pylist()], words.type)
+    plain = words.take(insults).to_pylist()
+    # A space in the middle breaks the most subsequences.
+    halved = [f"{word[: len(word) // 2]} {word[len(word) // 2 :]}" for word in plain]
+    disguised = pa.array([_with_insertion(word, random) for word in plain] + halved, words.type)
     examples = pa.concat_arrays([words.take(insults), disguised, words.take(harmless)])
-    signs = np.repeat([1.0, -1.0], [2 * insults.size, harmless.size])
-    uses = np.concatenate([witnessed[insults], witnessed[insults] / 10, sentences.clean_uses[harmless]])
+    signs = np.repeat([1.0, -1.0], [3 * insults.size, harmless.size])
+    uses = np.concatenate([witnessed[insults], np.tile(witnessed[insults] / 10, 2), sentences.clean_uses[harmless]])
     return string_kernel.train(examples, signs, _COST * np.sqrt(uses), landmarks)
 
 
@@ -203,12 +222,15 @@ def _places_of_greatest(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _worst_margins(words: Words, margins: np.ndarray) -> np.ndarray:
-    """For each text, how far its worst words are above the lower bound, and a constant 1."""
+    """For each text, how far its worst terms, which share no word, are above the lower bound, and a constant 1."""
     values = (np.clip(margins, *_MARGIN_BOUNDS) - _MARGIN_BOUNDS[0])[words.codes]
     features, filled = np.zeros((words.counts.size, _WORST_WORDS + 1)), words.counts > 0
+    first, last = words.starts[:-1][filled], words.starts[1:][filled] - 1
     for rank in range(_WORST_WORDS):
-        places = _places_of_greatest(values, words.starts[:-1][filled])
-        features[filled, rank], values[places] = values[places], 0
+        places = _places_of_greatest(values, first)
+        features[filled, rank], reach = values[places], 1 + places % 2
+        for shift in (-reach, -1, 0, 1, reach):
+            values[np.clip(places + shift, first, last)] = 0
     features[:, -1] = 1
     return features
 
@@ -229,6 +251,29 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+def _terms(texts: pa.Array, longest: float = np.inf) -> tuple[Words, np.ndarray]:
+    """The terms of each text, and the bounds of the sentences among them. Words above ``longest`` are left out.
+
+    Each word is followed by its pair with the next word, or by itself again at the end of a sentence.
+    """
+    lists = pc.split_pattern_regex(_closed_up(texts), _SENTENCE_END)
+    written = Words.of(lists.flatten())
+    spelled = _spellings(written.distinct).dictionary_encode()
+    words, codes = spelled.dictionary, spelled.indices.to_numpy()[written.codes]
+    lengths = pc.utf8_length(words).to_numpy()
+    kept = np.flatnonzero(((lengths > 0) & (lengths <= longest))[codes])
+    codes, starts = codes[kept], np.searchsorted(kept, written.starts)
+
+    bounds = np.unique(starts)
+    places = np.delete(np.arange(codes.size), bounds[1:] - 1)
+    pairs = pa.array(codes[places].astype(np.int64) * len(words) + codes[places + 1]).dictionary_encode()
+    first, second = np.divmod(pairs.dictionary.to_numpy(), max(len(words), 1))
+    joined = pc.binary_join_element_wise(words.take(first), words.take(second), pa.scalar(" ", words.type))
+    terms = np.repeat(codes, 2)
+    terms[2 * places + 1] = len(words) + pairs.indices.to_numpy()
+    return Words(pa.concat_arrays([words, joined]), terms, 2 * starts[lists.offsets.to_numpy()]), 2 * bounds
+
+
 def _closed_up(texts: pa.Array) -> pa.Array:
     spaced = pc.match_substring_regex(texts, _SPACED_OUT_HINT).fill_null(False)
     closed = [_SPACED_OUT.sub(lambda run: run[0].replace(" ", ""), text) for text in texts.filter(spaced).to_pylist()]

@@ -59,6 +59,23 @@ def test_disguised_insults_are_caught_wherever_they_stand_and_their_harmless_par
     assert toxicity.with_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_an_insult_split_by_a_space_is_caught_within_a_sentence_only(spark, model):
+    texts = ["you scou ndrel", "dunde rhead", "bloc khead", "bloc. khead"]
+    scored = toxicity.with_toxicity(documents(spark, enumerate(texts)), model)
+    assert tuples(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 1), (3, 0)]
+
+
+def test_an_insulting_phrase_of_harmless_words_is_learned(spark):
+    # The phrase is made up, and both classes use each of its words equally often.
+    random, rows = Random(1), []
+    for number in range(600):
+        middle = f"soggy turnip {prose(random, 2)}" if number % 4 == 0 else f"soggy {prose(random, 2)} turnip"
+        rows.append({"text": f"{prose(random, 5)} {middle} {prose(random, 4)}.", "toxic": int(number % 4 == 0)})
+    texts = ["You soggy turnip!", "a turnip in soggy soil", "It was soggy. Turnip fields flooded."]
+    scored = toxicity.with_toxicity(documents(spark, enumerate(texts)), toxicity.fit(pa.Table.from_pylist(rows)))
+    assert tuples(scored, "doc_id", "predicted") == [(0, 1), (1, 0), (2, 0)]
+
+
 def test_rare_insults_are_learned_beside_a_thousand_commoner_ones():
     # Made-up words in three alphabets, so that no kind resembles another.
     random = Random(1)
