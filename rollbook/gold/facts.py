@@ -14,11 +14,12 @@ from rollbook.functions.text import strip, swap, translate_value
 from rollbook.gold.dimensions import FIELDS, FROM_SCORES, OTHER_FIELD, PROVIDERS
 from rollbook.gold.scoring import store_engagement_scores, store_ranks
 from rollbook.gold.star import distinct_enrollments
-from rollbook.matching.learners import with_learner_id
+from rollbook.matching.learners import learner_lookup, with_learner_id
 from rollbook.models.sentiment import known_label, store_enriched
 from rollbook.operators.dedup import keep_greatest
-from rollbook.session import map_together
-from rollbook.silver.duplicates import LATEST_SCORE_ORDER, distinct_content, has_measure
+from rollbook.operators.digests import packed, unpacked
+from rollbook.session import cached, map_together
+from rollbook.silver.duplicates import LATEST_SCORE_ORDER, content, distinct_content, has_measure
 from rollbook.silver.registrations import UNKNOWN_COHORT
 from rollbook.silver.scores import BOTH_FIELDS
 from rollbook.sources.tables import (
@@ -67,23 +68,19 @@ FACT_ENGAGEMENT_V2 = _fact("fact_engagement_v2", FACT_ENGAGEMENT.ddl)
 
 def score_facts(scores: DataFrame, identity_map: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Each learner's latest measures per cohort and field, whichever way a sheet named them."""
-    grain = ["learner_id", "cohort_id", "field_id"]
-    placed = _placed_scores(scores.where(has_measure()), identity_map, aliases)
-    latest = keep_greatest(placed.select(*grain, *LATEST_SCORE_ORDER), grain, LATEST_SCORE_ORDER)
-    return latest.select(*FACT_SCORES.columns)
+    return unpacked(_latest_measures(_placed_scores(scores, identity_map, aliases)))
 
 
 def score_enrollments(scores: DataFrame, identity_map: DataFrame) -> DataFrame:
     """The enrollments that score sheets reveal, as rows for the bridge."""
-    placed = _placed_scores(scores, identity_map)
-    return placed.select(*BRIDGE.key).distinct().withColumn("source", F.lit(FROM_SCORES))
+    return unpacked(_enrollments(_placed_scores(scores, identity_map)).distinct())
 
 
 def engagement_facts(activity: DataFrame, identity_map: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Each learner's counters per cohort and provider, summed over exports of different periods."""
     provider_keys = {name.lower().replace(" ", "_"): key for key, name in PROVIDERS.items()}
-    return (
-        with_learner_id(distinct_content(activity), identity_map, aliases=aliases)
+    return unpacked(
+        _with_packed_id(content(activity), identity_map, aliases=aliases, distinct=True)
         .groupBy(
             "learner_id",
             F.coalesce(folder_cohort("source_file"), F.lit(UNKNOWN_COHORT)).alias("cohort_id"),
@@ -100,19 +97,13 @@ def engagement_facts(activity: DataFrame, identity_map: DataFrame, aliases: Data
 
 def responses(feedback: DataFrame) -> DataFrame:
     """Each distinct response with its cohort, its field and a tidy sentiment label."""
-    field_ids = {name.replace(" ", "_"): field_id for field_id, name in FIELDS.items()}
-    return distinct_content(feedback).withColumns(
-        {
-            "cohort_id": folder_cohort("source_file"),
-            "field_id": translate_value(program_of("source_file"), field_ids).cast("long"),
-            "sentiment_label": known_label("sentiment_label"),
-        }
-    )
+    return _placed_responses(distinct_content(feedback))
 
 
 def feedback_facts(feedback: DataFrame, identity_map: DataFrame) -> DataFrame:
     """Each distinct response. Anonymous and unresolved ones stay, without a learner."""
-    return with_learner_id(responses(feedback), identity_map, "left").select(*FACT_FEEDBACK.columns)
+    resolved = _with_packed_id(content(feedback), identity_map, "left", distinct=True)
+    return unpacked(_placed_responses(resolved)).select(*FACT_FEEDBACK.columns)
 
 
 def rebuild_facts(
@@ -128,14 +119,21 @@ def rebuild_facts(
     scores, feedback = warehouse.read(SCORES), warehouse.read(FEEDBACK)
     if fill_sentiment:
         feedback = store_enriched(feedback, warehouse)
-    registered = warehouse.read(BRIDGE).where(F.col("source") != FROM_SCORES)
-    facts = {
-        FACT_SCORES: score_facts(scores, identity_map),
-        FACT_ENGAGEMENT: engagement_facts(warehouse.read(ACTIVITY), identity_map),
-        FACT_FEEDBACK: feedback_facts(feedback, identity_map),
-        BRIDGE: distinct_enrollments(registered.unionByName(score_enrollments(scores, identity_map))),
-    }
-    stored = map_together(warehouse.spark, lambda table: warehouse.replace(table, facts[table]), facts)
+    registered = packed(warehouse.read(BRIDGE).where(F.col("source") != FROM_SCORES))
+    lookup = learner_lookup(packed(identity_map))
+    # Cached, not staged in scratch space, because it holds emails and names.
+    with cached(lookup):
+        # Spark knows how a cache is partitioned only once it is filled, and would otherwise shuffle it again.
+        lookup.count()
+        placed = _placed_scores(scores, identity_map)
+        with cached(placed):
+            facts = {
+                FACT_SCORES: unpacked(_latest_measures(placed)),
+                FACT_ENGAGEMENT: engagement_facts(warehouse.read(ACTIVITY), identity_map),
+                FACT_FEEDBACK: feedback_facts(feedback, identity_map),
+                BRIDGE: unpacked(distinct_enrollments(registered.unionByName(_enrollments(placed)))),
+            }
+            stored = map_together(warehouse.spark, lambda table: warehouse.replace(table, facts[table]), facts)
     scorings = {FACT_SCORES: store_ranks, FACT_ENGAGEMENT: store_engagement_scores}
     map_together(warehouse.spark, lambda table: scorings[table](stored[table], warehouse), scorings)
 
@@ -162,12 +160,44 @@ def fact_gains(
     )
 
 
+def _with_packed_id(
+    rows: DataFrame,
+    identity_map: DataFrame,
+    how: str = "inner",
+    aliases: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    aliases = None if aliases is None else packed(aliases)
+    return with_learner_id(rows, packed(identity_map), how, aliases, distinct=distinct)
+
+
+def _placed_responses(feedback: DataFrame) -> DataFrame:
+    field_ids = {name.replace(" ", "_"): field_id for field_id, name in FIELDS.items()}
+    return feedback.withColumns(
+        {
+            "cohort_id": folder_cohort("source_file"),
+            "field_id": translate_value(program_of("source_file"), field_ids).cast("long"),
+            "sentiment_label": known_label("sentiment_label"),
+        }
+    )
+
+
+def _latest_measures(placed: DataFrame) -> DataFrame:
+    grain = ["learner_id", "cohort_id", "field_id"]
+    measured = placed.where(has_measure()).select(*grain, *LATEST_SCORE_ORDER)
+    return keep_greatest(measured, grain, LATEST_SCORE_ORDER).select(*FACT_SCORES.columns)
+
+
+def _enrollments(placed: DataFrame) -> DataFrame:
+    return placed.select(*BRIDGE.key, F.lit(FROM_SCORES).alias("source"))
+
+
 def _placed_scores(scores: DataFrame, identity_map: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """The score rows that have a learner and a cohort, once for each of their fields."""
+    """The score rows that have a learner and a cohort, once for each of their fields. The id is packed."""
     field_ids = F.coalesce(translate_value(F.col("field"), SCORE_FIELD_IDS), F.lit([OTHER_FIELD]))
     dated = scores.select(
         "learner_identifier", "field", *LATEST_SCORE_ORDER, folder_cohort("source_file").alias("cohort_id")
     ).dropna(subset="cohort_id")
-    return with_learner_id(dated, identity_map, aliases=aliases).withColumn(
+    return _with_packed_id(dated, identity_map, aliases=aliases).withColumn(
         "field_id", F.explode(field_ids.cast("array<long>"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import finite, positive_ratio
+from rollbook.operators.digests import packed, unpacked
 from rollbook.operators.frames import union_labelled
 from rollbook.operators.joins import with_group_figures
 from rollbook.operators.ranking import with_rank
@@ -71,10 +72,14 @@ SCORES_V2 = ScoringVersion("v_scores_v2", minutes_weight=0.5)
 VERSIONS = (SCORES_V1, SCORES_V2)
 
 
-def ranked_side_by_side(score_facts: DataFrame, *versions: ScoringVersion) -> DataFrame:
-    """The ranked points under several versions, from one sort, labelled by ``version``."""
+def ranked_side_by_side(score_facts: DataFrame, *versions: ScoringVersion, stored: bool = False) -> DataFrame:
+    """The ranked points under several versions, from one sort, labelled by ``version``.
+
+    Facts that are ``stored`` show the sizes of the groups themselves, which spares staging the points.
+    """
     points = union_labelled({each.view: each.points(score_facts) for each in versions}, "version")
-    return with_rank(points, ["version", *PEER_GROUP], "total_points", "score_rank")
+    facts = union_labelled({each.view: score_facts for each in versions}, "version") if stored else None
+    return unpacked(with_rank(packed(points), ["version", *PEER_GROUP], "total_points", "score_rank", sized_like=facts))
 
 
 def version_shifts(side_by_side: DataFrame, old: ScoringVersion, new: ScoringVersion) -> DataFrame:
@@ -133,7 +138,7 @@ def engagement_scores(
 
 def store_ranks(score_facts: DataFrame, warehouse: Warehouse) -> None:
     """Store all versions of the points, so that no query has to rank anything."""
-    warehouse.replace(SCORE_RANKS, ranked_side_by_side(score_facts, *VERSIONS))
+    warehouse.replace(SCORE_RANKS, ranked_side_by_side(score_facts, *VERSIONS, stored=True))
 
 
 def store_engagement_scores(engagement_facts: DataFrame, warehouse: Warehouse) -> None:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import instant
 from rollbook.gold import dimensions
-from rollbook.operators.merge import changed_rows, new_members, take_incoming
+from rollbook.operators.digests import packed, unpacked
+from rollbook.operators.merge import changed_rows, new_members, new_rows, take_incoming
 from rollbook.session import materialize
 from rollbook.sources.tables import (
     BRIDGE,
@@ -30,7 +31,7 @@ from rollbook.sources.tables import (
     STAR_TABLES,
     Table,
 )
-from rollbook.sources.warehouse import Warehouse
+from rollbook.sources.warehouse import COMPRESSION, Warehouse
 
 # What Gold reflects since the last finished refresh: so many registrations, loaded up to that instant.
 REFRESHES = Table(GOLD, "refreshes", "loaded_until TIMESTAMP NOT NULL, registrations BIGINT NOT NULL")
@@ -60,14 +61,14 @@ def merge_institutions(registrations: DataFrame, warehouse: Warehouse) -> DataFr
 
 def merge_learners(registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert learners from all their registrations. A first day can only move back."""
-    stored, recounted = warehouse.read(DIM_LEARNER), dimensions.learners(registrations)
+    stored, recounted = packed(warehouse.read(DIM_LEARNER)), dimensions.learners(packed(registrations))
     on_match = {
         "first_seen_date": F.least,
         "latest_cohort_id": take_incoming,
         "registration_count": take_incoming,
         "counted_until": take_incoming,
     }
-    return warehouse.upsert(DIM_LEARNER, changed_rows(stored, recounted, DIM_LEARNER.key, on_match))
+    return warehouse.upsert(DIM_LEARNER, unpacked(changed_rows(stored, recounted, DIM_LEARNER.key, on_match)))
 
 
 def add_to_learners(new_registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -77,14 +78,14 @@ def add_to_learners(new_registrations: DataFrame, warehouse: Warehouse) -> DataF
         "latest_cohort_id": F.greatest,
         "registration_count": lambda earlier, added: earlier + added,
     }
-    stored, added = warehouse.read(DIM_LEARNER), dimensions.learners(new_registrations)
-    return warehouse.upsert(DIM_LEARNER, changed_rows(stored, added, DIM_LEARNER.key, on_match))
+    stored, added = packed(warehouse.read(DIM_LEARNER)), dimensions.learners(packed(new_registrations))
+    return warehouse.upsert(DIM_LEARNER, unpacked(changed_rows(stored, added, DIM_LEARNER.key, on_match)))
 
 
 def merge_enrollments(registrations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add new enrollments to the bridge. The field dimension must be merged before."""
-    enrollments = dimensions.enrollments(registrations, warehouse.read(DIM_FIELD))
-    return warehouse.insert_new(BRIDGE, enrollments)
+    enrollments = dimensions.enrollments(packed(registrations), warehouse.read(DIM_FIELD))
+    return warehouse.append(BRIDGE, unpacked(new_rows(packed(warehouse.read(BRIDGE)), enrollments, BRIDGE.key)))
 
 
 def backfill(registrations: DataFrame, warehouse: Warehouse) -> None:
@@ -157,7 +158,7 @@ def _refresh(everything: DataFrame, loaded_after: Callable[[datetime], DataFrame
     marks = warehouse.read(REFRESHES).toArrow().to_pylist()
     if marks and marks == _reflected(warehouse).toArrow().to_pylist():
         # Silver is searched once, and the merges see how few rows they are dealing with.
-        new = materialize(loaded_after(marks[0]["loaded_until"]).select(*dimensions.SOURCE_COLUMNS))
+        new = materialize(loaded_after(marks[0]["loaded_until"]).select(*dimensions.SOURCE_COLUMNS), COMPRESSION)
         if marks[0]["registrations"] + new.count() == everything.count():
             rows, merge = new, add_to_learners
 

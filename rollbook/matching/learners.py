@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
 from rollbook.operators.frames import union_all, union_labelled
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import by_key, lookup_join, split_join
 from rollbook.operators.near_text import near_pairs
+from rollbook.operators.sizes import fits_broadcast
 from rollbook.session import materialize
 from rollbook.silver.feedback import ANONYMOUS
 
@@ -42,19 +43,36 @@ def known_identities(identity_map: DataFrame) -> DataFrame:
     )
 
 
-def with_learner_id(
-    rows: DataFrame, identity_map: DataFrame, how: str = "inner", aliases: DataFrame | None = None
-) -> DataFrame:
-    """Replace ``learner_identifier`` by ``learner_id``. A left join keeps the unresolved rows.
+def learner_lookup(identity_map: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """The ``learner_id`` of each unambiguous ``folded`` identifier. If cached, it serves every ``with_learner_id``.
 
     ``aliases`` gives a ``learner_id`` to ``folded`` identifiers, which counts for those that the map lacks.
     """
-    known, sources = known_identities(identity_map).select("folded", "learner_id"), identity_map
+    known = known_identities(identity_map).select("folded", "learner_id")
     if aliases is not None:
         known = known.unionByName(aliases.join(known, "folded", "left_anti"))
-        sources = union_all([identity_map, aliases])
-    typed = rows.withColumn("folded", fold("learner_identifier")).drop("learner_identifier")
-    return lookup_join(typed, known.dropna(), ["folded"], how, sized_like=sources).drop("folded")
+    return by_key(known.dropna(), ["folded"])
+
+
+def with_learner_id(
+    rows: DataFrame,
+    identity_map: DataFrame,
+    how: str = "inner",
+    aliases: DataFrame | None = None,
+    *,
+    distinct: bool = False,
+) -> DataFrame:
+    """Replace ``learner_identifier`` by ``learner_id``. A left join keeps the unresolved rows.
+
+    With ``distinct``, rows that are equal as typed count once.
+    """
+    known = learner_lookup(identity_map, aliases)
+    typed = rows.withColumn("folded", fold("learner_identifier"))
+    if fits_broadcast(identity_map if aliases is None else union_all([identity_map, aliases])):
+        resolved = (typed.distinct() if distinct else typed).join(F.broadcast(known), "folded", how)
+    else:
+        resolved = split_join(typed, known, ["folded"], how, distinct=distinct)
+    return resolved.drop("folded", "learner_identifier")
 
 
 def resolved_identifiers(tables: Iterable[DataFrame], identity_map: DataFrame) -> DataFrame:

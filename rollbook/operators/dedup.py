@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import ROWS_PER_TASK
+from rollbook.operators.joins import ROWS_PER_TASK, join_null_safe
 
 
 def keep_greatest(
@@ -42,18 +42,16 @@ def flag_first(
 ) -> DataFrame:
     """Add a flag that is true on the row with the lowest ``position`` of its key.
 
-    Positions must be unique within a key. Rows first compete within blocks of neighbouring
-    positions, and only the winners of a key's blocks then meet in one task.
+    Positions must be unique within a key. The rows are shuffled once. A key with more than ``block_size`` rows
+    is spread over blocks of neighbouring positions, and its lowest position is broadcast to them.
     """
-    block = F.floor(F.col(position) / block_size)
-
-    def is_lowest(among: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, among).orderBy(position)) == 1
-
-    won_block = F.col(name)
-    return rows.withColumn(name, is_lowest(block)).withColumn(
-        name, won_block & is_lowest(F.when(~won_block, block))
-    )
+    lowest = F.col("_lowest")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min(position).alias("_lowest"))
+    hot = F.broadcast(sizes.where(F.col("_rows") > block_size).drop("_rows"))
+    block = F.when(lowest.isNotNull(), F.floor(F.col(position) / block_size))
+    won_block = F.row_number().over(Window.partitionBy(*keys, block).orderBy(position)) == 1
+    is_first = won_block & (lowest.isNull() | lowest.eqNullSafe(F.col(position)))
+    return join_null_safe(rows, hot, keys, "left").withColumn(name, is_first).drop("_lowest")
 
 
 def distinct_loads(rows: DataFrame, loaded_at: str = "ingestion_time") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizes import fits_broadcast, measured
+from rollbook.operators.sizes import fits_broadcast, measured, shuffle_tasks
 
 ROWS_PER_TASK = 100_000
 
@@ -19,6 +19,9 @@ ROWS_PER_TASK = 100_000
 _MAX_HOT_KEYS = 10_000
 _MAX_WAYS = 65_536
 
+# A key that just fills a task has about this many rows in the sample that finds hot keys.
+_SAMPLE_PER_TASK = 200
+
 
 def lookup_join(
     rows: DataFrame,
@@ -80,6 +83,39 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in the partitions that ``split_join`` uses. An aggregate by these keys is not moved again."""
+    return rows.repartition(shuffle_tasks(rows), *keys)
+
+
+def split_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    distinct: bool = False,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """An inner or left join that leaves in place a ``lookup`` that is ``by_key`` and has few rows per key.
+
+    Ordinary rows go to their key's partition, while the lookup rows of hot keys are broadcast. A sample decides
+    which way a key takes, never what it gets. With ``distinct``, the same shuffle drops copies among the rows.
+    """
+    sampled = min(_SAMPLE_PER_TASK, rows_per_task)
+    heavy = heavy_keys(rows.select(*keys).sample(sampled / rows_per_task, seed=0), keys, sampled)
+    hot = [key for key, _ in heavy.collect()]
+
+    def joined(part: DataFrame, values: DataFrame) -> DataFrame:
+        return (part.distinct() if distinct else part).join(values, list(keys), how)
+
+    if not hot:
+        return joined(by_key(rows, keys), lookup.hint("merge"))
+    is_hot = F.xxhash64(*keys).isin(hot)
+    ordinary = joined(by_key(rows.where(~is_hot), keys), lookup.hint("merge"))
+    return ordinary.unionByName(joined(rows.where(is_hot), F.broadcast(lookup.where(is_hot))))
+
+
 def with_group_figures(
     rows: DataFrame, keys: Sequence[str], *figures: Column, sized_like: DataFrame | None = None
 ) -> DataFrame:

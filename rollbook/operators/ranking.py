@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_null_safe
-from rollbook.operators.sizes import fits_broadcast, measured, shuffle_tasks
+from rollbook.operators.sizes import broadcast_limit, estimated_bytes, fits_broadcast, measured, shuffle_tasks
 from rollbook.session import materialize
 
 _SLICE = "_slice"
@@ -62,8 +62,13 @@ def with_row_number(
     return _by_group_size(rows, group, order, plain, in_slices, sized_like)
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Rank each group's rows by descending ``value``. Ties share a rank and nulls come last."""
+def with_rank(
+    rows: DataFrame, group: Sequence[str], value: str, name: str, *, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Rank each group's rows by descending ``value``. Ties share a rank and nulls come last.
+
+    ``sized_like`` is as in ``with_row_number``.
+    """
     order = [F.col(value).desc_nulls_last()]
 
     def in_slices(sliced: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> D
         return counted.select(*rows.columns, rank.alias(name))
 
     plain = F.rank().over(Window.partitionBy(*group).orderBy(*order))
-    return _by_group_size(rows, group, order, [plain.cast("long").alias(name)], in_slices)
+    return _by_group_size(rows, group, order, [plain.cast("long").alias(name)], in_slices, sized_like)
 
 
 def with_running_min(
@@ -113,12 +118,14 @@ def _by_group_size(
 def _hot_groups(stored: DataFrame, group: Sequence[str]) -> list[int]:
     """The hashes of the groups with over half a task's share of a sample: fewer than twice the tasks.
 
-    The sample decides only which way a group takes, never what it gets.
+    A group that is small enough to broadcast is never hot, however many tasks there are. The sample decides only
+    which way a group takes, never what it gets.
     """
     tasks, total = shuffle_tasks(stored), max(stored.count(), 1)
     size = min(total, _SAMPLE_PER_TASK * tasks)
     counts = stored.sample(size / total, seed=0).groupBy(F.xxhash64(*group)).count()
-    return [key for key, _ in counts.where(F.col("count") > size / (2 * tasks)).collect()]
+    share = max(1 / (2 * tasks), broadcast_limit(stored) / max(estimated_bytes(stored), 1))
+    return [key for key, _ in counts.where(F.col("count") > size * share).collect()]
 
 
 def _sorted_slices(

@@ -12,6 +12,7 @@ from rollbook.bronze.exports import Exports
 from rollbook.functions.text import translate_value
 from rollbook.functions.times import instant
 from rollbook.gold.star import rebuild_learners
+from rollbook.operators.digests import packed
 from rollbook.operators.frames import union_labelled
 from rollbook.plans import RUN_TIME, open_job, with_history
 from rollbook.reports.operations import row_counts, rows_per_file
@@ -170,7 +171,7 @@ def upsert_identity_map(
     """Merge the emails and names of pending forms into the identity map, and return all of it."""
     data, warehouse = open_job(spark, data_dir, output_root)
     with_history(warehouse, data, IDENTITY_MAP)
-    merge_identities(winning_claims(identity_claims(pending_exports(data))), warehouse, run_time)
+    merge_identities(winning_claims(packed(identity_claims(pending_exports(data)))), warehouse, run_time)
     return warehouse.read(IDENTITY_MAP)
 
 

@@ -11,6 +11,7 @@ from rollbook.functions.text import filled, fold, swap
 from rollbook.gold.dimensions import in_known_cohorts
 from rollbook.marketing.reach import current_figures, is_reach
 from rollbook.models.sentiment import POSITIVE
+from rollbook.operators.digests import packed, unpacked
 
 MIN_PUBLIC_GROUP = 5
 
@@ -25,17 +26,17 @@ def admin_learners(
     dim_learner: DataFrame, bridge: DataFrame, ranked_scores: DataFrame, engagement_facts: DataFrame
 ) -> DataFrame:
     """One pseudonymous row per learner, with enrollments, best results and learning minutes."""
-    enrolled = bridge.groupBy("learner_id").agg(F.count("*").alias("enrollments"))
+    enrolled = packed(bridge).groupBy("learner_id").agg(F.count("*").alias("enrollments"))
     best = (
-        ranked_scores.dropna(subset="total_points")
+        packed(ranked_scores.dropna(subset="total_points"))
         .groupBy("learner_id")
         .agg(F.max("total_points").alias("best_total_points"), F.min("score_rank").alias("best_rank"))
     )
-    minutes = engagement_facts.groupBy("learner_id").agg(
+    minutes = packed(engagement_facts).groupBy("learner_id").agg(
         F.sum("total_learning_minutes").alias("learning_minutes")
     )
-    return (
-        dim_learner.select("learner_id", "first_seen_date", "latest_cohort_id")
+    return unpacked(
+        packed(dim_learner.select("learner_id", "first_seen_date", "latest_cohort_id"))
         .join(enrolled, "learner_id", "left")
         .join(best, "learner_id", "left")
         .join(minutes, "learner_id", "left")
@@ -79,7 +80,7 @@ def marketing_months(metrics: DataFrame) -> DataFrame:
 
 def board_cohorts(registrations: DataFrame, points: DataFrame, responses: DataFrame) -> DataFrame:
     """The key figures of each cohort, and its growth over the cohort before."""
-    known = in_known_cohorts(registrations)
+    known = in_known_cohorts(packed(registrations))
     first_cohort = F.min("cohort_id").over(Window.partitionBy("learner_id"))
     learners = (
         known.select("learner_id", "cohort_id")
@@ -109,7 +110,7 @@ def public_counts(registrations: DataFrame, min_group: int = MIN_PUBLIC_GROUP) -
     """Learners per cohort, programme and citizenship. No figure rests on under ``min_group`` people."""
     group = ["cohort_id", "program", "citizenship"]
     return (
-        in_known_cohorts(registrations)
+        in_known_cohorts(packed(registrations))
         .withColumns(
             {
                 "program": swap("program_selection", "_", " "),

@@ -30,9 +30,14 @@ def has_measure() -> Column:
     return F.coalesce(*MEASURES).isNotNull()
 
 
+def content(rows: DataFrame) -> DataFrame:
+    """Silver rows without the columns that tell one load of them from another."""
+    return rows.drop("ingestion_time", *LINEAGE_COLUMNS)
+
+
 def distinct_content(rows: DataFrame) -> DataFrame:
     """What a Silver table says, each row once, no matter when or how often it was loaded."""
-    return rows.drop("ingestion_time", *LINEAGE_COLUMNS).distinct()
+    return content(rows).distinct()
 
 
 def submissions(

@@ -11,6 +11,7 @@ from rollbook.bronze.exports import Exports
 from rollbook.functions.text import filled
 from rollbook.functions.times import instant
 from rollbook.operators.dedup import keep_greatest
+from rollbook.operators.digests import packed, unpacked
 from rollbook.operators.merge import changed_rows, keep_stored
 from rollbook.silver.registrations import FORM, identity_columns
 from rollbook.sources.tables import IDENTITY_MAP
@@ -56,14 +57,17 @@ def as_map_rows(winners: DataFrame, run_time: datetime) -> DataFrame:
 def merge_identities(
     winners: DataFrame, warehouse: Warehouse, run_time: datetime, label: str | None = None
 ) -> None:
-    """Upsert one claim per learner. A known learner keeps their email and creation time."""
+    """Upsert one claim per learner. A known learner keeps their email and creation time.
+
+    Winners that were chosen among ``packed`` claims are not shuffled again.
+    """
     changes = changed_rows(
-        warehouse.read(IDENTITY_MAP),
-        as_map_rows(winners, run_time),
+        packed(warehouse.read(IDENTITY_MAP)),
+        as_map_rows(packed(winners), run_time),
         IDENTITY_MAP.key,
         on_match={"email_canonical": keep_stored, "created_at": keep_stored},
     )
-    warehouse.upsert(IDENTITY_MAP, changes, label)
+    warehouse.upsert(IDENTITY_MAP, unpacked(changes), label)
 
 
 def _precedence() -> list[Column | str]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.bronze.exports import PARSE_ERROR, WHOLE_FILE, Exports, raw_row
 from rollbook.functions.times import instant
+from rollbook.operators.digests import packed
 from rollbook.operators.joins import lookup_join
 from rollbook.session import cached, map_together, materialize, run_together
 from rollbook.silver.identity import merge_identities, winning_claims
@@ -140,7 +141,7 @@ class Load:
     def store_identities(self) -> None:
         for loader in self._rows:
             if loader.table == REGISTRATIONS:
-                winners = winning_claims(self._kept(loader))
+                winners = winning_claims(packed(self._kept(loader)))
                 merge_identities(winners, self._warehouse, self._run_time, self._label)
 
     def store_log(self, outcomes: DataFrame) -> DataFrame:

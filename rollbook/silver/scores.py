@@ -13,6 +13,7 @@ from rollbook.functions.numbers import parse_number, shortest_text
 from rollbook.functions.sharing import each, with_each
 from rollbook.functions.text import MAX_IDENTIFIER, MAX_LABEL, cut, filled, strip
 from rollbook.operators.dedup import flag_first
+from rollbook.operators.digests import packed, unpacked
 from rollbook.silver.activity import HAS_ACTIVITY_HINT
 from rollbook.silver.loader import DUPLICATE, INCOMPLETE, SOURCE_COLUMNS, Loader
 from rollbook.sources import tables
@@ -64,8 +65,8 @@ def score_rows(exports: Exports) -> DataFrame:
     """Clean every score row. Rejects those that name no learner, then repeats within a file."""
     cleaned = cleaned_scores(exports.of(SCORE_SHEET).read())
     reason = F.when(F.isnull("learner_identifier"), INCOMPLETE).when(~F.col("is_first"), DUPLICATE)
-    flagged = flag_first(cleaned, ["source_file", "row_hash"], "row_idx", "is_first")
-    return flagged.withColumn("reject_reason", reason)
+    flagged = flag_first(packed(cleaned, "row_hash"), ["source_file", "row_hash"], "row_idx", "is_first")
+    return unpacked(flagged, "row_hash").withColumn("reject_reason", reason)
 
 
 def cleaned_scores(written: DataFrame, keep: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.times import instant, utc_date
+from rollbook.operators.digests import LEARNER_ID, original, packed, unpacked
 from rollbook.operators.frames import literal_rows, union_all
 from rollbook.operators.joins import join_null_safe
 from rollbook.operators.merge import new_rows
@@ -33,6 +34,9 @@ from rollbook.session import map_together, scratch_path
 from rollbook.sources.folders import Folder
 from rollbook.sources.tables import SECURE, Table
 
+# Much of what is stored is hex digests, which Zstandard halves and Snappy cannot shrink.
+COMPRESSION = "zstd"
+
 _SCHEMA_FILE = "_schema.json"
 _FIRST_VERSION = "v000000000"
 _LOAD_MONTH = "load_month"
@@ -165,7 +169,7 @@ class Warehouse:
         return f"v{number + 1:09d}-{_attempt()}"
 
     def _carry_over(self, table: Table, changes: _Write, displaced: DataFrame) -> DataFrame:
-        others = join_null_safe(self.read(table), displaced, displaced.columns, "left_anti")
+        others = unpacked(join_null_safe(packed(self.read(table)), packed(displaced), displaced.columns, "left_anti"))
         return self._finish(table, changes, self._write(table, others, changes.version, "base"))
 
     def _write(self, table: Table, rows: DataFrame, version: str, kind: str, label: str | None = None) -> _Write:
@@ -178,7 +182,7 @@ class Warehouse:
         if table.dated_by:
             rows, folders = rows.withColumn(_LOAD_MONTH, _month(F.col(table.dated_by))), (_LOAD_MONTH, *folders)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*folders).parquet(f"{self._home(table)}/{write.folder}")
+        writer.partitionBy(*folders).parquet(f"{self._home(table)}/{write.folder}", compression=COMPRESSION)
         return write
 
     def _finish(self, table: Table, write: _Write, *others: _Write) -> DataFrame:
@@ -225,9 +229,11 @@ def _month(time: Column) -> Column:
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     if table.cluster_by:
         order = [*table.partition_by, *table.cluster_by]
+        rows = packed(rows)
+        bounds = (original(rows) if name == LEARNER_ID else name for name in order)
         # The hash lets one very frequent value, such as a null learner, span several files.
-        ranged = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
-        return ranged.sortWithinPartitions(*order)
+        ranged = rows.repartitionByRange(*bounds, F.xxhash64(*rows.columns))
+        return unpacked(ranged).sortWithinPartitions(*order)
     if table.partition_by:
         # Such a table has many small folders: one file each, written by all cores at once.
         tasks = rows.sparkSession.sparkContext.defaultParallelism
