@@ -12,6 +12,7 @@ from rollbook.functions.sharing import Step
 from rollbook.functions.text import MAX_DOCUMENT, cut, sql_literals
 from rollbook.operators.joins import heavy_keys, salted_join
 from rollbook.operators.sizes import broadcast_limit, count_and_bytes, fits_broadcast, leaves_cores_idle, spread
+from rollbook.session import materialize
 
 # The row_idx of whatever concerns a whole file: its header, or the error that it cannot be read.
 WHOLE_FILE = -1
@@ -77,41 +78,53 @@ class Exports:
     A null header marks a file that could not be read; an optional flag ``never_came`` says that this is
     for lack of its bytes. Rows count only if their file is listed. ``few_files`` says that the files
     were counted and are few enough to broadcast, whatever Spark estimates. If they are not, ``large_files``
-    may have those whose rows a join must split.
+    may have those whose rows a join must split, and ``few_hashes`` says whether the hashes of their paths are.
+    ``chosen_from`` is the listing that the files are a selection of.
     """
 
     files: DataFrame
     rows: DataFrame
     few_files: bool = False
     large_files: DataFrame | None = None
+    few_hashes: bool = False
+    chosen_from: DataFrame | None = None
+
+    @property
+    def listing(self) -> DataFrame:
+        """A table that the files cannot outgrow."""
+        return self.files if self.chosen_from is None else self.chosen_from
 
     def with_files(self, files: DataFrame) -> Exports:
         return Exports(files, self.rows)
 
-    def narrowed(self, files: DataFrame) -> Exports:
+    def narrowed(self, files: DataFrame, *, dry_run: bool = False) -> Exports:
         """Only some of the files. If they are few, the rows of all others are dropped before any shuffle.
 
-        Spark takes a selection from a long listing to be as long, so it is measured.
+        Spark takes a selection from a long listing to be as long, so it is measured. Except in a ``dry_run``, which
+        writes nothing, it is staged first, so that the many joins with it do not each make the selection again.
         """
-        if fits_broadcast(self.files):
+        if fits_broadcast(self.listing):
             return Exports(files, self.rows, few_files=True)
-        (count, path_bytes), limit, rows = count_and_bytes(files, "source_file"), broadcast_limit(files), self.rows
-        if count * _HASH_BYTES <= limit:
-            wanted = F.broadcast(files.select(F.xxhash64("source_file").alias("path_hash")))
-            rows = rows.join(wanted, F.xxhash64("source_file") == F.col("path_hash"), "left_semi")
+        files = files if dry_run else materialize(files)
+        (count, path_bytes), limit = count_and_bytes(files, "source_file"), broadcast_limit(files)
+        chosen = Exports(files, self.rows, chosen_from=self.listing)
         if path_bytes + count * _FACT_BYTES <= limit:
-            return Exports(files, rows, few_files=True)
-        large_files = rows.sparkSession.createDataFrame(heavy_keys(rows, ["source_file"]).toArrow())
-        return Exports(files, rows, large_files=large_files)
+            return replace(chosen, few_files=True)
+        large_files = files.sparkSession.createDataFrame(heavy_keys(self.rows, ["source_file"]).toArrow())
+        return replace(chosen, large_files=large_files, few_hashes=count * _HASH_BYTES <= limit)
 
     def of(self, layout: Layout) -> Sheets:
         """The exports that are of a kind and pass its header check."""
         files = layout.readable(self.files).where(layout.accepts_header())
         rows = self.rows
-        if leaves_cores_idle(rows):
+        idle = leaves_cores_idle(rows)
+        if self.few_hashes or (idle and self.few_files and self.chosen_from is not None):
+            wanted = self.files.where(layout.has_path()).select(F.xxhash64("source_file").alias("path_hash"))
+            rows = rows.join(F.broadcast(wanted), F.xxhash64("source_file") == F.col("path_hash"), "left_semi")
+        if idle:
             rows = spread(rows, ["source_file", "row_idx"], _ROW_BYTES_PER_TASK)
-        few_files = self.few_files or fits_broadcast(self.files)
-        return Sheets(layout, files, rows.where(layout.has_path()), self.files, few_files, self.large_files)
+        few_files = self.few_files or fits_broadcast(self.listing)
+        return Sheets(layout, files, rows.where(layout.has_path()), self.listing, few_files, self.large_files)
 
     def failure(self) -> Column:
         """Why a file has no header: its bytes could not be parsed, or never came."""

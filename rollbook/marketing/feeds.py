@@ -73,7 +73,8 @@ class Feed:
     ) -> tuple[DataFrame, DataFrame]:
         """Merge the pending files, and return their rows and outcomes. A repeat replaces its own rows."""
         log = warehouse.read(RUN_LOG).where(F.isnull("loader") | (F.col("loader") == self.table.name))
-        sheets = exports.narrowed(unsettled(exports.files.where(self.layout.has_path()), log)).of(self.layout)
+        waiting = unsettled(exports.files.where(self.layout.has_path()), log)
+        sheets = exports.narrowed(waiting, dry_run=dry_run).of(self.layout)
         listed = sheets.files.selectExpr("*", f"{_ACCOUNT_ID} AS account_id", f"{_REPORT_DATE} AS report_date")
         counted = self._latest_reports(listed, warehouse) if self.report_kind else listed
         rows = self.transform(sheets.with_files(counted)).withColumn("ingestion_time", instant(run_time))

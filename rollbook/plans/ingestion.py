@@ -201,7 +201,7 @@ def log_file_runs(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 
 def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of all pending files would do, per loader and status. Nothing is written."""
-    exports = pending_exports(Dataset(spark, data_dir))
+    exports = pending_exports(Dataset(spark, data_dir), dry_run=True)
     return summarize(Load(exports, Warehouse.in_scratch(spark), RUN_TIME).run(dry_run=True).files)
 
 
@@ -218,8 +218,8 @@ def resume_stopped_load(
     """
     data = Dataset(spark, data_dir)
     warehouse = with_history(Warehouse.in_scratch(spark), data, *SILVER_TABLES, RUN_LOG)
-    waiting = pending_exports(data)
-    early = waiting.with_files(waiting.files.where(F.col("arrived_at") < instant(stopped_at)))
+    arrived = data.exports.files.where(F.col("arrived_at") < instant(stopped_at))
+    early = data.exports.narrowed(pending(arrived, data.run_log))
 
     Load(early, warehouse, stopped_at).store_silver()
     load_exports(data.exports, warehouse, run_time)
@@ -243,9 +243,9 @@ def replace_resent_files(
     return replaced
 
 
-def pending_exports(data: Dataset) -> Exports:
+def pending_exports(data: Dataset, dry_run: bool = False) -> Exports:
     """The dataset's exports that its log does not show as loaded."""
-    return data.exports.narrowed(pending(data.exports.files, data.run_log))
+    return data.exports.narrowed(pending(data.exports.files, data.run_log), dry_run=dry_run)
 
 
 def _core_history(data: Dataset) -> dict[Table, DataFrame]:

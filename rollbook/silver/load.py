@@ -71,7 +71,7 @@ def load_exports(
 
     With ``dry_run`` nothing is written, and the result tells what a real run would store and log.
     """
-    waiting = exports.narrowed(pending(exports.files, warehouse.read(RUN_LOG)))
+    waiting = exports.narrowed(pending(exports.files, warehouse.read(RUN_LOG)), dry_run=dry_run)
     return Load(waiting, warehouse, run_time, loaders).run(dry_run)
 
 
@@ -187,5 +187,6 @@ class Load:
         warehouse = self._warehouse
         loads = {label for label in warehouse.labels(table) if label.startswith(_LABEL_PREFIX)}
         if stopped := loads - warehouse.labels(RUN_LOG):
-            rows = rows.join(warehouse.read_labelled(table, stopped), _ROW_KEY, "left_anti")
+            # There is a key for every stored row, but they compress so well that Spark would broadcast them.
+            rows = rows.join(warehouse.read_labelled(table, stopped).hint("merge"), _ROW_KEY, "left_anti")
         return warehouse.append(table, rows, self._label)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import as_utc, instant
+from rollbook.operators.sizes import fits_broadcast
 
 SUCCESS = "SUCCESS"
 PARTIAL = "PARTIAL"
@@ -26,7 +27,9 @@ def loaded_paths(run_log: DataFrame) -> DataFrame:
 
 def pending(files: DataFrame, run_log: DataFrame) -> DataFrame:
     """The files that no run has loaded. For corrected ones at a loaded path, see ``resent``."""
-    return files.join(loaded_paths(run_log), "source_file", "left_anti")
+    loaded = loaded_paths(run_log)
+    # Paths are most of the log's bytes, but Spark takes them for a small part and would broadcast far too many.
+    return files.join(loaded if fits_broadcast(run_log) else loaded.hint("merge"), "source_file", "left_anti")
 
 
 def log_rows(outcomes: DataFrame, run_time: datetime) -> DataFrame:
