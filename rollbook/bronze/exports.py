@@ -126,6 +126,14 @@ class Exports:
         few_files = self.few_files or fits_broadcast(self.listing)
         return Sheets(layout, files, rows.where(layout.has_path()), self.listing, few_files, self.large_files)
 
+    def with_header(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Add its file's cleaned ``header`` to each of some rows of a kind."""
+        headers = layout.readable(self.files).select("source_file", "header")
+        if fits_broadcast(self.listing):
+            return rows.join(F.broadcast(headers), "source_file")
+        # Headers repeat from file to file, so their stored size says little about that of a broadcast.
+        return salted_join(rows, headers, ["source_file"], heavy=self.large_files, may_broadcast=False)
+
     def failure(self) -> Column:
         """Why a file has no header: its bytes could not be parsed, or never came."""
         never_came = F.col("never_came") if "never_came" in self.files.columns else F.lit(False)
@@ -153,7 +161,9 @@ class Sheets:
         if self.few_files:
             rows = self.rows.join(F.broadcast(per_file), "source_file")
         else:
-            rows = salted_join(self.rows, per_file, ["source_file"], heavy=self.large_files)
+            # Files that were counted as too many can look few once staged, so the whole listing's paths decide.
+            short = self.large_files is None or fits_broadcast(self.listing.select("source_file"))
+            rows = salted_join(self.rows, per_file, ["source_file"], heavy=self.large_files, may_broadcast=short)
         return with_roles(rows, self.layout, clean)
 
     def roles_only(self) -> Sheets:

@@ -61,11 +61,13 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
     heavy: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner or left join that spreads each key with many ``rows`` over several tasks.
 
     Only the lookup rows of those keys are copied, once for each of their tasks. Joins of the same rows can
-    share one result of ``heavy_keys`` instead of each counting them.
+    share one result of ``heavy_keys`` instead of each counting them. Without ``may_broadcast``, neither side goes
+    through the driver, however small it looks when compressed.
     """
     key_hash = F.xxhash64(*keys)
     hot_keys = F.broadcast(heavy_keys(rows, keys, rows_per_task) if heavy is None else heavy)
@@ -80,7 +82,7 @@ def salted_join(
     plain = (name for name, kind in rows.dtypes if not kind.startswith(("array", "map")))
     spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *plain), ways))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied if may_broadcast else copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from rollbook.bronze.exports import PARSE_ERROR, WHOLE_FILE, Exports, raw_row
 from rollbook.functions.times import instant
 from rollbook.operators.digests import packed
-from rollbook.operators.joins import lookup_join
 from rollbook.session import cached, map_together, materialize, run_together
 from rollbook.silver.identity import merge_identities, winning_claims
 from rollbook.silver.loader import Loader
@@ -153,8 +152,7 @@ class Load:
     def _refused(self, loader: Loader) -> DataFrame:
         """Only these few rows are ever joined to their file's header."""
         rows = self._rows[loader].where(self._rejected).select(*_ROW_KEY, "reject_reason", "cells")
-        headers = loader.layout.readable(self._exports.files).select("source_file", "header")
-        named = lookup_join(rows, headers, ["source_file"], sized_like=self._exports.files)
+        named = self._exports.with_header(rows, loader.layout)
         return named.select(*_ROW_KEY, "reject_reason", raw_row().alias("raw_row"))
 
     def _stamped(self, rows: DataFrame) -> DataFrame:

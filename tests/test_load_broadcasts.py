@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rollbook.plans import RUN_TIME, with_history
+from rollbook.plans import RUN_TIME, ingestion, with_history
 from rollbook.silver.activity import ACTIVITY_LOADER
 from rollbook.silver.load import Load, load_exports
 from rollbook.sources.dataset import Dataset
@@ -61,3 +61,10 @@ def test_pending_files_are_chosen_once_for_a_whole_load(long_listing, monkeypatc
     monkeypatch.setattr(warehouse, "append", watched)
     assert load_exports(data.exports, warehouse, RUN_TIME, loaders=[ACTIVITY_LOADER]).files.count() == WAITING // 2
     assert read and not any("Relation [run_id" in plan for plan in read)
+
+
+def test_the_quarantine_broadcasts_no_headers_cells_or_files_of_other_loaders(long_listing, moved):
+    assert ingestion.quarantine_rows(*long_listing).count() == WAITING
+    broadcasts = [(columns, count) for kind, columns, count in moved if kind == "BroadcastExchange" and count]
+    assert not any(columns & {"header", "cells"} for columns, _ in broadcasts)
+    assert max(count for _, count in broadcasts) <= WAITING // 2
